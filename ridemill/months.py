@@ -1,0 +1,16 @@
+"""Calendar months, each represented by its first day."""
+
+from __future__ import annotations
+
+from datetime import date, datetime
+
+
+def parse_month(text: str) -> date:
+    """Read a month written ``YYYY-MM``."""
+    return datetime.strptime(text, "%Y-%m").date()
+
+
+def month_range(start: date, stop: date) -> list[date]:
+    """The months from that of ``start`` up to, but excluding, that of ``stop``."""
+    first, end = (day.year * 12 + day.month - 1 for day in (start, stop))
+    return [date(index // 12, index % 12 + 1, 1) for index in range(first, end)]

@@ -1,0 +1,57 @@
+"""Folders on any file system that Spark can reach, and the shared scratch space."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without Spark's hidden markers; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the folder that the whole cluster shares, ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave that setting out; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ridemill-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/ridemill/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame once into the shared folder and return it read from there.
+
+    This cuts the lineage in a way that survives lost executors, and it gives the optimizer the
+    frame's true size in place of an estimate.
+    """
+    path = scratch_folder(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
