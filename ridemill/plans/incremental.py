@@ -1,0 +1,144 @@
+"""Keeping the trip facts and the revenue mart current without rebuilding them.
+
+All rows of a business key share a pickup time, so a pickup month can be recomputed on its own. The
+tables kept here are therefore partitioned by ``pickup_month``, and only the months that new rows
+fall into are rewritten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridemill.functions.clock import month_of
+from ridemill.operators.joins import join_null_safe
+from ridemill.operators.unions import union_by_name
+from ridemill.plans import layouts
+from ridemill.plans.facts import taxi_facts_from_raw
+from ridemill.plans.revenue import MART_DETAILS, MART_KEY, revenue_mart
+from ridemill.plans.services import tagged
+from ridemill.schemas import BIGINT, DATE, GREEN, TAXIS, TEXT, YELLOW, Service, schema_of
+from ridemill.sources.partitions import (
+    in_partitions,
+    partition_folder,
+    partition_values,
+    replace_partitions,
+)
+from ridemill.sources.stage import Stage
+from ridemill.sources.storage import materialize
+from ridemill.sources.warehouse import Warehouse
+
+MONTH = "pickup_month"
+FACTS = "fact_trips_by_month"
+MART = "monthly_revenue_by_month"
+MERGED_DELIVERIES = "merged_deliveries"
+_MERGED_SCHEMA = schema_of(delivery_id=BIGINT, service=TEXT, file_month=DATE)
+
+
+def taxi_rows(raw: Mapping[Service, DataFrame]) -> DataFrame:
+    """The raw rows of both taxi services in one frame, with their pickup month."""
+    rows = union_by_name(tagged(trips, service) for service, trips in raw.items())
+    return rows.withColumn(MONTH, month_of("pickup_datetime"))
+
+
+def monthly_facts(
+    rows: DataFrame, zones: DataFrame, details: Sequence[str] | None = None
+) -> DataFrame:
+    """The trip facts of ``taxi_rows``, with their pickup month."""
+    green, yellow = (
+        rows.where(F.col("service_type") == service.name)
+        .withColumnsRenamed({"pickup_datetime": service.pickup, "dropoff_datetime": service.dropoff})
+        .select(service.schema.names)
+        for service in (GREEN, YELLOW)
+    )
+    facts = taxi_facts_from_raw(green, yellow, zones, details)
+    return facts.withColumn(MONTH, month_of("pickup_datetime"))
+
+
+def monthly_mart(rows: DataFrame, zones: DataFrame) -> DataFrame:
+    """The revenue mart of ``taxi_rows``, with its pickup month."""
+    mart = revenue_mart(monthly_facts(rows, zones, MART_DETAILS))
+    return mart.withColumn(MONTH, month_of("revenue_month"))
+
+
+def stored_facts(warehouse: Warehouse) -> DataFrame:
+    """The incrementally kept fact table."""
+    return warehouse.read_or_empty(FACTS, layouts.taxi_facts())
+
+
+def stored_mart(warehouse: Warehouse) -> DataFrame:
+    """The incrementally kept revenue mart."""
+    return warehouse.read_or_empty(MART, layouts.revenue_mart())
+
+
+def merge_deliveries(
+    warehouse: Warehouse, stage: Stage, deliveries: DataFrame, zones: DataFrame
+) -> None:
+    """Merge the delivered taxi files that no earlier run has merged into the stored facts.
+
+    The journal keeps rows whose zones are unknown too: such a row can still displace a stored trip,
+    and must keep greater rows of its key out. Deliveries are recorded last, and the batch id counts
+    the recorded files, so a run that stopped is redone under the same id.
+    """
+    merged = warehouse.read_or_empty(MERGED_DELIVERIES, _MERGED_SCHEMA)
+    taxi_deliveries = deliveries.where(F.col("service").isin([each.name for each in TAXIS]))
+    new = taxi_deliveries.select(_MERGED_SCHEMA.names).join(merged, "delivery_id", "anti")
+    merged_files, new_files = _files_of(merged), _files_of(new)
+    pending = sorted(new_files - merged_files)
+    if pending:
+        raw = {
+            service: stage.read(service, [month for name, month in pending if name == service.name])
+            for service in TAXIS
+        }
+        derive = partial(monthly_facts, zones=zones)
+        warehouse.merge(FACTS, taxi_rows(raw), len(merged_files), MONTH, derive)
+    if new_files:
+        new.write.mode("append").parquet(warehouse.path(MERGED_DELIVERIES))
+
+
+def rebuild_mart(warehouse: Warehouse, rows: DataFrame, zones: DataFrame) -> None:
+    """Replace the stored mart with that of ``taxi_rows``."""
+    warehouse.replace(MART, monthly_mart(rows, zones), [MONTH])
+
+
+def refresh_mart(warehouse: Warehouse, rows: DataFrame, zones: DataFrame, since: date) -> DataFrame:
+    """Bring the stored mart up to date with the files from month ``since`` on.
+
+    ``rows`` are all ``taxi_rows``. The pickup months that those files reach are recomputed, and the
+    ones that come out different are rewritten. Returns the groups whose trips or total changed.
+    """
+    reached = in_partitions(MONTH, partition_values(rows.where(F.col("file_month") >= since), MONTH))
+    new = monthly_mart(rows.where(reached), zones)
+    old = warehouse.read_or_empty(MART, new.schema).where(reached)
+    keys = [*MART_KEY, MONTH]
+    both = join_null_safe(
+        old.select(*keys, F.struct("*").alias("old")),
+        new.select(*keys, F.struct("*").alias("new")),
+        keys,
+        "full",
+    )
+    both = materialize(both, "mart-refresh")
+
+    changed = partition_values(both.where("NOT old <=> new"), MONTH)
+    if changed:
+        current = both.where(F.isnotnull("new") & in_partitions(MONTH, changed)).select("new.*")
+        folders = [partition_folder(MONTH, month) for month in changed]
+        replace_partitions(current, warehouse.path(MART), MONTH, folders)
+
+    return both.selectExpr(
+        *MART_KEY,
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
+        " AS change_type",
+        "coalesce(old.total_monthly_trips, 0) AS old_trips",
+        "coalesce(new.total_monthly_trips, 0) AS new_trips",
+        "old.revenue_monthly_total_amount AS old_total",
+        "new.revenue_monthly_total_amount AS new_total",
+    ).where("old_trips != new_trips OR NOT old_total <=> new_total")
+
+
+def _files_of(deliveries: DataFrame) -> set[tuple[str, date]]:
+    return {tuple(row) for row in deliveries.select("service", "file_month").distinct().collect()}
