@@ -35,8 +35,9 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
 
 def decode(code: ColumnOrName, labels: Mapping[int, str], default: str) -> Column:
     """The label of a code, or ``default`` for a null or unlisted code."""
-    table = F.create_map(*(F.lit(item) for entry in labels.items() for item in entry))
-    return F.coalesce(table[as_column(code)], F.lit(default))
+    code = as_column(code)
+    matches = (F.when(code == listed, label) for listed, label in labels.items())
+    return F.coalesce(*matches, F.lit(default))
 
 
 def payment_description(payment_type: ColumnOrName) -> Column:

@@ -56,8 +56,8 @@ def readings_of(facts: DataFrame) -> DataFrame:
         "ratecodeid",
         *(column for column, _ in READINGS.values()),
         F.hour("pickup_datetime").alias("hour"),
-        F.floor(5 * F.asinh("trip_distance")).alias("miles_band"),
-        F.floor(2 * F.asinh("seconds")).alias("time_band"),
+        F.floor(5 * _signed_log("trip_distance")).alias("miles_band"),
+        F.floor(2 * _signed_log("seconds")).alias("time_band"),
     )
 
 
@@ -112,9 +112,13 @@ def with_review_rank(scores: DataFrame) -> DataFrame:
     return ranked.select(*scores.columns, "review_rank")
 
 
+def _signed_log(column: str) -> Column:
+    """A logarithm that also takes zero and negative readings."""
+    return F.signum(column) * F.log1p(F.abs(column))
+
+
 def _level(column: str) -> Column:
-    """The inverse hyperbolic sine is a logarithm that also takes zero and negative readings."""
-    return F.rint(_STEPS_PER_UNIT * F.asinh(column)).cast("int")
+    return F.rint(_STEPS_PER_UNIT * _signed_log(column)).cast("int")
 
 
 def _peer_groups(reading: str) -> dict[str, Column]:

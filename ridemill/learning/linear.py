@@ -22,7 +22,7 @@ from ridemill.session import small_frame
 from ridemill.sources.storage import materialize
 
 _HASH_SLOTS = 1 << 16
-_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 40, "tol": 1e-4}
+_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 15, "tol": 1e-4}
 # Two all but weightless cells, which keep a fit defined without examples or with a constant label.
 _ANCHORS = [(0.0, 1e-3), (1.0, 1e-3)]
 

@@ -28,26 +28,22 @@ QUARANTINE_SCHEMA = schema_of(
 def inspect_lines(lines: DataFrame, service: Service) -> DataFrame:
     """Parse lines, adding ``reason`` (null for a good line) and the unfit ``bad_columns``."""
     schema = service.csv_schema
-    unfit = F.array_compact(
-        F.array(
-            *(
-                F.when(F.expr(f"{field.name} IS NULL AND get(fields, {position}) != ''"), field.name)
-                for position, field in enumerate(schema)
-                if field.dataType != TEXT
-            )
-        )
+    unfit_names = (
+        F.expr(f"if({field.name} IS NULL AND get(fields, {position}) != '', '{field.name}', NULL)")
+        for position, field in enumerate(schema)
+        if field.dataType != TEXT
     )
-    surplus = F.size("fields") - len(schema)
     reason = (
-        F.when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
-        .when(F.size("bad_columns") > 0, "bad_value")
+        F.when(F.size("fields") < len(schema), "too_few_fields")
+        .when(F.size("fields") > len(schema), "too_many_fields")
+        .when(F.col("unfit") != "", "bad_value")
     )
     return (
         parse_trip_lines(lines, service)
-        .withColumn("bad_columns", F.when(surplus == 0, unfit).otherwise(F.array()))
+        .withColumn("unfit", F.concat_ws(",", *unfit_names))
         .withColumn("reason", reason)
-        .drop("fields")
+        .withColumn("bad_columns", F.expr("if(reason = 'bad_value', split(unfit, ','), array())"))
+        .drop("fields", "unfit")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridemill.operators.unions import union_by_name
 from ridemill.quality.csv_audit import load_checked_lines, quarantined_lines
 from ridemill.schemas import TAXIS, TEXT, TIME, Service, schema_of
+from ridemill.sources.csv_files import path_within
 from ridemill.sources.lake import Lake
 from ridemill.sources.parquet_files import read_if_present
 from ridemill.sources.stage import Stage, arriving_files
@@ -80,10 +81,10 @@ def _arriving_lines(spark: SparkSession, raw_root: str, service: Service) -> Dat
         columnNameOfCorruptRecord="whole_line",
         recursiveFileLookup=True,
     )
-    export = F.regexp_extract("_metadata.file_path", rf".*/({service.name}/\d+/\d+/[^/]+)", 1)
+    export = F.substring_index(path_within("_metadata.file_path", service), "/", 3)
     # The path is a URI, in which a plus sign stands for itself and not for a space.
     spelled_out = F.url_decode(F.replace(export, F.lit("+"), F.lit("%2B")))
     return lines.select(
-        F.concat(F.lit("raw/"), spelled_out).alias("file_path"),
+        F.concat(F.lit(f"raw/{service.name}/"), spelled_out).alias("file_path"),
         F.coalesce("whole_line", "field").alias("line_text"),
     )
