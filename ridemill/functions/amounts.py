@@ -11,15 +11,32 @@ from ridemill.functions import ColumnOrName, as_column
 CENTS = DecimalType(18, 2)
 WHOLE_UNITS = DecimalType(38, 0)
 
+# No two decimals of up to this many digits are the same double.
+_EXACT_DIGITS = 15
 
-def to_amount(value: ColumnOrName, amount_type: DecimalType = CENTS) -> Column:
-    """Round a number, as written in decimal, half away from zero; null if it cannot fit."""
-    return as_column(value).try_cast(amount_type)
+
+def to_amount(column: str, amount_type: DecimalType = CENTS) -> Column:
+    """Round a double, as written in decimal, half away from zero; null if it cannot fit.
+
+    Spark's cast prints every double and parses the text. Nearly all amounts are a whole number of
+    cents already, and scaling that number gives the same decimal in well under half the time.
+    """
+    value, target, scale = f"`{column}`", amount_type.simpleString(), amount_type.scale
+    digits = min(_EXACT_DIGITS, amount_type.precision)
+    units = f"rint({value} * 1e{scale})"
+    return F.expr(
+        f"""
+        CASE WHEN abs({units}) < 1e{digits} AND {units} / 1e{scale} = {value}
+            THEN CAST(CAST(bigint({units}) AS DECIMAL({digits})) * 1e-{scale}BD AS {target})
+            ELSE try_cast({value} AS {target})
+        END
+        """
+    )
 
 
 def to_whole_number(value: ColumnOrName) -> Column:
     """Round to a bigint half away from zero, where a plain cast would cut; null beyond 64 bits."""
-    return to_amount(value, WHOLE_UNITS).try_cast("bigint")
+    return as_column(value).try_cast(WHOLE_UNITS).try_cast("bigint")
 
 
 def total(amount: ColumnOrName, scale: int = CENTS.scale) -> Column:

@@ -53,8 +53,8 @@ def compact_by_pickup_month(
 ) -> DataFrame:
     """Rewrite a service's lake as ``<target_root>/<service>/pickup_month=<date>``.
 
-    Rows are split by ranges of pickup time, so each file covers one short stretch and a time filter
-    skips the others. A running number breaks ties, which spreads a crowded instant over several
+    A filter on ``pickup_month`` reads only its folders, and in those each file covers one short
+    stretch of time. A running number breaks ties, which spreads a crowded instant over several
     files. File sizes are estimated from the source's bytes per row. Returns the new lake's rows.
     """
     spark = lake.spark
@@ -62,12 +62,13 @@ def compact_by_pickup_month(
     row_count = trips.count()
     rows_per_file = max(1, row_count * max_file_bytes // max(1, size_in_bytes(trips)))
     ranges = math.ceil(row_count / (rows_per_file * _FILL_FACTOR))
+    tasks = max(ranges, spark.sparkContext.defaultParallelism)
 
     dated = trips.withColumn("pickup_month", month_of(service.pickup))
     target = f"{target_root}/{service.name}"
     (
         dated.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(max(ranges, spark.sparkContext.defaultParallelism), service.pickup, "_row")
+        .repartitionByRange(tasks, service.pickup, "_row")
         .drop("_row")
         .sortWithinPartitions("pickup_month", service.pickup)
         .write.option("maxRecordsPerFile", rows_per_file)

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.ingest import database_loads, lake_views
 from ridemill.ingest.lake_loads import copy_to_lake
-from ridemill.months import month_range
+from ridemill.schedule import month_range
 from ridemill.schemas import HVFHV, TAXIS, YELLOW
 from ridemill.session import concurrently
 from ridemill.sources.database import connect
 from ridemill.sources.lake import Lake
-from ridemill.sources.storage import list_names, materialize
 from ridemill.sources.warehouse import Warehouse
+from ridemill.storage import list_names, materialize
 
 
 def hvfhv_to_lake(

@@ -3,34 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.months import month_range
 from ridemill.operators.unions import union_by_position
-from ridemill.schemas import DATE, FHV, GREEN, TEXT, YELLOW, Service, schema_of
+from ridemill.schedule import LOAD_SCHEDULE, Schedule, scheduled_files
+from ridemill.schemas import TEXT, Service, schema_of
 from ridemill.session import concurrently, small_frame
 from ridemill.sources.csv_files import read_zone_list, read_zone_releases
+from ridemill.sources.journal import FILE_SCHEMA, MonthlyFile
 from ridemill.sources.partitions import overwrite_partitions
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-Schedule = Mapping[Service, Sequence[date]]
-
-# The months for which each service is expected to deliver a file.
-LOAD_SCHEDULE: Schedule = {
-    YELLOW: month_range(date(2019, 1, 1), date(2021, 1, 1)),
-    GREEN: month_range(date(2019, 1, 1), date(2021, 1, 1)),
-    FHV: month_range(date(2019, 1, 1), date(2020, 1, 1)),
-}
-
-LOAD_HISTORY = "load_history"
-_FILE_SCHEMA = schema_of(service=TEXT, file_month=DATE)
+# The ledger that the source tables share.
+LOAD_HISTORY = "loaded"
 
 
 def copy_into(
@@ -52,9 +44,10 @@ def backfill(warehouse: Warehouse, stage: Stage, schedule: Schedule = LOAD_SCHED
     All pending months of a service go in one job. They are recorded only once their rows are in
     place, so a run that stops in between loads them again.
     """
-    loaded = loaded_files(warehouse)
+    history = warehouse.ledger(LOAD_HISTORY)
+    loaded = history.files()
 
-    def load_pending(service: Service) -> list[tuple[str, date]]:
+    def load_pending(service: Service) -> list[MonthlyFile]:
         due = [month for month in schedule[service] if (service.name, month) not in loaded]
         pending = stage.available(service, due)
         if len(pending) < len(due):
@@ -65,38 +58,29 @@ def backfill(warehouse: Warehouse, stage: Stage, schedule: Schedule = LOAD_SCHED
         return [(service.name, month) for month in pending]
 
     by_service = concurrently(warehouse.spark, load_pending, schedule)
-    new_files = [file for files in by_service for file in files]
-    if new_files:
-        entries = small_frame(warehouse.spark, new_files, _FILE_SCHEMA)
-        entries.write.mode("append").parquet(warehouse.path(LOAD_HISTORY))
-
-
-def loaded_files(warehouse: Warehouse) -> set[tuple[str, date]]:
-    """The service and month of each file in the load history."""
-    return {tuple(row) for row in warehouse.read_or_empty(LOAD_HISTORY, _FILE_SCHEMA).collect()}
+    history.add([file for files in by_service for file in files])
 
 
 def schedule_status(warehouse: Warehouse, schedule: Schedule = LOAD_SCHEDULE) -> DataFrame:
     """Each scheduled month as ``loaded`` or ``missing``, with what its table now holds of it."""
-    loaded = loaded_files(warehouse)
-    files = [(service.name, month) for service, months in schedule.items() for month in months]
+    loaded = warehouse.ledger(LOAD_HISTORY).files()
     statuses = small_frame(
         warehouse.spark,
-        [(*file, "loaded" if file in loaded else "missing") for file in files],
-        schema_of(*_FILE_SCHEMA, status=TEXT),
+        [(*file, "loaded" if file in loaded else "missing") for file in scheduled_files(schedule)],
+        schema_of(*FILE_SCHEMA, status=TEXT),
     )
     pickups = union_by_position(
-        warehouse.read_or_empty(service.table, service.table_schema).select(
-            F.lit(service.name).alias("service"), "file_month", F.col(service.pickup).alias("pickup")
-        )
+        warehouse.read_or_empty(service.table, service.table_schema)
+        .select(F.lit(service.name), "file_month", service.pickup)
+        .toDF(*FILE_SCHEMA.names, "pickup")
         for service in schedule
     )
-    contents = pickups.groupBy(_FILE_SCHEMA.names).agg(
+    contents = pickups.groupBy(FILE_SCHEMA.names).agg(
         F.count("*").alias("row_count"),
         F.min("pickup").alias("first_pickup"),
         F.max("pickup").alias("last_pickup"),
     )
-    return statuses.join(contents, _FILE_SCHEMA.names, "left").fillna(0, "row_count")
+    return statuses.join(contents, FILE_SCHEMA.names, "left").fillna(0, "row_count")
 
 
 def load_zone_releases(warehouse: Warehouse, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ridemill.operators.joins import broadcast_if_small, join_roles
 from ridemill.operators.percentiles import exact_percentiles, histogram
 from ridemill.plans.facts import ROUTE
 from ridemill.reports.terms import trip_seconds
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
 
 # The fact columns that are needed besides the service, the pickup time and the zones.
 FACT_DETAILS = (

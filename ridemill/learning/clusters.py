@@ -11,7 +11,7 @@ from ridemill.operators.joins import broadcast_if_small
 from ridemill.plans.zones import known_zones
 from ridemill.reports.terms import dated, trip_count
 from ridemill.session import concurrently
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
 
 HOURS = range(24)
 # K-means can settle in a poor optimum, so the best of a few starts is kept.

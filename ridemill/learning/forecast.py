@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.amounts import ratio
 from ridemill.reports.terms import dated, pickup_date, trip_count
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
 
 RECENT_WEEKS = 4
 # In the long-run pattern, a week counts half as much as the one this many weeks later.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridemill.operators.unions import union_by_name
 from ridemill.schemas import DOUBLE, schema_of
 from ridemill.session import small_frame
-from ridemill.sources.storage import materialize
+from ridemill.storage import temporary_table
 
 _HASH_SLOTS = 1 << 16
 _SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 15, "tol": 1e-4}
@@ -47,7 +47,7 @@ def _fit(
     cells: DataFrame, features: Sequence[str], learner: Estimator, shrinkage: float
 ) -> PipelineModel:
     anchors = small_frame(cells.sparkSession, _ANCHORS, schema_of(label=DOUBLE, weight=DOUBLE))
-    cells = materialize(union_by_name([cells, anchors]), "training-cells")
-    (total_weight,) = cells.agg(F.sum("weight")).first()
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS)
-    return Pipeline(stages=[hasher, learner.setRegParam(shrinkage / total_weight)]).fit(cells)
+    with temporary_table(union_by_name([cells, anchors]), "training-cells") as stored:
+        (total_weight,) = stored.agg(F.sum("weight")).first()
+        return Pipeline(stages=[hasher, learner.setRegParam(shrinkage / total_weight)]).fit(stored)

@@ -1,13 +1,14 @@
 """Predictions about single taxi trips.
 
 Each job learns from the facts before ``cutoff``, saves its model as ``<root>/models/<name>``, and
-scores the later trips with the saved copy. It writes the tables ``<name>_scores``, which it returns,
-and ``<name>_metrics``. Scored trips never inform a model.
+scores the later trips with the saved copy. It writes the tables ``<name>_metrics`` and
+``<name>_scores``, and returns the latter. Scored trips never inform a model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from ridemill.functions.codes import CARD
 from ridemill.learning import linear, metrics
 from ridemill.reports.terms import PLAUSIBLE_SECONDS, dated, trip_seconds
-from ridemill.sources.storage import materialize
 from ridemill.sources.warehouse import Warehouse
+from ridemill.storage import temporary_table
 
 CUTOFF = date(2020, 1, 1)
 MAX_MILES = 100
@@ -32,7 +33,6 @@ FEATURES = {
     "day_part": "concat_ws(' ', weekday(pickup_datetime) >= 5, hour(pickup_datetime))",
     "boroughs": "concat_ws(' ', pickup_borough, dropoff_borough)",
     "origin": "string(pickup_locationid)",
-    "destination": "string(dropoff_locationid)",
     "origin_to_borough": "concat_ws(' ', pickup_locationid, dropoff_borough)",
     "borough_to_destination": "concat_ws(' ', pickup_borough, dropoff_locationid)",
     "zone_pair": "string(sort_array(array(pickup_locationid, dropoff_locationid)))",
@@ -67,14 +67,12 @@ def predict_generous_tips(facts: DataFrame, output: Warehouse, cutoff: date = CU
     name, features = "generous_tip", ["service", "origin", "hour", "fare_band"]
     trips = facts.where(f"payment_type = {CARD} AND fare_amount > 0 AND tip_amount IS NOT NULL")
     trips = trips.withColumn("generous", F.expr("5 * tip_amount >= fare_amount"))
-    past, later = _split_examples(trips, features, "generous", cutoff)
-
-    labelled = past.withColumn("label", F.col("generous").cast("double"))
-    model = _saved(linear.fit_classifier(labelled, features, shrinkage=2), output, name)
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    scored = model.transform(later).select("service_type", "tripid", "generous", probability)
-
-    scores = output.replace(f"{name}_scores", scored)
+    with _split_examples(trips, features, "generous", cutoff) as (past, later):
+        labelled = past.withColumn("label", F.col("generous").cast("double"))
+        model = _saved(linear.fit_classifier(labelled, features, shrinkage=2), output, name)
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        scored = model.transform(later).select("service_type", "tripid", "generous", probability)
+        scores = output.replace(f"{name}_scores", scored)
     metrics.report(output, name, metrics.area_under_roc(scores, "generous", "probability"))
     return scores
 
@@ -88,32 +86,35 @@ def _predict_amount(
     output: Warehouse,
     cutoff: date,
 ) -> DataFrame:
-    """Regress the logarithm of a positive amount, which keeps predictions positive and near the median."""
-    past, later = _split_examples(trips, features, actual, cutoff)
-    labelled = past.withColumn("label", F.ln(actual))
-    model = _saved(linear.fit_regression(labelled, features, shrinkage=1), output, name)
-    amount = F.exp("prediction").alias(predicted)
-    scored = model.transform(later).select("service_type", "tripid", actual, amount)
-
-    scores = output.replace(f"{name}_scores", scored)
-    median = past.agg(F.percentile_approx(actual, 0.5)).scalar()
-    metrics.report(output, name, metrics.mean_absolute_errors(scores, actual, predicted, median))
+    """Regress an amount's logarithm, which keeps predictions positive and near the median."""
+    with _split_examples(trips, features, actual, cutoff) as (past, later):
+        labelled = past.withColumn("label", F.ln(actual))
+        model = _saved(linear.fit_regression(labelled, features, shrinkage=1), output, name)
+        amount = F.exp("prediction").alias(predicted)
+        scored = model.transform(later).select("service_type", "tripid", actual, amount)
+        scores = output.replace(f"{name}_scores", scored)
+
+        median = past.agg(F.percentile_approx(F.col(actual).cast("double"), 0.5)).scalar()
+        errors = metrics.mean_absolute_errors(scores, actual, predicted, median)
+        metrics.report(output, name, errors)
     return scores
 
 
+@contextmanager
 def _split_examples(
     trips: DataFrame, features: Sequence[str], outcome: str, cutoff: date
-) -> tuple[DataFrame, DataFrame]:
-    """The ids, features and outcomes of the trips before the cutoff, and of those from then on."""
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The features and outcomes of the trips before the cutoff, and of the later ones with ids."""
+    is_past = F.col("pickup_datetime").cast("date") < cutoff
     examples = dated(trips).select(
         "service_type",
-        "tripid",
+        F.when(~is_past, F.col("tripid")).alias("tripid"),
         outcome,
-        (F.col("pickup_datetime").cast("date") < cutoff).alias("is_past"),
+        is_past.alias("is_past"),
         *(F.expr(FEATURES[name]).alias(name) for name in features),
     )
-    examples = materialize(examples, "examples")
-    return examples.where("is_past"), examples.where("NOT is_past")
+    with temporary_table(examples, "examples") as stored:
+        yield stored.where("is_past"), stored.where("NOT is_past")
 
 
 def _saved(model: PipelineModel, output: Warehouse, name: str) -> PipelineModel:

@@ -14,8 +14,8 @@ from ridemill.learning import anomalies, clusters, metrics, predictions
 from ridemill.learning.forecast import forecast_pickups
 from ridemill.plans.facts import current_taxi_facts
 from ridemill.plans.services import pooled_trips
-from ridemill.sources.storage import materialize
 from ridemill.sources.warehouse import Warehouse
+from ridemill.storage import temporary_table
 
 
 def trip_duration_model(
@@ -63,7 +63,8 @@ def zone_demand_clusters(
 ) -> DataFrame:
     """Cluster zones by the daily rhythm of their pickups, and store each cluster's mean rhythm."""
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    assigned = clusters.assign_clusters(clusters.hourly_profiles(pooled_trips(source), source.zones()))
+    profiles = clusters.hourly_profiles(pooled_trips(source), source.zones())
+    assigned = clusters.assign_clusters(profiles)
     means = output.replace("zone_cluster_profiles", clusters.mean_profiles(assigned))
     return clusters.distances_to_mean(assigned, means)
 
@@ -74,9 +75,9 @@ def trip_anomaly_scores(
     """Score how far each taxi trip is from its peers, and rank each service's trips for review."""
     output = Warehouse.for_output(spark, output_dir)
     facts = current_taxi_facts(Warehouse(spark, data_dir), anomalies.FACT_DETAILS)
-    readings = materialize(anomalies.readings_of(facts), "trip-readings")
-    norms = output.replace("trip_norms", anomalies.learn_norms(readings))
-    scores = output.replace("trip_anomaly_scores", anomalies.score_trips(readings, norms))
+    with temporary_table(anomalies.readings_of(facts), "trip-readings") as readings:
+        norms = output.replace("trip_norms", anomalies.learn_norms(readings))
+        scores = output.replace("trip_anomaly_scores", anomalies.score_trips(readings, norms))
     return anomalies.with_review_rank(scores)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemill.operators.graphs import connected_components
 from ridemill.reports.terms import trip_count
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
 
 
 def affiliation_groups(fhv_trips: DataFrame) -> DataFrame:

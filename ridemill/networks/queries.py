@@ -12,7 +12,8 @@ from ridemill.sources.warehouse import Warehouse
 
 def zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each zone in every service's monthly network of trips."""
-    return zones.monthly_importance(_crossings(Warehouse(spark, data_dir)))
+    source = Warehouse(spark, data_dir)
+    return zones.monthly_importance(_crossings(source), source.zones())
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:

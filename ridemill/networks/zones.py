@@ -10,7 +10,7 @@ from ridemill.operators.communities import refine_communities
 from ridemill.operators.percentiles import exact_percentiles
 from ridemill.plans.zones import known_zones, with_boroughs
 from ridemill.reports.terms import PLAUSIBLE_SECONDS, dated, pickup_month, trip_seconds
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
 
 
 def crossings(pooled: DataFrame, zones: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def crossings(pooled: DataFrame, zones: DataFrame) -> DataFrame:
     return located.withColumnsRenamed({"pulocationid": "src", "dolocationid": "dst"})
 
 
-def monthly_importance(trips: DataFrame) -> DataFrame:
+def monthly_importance(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The PageRank of each zone in every service's monthly network of ``crossings``."""
     monthly = dated(trips).groupBy("service_type", pickup_month(), "src", "dst")
     edges = monthly.agg(F.count("*").alias("weight"))
-    scores = graphs.pagerank(edges, ["service_type", "pickup_month"])
+    scores = graphs.pagerank(edges, ["service_type", "pickup_month"], max_nodes=zones.count())
     return scores.withColumnRenamed("node", "locationid")
 
 

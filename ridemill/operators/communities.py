@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.operators.joins import broadcast_if_small
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
 
 
 def refine_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 5e-5) -> DataFrame:

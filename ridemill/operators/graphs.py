@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from ridemill.operators.joins import broadcast_if_small
 from ridemill.schemas import BIGINT, DOUBLE, schema_of
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
+
+# A graph of this many nodes has at most a million edges.
+MAX_NODES_PER_TASK = 1_000
 
 # A path's cost packs its length above its number of edges, so one minimum settles both.
 _HOP_BITS = 20
@@ -29,17 +32,28 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, graph_keys: Sequence[str], iterations: int = 20, damping: float = 0.85
+    edges: DataFrame,
+    graph_keys: Sequence[str],
+    iterations: int = 20,
+    damping: float = 0.85,
+    max_nodes: int | None = None,
 ) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node`` in many small graphs.
+    """The weighted PageRank ``score`` of each ``node`` in many graphs at once.
+
+    ``edges`` has one row with a ``weight`` per graph, ``src`` and ``dst``, and no null. A node
+    without outgoing edges passes its score to all nodes evenly.
 
-    ``edges`` has one row with a ``weight`` per graph, ``src`` and ``dst``. Spark spreads the graphs
-    over tasks and each is iterated in memory, which replaces two shuffles per iteration with one in
-    all. It suits graphs whose nodes come from a bounded list. A node without outgoing edges passes
-    its score to all nodes evenly.
+    Where ``max_nodes`` proves every graph small, each is iterated inside a task, with one shuffle
+    in all. Otherwise every iteration is a join.
     """
-    keys = list(graph_keys)
+    fits_a_task = max_nodes is not None and max_nodes <= MAX_NODES_PER_TASK
+    rank = _rank_within_tasks if fits_a_task else _rank_by_joins
+    return rank(edges, list(graph_keys), iterations, damping)
 
+
+def _rank_within_tasks(
+    edges: DataFrame, keys: list[str], iterations: int, damping: float
+) -> DataFrame:
     def rank_graph(graph: pd.DataFrame) -> pd.DataFrame:
         nodes, ends = np.unique(graph[["src", "dst"]].to_numpy(), return_inverse=True)
         src, dst = ends.reshape(-1, 2).T
@@ -57,6 +71,30 @@ def pagerank(
     return edges.groupBy(keys).applyInPandas(rank_graph, schema)
 
 
+def _rank_by_joins(edges: DataFrame, keys: list[str], iterations: int, damping: float) -> DataFrame:
+    node, size = [*keys, "node"], F.col("size")
+    edges = materialize(edges.withColumnRenamed("src", "node"), "ranked-edges")
+    outflows = (
+        edges.selectExpr(*keys, "stack(2, node, double(weight), dst, 0d) AS (node, outflow)")
+        .groupBy(node)
+        .agg(F.sum("outflow").alias("outflow"))
+    )
+    sizes = outflows.groupBy(keys).agg(F.count("*").alias("size"))
+    nodes = materialize(outflows.join(sizes, keys).withColumn("score", 1 / size), "ranks")
+    for _ in range(iterations):
+        inflows = (
+            edges.join(broadcast_if_small(nodes), node)
+            .groupBy(*keys, F.col("dst").alias("node"))
+            .agg(F.expr("sum(score * weight / outflow) AS inflow"))
+        )
+        stranded = nodes.groupBy(keys).agg(F.expr("sum(if(outflow = 0, score, 0)) AS stranded"))
+        inflow = F.coalesce("inflow", F.lit(0.0)) + F.col("stranded") / size
+        scored = nodes.join(inflows, node, "left").join(stranded, keys)
+        scored = scored.withColumn("score", (1 - damping) / size + damping * inflow)
+        nodes = materialize(scored.select(nodes.columns), "ranks")
+    return nodes.select(*node, "score")
+
+
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each connected ordered pair, the least total ``length`` and the fewest ``hops`` at it.
 

@@ -39,9 +39,7 @@ def join_roles(
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or outer join on equally named keys in which null matches null."""
+    """An inner, left, semi or anti join on equally named keys in which null matches null."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    joined = left.join(right.withColumnsRenamed(aliases), matches, how)
-    merged_keys = {key: F.coalesce(key, alias) for key, alias in aliases.items()}
-    return joined.withColumns(merged_keys).drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridemill.operators.joins import broadcast_if_small, join_null_safe
 from ridemill.operators.percentiles import histogram
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
 
 # The leading bits of a row's ticket that name its bin.
 _BIN_BITS = 12

@@ -34,8 +34,8 @@ def taxi_facts(staged_green: DataFrame, staged_yellow: DataFrame, zones: DataFra
         ]
     )
     located = _between_known_zones(trips, zones)
-    present = set(located.columns)
-    return located.select([name for name in layouts.taxi_facts().names if name in present])
+    place = {name: position for position, name in enumerate(layouts.taxi_facts().names)}
+    return located.select(sorted(located.columns, key=lambda name: place.get(name, len(place))))
 
 
 def fhv_facts(staged_fhv: DataFrame, zones: DataFrame) -> DataFrame:
@@ -44,19 +44,24 @@ def fhv_facts(staged_fhv: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def taxi_facts_from_raw(
-    green: DataFrame, yellow: DataFrame, zones: DataFrame, details: Sequence[str] | None = None
+    green: DataFrame,
+    yellow: DataFrame,
+    zones: DataFrame,
+    details: Sequence[str] | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """The trip facts of raw rows as one lazy plan.
 
     With ``details``, the facts have just the service, the pickup time, both ends and those columns.
+    Extra columns named in ``apart`` are kept, and split the rows into sets that are staged apart.
     """
     columns = None
     if details is not None:
         columns = {"pickup_datetime", *ROUTE, *details}
         columns |= {"airport_fee"} if "ehail_fee" in columns else set()
     return taxi_facts(
-        stage_taxi_trips(green, GREEN, columns=columns),
-        stage_taxi_trips(yellow, YELLOW, columns=columns),
+        stage_taxi_trips(green, GREEN, columns=columns, apart=apart),
+        stage_taxi_trips(yellow, YELLOW, columns=columns, apart=apart),
         zone_dimension(zones),
     )
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ridemill.ingest.warehouse_loads import LOAD_SCHEDULE, Schedule, backfill
+from ridemill.ingest.warehouse_loads import backfill
 from ridemill.plans.build import build_and_check
+from ridemill.schedule import LOAD_SCHEDULE, Schedule
 from ridemill.schemas import TAXIS
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.operators.unions import union_by_name
-from ridemill.plans import build, incremental, revenue, services
+from ridemill.plans import build, revenue, services
+from ridemill.plans.changes import taxi_rows
 from ridemill.plans.facts import current_taxi_facts
+from ridemill.plans.incremental_mart import changed_groups, refresh_mart
 from ridemill.schemas import GREEN, TAXIS, YELLOW
+from ridemill.sources.journal import files_in
 from ridemill.sources.warehouse import Warehouse, publish_view
 
 
@@ -89,14 +92,14 @@ def monthly_revenue_incremental_refresh(
 ) -> DataFrame:
     """Refresh the stored mart with the newest monthly files; returns the groups that changed.
 
-    Where no mart is stored yet, that of the earlier files is written first.
+    Any earlier files that the mart lacks, which at first is all of them, are added beforehand.
     """
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    rows = incremental.taxi_rows({service: source.trips(service) for service in TAXIS})
-    (newest,) = rows.agg(F.max("file_month")).first()
-    if not output.has(incremental.MART):
-        incremental.rebuild_mart(output, rows.where(F.col("file_month") < newest), source.zones())
-    return incremental.refresh_mart(output, rows, source.zones(), since=newest)
+    rows, zones = taxi_rows({service: source.trips(service) for service in TAXIS}), source.zones()
+    files = files_in(rows, "service_type")
+    newest = max((month for _, month in files), default=None)
+    refresh_mart(output, rows, [(name, month) for name, month in files if month < newest], zones)
+    return changed_groups(output, refresh_mart(output, rows, files, zones))
 
 
 def union_all_services(spark: SparkSession, data_dir: str) -> DataFrame:

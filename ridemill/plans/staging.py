@@ -6,7 +6,7 @@ rows that claim one identity the least is kept.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,17 @@ STREET_HAIL = 1
 
 
 def distinct_trips(
-    trips: DataFrame, service: Service, columns: Collection[str] | None = None
+    trips: DataFrame,
+    service: Service,
+    columns: Collection[str] | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
-    """One raw row per business key, limited to ``columns`` if given; rows need a provider."""
+    """One raw row per business key, limited to ``columns`` if given; rows need a provider.
+
+    Rows that differ in the extra columns ``apart`` do not compete with each other.
+    """
     keyed = trips.where(F.isnotnull(service.provider))
-    return keep_least(keyed, service.business_key, columns)
+    return keep_least(keyed, [*service.business_key, *apart], columns)
 
 
 def stage_taxi_trips(
@@ -35,6 +41,7 @@ def stage_taxi_trips(
     service: Service,
     amount_type: DecimalType = CENTS,
     columns: Collection[str] | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Stage green or yellow trips, with miles and money as ``amount_type``.
 
@@ -59,8 +66,8 @@ def stage_taxi_trips(
     if "trip_type" not in service.schema.names:
         derived["trip_type"] = F.lit(STREET_HAIL).cast("bigint")
 
-    kept = distinct_trips(trips, service, [field.name for field in sources])
-    return kept.withColumnsRenamed(new_names).withColumns(derived).select(wanted)
+    kept = distinct_trips(trips, service, [field.name for field in sources], apart)
+    return kept.withColumnsRenamed(new_names).withColumns(derived).select(*wanted, *apart)
 
 
 def stage_fhv_trips(trips: DataFrame) -> DataFrame:

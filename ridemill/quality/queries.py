@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemill.functions.codes import PAYMENT_TYPES
 from ridemill.operators.unions import union_by_name
 from ridemill.plans.services import pooled_trips, tagged
-from ridemill.quality import conformance, csv_audit, inference, profiles, reconciliation, validation
+from ridemill.quality import (
+    conformance,
+    csv_audit,
+    deliveries,
+    inference,
+    profiles,
+    reconciliation,
+    validation,
+)
+from ridemill.schedule import LOAD_SCHEDULE, Schedule
 from ridemill.schemas import ALL_SERVICES, KEYED_SERVICES, TAXIS, Service
 from ridemill.session import concurrently
 from ridemill.sources.csv_lines import data_lines, lines_of, parse_trip_lines
@@ -29,7 +38,9 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated business keys, with harmless copies told from rows that staging would discard."""
     source = Warehouse(spark, data_dir)
-    return union_by_name(profiles.repeated_keys(source.trips(each), each) for each in KEYED_SERVICES)
+    return union_by_name(
+        profiles.repeated_keys(source.trips(service), service) for service in KEYED_SERVICES
+    )
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +73,20 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformance.compare_schemas(Warehouse(spark, data_dir).deliveries(), declared)
 
 
+def delivery_timeliness(
+    spark: SparkSession, data_dir: str, schedule: Schedule = LOAD_SCHEDULE
+) -> DataFrame:
+    """Which monthly files came on time, late, never or unasked, and the rows that each holds."""
+    source = Warehouse(spark, data_dir)
+    pooled = pooled_trips(source, list(schedule))
+    return deliveries.timeliness(source.deliveries(), pooled, schedule)
+
+
+def file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unlike the file before it each monthly file is, to catch changed units and clocks."""
+    return deliveries.drift(pooled_trips(Warehouse(spark, data_dir)))
+
+
 def trip_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split raw taxi trips into clean and quarantined ones; returns the latter with reasons."""
     source = Warehouse(spark, data_dir)
@@ -87,10 +112,20 @@ def row_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Warehouse(spark, data_dir)
     zones = source.zones()
     return union_by_name(
-        reconciliation.row_fates(source.trips(service), service, zones) for service in KEYED_SERVICES
+        reconciliation.row_fates(source.trips(each), each, zones) for each in KEYED_SERVICES
     )
 
 
+def discarded_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money in the taxi rows that deduplication discards, per pickup month and cause."""
+    source = Warehouse(spark, data_dir)
+
+    def of_service(service: Service) -> DataFrame:
+        return reconciliation.discarded_amounts(source.trips(service), service)
+
+    return union_by_name(concurrently(spark, of_service, TAXIS))
+
+
 def lake_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the CSV exports and the Parquet deliveries tell of the same trips, key by key."""
     source = Warehouse(spark, data_dir)

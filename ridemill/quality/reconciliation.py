@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.functions.amounts import to_amount
+from ridemill.functions.amounts import to_amount, total
+from ridemill.functions.clock import month_of
 from ridemill.operators.dedup import keep_least
+from ridemill.operators.joins import broadcast_if_small, join_null_safe
 from ridemill.operators.unions import union_by_name
 from ridemill.plans.staging import distinct_trips
 from ridemill.plans.zones import known_zones, with_boroughs
 from ridemill.quality.profiles import zone_uses
 from ridemill.schemas import Service
 from ridemill.sources.csv_lines import parse_zone_lines
+from ridemill.storage import materialize
 
 ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
 
@@ -48,6 +51,47 @@ def row_fates(trips: DataFrame, service: Service, zones: DataFrame) -> DataFrame
     )
 
 
+def discarded_amounts(trips: DataFrame, service: Service) -> DataFrame:
+    """The taxi rows that deduplication discards and their total, per pickup month and ``cause``.
+
+    Beside the row that is kept, a discarded row is ``another_ride`` if it ends at another time.
+    Otherwise it is a ``repeat`` with the same total, ``reversed`` with the opposite one, or else
+    ``restated``. Only kept rows that displaced another are joined back, and those are few.
+    """
+    key, rides = service.business_key, [service.dropoff, "total_amount"]
+    keyed = trips.where(F.isnotnull(service.provider))
+    repeated = keyed.groupBy(*key).count().where("count > 1").select(*key)
+    kept = join_null_safe(distinct_trips(trips, service, rides), repeated, key, "semi")
+    kept = kept.select(*key, F.col(service.dropoff).alias("kept_dropoff"), _total("kept_total"))
+    kept = broadcast_if_small(materialize(kept, "kept-rows"))
+
+    rows = join_null_safe(keyed.select(*key, service.dropoff, _total("total")), kept, key)
+    cause = (
+        F.when(~F.col(service.dropoff).eqNullSafe(F.col("kept_dropoff")), "another_ride")
+        .when(F.expr("total <=> kept_total"), "repeat")
+        .when(F.expr("total = -kept_total"), "reversed")
+        .otherwise("restated")
+    )
+    # Each kept row has just been counted as a repeat of itself.
+    themselves = kept.select(
+        service.pickup, F.lit("repeat"), F.lit(-1).alias("rows"), -F.col("kept_total")
+    )
+    return (
+        rows.select(service.pickup, cause.alias("cause"), F.lit(1).alias("rows"), "total")
+        .union(themselves)
+        .groupBy(
+            F.lit(service.name).alias("service_type"),
+            month_of(service.pickup).alias("pickup_month"),
+            "cause",
+        )
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.coalesce(total("total"), F.lit(0)).alias("total_amount"),
+        )
+        .where("row_count > 0")
+    )
+
+
 def compare_by_key(lake_trips: DataFrame, warehouse_trips: DataFrame) -> DataFrame:
     """Count each file's business keys by whether lake and warehouse agree on their rows and total.
 
@@ -56,7 +100,7 @@ def compare_by_key(lake_trips: DataFrame, warehouse_trips: DataFrame) -> DataFra
     key = ["service_type", "file_month", "vendorid", "pickup_datetime"]
     stacked = union_by_name(
         trips.dropna(subset=["vendorid", "pickup_datetime"]).select(
-            *key, F.lit(1).alias(f"{side}_rows"), to_amount("total_amount").alias(f"{side}_total")
+            *key, F.lit(1).alias(f"{side}_rows"), _total(f"{side}_total")
         )
         for side, trips in (("lake", lake_trips), ("warehouse", warehouse_trips))
     )
@@ -106,3 +150,7 @@ def with_affected_trips(changes: DataFrame, pooled: DataFrame) -> DataFrame:
 
     uses = zone_uses(pooled).groupBy("locationid").agg(in_role("pickup"), in_role("dropoff"))
     return changes.join(uses, "locationid", "left").fillna(0, ["pickups", "dropoffs"])
+
+
+def _total(name: str) -> Column:
+    return to_amount("total_amount").alias(name)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from ridemill.functions.sql import amount, payment_label, strict, tolerant_integer
+from ridemill.functions.sql import amount, month, payment_label, seconds, strict, tolerant_integer
 from ridemill.plans.sql import KNOWN_ZONES_SQL, RAW_TAXI_TRIPS_SQL, RAW_TRIPS_SQL
 from ridemill.quality.profiles import CHARGES
 from ridemill.schemas import ALL_SERVICES, KEYED_SERVICES, TAXIS, Service
@@ -59,6 +59,28 @@ SELECT '{service.name}' AS service_type, file_month, count(*) AS source_rows,
 FROM judged GROUP BY file_month"""
 
 
+def _discarded_amounts(service: Service) -> str:
+    return f"""
+WITH compared AS (
+    SELECT {month(service.pickup)} AS pickup_month, row_number() OVER same_key AS place,
+        {service.dropoff} AS dropoff, first({service.dropoff}) OVER same_key AS kept_dropoff,
+        {amount("total_amount")} AS total, first({amount("total_amount")}) OVER same_key AS kept
+    FROM {service.table} AS trip WHERE vendorid IS NOT NULL
+    WINDOW same_key AS (
+        PARTITION BY vendorid, {service.pickup} ORDER BY trip ROWS UNBOUNDED PRECEDING)
+)
+SELECT '{service.name}' AS service_type, pickup_month, CASE
+        WHEN dropoff IS DISTINCT FROM kept_dropoff THEN 'another_ride'
+        WHEN total IS NOT DISTINCT FROM kept THEN 'repeat'
+        WHEN total = -kept THEN 'reversed' ELSE 'restated' END AS cause,
+    count(*) AS row_count, coalesce(sum(total), 0) AS total_amount
+FROM compared WHERE place > 1 GROUP BY ALL"""
+
+
+def _band(value: str) -> str:
+    return f"CASE WHEN isfinite({value}) THEN if({value} > 0, floor(log2({value})), -9999) END"
+
+
 def _inspected_lines(service: Service) -> str:
     unfit = ", ".join(
         f"""CASE WHEN fields[{number}] IS NOT NULL
@@ -94,6 +116,7 @@ def _type_of_values(condition: str) -> str:
 NULL_COUNTS_SQL = _for_each(ALL_SERVICES, _null_counts)
 REPEATED_KEYS_SQL = _for_each(KEYED_SERVICES, _repeated_keys)
 ROW_FATES_SQL = _for_each(KEYED_SERVICES, _row_fates)
+DISCARDED_AMOUNTS_SQL = _for_each(TAXIS, _discarded_amounts)
 INSPECTED_LINES_SQL = _for_each(TAXIS, _inspected_lines)
 
 QUARANTINED_LINES_SQL = f"""
@@ -264,3 +287,55 @@ FROM (
     GROUP BY ALL
 )
 """
+
+TIMELINESS_SQL = f"""
+WITH schedule AS (
+    SELECT service, true AS is_scheduled,
+        unnest(range(DATE '2019-01-01', stop::DATE, INTERVAL 1 MONTH))::DATE AS file_month
+    FROM (VALUES ('yellow', '2021-01-01'), ('green', '2021-01-01'), ('fhv', '2020-01-01'))
+        AS services(service, stop)
+), delivered AS (
+    SELECT service, file_month, count(*) AS times, min(delivered_at) AS first_delivered_at
+    FROM staged_files GROUP BY ALL
+), filled AS (
+    SELECT service_type AS service, file_month, count(*) AS trips FROM ({RAW_TRIPS_SQL}) GROUP BY ALL
+), files AS (
+    SELECT *, last_day(file_month) + 2 AS due_date,
+        (first_delivered_at::DATE - due_date)::INTEGER AS days_late
+    FROM schedule
+    FULL JOIN delivered USING (service, file_month) FULL JOIN filled USING (service, file_month)
+)
+SELECT service, file_month,
+    CASE WHEN is_scheduled IS NULL THEN 'unscheduled' WHEN times IS NULL THEN 'missing'
+        WHEN days_late > 0 THEN 'late' ELSE 'on_time' END AS status,
+    due_date, first_delivered_at, days_late,
+    coalesce(times, 0) AS deliveries, coalesce(trips, 0) AS row_count
+FROM files WHERE service IN ('yellow', 'green', 'fhv')
+"""
+
+FILE_DRIFT_SQL = f"""
+WITH bands AS (
+    SELECT service_type, file_month,
+        unnest(['fare', 'distance', 'duration', 'pickup_hour']) AS measure,
+        unnest([
+            {_band("fare_amount")}, {_band("trip_distance")}, {_band(f"{seconds()}::DOUBLE")},
+            hour(pickup_datetime)
+        ]) AS band
+    FROM ({RAW_TRIPS_SQL})
+), files AS (
+    SELECT service_type, file_month, measure, count(*) AS row_count,
+        lag(file_month) OVER (PARTITION BY service_type, measure ORDER BY file_month) AS last_month
+    FROM bands GROUP BY service_type, file_month, measure
+), shares AS (
+    SELECT service_type, file_month, measure, band, count(*) / any_value(row_count) AS share
+    FROM bands JOIN files USING (service_type, file_month, measure) GROUP BY ALL
+), gaps AS (
+    SELECT files.*, sum(if(shares.file_month = last_month, -share, share)) AS gap
+    FROM files JOIN shares USING (service_type, measure)
+    WHERE shares.file_month = files.file_month OR shares.file_month = last_month
+    GROUP BY files.service_type, files.file_month, files.measure, row_count, last_month, band
+)
+SELECT service_type, file_month, measure, row_count,
+    if(last_month IS NULL, NULL, round(sum(abs(gap)) / 2, 9)) AS drift
+FROM gaps GROUP BY service_type, file_month, measure, row_count, last_month
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.functions.amounts import to_amount
+from ridemill.functions.amounts import CENTS, to_amount
 from ridemill.functions.clock import DAY
 from ridemill.functions.codes import CARD, CASH
 from ridemill.operators.asof import asof_join
@@ -13,15 +13,15 @@ from ridemill.operators.joins import broadcast_if_small
 from ridemill.operators.percentiles import exact_percentiles
 from ridemill.plans.facts import ROUTE
 from ridemill.reports.terms import dated, pickup_month
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
 
 
 def monthly_percentiles(facts: DataFrame) -> DataFrame:
     """Exact fare percentiles of the trips that went somewhere and were paid by card or cash."""
     paid = dated(facts).where(F.col("payment_type").isin(CARD, CASH))
     fares = paid.where("fare_amount > 0 AND trip_distance > 0").select("*", pickup_month())
-    percents = {f"p{percent}": percent for percent in (50, 90, 95, 99)}
-    return exact_percentiles(fares, ["service_type", "pickup_month"], "fare_amount", percents, "trips")
+    keys, percents = ["service_type", "pickup_month"], {"p50": 50, "p90": 90, "p95": 95, "p99": 99}
+    return exact_percentiles(fares, keys, "fare_amount", percents, "trips")
 
 
 def overcharges(facts: DataFrame, min_route_trips: int = 10, fence: int = 3) -> DataFrame:
@@ -62,7 +62,7 @@ def against_app_fares(facts: DataFrame, app_rides: DataFrame, max_age_days: int
         right_time="app_pickup_datetime",
         tolerance_seconds=max_age_days * DAY,
     )
-    difference = to_amount(F.col("fare_amount") - F.col("app_fare")).alias("fare_difference")
+    difference = (F.col("fare_amount") - F.col("app_fare")).try_cast(CENTS).alias("fare_difference")
     return matched.select(
         "service_type", "tripid", "fare_amount", "app_pickup_datetime", "app_fare", difference
     )

@@ -7,9 +7,11 @@ that is already built, pass it to the function that the query calls.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ridemill.functions.rules import python_rule
 from ridemill.operators.unions import union_by_name
@@ -144,10 +146,16 @@ def pooled_ride_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_hire.pooling_partners(Warehouse(spark, data_dir).trips(HVFHV))
 
 
-def base_id_udf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The short base id of every for-hire trip, as an example of a caller's own Python rule.
+def base_id_udf(
+    spark: SparkSession,
+    data_dir: str,
+    rule: Callable[[str | None], object] | None = None,
+    result_type: DataType | str = TEXT,
+) -> DataFrame:
+    """A caller's own Python rule, applied to the base of every for-hire trip as ``base_id``.
 
-    ``functions.codes.short_base_id`` gives the same ids without leaving the JVM.
+    The default rule is the short base id, which ``functions.codes.short_base_id`` also gives
+    without leaving the JVM. It is nested so that it reaches the executors by value.
     """
 
     def short_id(base: str | None) -> str | None:
@@ -161,7 +169,7 @@ def base_id_udf(spark: SparkSession, data_dir: str) -> DataFrame:
         "service_type",
         "dispatching_base_num",
         "pickup_datetime",
-        python_rule("dispatching_base_num", short_id, TEXT).alias("base_id"),
+        python_rule("dispatching_base_num", rule or short_id, result_type).alias("base_id"),
     )
 
 

@@ -1,4 +1,4 @@
-"""Helpers around the caller's Spark session. The library never builds or reconfigures one."""
+"""Helpers around the caller's Spark session. Only the command line ever builds one."""
 
 from __future__ import annotations
 

@@ -14,7 +14,7 @@ from ridemill.functions.text import field_at, parse_strict, split_csv_line
 from ridemill.operators.joins import broadcast_if_small
 from ridemill.schemas import TEXT, ZONE_SCHEMA, Service
 from ridemill.sources.csv_files import folder_month
-from ridemill.sources.storage import materialize
+from ridemill.storage import materialize
 
 
 def split_off_headers(

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridemill import storage
 from ridemill.schemas import INT, Service, schema_of
 from ridemill.session import small_frame
-from ridemill.sources import storage
 from ridemill.sources.parquet_files import read_fixed
 from ridemill.sources.partitions import overwrite_partitions, partitioned_writer
 

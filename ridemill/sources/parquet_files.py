@@ -13,7 +13,7 @@ from ridemill.functions.amounts import to_whole_number
 from ridemill.operators.unions import union_by_position
 from ridemill.schemas import BIGINT, TEXT, schema_of
 from ridemill.session import concurrently, small_frame
-from ridemill.sources.storage import exists
+from ridemill.storage import exists
 
 
 def read_fixed(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

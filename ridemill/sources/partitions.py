@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from ridemill.sources.storage import list_names
+from ridemill.storage import find
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partitioned_writer(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+def partitioned_writer(
+    rows: DataFrame, *partition_by: str, sort_by: Sequence[str] = ()
+) -> DataFrameWriter:
     """A writer that gives each partition few, evenly sized files.
 
-    Rebalancing gathers a small partition in one task and splits a hot one over many.
+    Rebalancing gathers a small partition in one task and splits a hot one over many. Sorting the
+    files lets later filters on ``sort_by`` skip most of their pages.
     """
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    rows = rows.hint("rebalance", *partition_by)
+    if sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    return rows.write.partitionBy(*partition_by)
 
 
 def overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
@@ -30,14 +36,26 @@ def overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str, folders: Collection[str]) -> None:
+    """Make the named partition folders hold exactly ``rows``, even where that is no row at all."""
+    if not folders:
+        return
+    spark, files = rows.sparkSession, f"{path}/{any_of(folders)}/part-*"
+    files_before = set(find(spark, files))
+    overwrite_partitions(partitioned_writer(rows, column), path)
+    left_over = files_before.intersection(find(spark, files))
+    for folder in {file.rpartition("/")[0] for file in left_over}:
+        rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+
+
 def partition_values(rows: DataFrame, column: str) -> list:
     """The distinct values of a partition column, of which there is one per folder."""
     return [row[column] for row in rows.select(column).distinct().collect()]
 
 
 def in_partitions(column: str, values: Sequence) -> Column:
-    """A filter for some partitions, the null one among them if listed."""
-    listed = F.col(column).isin([value for value in values if value is not None])
+    """A filter for some partitions, the null one among them if listed. It is never null itself."""
+    listed = F.isnotnull(column) & F.col(column).isin([each for each in values if each is not None])
     return listed | F.isnull(column) if None in values else listed
 
 
@@ -46,12 +64,6 @@ def partition_folder(column: str, value: object) -> str:
     return f"{column}={_NULL_PARTITION if value is None else value}"
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, folders: Sequence[str]) -> None:
-    """Make the named partition folders hold exactly ``rows``, even where that is no row at all."""
-    spark = rows.sparkSession
-    stored = [f"{path}/{folder}" for folder in list_names(spark, path) if folder in folders]
-    files_before = {folder: list_names(spark, folder) for folder in stored}
-    overwrite_partitions(partitioned_writer(rows, column), path)
-    for folder, files in files_before.items():
-        if list_names(spark, folder) == files:
-            rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+def any_of(names: Collection[str]) -> str:
+    """A glob pattern for the names."""
+    return "{" + ",".join(names) + "}"

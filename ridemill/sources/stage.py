@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ridemill.schemas import Service
 from ridemill.sources.parquet_files import read_by_name
-from ridemill.sources.storage import list_names
+from ridemill.storage import list_names
 
 
 @dataclass(frozen=True)

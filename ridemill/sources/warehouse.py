@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ridemill import schemas
-from ridemill.sources import storage
+from ridemill import schemas, storage
+from ridemill.sources.journal import FileLedger, Journal
 from ridemill.sources.parquet_files import read_fixed, read_if_present
 from ridemill.sources.partitions import partitioned_writer, replace_partitions
 
@@ -79,6 +79,14 @@ class Warehouse:
         writer.parquet(self.path(name))
         return publish_view(name, self.read(name, rows.schema))
 
+    def ledger(self, name: str) -> FileLedger:
+        """The record of the monthly files that are in a table."""
+        return FileLedger(self.spark, self.path(f"{name}_files"))
+
+    def journal(self, name: str, partition_by: str) -> Journal:
+        """The batches behind a partitioned table."""
+        return Journal(self.spark, self.path(f"{name}_journal"), partition_by)
+
     def merge(
         self,
         name: str,
@@ -87,26 +95,17 @@ class Warehouse:
         partition_by: str,
         derive: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Apply the inserts, updates and deletes that a batch causes in a partitioned table.
+        """Apply the inserts, updates and deletes that a batch of summaries causes in a table.
 
-        The batch is first filed under its id in the table ``<name>_journal``. Then only the
-        partitions that it touches are rebuilt: ``derive`` gets their journal rows, with a
-        ``batch_id`` column, and returns their new content. Both steps overwrite and neither reads
-        the table itself, so a batch that is replayed after a stop at any point gives the same table.
+        The batch is first filed in the table's journal. Then the partitions that it touches are
+        rebuilt: ``derive`` gets their journal rows and returns their new content. Both steps
+        overwrite and neither reads the table itself, so replaying a batch gives the same table.
         """
-        journal = self.path(f"{name}_journal")
-        entry = f"{journal}/batch_id={batch_id}"
-        writer = partitioned_writer(batch, partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(entry)
-        touched = storage.list_names(self.spark, entry)
-        if not touched:
-            return
-        history = (
-            self.spark.read.schema(schemas.schema_of(*batch.schema, batch_id=schemas.BIGINT))
-            .option("basePath", journal)
-            .parquet(f"{journal}/batch_id=*/{{{','.join(touched)}}}")
-        )
-        replace_partitions(derive(history), self.path(name), partition_by, touched)
+        journal = self.journal(name, partition_by)
+        touched = journal.record(batch, batch_id)
+        if touched:
+            rows = derive(journal.read(batch.schema, touched, batch_id))
+            replace_partitions(rows, self.path(name), partition_by, touched)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

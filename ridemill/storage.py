@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; false if it was there already."""
+    file_system, location = locate(spark, path)
+    return file_system.createNewFile(location)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the folder that the whole cluster shares, ``spark.checkpoint.dir``.
 
@@ -39,7 +58,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ridemill-"))
         shared = context.getCheckpointDir()
@@ -52,6 +71,20 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives the optimizer the
     frame's true size in place of an estimate.
     """
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Materialize a frame for the length of a block, then remove the folder made for it."""
     path = scratch_folder(frame.sparkSession, purpose)
+    try:
+        yield _write_and_read(frame, path)
+    finally:
+        file_system, own_folder = locate(frame.sparkSession, path)
+        file_system.delete(own_folder, True)
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

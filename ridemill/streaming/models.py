@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemill.functions.clock import month_of
-from ridemill.plans import incremental, layouts
-from ridemill.plans.incremental import MONTH
+from ridemill.plans import layouts
+from ridemill.plans.changes import MONTH, taxi_rows
+from ridemill.plans.incremental_mart import MART, update_mart
 from ridemill.plans.staging import stage_fhv_trips
 from ridemill.schemas import DATE, FHV, TAXIS, TEXT, schema_of
 from ridemill.sources.parquet_files import read_if_present
@@ -19,6 +19,9 @@ from ridemill.sources.warehouse import Warehouse
 from ridemill.streaming.control import start
 
 FHV_STAGING = "stg_fhv_by_month"
+TAXI_ROWS = "taxi_rows"
+
+_STORED_IDS = schema_of(tripid=TEXT, **{MONTH: DATE})
 
 
 def start_fhv_staging(
@@ -35,9 +38,10 @@ def start_fhv_staging(
     def append_new_trips(batch: DataFrame, _batch_id: int) -> None:
         trips = stage_fhv_trips(batch).withColumn(MONTH, month_of("pickup_datetime")).persist()
         try:
-            stored = read_if_present(batch.sparkSession, path, schema_of(tripid=TEXT, **{MONTH: DATE}))
+            stored = read_if_present(batch.sparkSession, path, _STORED_IDS)
             seen = stored.where(in_partitions(MONTH, partition_values(trips, MONTH)))
-            partitioned_writer(trips.join(seen, "tripid", "anti"), MONTH).mode("append").parquet(path)
+            unseen = trips.join(seen, "tripid", "anti")
+            partitioned_writer(unseen, MONTH).mode("append").parquet(path)
         finally:
             trips.unpersist()
 
@@ -51,17 +55,24 @@ def staged_fhv_trips(warehouse: Warehouse) -> DataFrame:
 
 
 def start_revenue_mart(
-    warehouse: Warehouse, stage: Stage, zones: DataFrame, every: str | None = None
+    warehouse: Warehouse, stage: Stage, every: str | None = None, zones: DataFrame | None = None
 ) -> list[StreamingQuery]:
-    """Keep ``incremental.stored_mart`` equal to the mart of all taxi files that have arrived.
+    """Keep ``incremental_mart.stored_mart`` equal to the mart of all taxi files that have arrived.
 
     A restated trip has to be taken back out of its old group, which a streaming aggregate cannot
-    do. So each batch has the pickup months that it touches recomputed.
+    do, and no watermark bounds how late it comes. So raw rows are kept in a journal by pickup
+    month, where each batch looks up the earlier rows of its keys. ``zones`` stands in for the
+    warehouse's own zone list.
     """
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        derive = partial(incremental.monthly_mart, zones=zones)
-        warehouse.merge(incremental.MART, batch, batch_id, MONTH, derive)
-
-    rows = incremental.taxi_rows({service: stage.stream(service) for service in TAXIS})
-    return [start(rows.writeStream.foreachBatch(merge), warehouse.root, incremental.MART, every)]
+    zones = warehouse.zones() if zones is None else zones
+    journal = warehouse.journal(TAXI_ROWS, MONTH)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        touched = journal.record(batch, batch_id, sort_by=["service_type"])
+        history = journal.read(batch.schema, touched, batch_id)
+        is_new = F.col("batch_id") == batch_id
+        earlier = history.where(~is_new) if batch_id else None
+        update_mart(warehouse, history.where(is_new), earlier, batch_id, zones)
+
+    rows = taxi_rows({service: stage.stream(service) for service in TAXIS})
+    return [start(rows.writeStream.foreachBatch(apply_batch), warehouse.root, MART, every)]
