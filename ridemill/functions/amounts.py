@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ridemill.functions import ColumnOrName, as_column
+from ridemill.functions import ColumnOrName, as_column, quoted
 
 CENTS = DecimalType(18, 2)
 WHOLE_UNITS = DecimalType(38, 0)
@@ -21,7 +21,7 @@ def to_amount(column: str, amount_type: DecimalType = CENTS) -> Column:
     Spark's cast prints every double and parses the text. Nearly all amounts are a whole number of
     cents already, and scaling that number gives the same decimal in well under half the time.
     """
-    value, target, scale = f"`{column}`", amount_type.simpleString(), amount_type.scale
+    value, target, scale = quoted(column), amount_type.simpleString(), amount_type.scale
     digits = min(_EXACT_DIGITS, amount_type.precision)
     units = f"rint({value} * 1e{scale})"
     return F.expr(

@@ -14,6 +14,7 @@ from ridemill.schemas import Service
 from ridemill.session import size_in_bytes
 from ridemill.sources.csv_files import read_trip_exports
 from ridemill.sources.lake import Lake, by_file_month
+from ridemill.sources.partitions import in_partitions
 
 MAX_FILE_BYTES = 256 * 1024 * 1024
 # Range boundaries come from a sample; aiming a little low avoids slivers of overflow.
@@ -53,28 +54,29 @@ def compact_by_pickup_month(
 ) -> DataFrame:
     """Rewrite a service's lake as ``<target_root>/<service>/pickup_month=<date>``.
 
-    A filter on ``pickup_month`` reads only its folders, and in those each file covers one short
-    stretch of time. A running number breaks ties, which spreads a crowded instant over several
-    files. File sizes are estimated from the source's bytes per row. Returns the new lake's rows.
+    A filter on ``pickup_month`` then reads only its folders. A month that fits gets one file, and a
+    larger one is split by ranges of pickup time, with a running number to spread a crowded instant.
+    File sizes are estimated from the source's bytes per row. Returns the new lake's rows.
     """
-    spark = lake.spark
     trips = lake.read_files(service, service.table_schema)
-    row_count = trips.count()
+    dated = trips.withColumn("pickup_month", month_of(service.pickup))
+    rows_by_month = dict(dated.groupBy("pickup_month").count().collect())
+    row_count = sum(rows_by_month.values())
     rows_per_file = max(1, row_count * max_file_bytes // max(1, size_in_bytes(trips)))
-    ranges = math.ceil(row_count / (rows_per_file * _FILL_FACTOR))
-    tasks = max(ranges, spark.sparkContext.defaultParallelism)
 
-    dated = trips.withColumn("pickup_month", month_of(service.pickup))
+    large_months = [month for month, rows in rows_by_month.items() if rows > rows_per_file]
+    place = F.struct(service.pickup, F.monotonically_increasing_id())
+    files = sum(math.ceil(rows / rows_per_file / _FILL_FACTOR) for rows in rows_by_month.values())
     target = f"{target_root}/{service.name}"
     (
-        dated.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(tasks, service.pickup, "_row")
-        .drop("_row")
+        dated.withColumn("_place", F.when(in_partitions("pickup_month", large_months), place))
+        .repartitionByRange(max(1, files), "pickup_month", "_place")
+        .drop("_place")
         .sortWithinPartitions("pickup_month", service.pickup)
         .write.option("maxRecordsPerFile", rows_per_file)
         .parquet(target, partitionBy="pickup_month")
     )
-    compacted = spark.read.schema(dated.schema).parquet(target)
+    compacted = lake.spark.read.schema(dated.schema).parquet(target)
     written = compacted.count()
     if written != row_count:
         raise RuntimeError(f"{target} holds {written} rows, but its source holds {row_count}")

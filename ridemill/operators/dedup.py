@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from ridemill.functions import quoted
 
 
 def keep_least(
@@ -25,6 +26,7 @@ def keep_least(
     if not wanted:
         return frame.select(*keys).distinct()
     deciding = others[: others.index(wanted[-1]) + 1]
-    by_key = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, deciding))
-    ranked = frame.withColumn("_rank", F.row_number().over(by_key))
+    key = ", ".join(map(quoted, keys))
+    order = ", ".join(f"{quoted(name)} NULLS LAST" for name in deciding)
+    ranked = frame.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) _rank")
     return ranked.where("_rank = 1").drop("_rank", *(set(others) - set(wanted)))

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB results and with each other, in any row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -47,6 +49,19 @@ def rows_of(frame):
     return sorted(map(tuple, frame.collect()), key=_sort_key)
 
 
+def values_of(frame, *columns):
+    """The sorted values of one column, or the sorted tuples of several."""
+    rows = rows_of(frame.select(*columns))
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
+def plan_of(frame):
+    """The physical plan, as ``explain`` prints it in its formatted mode."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(frame, data_dir, statement):
     columns, expected = run_sql(data_dir, statement)
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
@@ -61,7 +76,8 @@ def assert_same_frames(frame, expected):
 def assert_same_rows(rows, expected):
     assert len(rows) == len(expected), f"{len(rows)} rows instead of {len(expected)}"
     for row, wanted in zip(sorted(rows, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert len(row) == len(wanted) and all(map(_equal, row, wanted)), f"{tuple(row)} != {wanted}"
+        is_same = len(row) == len(wanted) and all(map(_equal, row, wanted))
+        assert is_same, f"{tuple(row)} != {wanted}"
 
 
 def _equal(value, wanted):

@@ -1,14 +1,17 @@
 """Building small source tables and delivered files without Spark."""
 
+import csv
 import gzip
+from collections import defaultdict
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ridemill.schemas import ZONE_SCHEMA
+from ridemill.schemas import ALL_SERVICES, ZONE_SCHEMA
 from ridemill.session import small_frame
 
 JANUARY, FEBRUARY, MARCH = (date(2019, month, 1) for month in (1, 2, 3))
@@ -46,6 +49,11 @@ def trip(service, pickup="2019-01-10 08:00:00", **columns):
     return usual | columns
 
 
+def frame(spark, columns, rows):
+    """Tuples under a schema written as ``"name type, ..."``."""
+    return small_frame(spark, list(rows), StructType.fromDDL(columns))
+
+
 def trips_frame(spark, service, records):
     schema = service.table_schema
     return small_frame(spark, [tuple(map(record.get, schema.names)) for record in records], schema)
@@ -62,6 +70,23 @@ def write_parquet(path, schema, records):
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), path)
 
 
+def write_tables(folder, **trips):
+    """Write the zone list and the trip tables, from lists of records named after their service."""
+    write_parquet(f"{folder}/zone_lookup.parquet", ZONE_SCHEMA, ZONES)
+    for service in ALL_SERVICES:
+        path = f"{folder}/{service.table}.parquet"
+        write_parquet(path, service.table_schema, trips.get(service.name, []))
+    return str(folder)
+
+
+def data_files(folder):
+    """The names of the Parquet files under a folder, by their own folder's relative path."""
+    files = defaultdict(set)
+    for path in Path(folder).rglob("part-*.parquet"):
+        files[str(path.parent.relative_to(folder))].add(path.name)
+    return dict(files)
+
+
 def deliver(stage, service, month, records):
     write_parquet(stage.path(service, month), service.schema, records)
 
@@ -71,6 +96,13 @@ def csv_line(service, record):
     return ",".join("" if value is None else str(value) for value in values)
 
 
+def zone_file(path, zones=ZONES):
+    """Write a release of the zone list as quoted CSV with carriage returns."""
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_STRINGS).writerows([ZONE_SCHEMA.names, *zones])
+    return str(path)
+
+
 def export(raw_root, service, folder, lines, name="trips.csv.gz"):
     """Write a gzip CSV export, with its header, into the folder ``YYYY/MM``."""
     path = Path(raw_root) / service.name / folder / name
