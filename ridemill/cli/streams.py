@@ -1,4 +1,4 @@
-"""Commands that follow arriving files. Each catches up and stops, unless it is given ``--every``."""
+"""Commands that follow arriving files. Each catches up and stops, unless given ``--every``."""
 
 from __future__ import annotations
 

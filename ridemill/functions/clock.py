@@ -52,7 +52,7 @@ def duration(seconds: int) -> Column:
 
 
 def period_number(time: ColumnOrName, seconds: int) -> Column:
-    """The number of the period of ``seconds`` that holds the time, counted from a Monday midnight."""
+    """The number of the period of ``seconds`` that holds the time, from a Monday midnight."""
     origin = F.expr("timestamp_ntz '0001-01-01 00:00:00'")
     return F.floor(seconds_between(origin, time) / seconds)
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.clock import month_of
 from ridemill.schemas import Service
-from ridemill.session import size_in_bytes
-from ridemill.sources.csv_files import read_trip_exports
-from ridemill.sources.lake import Lake, by_file_month
+from ridemill.sources.csv_files import read_export_fields, with_types
+from ridemill.sources.lake import Lake, by_file_month, spread_by_month
 from ridemill.sources.partitions import in_partitions
+from ridemill.storage import folder_bytes
 
 MAX_FILE_BYTES = 256 * 1024 * 1024
 # Range boundaries come from a sample; aiming a little low avoids slivers of overflow.
@@ -29,13 +29,15 @@ def convert_exports(
     overwrite: bool = False,
 ) -> DataFrame:
     """Convert all CSV exports of a service into the lake in one job; returns the lake's rows."""
-    lake.write(service, _exported_rows(lake, service, raw_root), files_per_month, overwrite)
+    fields = read_export_fields(lake.spark, raw_root, service)
+    lake.write(service, _lake_rows(fields, service, files_per_month), overwrite)
     return lake.read(service, service.csv_schema)
 
 
 def reload_months(lake: Lake, service: Service, raw_root: str, months: Collection[date]) -> None:
-    """Replace chosen months from their CSV exports. A month without exported rows is left alone."""
-    lake.replace_months(service, _exported_rows(lake, service, raw_root, months))
+    """Replace chosen months from their CSV exports. A month without such rows is left alone."""
+    fields = read_export_fields(lake.spark, raw_root, service, months)
+    lake.replace_months(service, _lake_rows(fields, service))
 
 
 def copy_to_lake(
@@ -46,7 +48,7 @@ def copy_to_lake(
     overwrite: bool = False,
 ) -> None:
     """Write the rows of a source table, unchanged, to the folders of their file months."""
-    lake.write(service, by_file_month(trips), files_per_month, overwrite)
+    lake.write(service, spread_by_month(by_file_month(trips), files_per_month), overwrite)
 
 
 def compact_by_pickup_month(
@@ -58,11 +60,12 @@ def compact_by_pickup_month(
     larger one is split by ranges of pickup time, with a running number to spread a crowded instant.
     File sizes are estimated from the source's bytes per row. Returns the new lake's rows.
     """
-    trips = lake.read_files(service, service.table_schema)
+    trips = lake.trips(service)
     dated = trips.withColumn("pickup_month", month_of(service.pickup))
     rows_by_month = dict(dated.groupBy("pickup_month").count().collect())
     row_count = sum(rows_by_month.values())
-    rows_per_file = max(1, row_count * max_file_bytes // max(1, size_in_bytes(trips)))
+    source_bytes = folder_bytes(lake.spark, lake.path(service))
+    rows_per_file = max(1, row_count * max_file_bytes // max(1, source_bytes))
 
     large_months = [month for month, rows in rows_by_month.items() if rows > rows_per_file]
     place = F.struct(service.pickup, F.monotonically_increasing_id())
@@ -83,8 +86,9 @@ def compact_by_pickup_month(
     return compacted
 
 
-def _exported_rows(
-    lake: Lake, service: Service, raw_root: str, months: Collection[date] | None = None
+def _lake_rows(
+    fields: DataFrame, service: Service, files_per_month: int | None = None
 ) -> DataFrame:
-    rows = read_trip_exports(lake.spark, raw_root, service, months)
-    return rows.withColumn("loaded_from", F.lit("csv"))
+    """Parsing is most of the work, so it follows the shuffle: a gzip file has only one reader."""
+    spread = spread_by_month(fields, files_per_month)
+    return with_types(spread, service.csv_schema).withColumn("loaded_from", F.lit("csv"))

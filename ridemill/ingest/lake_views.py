@@ -23,8 +23,7 @@ TAXI_VIEW = "trips_data"
 
 def query_taxi_lake(lake: Lake, statement: str) -> DataFrame:
     """Answer SQL against ``trips_data``, the view of all green and yellow rows in the lake."""
-    green, yellow = (lake.read_files(service, service.schema) for service in (GREEN, YELLOW))
-    publish_view(TAXI_VIEW, taxi_trips(green, yellow))
+    publish_view(TAXI_VIEW, taxi_trips(lake.trips(GREEN), lake.trips(YELLOW)))
     return lake.spark.sql(statement)
 
 

@@ -72,7 +72,8 @@ def learn_norms(readings: DataFrame) -> DataFrame:
     percents = {"lower": 25, "centre": 50, "upper": 75}
     groups = exact_percentiles(levels, ["peer_group"], "level", percents, "peers")
     spread = F.greatest((F.col("upper") - F.col("lower")) / _IQR_PER_DEVIATION, F.lit(_MIN_SPREAD))
-    return groups.where(F.col("peers") >= MIN_PEERS).select("peer_group", "centre", spread.alias("spread"))
+    large = groups.where(F.col("peers") >= MIN_PEERS)
+    return large.select("peer_group", "centre", spread.alias("spread"))
 
 
 def score_trips(readings: DataFrame, norms: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def mean_profiles(assigned: DataFrame) -> DataFrame:
 
 
 def distances_to_mean(assigned: DataFrame, means: DataFrame) -> DataFrame:
-    """Each zone with its cluster and the squared distance of its profile from the cluster's mean."""
+    """Each zone with its cluster and its profile's squared distance from the cluster's mean."""
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
     distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
     return assigned.join(broadcast_if_small(means), "cluster_id").select(

@@ -56,11 +56,14 @@ def _weekly_pattern(history: DataFrame, first_day: date) -> DataFrame:
         F.sum(F.when(weeks_ago <= RECENT_WEEKS, trips)).alias("recent"),
         F.sum(trips * F.pow(0.5, weeks_ago / HALF_LIFE_WEEKS)).alias("usual"),
     )
-    week = history.select(_ZONE).distinct().withColumn("day_of_week", F.expr("explode(sequence(0, 6))"))
+    zones = history.select(_ZONE).distinct()
+    week = zones.withColumn("day_of_week", F.expr("explode(sequence(0, 6))"))
     cells = week.join(seen, week.columns, "left").fillna(0)
 
     zone, weekday = Window.partitionBy(_ZONE), Window.partitionBy("day_of_week")
-    cells = cells.withColumns({f"weekday_{name}": F.sum(name).over(weekday) for name in ("recent", "usual")})
+    cells = cells.withColumns(
+        {f"weekday_{name}": F.sum(name).over(weekday) for name in ("recent", "usual")}
+    )
     # Each zone has all seven weekdays, so their city-wide sums add up to the city's.
     zone_recent, zone_usual, city_recent, city_usual = (
         F.sum(name).over(zone) for name in ("recent", "usual", "weekday_recent", "weekday_usual")

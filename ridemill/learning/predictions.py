@@ -54,7 +54,7 @@ def predict_durations(facts: DataFrame, output: Warehouse, cutoff: date = CUTOFF
 
 
 def quote_fares(facts: DataFrame, output: Warehouse, cutoff: date = CUTOFF) -> DataFrame:
-    """Quote a fare before the ride. A rare route leans on its zones, and those on their boroughs."""
+    """Quote a fare before the ride. A rare route leans on its zones, those on their boroughs."""
     trips = facts.where(_up_to("fare_amount", MAX_FARE))
     features = ["boroughs", "origin_to_borough", "borough_to_destination", "zone_pair", "same_zone"]
     return _predict_amount(

@@ -1,6 +1,6 @@
 """Learning jobs over the source tables in ``data_dir``.
 
-Models, scores and metrics go to ``output_dir``, by default a new folder in the shared scratch space.
+Models, scores and metrics go to ``output_dir``, by default in the shared scratch space.
 """
 
 from __future__ import annotations

@@ -78,13 +78,15 @@ WITH RECURSIVE trips AS (
             + arriving * estimate / sum(estimate) OVER (PARTITION BY dst)
     FROM estimates WHERE iteration < 10
 )
-SELECT src AS pulocationid, dst AS dolocationid, observed AS observed_trips, estimate AS estimated_trips
+SELECT src AS pulocationid, dst AS dolocationid, observed AS observed_trips,
+    estimate AS estimated_trips
 FROM estimates WHERE iteration = 10
 """
 
 AFFILIATION_GROUPS_SQL = """
 WITH RECURSIVE trips AS (
-    SELECT nullif(regexp_extract(upper(trim(dispatching_base_num, ' ')), '^B[0-9]{5}$'), '') AS sender,
+    SELECT nullif(regexp_extract(upper(trim(dispatching_base_num, ' ')), '^B[0-9]{5}$'), '')
+            AS sender,
         nullif(regexp_extract(upper(trim(affiliated_base_number, ' ')), '^B[0-9]{5}$'), '') AS owner
     FROM fhv_trips
 ), links(base, other) AS (

@@ -15,7 +15,8 @@ from ridemill.storage import materialize
 
 def crossings(pooled: DataFrame, zones: DataFrame) -> DataFrame:
     """The trips between two different known zones, with those as ``src`` and ``dst``."""
-    located = with_boroughs(pooled.where("pulocationid != dolocationid"), known_zones(zones), "inner")
+    moving = pooled.where("pulocationid != dolocationid")
+    located = with_boroughs(moving, known_zones(zones), "inner")
     return located.withColumnsRenamed({"pulocationid": "src", "dolocationid": "dst"})
 
 
@@ -63,7 +64,7 @@ def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def completed_routes(trips: DataFrame, zones: DataFrame, iterations: int = 10) -> DataFrame:
     """Route counts with the trips of one unknown end shared out over the routes of the other end.
 
-    This is expectation maximisation: each iteration shares them in proportion to the last estimates.
+    This is expectation maximisation: each iteration shares them out by the last estimates.
     """
     same_origin, same_destination = map(Window.partitionBy, ("pulocationid", "dolocationid"))
 

@@ -26,7 +26,18 @@ def keep_least(
     if not wanted:
         return frame.select(*keys).distinct()
     deciding = others[: others.index(wanted[-1]) + 1]
+    least = row_at(frame, keys, [quoted(name) for name in deciding])
+    return least.drop(*(set(others) - set(wanted)))
+
+
+def row_at(
+    frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], place: int = 1
+) -> DataFrame:
+    """Each key's row at a place in the rising order of some SQL expressions, nulls last.
+
+    No map task sends more than ``place`` rows of a key.
+    """
     key = ", ".join(map(quoted, keys))
-    order = ", ".join(f"{quoted(name)} NULLS LAST" for name in deciding)
+    order = ", ".join(f"{term} NULLS LAST" for term in order_by)
     ranked = frame.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) _rank")
-    return ranked.where("_rank = 1").drop("_rank", *(set(others) - set(wanted)))
+    return ranked.where(f"_rank = {place}").drop("_rank")

@@ -98,27 +98,22 @@ def _rank_by_joins(edges: DataFrame, keys: list[str], iterations: int, damping:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each connected ordered pair, the least total ``length`` and the fewest ``hops`` at it.
 
-    ``edges`` has a whole, non-negative ``length``, and is read once per pass. Paths are partitioned
-    by their origin, so beside a small edge list a pass extends them several times in one stage.
+    ``edges`` has a whole, non-negative ``length``. Only paths that have just improved are extended.
+    They are partitioned by origin, so beside a small edge list one stage takes several hops.
     """
     cost = F.col("length") * (1 << _HOP_BITS) + 1
     paths = edges.select("src", "dst", cost.alias("cost"))
     stays = edges.select(F.col("dst").alias("src"), "dst", F.lit(0).alias("cost")).distinct()
-    steps = materialize(paths.union(stays).toDF("dst", "next", "step"), "path-steps")
+    steps = materialize(paths.union(stays).toDF("via", "next", "step"), "path-steps")
     steps = broadcast_if_small(steps)
     tasks = edges.sparkSession.sparkContext.defaultParallelism
 
-    while True:
+    paths = paths.withColumn("improved", F.lit(True))
+    while not paths.where("improved").isEmpty():
         paths = paths.repartition(tasks, "src")
         for _ in range(_HOPS_PER_PASS):
-            extended = paths.join(steps, "dst").groupBy("src", F.col("next").alias("dst"))
-            paths = extended.agg(
-                F.expr("min(cost + step) AS cost"),
-                F.expr("min(cost) FILTER (WHERE step = 0) AS cost_before"),
-            )
+            paths = _extend(paths, steps)
         paths = materialize(paths, "paths")
-        if paths.where("NOT cost <=> cost_before").isEmpty():
-            break
     return paths.where("src != dst").select(
         "src",
         "dst",
@@ -127,12 +122,23 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     )
 
 
+def _extend(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Take one more hop. A path stays as it is by a step of 0, or by meeting no step at all."""
+    before = "min(cost) FILTER (WHERE coalesce(step, 0) = 0)"
+    after = "min(cost + coalesce(step, 0))"
+    return (
+        paths.join(steps, F.expr("if(improved, dst, NULL) = via"), "left")
+        .groupBy("src", F.coalesce("next", "dst").alias("dst"))
+        .agg(F.expr(f"{after} AS cost"), F.expr(f"NOT {after} <=> {before} AS improved"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each linked ``node``, but the least of its component, with that least node as ``component``.
 
     Edges count in both directions. This is the alternating large-star and small-star method of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the edge list never grows,
-    and even a long chain collapses into a star in a logarithmic number of passes.
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the edge list never
+    grows, and even a long chain collapses into a star in a logarithmic number of passes.
     """
     links = edges.where("src != dst").selectExpr("greatest(src, dst) src", "least(src, dst) dst")
     links = materialize(links.distinct(), "links")

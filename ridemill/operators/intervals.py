@@ -17,7 +17,7 @@ from ridemill.operators.running import running_totals
 def open_counts(
     intervals: DataFrame, keys: Sequence[str], start: str, end: str, bucket_seconds: int = HOUR
 ) -> DataFrame:
-    """Per key and ``instant`` at which intervals begin: how many ``starts``, and how many are ``open``."""
+    """Per key and ``instant`` at which intervals begin: the ``starts``, and all ``open`` ones."""
     is_start = F.col("is_start")
     changes = (
         _endpoints(intervals, start, end)

@@ -12,13 +12,18 @@ from ridemill.session import size_in_bytes
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 
+def is_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the files behind a frame are within the limit; false if their size is unknown."""
+    return size_in_bytes(frame) <= limit_bytes
+
+
 def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark a frame for broadcast if the size of the files behind it is within the limit.
+    """Mark a frame for broadcast if it ``is_small``.
 
-    A larger frame, or one of unknown size, is returned as it is. Its join then shuffles, and
-    adaptive execution splits any hot key.
+    Any other frame is returned as it is. Its join then shuffles, and adaptive execution splits any
+    hot key.
     """
-    return F.broadcast(frame) if size_in_bytes(frame) <= limit_bytes else frame
+    return F.broadcast(frame) if is_small(frame, limit_bytes) else frame
 
 
 def join_roles(

@@ -25,7 +25,8 @@ def running_totals(
     that carries the total of all earlier buckets.
     """
     rows = frame.withColumns({**totals, "_bucket": bucket, "_is_opening": F.lit(False)})
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = Window.partitionBy(*keys).orderBy("_bucket")
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         rows.groupBy(*keys, "_bucket")
         .agg(*(F.sum(name).alias(name) for name in totals))

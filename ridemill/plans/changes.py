@@ -1,81 +1,83 @@
 """What a batch of new raw taxi rows changes in the trip facts.
 
-A new row competes only with the earlier rows of its business key. So the work of a batch is to find
-the few keys that were seen before, fetch their rows, and stage those twice: without the batch and
-with it. All other history is neither sorted nor shuffled, however many months stray rows reach.
+A batch is deduplicated once, on its own. Where one of its keys was seen before, two rows are left
+that claim one trip, and the greater is beaten. So the change is: all of the batch, less the beaten
+rows. To find those, earlier rows are shuffled by their key columns alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.functions.clock import month_of
+from ridemill.operators.dedup import row_at
 from ridemill.operators.joins import broadcast_if_small, join_null_safe
 from ridemill.operators.unions import union_by_name
-from ridemill.plans.facts import taxi_facts_from_raw
-from ridemill.plans.services import tagged, untagged
+from ridemill.plans.facts import located_taxi_trips
+from ridemill.plans.services import tagged
+from ridemill.plans.staging import STREET_HAIL, typed_taxi_trips
 from ridemill.schemas import GREEN, YELLOW, Service
 from ridemill.storage import temporary_table
 
-# Incremental tables are partitioned by pickup month, which all rows of a business key share.
+# Identifies a trip, in raw rows and in facts alike.
+TRIP_KEY = ("pickup_datetime", "vendorid", "service_type")
+# Incremental tables are partitioned by pickup month, which all rows of a trip share.
 MONTH = "pickup_month"
-# 1 on a fact row that a batch puts in, and -1 on one that it takes out.
-SIGN = "sign"
-
-_KEY = ("pickup_datetime", "vendorid", "service_type")
+# Whether a beaten row belongs to the new batch.
+IS_NEW = "is_new"
 
 
 def taxi_rows(raw: Mapping[Service, DataFrame]) -> DataFrame:
-    """The raw rows of both taxi services in one frame, with their pickup month."""
-    rows = union_by_name(tagged(trips, service) for service, trips in raw.items())
-    return rows.withColumn(MONTH, month_of("pickup_datetime"))
-
-
-def monthly_facts(
-    rows: DataFrame,
-    zones: DataFrame,
-    details: Sequence[str] | None = None,
-    apart: Sequence[str] = (),
-) -> DataFrame:
-    """The trip facts of ``taxi_rows``, with their pickup month."""
-    green, yellow = (
-        untagged(rows, service).select(*service.schema.names, *apart) for service in (GREEN, YELLOW)
-    )
-    facts = taxi_facts_from_raw(green, yellow, zones, details, apart)
-    return facts.withColumn(MONTH, month_of("pickup_datetime"))
+    """Both taxi services' raw rows that have a vendor, in one frame, with their pickup month."""
+    rows = union_by_name(tagged(trips, service, service.label) for service, trips in raw.items())
+    keyed = rows.where("vendorid IS NOT NULL").drop("file_month")
+    return keyed.withColumn(MONTH, month_of("pickup_datetime"))
+
+
+def leading_rows(rows: DataFrame) -> DataFrame:
+    """Those of the ``taxi_rows`` that staging keeps: the least of each trip."""
+    return row_at(rows, TRIP_KEY, _precedence())
+
+
+def facts_of(leading: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trip facts of ``leading_rows``, without a shuffle. Added columns are carried along."""
+    is_green = F.col("service_type") == GREEN.label
+    as_green = leading.withColumns(
+        {
+            "ehail_fee": F.coalesce("ehail_fee", "airport_fee"),
+            "trip_type": F.when(is_green, F.col("trip_type")).otherwise(STREET_HAIL),
+        }
+    ).drop("airport_fee", "congestion_surcharge")
+    return located_taxi_trips(typed_taxi_trips(as_green, GREEN), zones)
 
 
 @contextmanager
-def signed_facts(
-    new: DataFrame,
-    earlier: DataFrame | None,
-    zones: DataFrame,
-    details: Sequence[str] | None = None,
-) -> Iterator[DataFrame]:
-    """The facts of the keys of ``new``: signed -1 as they were, and 1 as they are now.
-
-    Both arguments are ``taxi_rows``. A trip that stays as it was appears with both signs. The frame
-    can be used until the block ends.
+def beaten_rows(new: DataFrame, earlier: DataFrame) -> Iterator[DataFrame]:
+    """For each trip that both ``taxi_rows`` have, the leading row of the side that loses.
+
+    A tie goes to the earlier row. The frame can be used until the block ends.
     """
-    arrivals = new.withColumn(SIGN, F.lit(1))
-    if earlier is None:
-        yield monthly_facts(arrivals, zones, details, [SIGN])
-        return
-    with temporary_table(_shared_keys(new, earlier), "shared-keys") as keys:
-        rivals = join_null_safe(earlier, broadcast_if_small(keys), _KEY, "semi")
-        both = union_by_name([arrivals, rivals.withColumn(SIGN, F.explode(F.lit([-1, 1])))])
-        yield monthly_facts(both, zones, details, [SIGN])
-
-
-def _shared_keys(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Grouped and not joined, so that a hot key is down to one row per task before the shuffle."""
-    stacked = union_by_name(
-        rows.where("vendorid IS NOT NULL").select(*_KEY, F.lit(is_new).alias("is_new"))
-        for rows, is_new in ((new, True), (earlier, False))
+    both = union_by_name(
+        [new.withColumn(IS_NEW, F.lit(True)), earlier.withColumn(IS_NEW, F.lit(False))]
     )
-    keys = stacked.groupBy(*_KEY).agg(F.expr("any(is_new) AND any(NOT is_new) AS is_shared"))
-    return keys.where("is_shared").select(*_KEY)
+    # Grouped and not joined, so that a hot key is down to one row per task before the shuffle.
+    keys = both.groupBy(*TRIP_KEY).agg((F.min(IS_NEW) != F.max(IS_NEW)).alias("is_shared"))
+    with temporary_table(keys.where("is_shared").select(*TRIP_KEY), "shared-keys") as shared:
+        contested = join_null_safe(both, broadcast_if_small(shared), TRIP_KEY, "semi")
+        finalists = row_at(contested, [*TRIP_KEY, IS_NEW], _precedence())
+        yield row_at(finalists, TRIP_KEY, [*_precedence(), IS_NEW], place=2)
+
+
+def _precedence() -> list[str]:
+    """One order for both services: yellow rows tie on green's columns and go on to their own."""
+
+    def compared(service: Service) -> list[str]:
+        names = (name for name in service.schema.names if name not in service.business_key)
+        return ["dropoff_datetime" if name == service.dropoff else name for name in names]
+
+    green = (f"if(service_type = '{GREEN.label}', {name}, NULL)" for name in compared(GREEN))
+    return [*green, *compared(YELLOW)]

@@ -28,11 +28,14 @@ def taxi_facts(staged_green: DataFrame, staged_yellow: DataFrame, zones: DataFra
     which spares the shuffle of a distinct union.
     """
     trips = union_by_position(
-        [
-            staged_green.withColumn("service_type", F.lit("Green")),
-            staged_yellow.withColumn("service_type", F.lit("Yellow")),
-        ]
+        staged.withColumn("service_type", F.lit(service.label))
+        for service, staged in ((GREEN, staged_green), (YELLOW, staged_yellow))
     )
+    return located_taxi_trips(trips, zones)
+
+
+def located_taxi_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Staged trips between known zones, in the fact table's column order; other columns go last."""
     located = _between_known_zones(trips, zones)
     place = {name: position for position, name in enumerate(layouts.taxi_facts().names)}
     return located.select(sorted(located.columns, key=lambda name: place.get(name, len(place))))
@@ -44,24 +47,19 @@ def fhv_facts(staged_fhv: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def taxi_facts_from_raw(
-    green: DataFrame,
-    yellow: DataFrame,
-    zones: DataFrame,
-    details: Sequence[str] | None = None,
-    apart: Sequence[str] = (),
+    green: DataFrame, yellow: DataFrame, zones: DataFrame, details: Sequence[str] | None = None
 ) -> DataFrame:
     """The trip facts of raw rows as one lazy plan.
 
     With ``details``, the facts have just the service, the pickup time, both ends and those columns.
-    Extra columns named in ``apart`` are kept, and split the rows into sets that are staged apart.
     """
     columns = None
     if details is not None:
         columns = {"pickup_datetime", *ROUTE, *details}
         columns |= {"airport_fee"} if "ehail_fee" in columns else set()
     return taxi_facts(
-        stage_taxi_trips(green, GREEN, columns=columns, apart=apart),
-        stage_taxi_trips(yellow, YELLOW, columns=columns, apart=apart),
+        stage_taxi_trips(green, GREEN, columns=columns),
+        stage_taxi_trips(yellow, YELLOW, columns=columns),
         zone_dimension(zones),
     )
 

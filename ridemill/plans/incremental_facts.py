@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemill.operators.joins import broadcast_if_small, is_small, join_null_safe
 from ridemill.plans import layouts
-from ridemill.plans.changes import MONTH, SIGN, monthly_facts, signed_facts, taxi_rows
-from ridemill.schemas import TAXIS
-from ridemill.sources.journal import files_in
+from ridemill.plans.changes import (
+    IS_NEW,
+    MONTH,
+    TRIP_KEY,
+    beaten_rows,
+    facts_of,
+    leading_rows,
+    taxi_rows,
+)
+from ridemill.schemas import DATE, TAXIS, schema_of
+from ridemill.sources.journal import files_in, months_of
 from ridemill.sources.partitions import (
+    append_partitions,
+    gathered,
     in_partitions,
-    partition_folder,
     partition_values,
-    partitioned_writer,
     replace_partitions,
 )
 from ridemill.sources.stage import Stage
@@ -39,47 +48,53 @@ def merge_deliveries(
     ledger = warehouse.ledger(FACTS)
     merged = ledger.files()
     delivered = files_in(deliveries.where(F.col("service").isin([each.name for each in TAXIS])))
-    pending = sorted(delivered - merged)
-    if not pending:
-        return
-    raw = {
-        service: stage.read(service, [month for name, month in pending if name == service.name])
-        for service in TAXIS
-    }
-    merge_rows(warehouse, taxi_rows(raw), len(merged), zones)
-    ledger.add(pending)
+    pending = delivered - merged
+    if pending:
+        raw = {service: stage.read(service, months_of(service, pending)) for service in TAXIS}
+        merge_rows(warehouse, taxi_rows(raw), len(merged), zones)
+        ledger.add(pending)
 
 
 def merge_rows(warehouse: Warehouse, rows: DataFrame, batch_id: int, zones: DataFrame) -> None:
     """Insert, update and delete the trips that a batch of ``taxi_rows`` calls for.
 
-    New trips are appended. Only a month in which a stored trip is updated or deleted is rewritten,
-    from the journal of raw rows. That also holds rows with unknown zones: such a row can displace
-    a stored trip, and must keep the greater rows of its key out.
+    New trips are appended, and only a month that loses a stored row is rewritten. The batch is
+    compared with the journal and not with the facts, because a row with an unknown zone is no fact
+    and yet keeps the greater rows of its key out.
     """
     journal, path = warehouse.journal(FACTS, MONTH), warehouse.path(FACTS)
     is_first_attempt = journal.is_first_attempt(batch_id)
-    touched = journal.record(rows, batch_id, sort_by=["service_type"])
-    history = journal.read(rows.schema, touched, batch_id)
-    if batch_id == 0 or not is_first_attempt:
-        # There is nothing to compare with, or a stopped attempt may have appended some trips.
-        replace_partitions(monthly_facts(history, zones), path, MONTH, touched)
+    entry = journal.record(leading_rows(rows), batch_id)
+    if not is_first_attempt:
+        # The stopped attempt may have done any part of its work, so its months are made afresh.
+        rebuilt = facts_of(leading_rows(entry.history.drop("batch_id")), zones)
+        replace_partitions(gathered(rebuilt, MONTH), path, MONTH, entry.partitions)
         return
 
-    is_new = F.col("batch_id") == batch_id
+    def insert(winners: DataFrame) -> None:
+        append_partitions(gathered(facts_of(winners, zones), MONTH), path, MONTH)
+
+    new, earlier = entry.rows(), entry.earlier_rows()
+    if earlier is None:
+        insert(new)
+        return
     with (
-        signed_facts(history.where(is_new), history.where(~is_new), zones) as signed,
-        temporary_table(_net_changes(signed), "fact-changes") as changes,
+        beaten_rows(new, earlier) as beaten,
+        temporary_table(beaten.select(*TRIP_KEY, MONTH, IS_NEW), "beaten-rows") as losers,
     ):
-        revised = partition_values(changes.where(F.col(SIGN) < 0), MONTH)
-        is_revised = in_partitions(MONTH, revised)
-        inserts = changes.where(~is_revised).drop(SIGN)
-        partitioned_writer(inserts, MONTH).mode("append").parquet(path)
-    if revised:
-        folders = [partition_folder(MONTH, month) for month in revised]
-        replace_partitions(monthly_facts(history.where(is_revised), zones), path, MONTH, folders)
-
-
-def _net_changes(signed: DataFrame) -> DataFrame:
-    trips = signed.groupBy(signed.drop(SIGN).columns).agg(F.sum(SIGN).alias(SIGN))
-    return trips.where(F.col(SIGN) != 0)
+        _delete(warehouse, losers.where(~F.col(IS_NEW)))
+        insert(_without(new, losers.where(IS_NEW)))
+
+
+def _delete(warehouse: Warehouse, trips: DataFrame) -> None:
+    """Copy the months of some trips without them; a plain copy, unless the trips are many."""
+    months = partition_values(trips, MONTH)
+    stored = warehouse.read(FACTS, schema_of(*layouts.taxi_facts(), **{MONTH: DATE}))
+    kept = _without(stored.where(in_partitions(MONTH, months)), trips)
+    replace_partitions(
+        kept if is_small(trips) else gathered(kept, MONTH), warehouse.path(FACTS), MONTH, months
+    )
+
+
+def _without(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    return join_null_safe(rows, broadcast_if_small(trips).select(*TRIP_KEY), TRIP_KEY, "anti")

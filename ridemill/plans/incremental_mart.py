@@ -7,9 +7,7 @@ are zone names, so a mart belongs to one zone list: after adopting another, star
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Collection
-from functools import reduce
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +15,16 @@ from pyspark.sql.types import DecimalType
 
 from ridemill.functions.amounts import ratio
 from ridemill.plans import layouts
-from ridemill.plans.changes import MONTH, SIGN, signed_facts
+from ridemill.plans.changes import IS_NEW, MONTH, beaten_rows, facts_of, leading_rows, taxi_rows
 from ridemill.plans.revenue import MART_DETAILS, MART_KEY
-from ridemill.schemas import BIGINT, DATE, TAXIS, TEXT, schema_of
-from ridemill.sources.journal import MonthlyFile
+from ridemill.schemas import BIGINT, DATE, TEXT, Service, schema_of
+from ridemill.sources.journal import MonthlyFile, months_of
 from ridemill.sources.warehouse import Warehouse
 
 MART = "monthly_revenue_by_month"
 
+# 1 on a row that a batch puts in, and -1 on one that it takes out.
+_SIGN = "sign"
 _GROUP = {MONTH: DATE, "pickup_zone": TEXT, "service_type": TEXT}
 # A sum needs its count of values to know when it is null, and a mean to be divided by.
 _FIGURES = {
@@ -43,36 +43,55 @@ def stored_mart(warehouse: Warehouse) -> DataFrame:
 def update_mart(
     warehouse: Warehouse, new: DataFrame, earlier: DataFrame | None, batch_id: int, zones: DataFrame
 ) -> None:
-    """Apply a batch of ``taxi_rows`` to the mart of the ``earlier`` rows, if there are any.
+    """Apply a batch of ``leading_rows`` to the mart of the ``earlier`` rows, if there are any.
 
     Only months whose figures change are written, and replaying a batch id changes nothing.
     """
-    with signed_facts(new, earlier, zones, MART_DETAILS) as signed:
-        warehouse.merge(MART, _subtotals(signed), batch_id, MONTH, _mart_of)
+
+    def apply(signed: DataFrame) -> None:
+        warehouse.merge(MART, _subtotals(facts_of(signed, zones)), batch_id, MONTH, _mart_of)
+
+    added = new.withColumn(_SIGN, F.lit(1))
+    if earlier is None:
+        apply(added)
+        return
+    with beaten_rows(new, earlier) as beaten:
+        apply(added.unionByName(beaten.drop(IS_NEW).withColumn(_SIGN, F.lit(-1))))
 
 
 def refresh_mart(
-    warehouse: Warehouse, rows: DataFrame, files: Collection[MonthlyFile], zones: DataFrame
+    warehouse: Warehouse,
+    raw: Mapping[Service, DataFrame],
+    files: Collection[MonthlyFile],
+    zones: DataFrame,
 ) -> int:
-    """Add those of the monthly files that the mart lacks, taking their rows from ``taxi_rows``.
+    """Add those of the monthly files that the mart lacks, from both taxi source tables.
 
     Returns the id of the refresh, for ``changed_groups``. Files are recorded last, and the id
     counts the recorded ones, so a refresh that stopped is redone under the same id.
     """
+
+    def rows_of(chosen: Collection[MonthlyFile]) -> DataFrame:
+        return taxi_rows(
+            {
+                service: trips.where(F.col("file_month").isin(months_of(service, chosen)))
+                for service, trips in raw.items()
+            }
+        )
+
     ledger = warehouse.ledger(MART)
     applied = ledger.files()
     pending = set(files) - applied
     if pending:
-        earlier = rows.where(_in_files(applied)) if applied else None
-        update_mart(warehouse, rows.where(_in_files(pending)), earlier, len(applied), zones)
+        earlier = rows_of(applied) if applied else None
+        update_mart(warehouse, leading_rows(rows_of(pending)), earlier, len(applied), zones)
         ledger.add(pending)
     return len(applied)
 
 
 def changed_groups(warehouse: Warehouse, batch_id: int) -> DataFrame:
     """The groups whose trips or total a batch changed, with the figures before and after it."""
-    journal = warehouse.journal(MART, MONTH)
-    subtotals = journal.read(_SUBTOTALS, journal.partitions(batch_id), batch_id)
+    subtotals = warehouse.journal(MART, MONTH).read(_SUBTOTALS, batch_id)
     figures = []
     for side, condition in (("old", f"batch_id < {batch_id}"), ("new", "true")):
         trips, count, total = (
@@ -93,12 +112,12 @@ def changed_groups(warehouse: Warehouse, batch_id: int) -> DataFrame:
 
 def _subtotals(signed: DataFrame) -> DataFrame:
     """What signed facts add to each group. Groups in which they cancel out are left out."""
-    terms = {"trips": SIGN}
+    terms = {"trips": _SIGN}
     for name in MART_DETAILS:
         # Passenger counts are summed as decimals too: a double could not take a huge one back out.
         value = f"CAST({name} AS DECIMAL(19))" if name == "passenger_count" else name
-        terms[f"{name}_sum"] = f"if({SIGN} > 0, {value}, -{value})"
-        terms[f"{name}_count"] = f"if({name} IS NULL, 0, {SIGN})"
+        terms[f"{name}_sum"] = f"if({_SIGN} > 0, {value}, -{value})"
+        terms[f"{name}_count"] = f"if({name} IS NULL, 0, {_SIGN})"
     sums = (
         F.expr(f"CAST(sum({terms[name]}) AS {kind.simpleString()}) AS {name}")
         for name, kind in _FIGURES.items()
@@ -127,12 +146,3 @@ def _mart_of(subtotals: DataFrame) -> DataFrame:
 def _mart_key() -> list[Column]:
     sources = (F.col("pickup_zone"), F.col(MONTH).cast("timestamp_ntz"), F.col("service_type"))
     return [source.alias(name) for source, name in zip(sources, MART_KEY)]
-
-
-def _in_files(files: Collection[MonthlyFile]) -> Column:
-    of_each_service = (
-        (F.col("service_type") == service.name)
-        & F.col("file_month").isin([month for name, month in files if name == service.name])
-        for service in TAXIS
-    )
-    return reduce(operator.or_, of_each_service)

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from ridemill.operators.unions import union_by_name
 from ridemill.plans import build, revenue, services
-from ridemill.plans.changes import taxi_rows
 from ridemill.plans.facts import current_taxi_facts
 from ridemill.plans.incremental_mart import changed_groups, refresh_mart
 from ridemill.schemas import GREEN, TAXIS, YELLOW
-from ridemill.sources.journal import files_in
+from ridemill.sources.journal import files_behind
 from ridemill.sources.warehouse import Warehouse, publish_view
 
 
@@ -95,11 +94,11 @@ def monthly_revenue_incremental_refresh(
     Any earlier files that the mart lacks, which at first is all of them, are added beforehand.
     """
     source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    rows, zones = taxi_rows({service: source.trips(service) for service in TAXIS}), source.zones()
-    files = files_in(rows, "service_type")
+    raw, zones = {service: source.trips(service) for service in TAXIS}, source.zones()
+    files = files_behind(raw)
     newest = max((month for _, month in files), default=None)
-    refresh_mart(output, rows, [(name, month) for name, month in files if month < newest], zones)
-    return changed_groups(output, refresh_mart(output, rows, files, zones))
+    refresh_mart(output, raw, [(name, month) for name, month in files if month < newest], zones)
+    return changed_groups(output, refresh_mart(output, raw, files, zones))
 
 
 def union_all_services(spark: SparkSession, data_dir: str) -> DataFrame:

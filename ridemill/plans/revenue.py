@@ -51,7 +51,7 @@ def rounding_effect(
     """
     columns = [*RAW_ENDS.values(), "fare_amount", "total_amount"]
     trips = union_by_name(
-        tagged(distinct_trips(raw, service, columns), service, service.name.title())
+        tagged(distinct_trips(raw, service, columns), service, service.label)
         for service, raw in ((GREEN, green), (YELLOW, yellow))
     )
 

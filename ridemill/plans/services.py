@@ -28,12 +28,6 @@ def tagged(trips: DataFrame, service: Service, tag: str | None = None) -> DataFr
     return trips.withColumnsRenamed(times).withColumn("service_type", F.lit(tag or service.name))
 
 
-def untagged(rows: DataFrame, service: Service) -> DataFrame:
-    """One service's rows among ``tagged`` ones, with the service's own names for the times."""
-    times = {"pickup_datetime": service.pickup, "dropoff_datetime": service.dropoff}
-    return rows.where(F.col("service_type") == service.name).withColumnsRenamed(times)
-
-
 def pooled_trips(source: Warehouse, services: Sequence[Service] = ALL_SERVICES) -> DataFrame:
     """Every raw row of the services with columns matched by meaning, and ``provider`` as text.
 
@@ -57,8 +51,8 @@ def distinct_taxi_rows(green: DataFrame, yellow: DataFrame) -> DataFrame:
 
     Unlike staging, this keeps different rides that share a business key.
     """
-    green = tagged(green, GREEN, "Green").drop("file_month")
-    yellow = tagged(yellow, YELLOW, "Yellow").drop("file_month")
+    green = tagged(green, GREEN, GREEN.label).drop("file_month")
+    yellow = tagged(yellow, YELLOW, YELLOW.label).drop("file_month")
     shared = [name for name in common_columns([yellow, green]) if name != "service_type"]
     return union_by_position(
         [

@@ -70,7 +70,8 @@ _NAMED_ENDS = ", ".join(
 def taxi_facts_sql(green: str = "green_trips", yellow: str = "yellow_trips") -> str:
     """The trip facts of two tables or subqueries of raw rows."""
     staged = f"""
-        SELECT 'Green' AS service_type, * FROM ({_staged_taxi(green, "lpep", "trip_type", "ehail_fee")})
+        SELECT 'Green' AS service_type, *
+        FROM ({_staged_taxi(green, "lpep", "trip_type", "ehail_fee")})
         UNION ALL
         SELECT 'Yellow', * FROM ({_staged_taxi(yellow, "tpep", "1::BIGINT", "airport_fee")})"""
     leading = "tripid, vendorid, service_type, ratecodeid"
@@ -212,14 +213,16 @@ WITH sides AS (
     FROM sides GROUP BY ALL
 )
 SELECT revenue_zone, revenue_month, service_type,
-    CASE 0 WHEN old_trips THEN 'insert' WHEN new_trips THEN 'delete' ELSE 'update' END AS change_type,
+    CASE 0 WHEN old_trips THEN 'insert' WHEN new_trips THEN 'delete' ELSE 'update' END
+        AS change_type,
     old_trips, new_trips, old_total, new_total
 FROM compared
 WHERE old_trips <> new_trips OR old_total IS DISTINCT FROM new_total
 """
 
 ALL_TAXI_ROWS_SQL = f"""
-SELECT * EXCLUDE (service_type, provider, airport_fee, ehail_fee, trip_type, file_month), service_type
+SELECT * EXCLUDE (service_type, provider, airport_fee, ehail_fee, trip_type, file_month),
+    service_type
 FROM ({RAW_TAXI_TRIPS_SQL})
 """
 

@@ -6,7 +6,7 @@ rows that claim one identity the least is kept.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,24 +16,17 @@ from ridemill.functions.amounts import CENTS, to_amount
 from ridemill.functions.codes import payment_description, shared_ride_label, surrogate_key
 from ridemill.operators.dedup import keep_least
 from ridemill.plans import layouts
-from ridemill.schemas import DOUBLE, FHV, Service
+from ridemill.schemas import FHV, Service
 
 # Yellow taxis cannot be booked, so their files have no trip type.
 STREET_HAIL = 1
 
 
 def distinct_trips(
-    trips: DataFrame,
-    service: Service,
-    columns: Collection[str] | None = None,
-    apart: Sequence[str] = (),
+    trips: DataFrame, service: Service, columns: Collection[str] | None = None
 ) -> DataFrame:
-    """One raw row per business key, limited to ``columns`` if given; rows need a provider.
-
-    Rows that differ in the extra columns ``apart`` do not compete with each other.
-    """
-    keyed = trips.where(F.isnotnull(service.provider))
-    return keep_least(keyed, [*service.business_key, *apart], columns)
+    """One raw row per business key, limited to ``columns`` if given; rows need a provider."""
+    return keep_least(trips.where(F.isnotnull(service.provider)), service.business_key, columns)
 
 
 def stage_taxi_trips(
@@ -41,7 +34,6 @@ def stage_taxi_trips(
     service: Service,
     amount_type: DecimalType = CENTS,
     columns: Collection[str] | None = None,
-    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Stage green or yellow trips, with miles and money as ``amount_type``.
 
@@ -51,23 +43,24 @@ def stage_taxi_trips(
     wanted = [name for name in layout if columns is None or name in columns]
     needed = {*wanted, "payment_type"} if "payment_type_description" in wanted else set(wanted)
     new_names = _staged_names(service)
-    sources = [field for field in service.schema if new_names.get(field.name, field.name) in needed]
+    sources = [name for name in service.schema.names if new_names.get(name, name) in needed]
+    kept = distinct_trips(trips, service, sources)
+    return typed_taxi_trips(kept, service, amount_type).select(wanted)
 
-    derived = {
-        field.name: to_amount(field.name, amount_type)
-        for field in sources
-        if field.dataType == DOUBLE
-    }
-    if "tripid" in needed:
-        derived["tripid"] = surrogate_key(service.provider, "pickup_datetime")
-    if "payment_type" in needed:
+
+def typed_taxi_trips(
+    trips: DataFrame, service: Service, amount_type: DecimalType = CENTS
+) -> DataFrame:
+    """Give raw rows their staged names, types, id and label, for whichever columns they have."""
+    doubles = (name for name, kind in trips.dtypes if kind == "double")
+    derived = {name: to_amount(name, amount_type) for name in doubles}
+    derived["tripid"] = surrogate_key(service.provider, "pickup_datetime")
+    if "payment_type" in trips.columns:
         derived["payment_type"] = F.coalesce("payment_type", F.lit(0))
         derived["payment_type_description"] = payment_description("payment_type")
     if "trip_type" not in service.schema.names:
         derived["trip_type"] = F.lit(STREET_HAIL).cast("bigint")
-
-    kept = distinct_trips(trips, service, [field.name for field in sources], apart)
-    return kept.withColumnsRenamed(new_names).withColumns(derived).select(*wanted, *apart)
+    return trips.withColumnsRenamed(_staged_names(service)).withColumns(derived)
 
 
 def stage_fhv_trips(trips: DataFrame) -> DataFrame:

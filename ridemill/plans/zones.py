@@ -13,7 +13,8 @@ RAW_ENDS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
     """The zone list, with the outer service zones named after the green service that works them."""
-    return zones.withColumn("service_zone", F.replace("service_zone", F.lit("Boro"), F.lit("Green")))
+    renamed = F.replace("service_zone", F.lit("Boro"), F.lit("Green"))
+    return zones.withColumn("service_zone", renamed)
 
 
 def known_zones(zones: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ class ChecksFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule for one column of a model. Failing a ``warn`` only reports; an ``error`` stops a run."""
+    """A rule for one column of a model. A ``warn`` only reports; an ``error`` stops a run."""
 
     name: ClassVar[str]
     model: str
@@ -130,7 +130,8 @@ def _check_model(models: Mapping[str, DataFrame], model: str, checks: Sequence[C
     )
     for check in checks:
         counts = check.prepare(counts, models)
-    return counts.agg(F.array(*map(_outcome, checks)).alias("outcomes")).select(F.inline("outcomes"))
+    outcomes = F.array(*map(_outcome, checks)).alias("outcomes")
+    return counts.agg(outcomes).select(F.inline("outcomes"))
 
 
 def _outcome(check: Check) -> Column:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +18,7 @@ from ridemill.schemas import BIGINT, TEXT, Service, schema_of
 from ridemill.sources.csv_lines import parse_trip_lines, with_fields
 from ridemill.sources.lake import MONTH_COLUMNS, Lake
 from ridemill.sources.parquet_files import read_if_present
-from ridemill.sources.partitions import overwrite_partitions, partitioned_writer
+from ridemill.sources.partitions import gathered, overwrite_partitions
 
 QUARANTINE_SCHEMA = schema_of(
     file_path=TEXT, line_no=BIGINT, reason=TEXT, bad_columns=ArrayType(TEXT), line_text=TEXT
@@ -26,25 +26,21 @@ QUARANTINE_SCHEMA = schema_of(
 
 
 def inspect_lines(lines: DataFrame, service: Service) -> DataFrame:
-    """Parse lines, adding ``reason`` (null for a good line) and the unfit ``bad_columns``."""
-    schema = service.csv_schema
-    unfit_names = (
-        F.expr(f"if({field.name} IS NULL AND get(fields, {position}) != '', '{field.name}', NULL)")
-        for position, field in enumerate(schema)
-        if field.dataType != TEXT
-    )
-    reason = (
-        F.when(F.size("fields") < len(schema), "too_few_fields")
-        .when(F.size("fields") > len(schema), "too_many_fields")
-        .when(F.col("unfit") != "", "bad_value")
-    )
-    return (
-        parse_trip_lines(lines, service)
-        .withColumn("unfit", F.concat_ws(",", *unfit_names))
-        .withColumn("reason", reason)
-        .withColumn("bad_columns", F.expr("if(reason = 'bad_value', split(unfit, ','), array())"))
-        .drop("fields", "unfit")
+    """Parse lines and add ``reason``. A good line has none, and gives up its text and fields."""
+    names = service.csv_schema.names
+    parsed_values = " + ".join(f"int({name} IS NOT NULL)" for name in names)
+    reason = F.expr(
+        f"""
+        CASE
+            WHEN size(fields) < {len(names)} THEN 'too_few_fields'
+            WHEN size(fields) > {len(names)} THEN 'too_many_fields'
+            WHEN size(array_remove(fields, '')) > {parsed_values} THEN 'bad_value'
+        END
+        """
     )
+    is_bad = F.isnotnull("reason")
+    evidence = {name: F.when(is_bad, F.col(name)) for name in ("line_text", "fields")}
+    return parse_trip_lines(lines, service).withColumn("reason", reason).withColumns(evidence)
 
 
 def load_checked_lines(lines: DataFrame, service: Service, lake: Lake, load_id: int = 0) -> None:
@@ -53,16 +49,19 @@ def load_checked_lines(lines: DataFrame, service: Service, lake: Lake, load_id:
     Lines are parsed once for both outputs. Each load has folders of its own, named by ``load_id``,
     so a new id appends and a repeated id replaces what it wrote before.
     """
-    is_bad = F.isnotnull("reason")
-    inspected = inspect_lines(lines, service).withColumns(
-        {"line_text": F.when(is_bad, F.col("line_text")), "load_id": F.lit(load_id)}
+
+    def write(rows: DataFrame, path: str, *folders: str) -> None:
+        overwrite_partitions(gathered(rows, *folders), path, *folders)
+
+    inspected = inspect_lines(lines, service).withColumn("load_id", F.lit(load_id))
+    good = inspected.where("reason IS NULL").drop("line_text", "fields", "reason")
+    bad = inspected.where("reason IS NOT NULL").select(
+        *lines.columns, "reason", _bad_columns(service).alias("bad_columns"), "load_id"
     )
-    good = inspected.where(~is_bad).drop("line_text", "reason", "bad_columns")
-    bad = inspected.where(is_bad).select(*lines.columns, "reason", "bad_columns", "load_id")
     inspected.persist()
     try:
-        overwrite_partitions(partitioned_writer(good, *MONTH_COLUMNS, "load_id"), lake.path(service))
-        overwrite_partitions(partitioned_writer(bad, "load_id"), lake.quarantine_path(service))
+        write(good, lake.path(service), *MONTH_COLUMNS, "load_id")
+        write(bad, lake.quarantine_path(service), "load_id")
     finally:
         inspected.unpersist()
 
@@ -99,3 +98,12 @@ def code_spellings(lines: DataFrame, service: Service, columns: Sequence[str]) -
         F.when(is_payment, payment_description("parsed_value")).alias("description"),
         "row_count",
     )
+
+
+def _bad_columns(service: Service) -> Column:
+    """The columns whose field is filled but gave no value, on a line of the right length."""
+    unfit = ", ".join(
+        f"if({name} IS NULL AND fields[{position}] != '', '{name}', NULL)"
+        for position, name in enumerate(service.csv_schema.names)
+    )
+    return F.expr(f"if(reason = 'bad_value', array_compact(array({unfit})), array())")

@@ -60,7 +60,7 @@ def timeliness(deliveries: DataFrame, pooled: DataFrame, schedule: Schedule) ->
 
 
 def drift(pooled: DataFrame) -> DataFrame:
-    """How far each file's fares, miles, durations and pickup hours are from its service's last file.
+    """How far each file's fares, miles, durations and pickup hours are from the file before it.
 
     ``drift`` is the share of rows that would have to change their band for the two to look alike,
     from 0 to 1. Bands double in width, with one each for missing and for non-positive values, so a

@@ -109,7 +109,7 @@ def unaccepted_values(pooled: DataFrame, column: str, accepted: Collection) -> D
 
 
 def reporting_lags(pooled: DataFrame) -> DataFrame:
-    """Each file's rows by the months that lie between their pickup and the file; late is positive."""
+    """Each file's rows by the months from their pickup to the file; late is positive."""
     lag = month_number("file_month") - month_number("pickup_datetime")
     file_rows = F.sum("row_count").over(Window.partitionBy("service_type", "file_month"))
     return (

@@ -171,7 +171,8 @@ WITH declared AS (
     SELECT delivery_id, unnest(file_columns) AS entry, generate_subscripts(file_columns, 1) AS place
     FROM staged_files WHERE service IN ('yellow', 'green', 'fhv')
 ), delivered AS (
-    SELECT delivery_id, lower(entry.column_name) AS column_name, entry.column_type AS file_type, place
+    SELECT delivery_id, lower(entry.column_name) AS column_name,
+        entry.column_type AS file_type, place
     FROM entries WHERE entry.column_name IS NOT NULL
     QUALIFY place = min(place) OVER (PARTITION BY delivery_id, lower(entry.column_name))
 )
@@ -189,7 +190,8 @@ SELECT * FROM (
     SELECT service_type, file_month, vendorid, pickup_datetime, dropoff_datetime,
         pulocationid, dolocationid, payment_type, total_amount,
         if(vendorid IS NULL OR pickup_datetime IS NULL, ['null_key'], [])
-        || if(dropoff_datetime IS NULL OR dropoff_datetime < pickup_datetime, ['bad_dropoff_time'], [])
+        || if(dropoff_datetime IS NULL OR dropoff_datetime < pickup_datetime,
+            ['bad_dropoff_time'], [])
         || if(origin.locationid IS NULL, ['unlisted_pickup_zone'], [])
         || if(destination.locationid IS NULL, ['unlisted_dropoff_zone'], [])
         || if(payment_type NOT BETWEEN 1 AND 6, ['bad_payment_type'], [])
@@ -220,7 +222,8 @@ WITH exported AS (
 SELECT service_type, file_month,
     count(*) FILTER (table_rows IS NULL) AS lake_only,
     count(*) FILTER (lake_rows IS NULL) AS warehouse_only,
-    count(*) FILTER (lake_rows = table_rows AND lake_total IS NOT DISTINCT FROM table_total) AS matching,
+    count(*) FILTER (lake_rows = table_rows AND lake_total IS NOT DISTINCT FROM table_total)
+        AS matching,
     count(*) - lake_only - warehouse_only - matching AS differing
 FROM lake FULL JOIN warehouse USING (service_type, file_month, vendorid, pickup_datetime)
 WHERE vendorid IS NOT NULL AND pickup_datetime IS NOT NULL
@@ -251,7 +254,8 @@ WHERE change_type <> 'changed' OR old_borough IS DISTINCT FROM new_borough
 CODE_SPELLINGS_SQL = f"""
 WITH codes AS (
     SELECT service_type, unnest(['passenger_count', 'payment_type']) AS column_name,
-        unnest(if(service_type = 'yellow', [fields[4], fields[10]], [fields[8], fields[18]])) AS raw_text
+        unnest(if(service_type = 'yellow', [fields[4], fields[10]], [fields[8], fields[18]]))
+            AS raw_text
     FROM ({TRIP_DATA_LINES_SQL}) WHERE service_type IN ('yellow', 'green')
 ), parsed AS (SELECT *, {tolerant_integer("raw_text")} AS parsed_value FROM codes)
 SELECT *, coalesce(parsed_value, 0) AS value_or_zero,
@@ -265,7 +269,8 @@ WITH headers AS (
     SELECT file_path, {FIELDS} AS fields FROM trip_csv_lines
     QUALIFY line_no = min(line_no) OVER (PARTITION BY file_path)
 ), named AS (
-    SELECT file_path, generate_subscripts(fields, 1)::INTEGER AS column_no, unnest(fields) AS column_name
+    SELECT file_path, generate_subscripts(fields, 1)::INTEGER AS column_no,
+        unnest(fields) AS column_name
     FROM headers
 ), cells AS (
     SELECT file_path, place, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS text
@@ -298,7 +303,8 @@ WITH schedule AS (
     SELECT service, file_month, count(*) AS times, min(delivered_at) AS first_delivered_at
     FROM staged_files GROUP BY ALL
 ), filled AS (
-    SELECT service_type AS service, file_month, count(*) AS trips FROM ({RAW_TRIPS_SQL}) GROUP BY ALL
+    SELECT service_type AS service, file_month, count(*) AS trips
+    FROM ({RAW_TRIPS_SQL}) GROUP BY ALL
 ), files AS (
     SELECT *, last_day(file_month) + 2 AS due_date,
         (first_delivered_at::DATE - due_date)::INTEGER AS days_late

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.functions.amounts import ratio
-from ridemill.functions.clock import DAY, HOUR, day_of, duration, hour_of, month_number, period_number
+from ridemill.functions.clock import (
+    DAY,
+    HOUR,
+    day_of,
+    duration,
+    hour_of,
+    month_number,
+    period_number,
+)
 from ridemill.operators.intervals import open_counts
 from ridemill.operators.joins import broadcast_if_small
 from ridemill.plans.zones import known_zones

@@ -17,7 +17,7 @@ _FILE = ["service_type", "file_month"]
 
 
 def fare_quantiles(pooled: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Quantiles of the positive fares per service and pickup zone, within ``1/accuracy`` in rank."""
+    """Quantiles of positive fares per service and pickup zone, within ``1/accuracy`` in rank."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     fares = F.percentile_approx("fare_amount", list(quantiles.values()), accuracy)
     return (

@@ -44,7 +44,7 @@ def overcharges(facts: DataFrame, min_route_trips: int = 10, fence: int = 3) ->
 
 
 def against_app_fares(facts: DataFrame, app_rides: DataFrame, max_age_days: int = 7) -> DataFrame:
-    """Each taxi fare beside that of the latest app ride on its route; ties go to the lowest fare."""
+    """Each taxi fare beside that of the latest app ride on its route; the lowest wins a tie."""
     app_fares = (
         app_rides.select(
             "pulocationid", "dolocationid", "pickup_datetime", to_amount("base_passenger_fare")

@@ -113,5 +113,6 @@ def pooling_partners(app_rides: DataFrame) -> DataFrame:
     """For each ride reported as pooled, the pooled rides of its base and zone that overlap it."""
     keys = ["dispatching_base_num", "pulocationid"]
     pooled = app_rides.where("shared_match_flag = 'Y' AND dropoff_datetime > pickup_datetime")
-    rides = overlap_counts(pooled.dropna(subset=keys), keys, "pickup_datetime", "dropoff_datetime", DAY)
+    placed = pooled.dropna(subset=keys)
+    rides = overlap_counts(placed, keys, "pickup_datetime", "dropoff_datetime", DAY)
     return rides.withColumnRenamed("overlaps", "partners")

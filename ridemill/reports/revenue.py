@@ -85,7 +85,7 @@ def hourly_by_zone(facts: DataFrame) -> DataFrame:
 
 
 def daily_trend(facts: DataFrame) -> DataFrame:
-    """Daily revenue per service and borough, its seven-day mean and its total for the year so far."""
+    """Daily revenue per service and borough, its seven-day mean and its year-to-date total."""
     series = ["service_type", "pickup_borough"]
     week = Window.partitionBy(series).orderBy(F.unix_date("pickup_date")).rangeBetween(-6, 0)
     year = Window.partitionBy(*series, F.year("pickup_date")).orderBy("pickup_date")

@@ -71,7 +71,8 @@ WITH days AS (
 )
 SELECT *,
     sum(revenue) OVER (
-        PARTITION BY service_type, pickup_borough ORDER BY pickup_date RANGE INTERVAL 6 DAY PRECEDING
+        PARTITION BY service_type, pickup_borough ORDER BY pickup_date
+        RANGE INTERVAL 6 DAY PRECEDING
     )::DOUBLE / 7 AS week_mean,
     sum(revenue) OVER (
         PARTITION BY service_type, pickup_borough, year(pickup_date) ORDER BY pickup_date
@@ -119,7 +120,8 @@ FARE_PERCENTILES_SQL = f"""
 SELECT service_type, {_PICKUP_MONTH}, count(*) AS trips,
     {", ".join(f"{percentile('fare_amount', share)} AS p{share}" for share in (50, 90, 95, 99))}
 FROM ({TAXI_FACTS_SQL})
-WHERE pickup_datetime IS NOT NULL AND fare_amount > 0 AND trip_distance > 0 AND payment_type IN (1, 2)
+WHERE pickup_datetime IS NOT NULL AND fare_amount > 0 AND trip_distance > 0
+    AND payment_type IN (1, 2)
 GROUP BY ALL
 """
 
@@ -212,7 +214,8 @@ FROM hours
 DAILY_PEAKS_SQL = f"""
 WITH rides AS (
     SELECT service_type, pickup_datetime, dropoff_datetime FROM ({RAW_TRIPS_SQL})
-    WHERE dropoff_datetime > pickup_datetime AND dropoff_datetime <= pickup_datetime + INTERVAL 1 DAY
+    WHERE dropoff_datetime > pickup_datetime
+        AND dropoff_datetime <= pickup_datetime + INTERVAL 1 DAY
 ), ride_days AS (
     SELECT *, pickup_datetime::DATE + unnest([0, 1]) AS pickup_date FROM rides
 ), instants AS (
@@ -232,7 +235,8 @@ FROM loads GROUP BY ALL
 DEMAND_SPIKES_SQL = f"""
 WITH hours AS (
     SELECT pulocationid, date_trunc('hour', pickup_datetime) AS hour_start, count(*) AS trips
-    FROM ({RAW_TRIPS_SQL}) WHERE pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL GROUP BY ALL
+    FROM ({RAW_TRIPS_SQL}) WHERE pickup_datetime IS NOT NULL AND pulocationid IS NOT NULL
+    GROUP BY ALL
 )
 SELECT hours.*, coalesce(sum(earlier.trips), 0) / 4 AS baseline
 FROM hours LEFT JOIN hours AS earlier ON earlier.pulocationid = hours.pulocationid
@@ -242,7 +246,8 @@ GROUP BY ALL HAVING hours.trips >= 3 * baseline
 """
 
 TRAVEL_TIMES_SQL = f"""
-SELECT *, rank() OVER (PARTITION BY pickup_month, pickup_locationid ORDER BY p90_seconds DESC)::INTEGER
+SELECT *,
+    rank() OVER (PARTITION BY pickup_month, pickup_locationid ORDER BY p90_seconds DESC)::INTEGER
     AS slowness_rank
 FROM (
     SELECT {_PICKUP_MONTH}, pickup_locationid, dropoff_locationid, count(*) AS trips,
@@ -306,7 +311,8 @@ WITH rides AS (
 )
 SELECT rides.*, count(*) - 1 AS partners
 FROM rides JOIN rides AS other USING (dispatching_base_num, pulocationid)
-WHERE other.pickup_datetime < rides.dropoff_datetime AND rides.pickup_datetime < other.dropoff_datetime
+WHERE other.pickup_datetime < rides.dropoff_datetime
+    AND rides.pickup_datetime < other.dropoff_datetime
 GROUP BY ALL
 """
 

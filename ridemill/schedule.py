@@ -1,4 +1,4 @@
-"""Calendar months, each represented by its first day, and the months in which files are expected."""
+"""Calendar months, each given by its first day, and the months for which files are expected."""
 
 from __future__ import annotations
 

@@ -53,6 +53,11 @@ class Service:
         """Name of the service's source table."""
         return f"{self.name}_trips"
 
+    @property
+    def label(self) -> str:
+        """The service's name in the facts and the mart."""
+        return self.name.title()
+
     @property
     def business_key(self) -> tuple[str, str]:
         """Key columns. The time leads because Spark sorts fastest on a selective first column."""
@@ -180,7 +185,6 @@ TAXIS = (YELLOW, GREEN)
 # The services that are loaded into the warehouse and deduplicated by business key.
 KEYED_SERVICES = (YELLOW, GREEN, FHV)
 ALL_SERVICES = (YELLOW, GREEN, FHV, HVFHV)
-SERVICES_BY_NAME = {service.name: service for service in ALL_SERVICES}
 
 ZONE_SCHEMA = schema_of(locationid=BIGINT, borough=TEXT, zone=TEXT, service_zone=TEXT)
 TRIP_LINE_SCHEMA = schema_of(file_path=TEXT, line_no=BIGINT, line_text=TEXT)

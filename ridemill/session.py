@@ -33,6 +33,11 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks behind a shuffle, before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_in_bytes(frame: DataFrame) -> int:
     """The optimizer's size of a frame: the size of its files for a scan, huge where unknown."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

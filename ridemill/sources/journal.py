@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,19 +11,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill import storage
-from ridemill.schemas import BIGINT, DATE, TEXT, schema_of
+from ridemill.operators.unions import union_by_position
+from ridemill.schemas import BIGINT, DATE, TEXT, Service, schema_of
 from ridemill.session import small_frame
-from ridemill.sources.parquet_files import read_if_present
-from ridemill.sources.partitions import any_of, partitioned_writer
+from ridemill.sources.parquet_files import read_fixed, read_if_present
+from ridemill.sources.partitions import in_partitions, partition_values
 
 # A monthly file is known by the name of its service and by its month.
 MonthlyFile = tuple[str, date]
 FILE_SCHEMA = schema_of(service=TEXT, file_month=DATE)
 
 
-def files_in(rows: DataFrame, service_column: str = "service") -> set[MonthlyFile]:
-    """The monthly files that rows name. There are only a few for each month of the calendar."""
-    return {tuple(row) for row in rows.select(service_column, "file_month").distinct().collect()}
+def files_in(log: DataFrame) -> set[MonthlyFile]:
+    """The files that rows name by ``service`` and ``file_month``: a few per calendar month."""
+    return {tuple(row) for row in log.select(FILE_SCHEMA.names).distinct().collect()}
+
+
+def files_behind(raw: Mapping[Service, DataFrame]) -> set[MonthlyFile]:
+    """The files that brought the rows of some source tables."""
+    named = (
+        trips.select(F.lit(service.name).alias("service"), "file_month")
+        for service, trips in raw.items()
+    )
+    return files_in(union_by_position(named))
+
+
+def months_of(service: Service, files: Collection[MonthlyFile]) -> list[date]:
+    """The months of one service's files, in order."""
+    return sorted(month for name, month in files if name == service.name)
 
 
 @dataclass(frozen=True)
@@ -37,7 +52,7 @@ class FileLedger:
         """All files recorded so far."""
         if not storage.exists(self.spark, self.path):
             return set()
-        return {tuple(row) for row in read_if_present(self.spark, self.path, FILE_SCHEMA).collect()}
+        return set(map(tuple, read_fixed(self.spark, [self.path], FILE_SCHEMA).collect()))
 
     def add(self, files: Collection[MonthlyFile]) -> None:
         """Record files in a single part, so that a stop leaves all of them recorded or none."""
@@ -48,10 +63,11 @@ class FileLedger:
 
 @dataclass(frozen=True)
 class Journal:
-    """The batches behind a partitioned table, as ``<path>/batch_id=<id>/<partition>``.
+    """The batches behind a table that is partitioned by one column, as ``<path>/batch_id=<id>``.
 
     Any partition of the table can be made again from here, which is what makes it safe to stop a
-    job at any point and replay its last batch.
+    job at any point and replay its last batch. A batch is not split into folders: a few stray rows
+    would cost a file each, and Parquet's statistics already skip what a read does not ask for.
     """
 
     spark: SparkSession
@@ -62,26 +78,40 @@ class Journal:
         """Note that work on a batch begins; false if it had begun before."""
         return storage.create_marker(self.spark, f"{self.path}/_attempted/{batch_id}")
 
-    def record(self, batch: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> list[str]:
-        """File a batch in place of any earlier attempt; returns the partitions of either."""
-        attempted = self.partitions(batch_id)
-        writer = partitioned_writer(batch, self.partition_by, sort_by=sort_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self._entry(batch_id))
-        return sorted({*attempted, *self.partitions(batch_id)})
-
-    def partitions(self, batch_id: int) -> list[str]:
-        """The names of the partition folders in which a batch has rows."""
-        return storage.list_names(self.spark, self._entry(batch_id))
-
-    def read(self, schema: StructType, partitions: Collection[str], through: int) -> DataFrame:
-        """The rows in some partitions, with their ``batch_id``, up to the batch ``through``."""
-        schema = schema_of(*schema, batch_id=BIGINT)
-        pattern = f"{self._entry('*')}/{any_of(partitions)}"
-        folders = storage.find(self.spark, pattern) if partitions else []
-        if not folders:
-            return small_frame(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+    def record(self, batch: DataFrame, batch_id: int) -> Entry:
+        """File a batch in place of any earlier attempt at it."""
+        folder = f"{self.path}/batch_id={batch_id}"
+
+        def partitions() -> list:
+            filed = read_fixed(self.spark, [folder], batch.schema)
+            return partition_values(filed, self.partition_by)
+
+        attempted = partitions() if storage.exists(self.spark, folder) else []
+        batch.write.parquet(folder, mode="overwrite")
+        touched = list({*attempted, *partitions()})
+        history = self.read(batch.schema, batch_id)
+        return Entry(batch_id, touched, history.where(in_partitions(self.partition_by, touched)))
+
+    def read(self, schema: StructType, through: int) -> DataFrame:
+        """The rows of all batches up to the id ``through``, with their ``batch_id``."""
+        rows = read_if_present(self.spark, self.path, schema_of(*schema, batch_id=BIGINT))
         return rows.where(F.col("batch_id") <= through)
 
-    def _entry(self, batch_id: int | str) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+
+@dataclass(frozen=True)
+class Entry:
+    """A filed batch: the ``partitions`` that any attempt at it touched, and their ``history``."""
+
+    batch_id: int
+    partitions: list
+    history: DataFrame
+
+    def rows(self) -> DataFrame:
+        """The rows of the batch itself."""
+        return self.history.where(F.col("batch_id") == self.batch_id).drop("batch_id")
+
+    def earlier_rows(self) -> DataFrame | None:
+        """What its partitions got from earlier batches; ``None`` for the first batch of all."""
+        if self.batch_id == 0:
+            return None
+        return self.history.where(F.col("batch_id") < self.batch_id).drop("batch_id")

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from ridemill import storage
 from ridemill.schemas import INT, Service, schema_of
-from ridemill.session import small_frame
+from ridemill.session import shuffle_tasks, small_frame
 from ridemill.sources.parquet_files import read_fixed
-from ridemill.sources.partitions import overwrite_partitions, partitioned_writer
+from ridemill.sources.partitions import gathered, overwrite_partitions
 
 MONTH_COLUMNS = ("lake_year", "lake_month")
 
@@ -39,39 +39,37 @@ class Lake:
         """The folder of the service's CSV lines that were not fit for the lake."""
         return f"{self.root}/quarantine/{service.name}"
 
-    def write(
-        self,
-        service: Service,
-        rows: DataFrame,
-        files_per_month: int | None = None,
-        overwrite: bool = False,
-    ) -> None:
+    def write(self, service: Service, rows: DataFrame, overwrite: bool = False) -> None:
         """Write all months of a service, refusing an existing folder unless ``overwrite`` is set.
 
-        Without ``files_per_month``, each month gets as many files as its size calls for.
+        Each task writes a file per month that it holds; see ``spread_by_month``.
         """
-        if files_per_month is None:
-            writer = partitioned_writer(rows, *MONTH_COLUMNS)
-        else:
-            writer = _deal_out(rows, files_per_month).write.partitionBy(*MONTH_COLUMNS)
-        writer = writer.mode("overwrite" if overwrite else "errorifexists")
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(service))
+        writer = rows.write.partitionBy(*MONTH_COLUMNS).option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(service), mode="overwrite" if overwrite else "errorifexists")
 
     def replace_months(self, service: Service, rows: DataFrame) -> None:
         """Replace or create the months that ``rows`` has rows for; other files stay as they are."""
-        overwrite_partitions(partitioned_writer(rows, *MONTH_COLUMNS), self.path(service))
+        overwrite_partitions(rows, self.path(service), *MONTH_COLUMNS)
 
     def read(self, service: Service, schema: StructType | None = None) -> DataFrame:
         """All rows with their year and month, through a fixed schema or the files' own."""
         reader = self.spark.read if schema is None else self.spark.read.schema(_with_month(schema))
         return reader.parquet(self.path(service))
 
-    def read_files(self, service: Service, schema: StructType) -> DataFrame:
-        """All rows without their folder's month. This also reads plain ``YYYY/MM`` folders."""
-        has_months = storage.list_names(self.spark, self.path(service))
-        if storage.exists(self.spark, self.path(service)) and not has_months:
-            return small_frame(self.spark, [], schema)
-        return read_fixed(self.spark, [f"{self.path(service)}/*/*"], schema)
+    def trips(self, service: Service) -> DataFrame:
+        """All rows as in the service's source table. This also reads plain ``YYYY/MM`` folders.
+
+        Rows that came from CSV exports carry no ``file_month``, and get that of their folder.
+        """
+        root = self.path(service)
+        if storage.exists(self.spark, root) and not storage.list_names(self.spark, root):
+            return small_frame(self.spark, [], service.table_schema)
+        rows = read_fixed(self.spark, [f"{root}/*/*"], service.table_schema)
+        folders = F.split("_metadata.file_path", "/")
+        year, month = (F.substring_index(F.element_at(folders, at), "=", -1) for at in (-3, -2))
+        return rows.withColumn(
+            "file_month", F.coalesce("file_month", F.make_date(year, month, F.lit(1)))
+        )
 
     def read_months(self, service: Service, months: Iterable[date]) -> DataFrame:
         """The rows of some months, without listing any other folder; absent months give none."""
@@ -86,7 +84,8 @@ class Lake:
 
 def by_file_month(trips: DataFrame) -> DataFrame:
     """Assign rows of a source table to the lake folder of their file."""
-    return trips.withColumns({"lake_year": F.year("file_month"), "lake_month": F.month("file_month")})
+    month = F.col("file_month")
+    return trips.withColumns({"lake_year": F.year(month), "lake_month": F.month(month)})
 
 
 def folder_date() -> Column:
@@ -94,20 +93,24 @@ def folder_date() -> Column:
     return F.make_date(*MONTH_COLUMNS, F.lit(1)).alias("file_month")
 
 
-def _with_month(schema: StructType) -> StructType:
-    return schema_of(*schema, **dict.fromkeys(MONTH_COLUMNS, INT))
-
-
-def _deal_out(rows: DataFrame, files_per_month: int) -> DataFrame:
-    """Deal each month's rows in turn to ``files_per_month`` tasks.
+def spread_by_month(rows: DataFrame, files_per_month: int | None = None) -> DataFrame:
+    """Arrange rows so that each month gets that many even files, or as many as its size calls for.
 
     Months take different tasks, so the write is as wide as the session's shuffles. A plain
     ``repartition(n)`` would push the whole history through n tasks.
     """
+    if files_per_month is None:
+        return gathered(rows, *MONTH_COLUMNS)
     if files_per_month < 1:
         raise ValueError("files_per_month must be at least 1")
-    tasks = max(files_per_month, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(files_per_month, shuffle_tasks(rows.sparkSession))
     turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % files_per_month
     first_task = (F.col("lake_year").cast("bigint") * 12 + F.col("lake_month")) * files_per_month
-    dealt = rows.withColumn("_task", F.pmod(first_task + turn, F.lit(tasks)).cast("int"))
+    # Sorted first, so that a task that is run again after a loss deals each row the same way.
+    in_order = rows.sortWithinPartitions(*MONTH_COLUMNS, *rows.drop(*MONTH_COLUMNS).columns)
+    dealt = in_order.withColumn("_task", F.pmod(first_task + turn, F.lit(tasks)).cast("int"))
     return dealt.repartitionById(tasks, "_task").drop("_task")
+
+
+def _with_month(schema: StructType) -> StructType:
+    return schema_of(*schema, **dict.fromkeys(MONTH_COLUMNS, INT))

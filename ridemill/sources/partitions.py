@@ -1,10 +1,13 @@
-"""Writing partitioned Parquet tables, whole or a few partitions at a time."""
+"""Writing partitioned Parquet tables, whole or a few partitions at a time.
+
+The writes here do not shuffle. Rows that are scattered over tasks go through ``gathered`` first.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.storage import find
@@ -13,39 +16,37 @@ from ridemill.storage import find
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partitioned_writer(
-    rows: DataFrame, *partition_by: str, sort_by: Sequence[str] = ()
-) -> DataFrameWriter:
-    """A writer that gives each partition few, evenly sized files.
+def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Rows arranged for few, even files: a small partition in one task, a hot one over many."""
+    return rows.hint("rebalance", *partition_by)
 
-    Rebalancing gathers a small partition in one task and splits a hot one over many. Sorting the
-    files lets later filters on ``sort_by`` skip most of their pages.
-    """
-    rows = rows.hint("rebalance", *partition_by)
-    if sort_by:
-        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    return rows.write.partitionBy(*partition_by)
 
+def append_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Add rows to their partitions as new files."""
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by))
 
-def overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
-    """Replace the partitions that a partitioned writer has rows for, and touch no other.
+
+def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions that ``rows`` has rows for, and touch no other.
 
     New files are staged first and swapped in folder by folder, so no folder ever mixes old and new
-    rows, and repeating an interrupted call completes it.
+    rows, and ``rows`` may be read from the very partitions that they replace.
     """
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, folders: Collection[str]) -> None:
-    """Make the named partition folders hold exactly ``rows``, even where that is no row at all."""
-    if not folders:
+def replace_partitions(rows: DataFrame, path: str, column: str, values: Collection) -> None:
+    """Make the partitions of some numbers, dates or null hold exactly ``rows``, even if none."""
+    if not values:
         return
-    spark, files = rows.sparkSession, f"{path}/{any_of(folders)}/part-*"
+    names = ",".join(_NULL_PARTITION if value is None else str(value) for value in values)
+    spark, files = rows.sparkSession, f"{path}/{column}={{{names}}}/part-*"
     files_before = set(find(spark, files))
-    overwrite_partitions(partitioned_writer(rows, column), path)
+    overwrite_partitions(rows, path, column)
     left_over = files_before.intersection(find(spark, files))
     for folder in {file.rpartition("/")[0] for file in left_over}:
-        rows.drop(column).limit(0).write.mode("overwrite").parquet(folder)
+        rows.drop(column).limit(0).write.parquet(folder, mode="overwrite")
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -53,17 +54,7 @@ def partition_values(rows: DataFrame, column: str) -> list:
     return [row[column] for row in rows.select(column).distinct().collect()]
 
 
-def in_partitions(column: str, values: Sequence) -> Column:
-    """A filter for some partitions, the null one among them if listed. It is never null itself."""
-    listed = F.isnotnull(column) & F.col(column).isin([each for each in values if each is not None])
-    return listed | F.isnull(column) if None in values else listed
-
-
-def partition_folder(column: str, value: object) -> str:
-    """The folder name of a partition whose value is a number, a date or null."""
-    return f"{column}={_NULL_PARTITION if value is None else value}"
-
-
-def any_of(names: Collection[str]) -> str:
-    """A glob pattern for the names."""
-    return "{" + ",".join(names) + "}"
+def in_partitions(column: str, values: Collection) -> Column:
+    """A filter for the partitions of some numbers, dates or null. It is never null itself."""
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return listed | F.isnull(column) if None in values else listed & F.isnotnull(column)

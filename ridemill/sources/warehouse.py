@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ridemill import schemas, storage
 from ridemill.sources.journal import FileLedger, Journal
 from ridemill.sources.parquet_files import read_fixed, read_if_present
-from ridemill.sources.partitions import partitioned_writer, replace_partitions
+from ridemill.sources.partitions import gathered, replace_partitions
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,9 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table in place of any earlier one and return it as read back."""
-        writer = partitioned_writer(rows, *partition_by) if partition_by else rows.write
+        writer = rows.write
+        if partition_by:
+            writer = gathered(rows, *partition_by).write.partitionBy(*partition_by)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         if self.database:
             writer.saveAsTable(f"{self.database}.{name}", format="parquet", path=self.path(name))
@@ -101,11 +103,9 @@ class Warehouse:
         rebuilt: ``derive`` gets their journal rows and returns their new content. Both steps
         overwrite and neither reads the table itself, so replaying a batch gives the same table.
         """
-        journal = self.journal(name, partition_by)
-        touched = journal.record(batch, batch_id)
-        if touched:
-            rows = derive(journal.read(batch.schema, touched, batch_id))
-            replace_partitions(rows, self.path(name), partition_by, touched)
+        entry = self.journal(name, partition_by).record(batch, batch_id)
+        rows = gathered(derive(entry.history), partition_by)
+        replace_partitions(rows, self.path(name), partition_by, entry.partitions)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

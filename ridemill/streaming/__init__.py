@@ -1,6 +1,6 @@
 """Jobs that follow arriving files with Structured Streaming.
 
 Each ``start_`` function returns its running queries. By default they take what has arrived and then
-stop, to be started again by a scheduler; with ``every`` they keep running. In both cases they resume
+stop, to be started again by a scheduler; with ``every`` they keep running. Either way they resume
 from their checkpoints, and a batch that is replayed after a stop changes nothing.
 """

@@ -11,6 +11,7 @@ from ridemill.functions.amounts import to_amount, total
 from ridemill.functions.clock import MINUTE, as_utc_instant, day_of, hour_of, month_of
 from ridemill.operators.intervals import merge_sessions, sessionize
 from ridemill.schemas import BIGINT, HVFHV, TEXT, TIME, schema_of
+from ridemill.sources.partitions import gathered
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
 from ridemill.streaming.control import start
@@ -65,7 +66,8 @@ def start_hourly_demand(
         )
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        warehouse.merge(HOURLY_DEMAND, updates, batch_id, "pickup_month", latest_figures)
+        by_month = gathered(updates, "pickup_month")
+        warehouse.merge(HOURLY_DEMAND, by_month, batch_id, "pickup_month", latest_figures)
 
     counting = hourly.writeStream.outputMode("update").foreachBatch(upsert)
     setting_aside = rides.where(~plausible).writeStream.format("parquet")

@@ -47,7 +47,7 @@ def start_csv_ingest(
 
 
 def ingest_ledger(lake: Lake, services: Sequence[Service] = TAXIS) -> DataFrame:
-    """Per CSV file, the rows found in the lake and in the quarantine, and its last loaded pickup."""
+    """Per CSV file, the rows in the lake and in the quarantine, and its last loaded pickup."""
     loaded = (
         read_if_present(
             lake.spark, lake.path(service), schema_of(file_path=TEXT, **{service.pickup: TIME})

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemill.functions.clock import month_of
 from ridemill.plans import layouts
-from ridemill.plans.changes import MONTH, taxi_rows
+from ridemill.plans.changes import MONTH, leading_rows, taxi_rows
 from ridemill.plans.incremental_mart import MART, update_mart
 from ridemill.plans.staging import stage_fhv_trips
 from ridemill.schemas import DATE, FHV, TAXIS, TEXT, schema_of
 from ridemill.sources.parquet_files import read_if_present
-from ridemill.sources.partitions import in_partitions, partition_values, partitioned_writer
+from ridemill.sources.partitions import append_partitions, gathered, in_partitions, partition_values
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
 from ridemill.streaming.control import start
@@ -41,7 +40,7 @@ def start_fhv_staging(
             stored = read_if_present(batch.sparkSession, path, _STORED_IDS)
             seen = stored.where(in_partitions(MONTH, partition_values(trips, MONTH)))
             unseen = trips.join(seen, "tripid", "anti")
-            partitioned_writer(unseen, MONTH).mode("append").parquet(path)
+            append_partitions(gathered(unseen, MONTH), path, MONTH)
         finally:
             trips.unpersist()
 
@@ -60,19 +59,16 @@ def start_revenue_mart(
     """Keep ``incremental_mart.stored_mart`` equal to the mart of all taxi files that have arrived.
 
     A restated trip has to be taken back out of its old group, which a streaming aggregate cannot
-    do, and no watermark bounds how late it comes. So raw rows are kept in a journal by pickup
-    month, where each batch looks up the earlier rows of its keys. ``zones`` stands in for the
-    warehouse's own zone list.
+    do, and no watermark bounds how late it comes. So each batch's leading rows are kept in a
+    journal, where later batches look up their keys. ``zones`` stands in for the warehouse's own
+    zone list.
     """
     zones = warehouse.zones() if zones is None else zones
     journal = warehouse.journal(TAXI_ROWS, MONTH)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = journal.record(batch, batch_id, sort_by=["service_type"])
-        history = journal.read(batch.schema, touched, batch_id)
-        is_new = F.col("batch_id") == batch_id
-        earlier = history.where(~is_new) if batch_id else None
-        update_mart(warehouse, history.where(is_new), earlier, batch_id, zones)
+        entry = journal.record(leading_rows(batch), batch_id)
+        update_mart(warehouse, entry.rows(), entry.earlier_rows(), batch_id, zones)
 
     rows = taxi_rows({service: stage.stream(service) for service in TAXIS})
     return [start(rows.writeStream.foreachBatch(apply_batch), warehouse.root, MART, every)]

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from ridemill.sources.lake import Lake
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
-from tests.support.odd_tables import write_odd_tables
+from tests.support.odd_tables import write_empty_tables, write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +44,13 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["odd", "sample"])
 def data_dir(request):
     """In turn, tables full of odd rows and the smallest sample tables."""

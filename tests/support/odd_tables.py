@@ -8,11 +8,19 @@ import random
 from datetime import date, datetime, timedelta
 
 from ridemill import schemas
+from ridemill.schedule import parse_month
 from ridemill.schemas import ALL_SERVICES, BIGINT, DOUBLE, KEYED_SERVICES, TAXIS, TEXT, TIME
 from tests.support.tables import write_parquet
 
 ROWS_PER_SERVICE = 900
 
+_SCHEMAS = {
+    **{service.table: service.table_schema for service in ALL_SERVICES},
+    "zone_lookup": schemas.ZONE_SCHEMA,
+    "zone_csv_lines": schemas.ZONE_LINE_SCHEMA,
+    "trip_csv_lines": schemas.TRIP_LINE_SCHEMA,
+    "staged_files": schemas.DELIVERY_SCHEMA,
+}
 _ZONES = [
     (1, "North", "Harbour", "Boro Zone"),
     (2, "North", "Harbour", "Yellow Zone"),
@@ -23,7 +31,7 @@ _ZONES = [
     (7, None, "Adrift", "Boro Zone"),
     (2**62, "unknown", "Far", ""),
 ]
-_FILE_MONTHS = [date(2019, 3, 1), date(2019, 11, 1), date(2020, 2, 1), date(2020, 12, 1), date(2021, 1, 1)]
+_FILE_MONTHS = [parse_month(text) for text in "2019-03 2019-11 2020-02 2020-12 2021-01".split()]
 # A daylight-saving gap and overlap, the ends of a month and a year, and a time before 1970.
 _MOMENTS = [
     datetime(2019, 3, 10, 2),
@@ -34,7 +42,8 @@ _MOMENTS = [
 ]
 _SHIFTS = [0, 0, 0, 0.25, 1, 59.999999, 1800, 3600, 3600.000001, 7 * 86400, 7 * 86400 + 1]
 _DURATIONS = [-60.5, 0, 0.5, 59.9, 60, 300, 300, 900, 1800, 10800, 10800.5, 86400, 86401, 4e6]
-_BASES = ["B00014", "B00014", "b00014 ", " B70000", "B02764", "B00007", "", " ", "B-5", "é12", "B1\n", "x" * 300]
+_BASES = ["B00014", "B00014", "b00014 ", " B70000", "B02764", "B00007"]
+_BASES += ["", " ", "B-5", "é12", "B1\n", "x" * 300]
 _VALUES_BY_COLUMN = {
     "vendorid": [1, 2, 2, 3, 4, 5, -(2**63)],
     "pulocationid": [1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 99, 2**62],
@@ -62,16 +71,24 @@ _CSV_FIELDS = {
 }
 
 
-def write_odd_tables(folder, rows=ROWS_PER_SERVICE):
-    """Write all eight tables, the same ones every time."""
-    draw = random.Random(7)
+def write_odd_tables(folder, rows=ROWS_PER_SERVICE, seed=7):
+    """Write all eight tables, the same ones for the same seed."""
+    draw, tables = random.Random(seed), {}
     for service in ALL_SERVICES:
         trips = [_trip(draw, service) for _ in range(rows)]
-        write_parquet(folder / f"{service.table}.parquet", service.table_schema, trips + trips[:40])
-    write_parquet(folder / "zone_lookup.parquet", schemas.ZONE_SCHEMA, _ZONES)
-    write_parquet(folder / "zone_csv_lines.parquet", schemas.ZONE_LINE_SCHEMA, _zone_lines())
-    write_parquet(folder / "trip_csv_lines.parquet", schemas.TRIP_LINE_SCHEMA, _trip_lines(draw, rows // 20))
-    write_parquet(folder / "staged_files.parquet", schemas.DELIVERY_SCHEMA, _deliveries(draw))
+        tables[service.table] = trips + trips[:40]
+    tables["zone_lookup"] = _ZONES
+    tables["zone_csv_lines"] = _zone_lines()
+    tables["trip_csv_lines"] = _trip_lines(draw, rows // 20)
+    tables["staged_files"] = _deliveries(draw)
+    for name, schema in _SCHEMAS.items():
+        write_parquet(folder / f"{name}.parquet", schema, tables[name])
+
+
+def write_empty_tables(folder):
+    """Write all eight tables without a row."""
+    for name, schema in _SCHEMAS.items():
+        write_parquet(folder / f"{name}.parquet", schema, [])
 
 
 def _trip(draw, service):
@@ -141,7 +158,11 @@ def _zone_lines():
 
 def _deliveries(draw):
     months = [*_FILE_MONTHS[1:], *_FILE_MONTHS[2:4], date(2019, 6, 1), date(2019, 3, 15)]
-    files = [(service.name, month, _file_columns(draw, service)) for service in KEYED_SERVICES for month in months]
+    files = [
+        (service.name, month, _file_columns(draw, service))
+        for service in KEYED_SERVICES
+        for month in months
+    ]
     files += [("Yellow", _FILE_MONTHS[0], []), ("green", date(2019, 7, 1), [])]
     draw.shuffle(files)
     return [

@@ -91,7 +91,8 @@ def test_surrogate_keys_hash_the_parts_as_text(check):
 
 
 def test_unlisted_payment_codes_share_one_label(check):
-    expected = {1: "Credit card", 6: "Voided trip"} | dict.fromkeys([0, 9, 2**32 + 1, None], "EMPTY")
+    unlisted = dict.fromkeys([0, 9, 2**32 + 1, None], "EMPTY")
+    expected = {1: "Credit card", 6: "Voided trip"} | unlisted
     check(codes.payment_description("value"), "bigint", expected)
 
 

@@ -47,7 +47,8 @@ def assert_no_move_pays(weights, community):
     for node, target in product(community, sizes):
         own, degree = community[node], ties[node].total()
         crowding = degree * (sizes[target] - sizes[own] + degree) / total
-        assert target == own or 2 * (ties[node][target] - ties[node][own] - crowding) / total <= 1e-4
+        gain = 2 * (ties[node][target] - ties[node][own] - crowding) / total
+        assert target == own or gain <= 1e-4
 
 
 @pytest.mark.parametrize("max_nodes", [10, None], ids=["within tasks", "by joins"])
@@ -91,7 +92,7 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 
 
 def test_communities_recover_planted_groups_from_a_poor_start(spark):
-    weights = {pair: 10 if pair[0] // 5 == pair[1] // 5 else 1 for pair in combinations(range(15), 2)}
+    weights = {(a, b): 10 if a // 5 == b // 5 else 1 for a, b in combinations(range(15), 2)}
     rows = [(*pair, weight) for pair, weight in weights.items()]
     links = graphs.both_directions(frame(spark, "src bigint, dst bigint, weight bigint", rows))
     seeds = frame(spark, "node bigint, community int", [(n, (n + 2) // 5 % 3) for n in range(15)])
@@ -100,7 +101,8 @@ def test_communities_recover_planted_groups_from_a_poor_start(spark):
 
 
 def test_service_areas_beat_the_boroughs_and_no_move_pays(spark, data_dir):
-    pairs = f"SELECT least(src, dst), greatest(src, dst), count(*) FROM ({CROSSINGS_SQL}) GROUP BY ALL"
+    ends = "least(src, dst), greatest(src, dst)"
+    pairs = f"SELECT {ends}, count(*) FROM ({CROSSINGS_SQL}) GROUP BY ALL"
     weights = {(one, other): trips for one, other, trips in sql_rows(data_dir, pairs)}
     boroughs = dict(sql_rows(data_dir, "SELECT locationid, borough FROM zone_lookup"))
 

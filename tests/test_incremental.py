@@ -8,7 +8,7 @@ from ridemill.plans import changes, incremental_facts, incremental_mart, queries
 from ridemill.plans.facts import current_taxi_facts
 from ridemill.plans.revenue import revenue_mart
 from ridemill.schemas import GREEN, TAXIS, YELLOW
-from ridemill.sources.journal import FileLedger, files_in
+from ridemill.sources.journal import FileLedger, files_behind
 from ridemill.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_frames, rows_of, values_of
 from tests.support.faults import stopped_at
@@ -89,6 +89,14 @@ def test_a_merge_that_stopped_before_recording_its_files_is_redone(source, wareh
     assert_same_frames(incremental_facts.stored_facts(warehouse), current_taxi_facts(source))
 
 
+def test_a_merge_that_stopped_between_deleting_and_inserting_is_redone(source, warehouse, merge):
+    merge(("yellow", JANUARY))
+    with stopped_at(incremental_facts, "append_partitions"):
+        merge(("yellow", FEBRUARY))
+    merge(("yellow", FEBRUARY))
+    assert_same_frames(incremental_facts.stored_facts(warehouse), current_taxi_facts(source))
+
+
 def test_a_refresh_reports_and_writes_only_what_changed(spark, source, warehouse, tmp_path):
     def refresh(tables):
         return queries.monthly_revenue_incremental_refresh(spark, tables, warehouse.root)
@@ -114,23 +122,38 @@ def test_a_refresh_reports_and_writes_only_what_changed(spark, source, warehouse
 
 def test_odd_files_in_any_order_and_with_a_stop_give_the_rebuilt_mart(spark, odd_dir, warehouse):
     source = Warehouse(spark, odd_dir)
-    rows = changes.taxi_rows({service: source.trips(service) for service in TAXIS})
-    files = files_in(rows, "service_type")
+    raw = {service: source.trips(service) for service in TAXIS}
+    files = files_behind(raw)
     late = {(name, month) for name, month in files if month < date(2020, 1, 1)}
 
-    incremental_mart.refresh_mart(warehouse, rows, files - late, source.zones())
+    incremental_mart.refresh_mart(warehouse, raw, files - late, source.zones())
     with stopped_at(FileLedger, "add"):
-        incremental_mart.refresh_mart(warehouse, rows, [min(late)], source.zones())
-    incremental_mart.refresh_mart(warehouse, rows, files, source.zones())
+        incremental_mart.refresh_mart(warehouse, raw, [min(late)], source.zones())
+    incremental_mart.refresh_mart(warehouse, raw, files, source.zones())
 
     rebuilt = revenue_mart(current_taxi_facts(source))
     assert_same_frames(incremental_mart.stored_mart(warehouse), rebuilt)
 
 
-def test_a_batch_restages_only_the_keys_that_it_shares(source):
-    rows = changes.taxi_rows({service: source.trips(service) for service in TAXIS})
-    earlier = rows.where("file_month = '2019-01-01'")
-    new = rows.where("file_month = '2019-02-01' AND pickup_datetime > '2018-10-15'")
-    with changes.signed_facts(new, earlier, source.zones()) as signed:
-        signs = values_of(signed, "pickup_datetime", changes.SIGN)
-    assert signs == [(at("2018-11-01"), -1), (at("2019-01-20"), 1)]
+def test_odd_batches_in_any_order_give_the_rebuilt_facts(spark, odd_dir, warehouse):
+    source = Warehouse(spark, odd_dir)
+    for batch_id, year in enumerate((2020, 2021, 2019)):
+        raw = {each: source.trips(each).where(f"year(file_month) = {year}") for each in TAXIS}
+        incremental_facts.merge_rows(warehouse, changes.taxi_rows(raw), batch_id, source.zones())
+    assert_same_frames(incremental_facts.stored_facts(warehouse), current_taxi_facts(source))
+
+
+def test_only_shared_keys_have_a_beaten_row_and_a_tie_goes_to_the_earlier(source):
+    earlier, new = (
+        changes.taxi_rows({each: source.trips(each).where(condition) for each in TAXIS})
+        for condition in (f"file_month = '{JANUARY}'", f"file_month = '{FEBRUARY}'")
+    )
+    with changes.beaten_rows(new, earlier) as beaten:
+        losers = values_of(beaten, "pickup_datetime", "passenger_count", changes.IS_NEW)
+    assert losers == [
+        (None, 5, False),
+        (at("2018-09-01"), 5, True),
+        (at("2018-10-01"), 5, False),
+        (at("2018-11-01"), 5, False),
+        (at("2018-12-01"), 9, True),
+    ]

@@ -40,7 +40,13 @@ def pairwise_auc(outcomes, probabilities):
             "actual BETWEEN 60 AND 10800 AND trip_distance > 0 AND trip_distance <= 100",
             0.65,
         ),
-        (queries.upfront_fare_model, "upfront_fare", "fare_amount", "actual BETWEEN 0.01 AND 500", 0.75),
+        (
+            queries.upfront_fare_model,
+            "upfront_fare",
+            "fare_amount",
+            "actual BETWEEN 0.01 AND 500",
+            0.75,
+        ),
     ],
     ids=["duration", "fare"],
 )
@@ -48,7 +54,9 @@ def test_a_regression_beats_the_training_median(
     spark, history, warehouse, query, name, actual, kept, bound
 ):
     trips = f"(SELECT *, {actual}::DOUBLE AS actual FROM ({TAXI_FACTS_SQL}) WHERE {kept})"
-    ((median,),) = sql_rows(history, f"SELECT median(actual) FROM {trips} WHERE year(pickup_datetime) < 2020")
+    ((median,),) = sql_rows(
+        history, f"SELECT median(actual) FROM {trips} WHERE year(pickup_datetime) < 2020"
+    )
     later = f"SELECT service_type, tripid, actual FROM {trips} WHERE year(pickup_datetime) >= 2020"
 
     rows = query(spark, history, warehouse.root).collect()
@@ -73,7 +81,8 @@ def test_generous_tips_are_ranked_well(spark, history, warehouse):
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
     draw = random.Random(6)
-    rows = [(draw.random() < chance, chance) for chance in draw.choices([0.0, 0.25, 0.5, 1.0], k=200)]
+    chances = draw.choices([0.0, 0.25, 0.5, 1.0], k=200)
+    rows = [(draw.random() < chance, chance) for chance in chances]
     area = metrics.area_under_roc(frame(spark, "outcome boolean, p double", rows), "outcome", "p")
     assert area.first().model_auc == pytest.approx(pairwise_auc(*zip(*rows)))
 
@@ -81,7 +90,8 @@ def test_the_area_under_the_curve_counts_ties_half(spark):
 def test_later_fares_never_inform_the_quotes_on_odd_trips(spark, odd_dir, warehouse):
     facts = current_taxi_facts(Warehouse(spark, odd_dir), ["tripid", "fare_amount"])
     is_scored = F.expr("year(pickup_datetime) >= 2020 AND fare_amount BETWEEN 0.01 AND 500")
-    altered = facts.withColumn("fare_amount", F.when(is_scored, 499).otherwise(F.col("fare_amount")))
+    other_fare = F.when(is_scored, 499).otherwise(F.col("fare_amount"))
+    altered = facts.withColumn("fare_amount", other_fare)
     first, second = (
         {row[:2]: row.predicted_fare for row in predictions.quote_fares(rows, warehouse).collect()}
         for rows in (facts, altered)

@@ -45,7 +45,8 @@ def test_exports_land_in_the_month_of_their_folder_in_even_files(lake, raw_root)
     export(raw_root, GREEN, "2021/01", lines(GREEN, 7))
     rows = lake_loads.convert_exports(lake, GREEN, raw_root, files_per_month=3)
 
-    assert rows_of(rows.groupBy("lake_year", "lake_month").count()) == [(2020, 11, 30), (2021, 1, 1)]
+    months = rows.groupBy("lake_year", "lake_month").count()
+    assert rows_of(months) == [(2020, 11, 30), (2021, 1, 1)]
     november = Path(lake.path(GREEN), "lake_year=2020/lake_month=11").glob("part-*")
     assert [pq.read_metadata(file).num_rows for file in november] == [10, 10, 10]
 
@@ -92,7 +93,8 @@ def test_a_month_range_opens_no_other_folder(spark, lake):
 def test_sql_reads_a_lake_of_plain_year_and_month_folders(lake):
     for service in (GREEN, YELLOW):
         write_parquet(f"{lake.path(service)}/2020/01/a.parquet", service.schema, [trip(service)])
-    answer = lake_views.query_taxi_lake(lake, "SELECT service_type, pickup_datetime FROM trips_data")
+    statement = "SELECT service_type, pickup_datetime FROM trips_data"
+    answer = lake_views.query_taxi_lake(lake, statement)
     assert rows_of(answer) == [(name, at("2019-01-10 08:00")) for name in ("green", "yellow")]
 
 
@@ -140,7 +142,8 @@ def test_a_backfill_loads_each_scheduled_file_once_across_a_stop(warehouse, stag
     schedule = schedule_for([GREEN], JANUARY, MARCH)
 
     def status():
-        return values_of(warehouse_loads.schedule_status(warehouse, schedule), "status", "row_count")
+        months = warehouse_loads.schedule_status(warehouse, schedule)
+        return values_of(months, "status", "row_count")
 
     deliver(stage, GREEN, JANUARY, [trip(GREEN)] * 2)
     deliver(stage, GREEN, MARCH, [])

@@ -157,6 +157,8 @@ def test_the_flow_restarts_without_loading_a_file_twice(spark, warehouse, stage)
     mart, report = stage_to_revenue(warehouse, stage, zones_frame(spark))
 
     assert data_files(warehouse.path(YELLOW.table)) == loaded
-    figures = values_of(mart, "revenue_month", "total_monthly_trips", "revenue_monthly_total_amount")
+    figures = values_of(
+        mart, "revenue_month", "total_monthly_trips", "revenue_monthly_total_amount"
+    )
     assert figures == [(at("2019-01-01"), 2, 20)]
     assert values_of(report, "status") == ["pass"] * 6

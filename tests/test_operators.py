@@ -76,7 +76,7 @@ def test_asof_join_finds_the_latest_row_within_the_tolerance(spark, draw):
 
     joined = asof_join(
         frame(spark, "key string, time timestamp_ntz, number int", left),
-        frame(spark, "key string, seen timestamp_ntz, value int", [(*k, v) for k, v in right.items()]),
+        frame(spark, "key string, seen timestamp_ntz, value int", [(*k, right[k]) for k in right]),
         ["key"],
         left_time="time",
         right_time="seen",
@@ -194,7 +194,8 @@ def test_one_dimension_joins_in_several_roles(spark):
     roles = {"from": "origin", "to": "target"}
     inner, left = (joins.join_roles(trips, places, "id", roles, how) for how in ("inner", "left"))
     assert values_of(inner, "from_name", "to_name") == [("Hill", "Dale")]
-    assert values_of(left, "from_name", "to_name") == [(None, "Hill"), ("Hill", None), ("Hill", "Dale")]
+    names = values_of(left, "from_name", "to_name")
+    assert names == [(None, "Hill"), ("Hill", None), ("Hill", "Dale")]
 
 
 def test_null_matches_null_in_a_null_safe_join(spark):

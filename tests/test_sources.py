@@ -43,9 +43,14 @@ DAMAGED_LINES = [
 ]
 
 
+def yellow_exports(spark, raw_root):
+    fields = csv_files.read_export_fields(spark, raw_root, YELLOW)
+    return csv_files.with_types(fields, YELLOW.csv_schema)
+
+
 def test_an_unfit_field_is_null_and_the_rest_of_its_line_stays(spark, raw_root):
     export(raw_root, YELLOW, "2020/02", DAMAGED_LINES)
-    rows = csv_files.read_trip_exports(spark, raw_root, YELLOW)
+    rows = yellow_exports(spark, raw_root)
     assert values_of(rows, "vendorid", "store_and_fwd_flag", "fare_amount", "tolls_amount") == [
         (None, " N ", None, None),
         (None, "store_and_fwd_flag", None, None),
@@ -58,11 +63,12 @@ def test_an_unfit_field_is_null_and_the_rest_of_its_line_stays(spark, raw_root):
 
 def test_archived_lines_give_the_same_rows_as_their_file(spark, raw_root):
     export(raw_root, YELLOW, "2020/02", DAMAGED_LINES)
-    from_file = csv_files.read_trip_exports(spark, raw_root, YELLOW)
+    from_file = yellow_exports(spark, raw_root)
     numbered = enumerate(["header", *DAMAGED_LINES], 5)
     rows = [("raw/yellow/2020/02/trips.csv.gz", *line) for line in numbered]
     lines = csv_lines.data_lines(small_frame(spark, rows, TRIP_LINE_SCHEMA))
-    assert_same_frames(csv_lines.parse_trip_lines(lines, YELLOW).select(from_file.columns), from_file)
+    from_lines = csv_lines.parse_trip_lines(lines, YELLOW)
+    assert_same_frames(from_lines.select(from_file.columns), from_file)
 
 
 def test_a_text_scan_names_columns_by_the_header_and_parses_nothing(spark, raw_root):
@@ -108,8 +114,7 @@ def test_replacing_partitions_can_empty_one_and_touches_no_other(spark, tmp_path
     path, columns = str(tmp_path), "value int, part int"
     frame(spark, columns, [(1, 1), (2, 2), (3, None)]).write.parquet(path, "append", "part")
     kept = data_files(path)["part=1"]
-    folders = [partitions.partition_folder("part", value) for value in (2, None, 4)]
-    partitions.replace_partitions(frame(spark, columns, [(9, 2)]), path, "part", folders)
+    partitions.replace_partitions(frame(spark, columns, [(9, 2)]), path, "part", [2, None, 4])
     assert rows_of(spark.read.parquet(path)) == [(1, 1), (9, 2)]
     assert data_files(path)["part=1"] == kept
 
@@ -124,7 +129,9 @@ def test_a_partition_filter_and_its_negation_share_out_all_rows(spark):
 def test_a_replayed_batch_replaces_its_first_attempt(spark, warehouse):
     def merge(batch_id, rows):
         batch = frame(spark, "amount bigint, part int", rows)
-        warehouse.merge("sums", batch, batch_id, "part", lambda rows: rows.groupBy("part").sum("amount"))
+        warehouse.merge(
+            "sums", batch, batch_id, "part", lambda history: history.groupBy("part").sum("amount")
+        )
 
     merge(0, [(1, 1)])
     merge(1, [(10, 1), (20, 2)])
@@ -151,7 +158,8 @@ def test_a_temporary_table_is_removed_even_after_an_error(spark):
 
 
 def test_scratch_space_is_in_the_folder_that_the_cluster_names():
-    cluster = mock.Mock(**{"sparkContext.master": "yarn", "conf.get.return_value": "hdfs:///shared/"})
+    settings = {"sparkContext.master": "yarn", "conf.get.return_value": "hdfs:///shared/"}
+    cluster = mock.Mock(**settings)
     assert storage.scratch_folder(cluster, "links").startswith("hdfs:///shared/ridemill/links-")
 
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
