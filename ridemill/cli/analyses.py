@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +47,15 @@ def add_commands(commands: Commands) -> None:
     named = add_command(commands, query, source="folder of the source tables")
     named.add_argument("name", choices=named_queries(), metavar="NAME", help="see list-queries")
     named.add_argument("--target", metavar="PATH", help="folder for any tables or models it keeps")
+    named.add_argument(
+        "--set",
+        dest="parameters",
+        action="append",
+        default=[],
+        type=_parameter,
+        metavar="NAME=VALUE",
+        help="a parameter of the query, as JSON, YYYY-MM-DD or plain text",
+    )
 
     written = add_command(commands, lake_sql, lake=LAKE_HELP)
     written.add_argument("statement", help="a query of the view trips_data")
@@ -59,12 +71,18 @@ def list_queries(_spark: SparkSession) -> None:
 
 
 def query(
-    spark: SparkSession, name: str, source: str, target: str | None, output: str | None
+    spark: SparkSession,
+    name: str,
+    source: str,
+    target: str | None,
+    output: str | None,
+    parameters: Sequence[tuple[str, object]],
 ) -> None:
     """Run a named query on the source tables."""
-    function = named_queries()[name]
-    keeps_tables = "output_dir" in inspect.signature(function).parameters
-    _deliver(function(spark, source, **({"output_dir": target} if keeps_tables else {})), output)
+    function, arguments = named_queries()[name], dict(parameters)
+    if "output_dir" in inspect.signature(function).parameters:
+        arguments.setdefault("output_dir", target)
+    _deliver(function(spark, source, **arguments), output)
 
 
 def lake_sql(spark: SparkSession, statement: str, lake: str, output: str | None) -> None:
@@ -72,6 +90,14 @@ def lake_sql(spark: SparkSession, statement: str, lake: str, output: str | None)
     _deliver(query_taxi_lake(Lake(spark, lake), statement), output)
 
 
+def _parameter(setting: str) -> tuple[str, object]:
+    name, text = setting.split("=", 1)
+    for parse in (json.loads, date.fromisoformat):
+        with suppress(ValueError):
+            return name, parse(text)
+    return name, text
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

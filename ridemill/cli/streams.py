@@ -44,28 +44,45 @@ def add_commands(commands: Commands) -> None:
 
     for parser in (table, exports, model):
         parser.add_argument("--every", metavar="INTERVAL", help='keep running, e.g. "5 minutes"')
+        parser.add_argument("--max-batch-bytes", type=int, help="take a backlog in several batches")
 
 
 def stream_table(
-    spark: SparkSession, stage: str, warehouse: str, service: Service, every: str | None
+    spark: SparkSession,
+    stage: str,
+    warehouse: str,
+    service: Service,
+    every: str | None,
+    max_batch_bytes: int | None,
 ) -> None:
     """Append each staged file of a service to its source table exactly once."""
-    tables = Warehouse(spark, warehouse)
-    await_all(loads.start_table_load(tables, Stage(spark, stage), service, every))
+    tables, files = Warehouse(spark, warehouse), Stage(spark, stage, max_batch_bytes)
+    await_all(loads.start_table_load(tables, files, service, every))
 
 
 def stream_csv(
-    spark: SparkSession, source: str, target: str, services: Sequence[Service], every: str | None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    services: Sequence[Service],
+    every: str | None,
+    max_batch_bytes: int | None,
 ) -> None:
     """Append arriving CSV exports to the lake, and their bad lines to its quarantine."""
-    await_all(loads.start_csv_ingest(Lake(spark, target), source, services, every))
+    await_all(loads.start_csv_ingest(Lake(spark, target), source, services, every, max_batch_bytes))
 
 
 def stream_model(
-    spark: SparkSession, model: str, stage: str, warehouse: str, every: str | None
+    spark: SparkSession,
+    model: str,
+    stage: str,
+    warehouse: str,
+    every: str | None,
+    max_batch_bytes: int | None,
 ) -> None:
     """Keep one derived table current as files are staged.
 
     The revenue mart needs the zone list in the warehouse; see load-zones.
     """
-    await_all(MODEL_STREAMS[model](Warehouse(spark, warehouse), Stage(spark, stage), every=every))
+    tables, files = Warehouse(spark, warehouse), Stage(spark, stage, max_batch_bytes)
+    await_all(MODEL_STREAMS[model](tables, files, every=every))

@@ -57,7 +57,7 @@ def compact_by_pickup_month(
     """Rewrite a service's lake as ``<target_root>/<service>/pickup_month=<date>``.
 
     A filter on ``pickup_month`` then reads only its folders. A month that fits gets one file, and a
-    larger one is split by ranges of pickup time, with a running number to spread a crowded instant.
+    larger one is split by ranges of pickup time, with row numbers to spread a crowded instant.
     File sizes are estimated from the source's bytes per row. Returns the new lake's rows.
     """
     trips = lake.trips(service)
@@ -68,7 +68,7 @@ def compact_by_pickup_month(
     rows_per_file = max(1, row_count * max_file_bytes // max(1, source_bytes))
 
     large_months = [month for month, rows in rows_by_month.items() if rows > rows_per_file]
-    place = F.struct(service.pickup, F.monotonically_increasing_id())
+    place = F.struct(service.pickup, "_metadata.row_index")
     files = sum(math.ceil(rows / rows_per_file / _FILL_FACTOR) for rows in rows_by_month.values())
     target = f"{target_root}/{service.name}"
     (

@@ -1,4 +1,4 @@
-"""Learning jobs over the source tables in ``data_dir``.
+"""Learning jobs over the tables in ``data_dir``, and its fact table if that has been built.
 
 Models, scores and metrics go to ``output_dir``, by default in the shared scratch space.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridemill.learning import anomalies, clusters, metrics, predictions
 from ridemill.learning.forecast import forecast_pickups
-from ridemill.plans.facts import current_taxi_facts
+from ridemill.plans.facts import published_taxi_facts
 from ridemill.plans.services import pooled_trips
 from ridemill.sources.warehouse import Warehouse
 from ridemill.storage import temporary_table
@@ -74,7 +74,7 @@ def trip_anomaly_scores(
 ) -> DataFrame:
     """Score how far each taxi trip is from its peers, and rank each service's trips for review."""
     output = Warehouse.for_output(spark, output_dir)
-    facts = current_taxi_facts(Warehouse(spark, data_dir), anomalies.FACT_DETAILS)
+    facts = _facts(spark, data_dir, *anomalies.FACT_DETAILS)
     with temporary_table(anomalies.readings_of(facts), "trip-readings") as readings:
         norms = output.replace("trip_norms", anomalies.learn_norms(readings))
         scores = output.replace("trip_anomaly_scores", anomalies.score_trips(readings, norms))
@@ -82,4 +82,4 @@ def trip_anomaly_scores(
 
 
 def _facts(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
-    return current_taxi_facts(Warehouse(spark, data_dir), details)
+    return published_taxi_facts(Warehouse(spark, data_dir), details)

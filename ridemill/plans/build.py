@@ -15,7 +15,7 @@ from ridemill.functions.amounts import CENTS
 from ridemill.functions.codes import PAYMENT_TYPES
 from ridemill.operators.unions import union_by_position
 from ridemill.plans import layouts
-from ridemill.plans.facts import fhv_facts, taxi_facts
+from ridemill.plans.facts import FHV_FACTS, TAXI_FACTS, fhv_facts, taxi_facts
 from ridemill.plans.revenue import revenue_mart
 from ridemill.plans.staging import stage_fhv_trips, stage_taxi_trips
 from ridemill.plans.zones import zone_dimension
@@ -85,7 +85,7 @@ def declared_models(amount_type: DecimalType = CENTS) -> list[Model]:
         Model("stg_fhv", "view", (FHV.table,), stage_fhv_trips, layouts.STAGED_FHV, ("tripid",)),
         Model("dim_zones", "view", ("zone_lookup",), zone_dimension, ZONE_SCHEMA),
         Model(
-            name="fact_trips",
+            name=TAXI_FACTS,
             materialized="table",
             inputs=("stg_green", "stg_yellow", "dim_zones"),
             define=taxi_facts,
@@ -93,7 +93,7 @@ def declared_models(amount_type: DecimalType = CENTS) -> list[Model]:
             sample_order=("tripid", "service_type"),
         ),
         Model(
-            name="fact_fhv_trips",
+            name=FHV_FACTS,
             materialized="table",
             inputs=("stg_fhv", "dim_zones"),
             define=fhv_facts,
@@ -103,7 +103,7 @@ def declared_models(amount_type: DecimalType = CENTS) -> list[Model]:
         Model(
             name="monthly_revenue",
             materialized="table",
-            inputs=("fact_trips",),
+            inputs=(TAXI_FACTS,),
             define=revenue_mart,
             layout=layouts.revenue_mart(amount_type),
         ),

@@ -15,6 +15,9 @@ from ridemill.plans.zones import known_zones, zone_dimension
 from ridemill.schemas import FHV, GREEN, YELLOW
 from ridemill.sources.warehouse import Warehouse
 
+TAXI_FACTS = "fact_trips"
+FHV_FACTS = "fact_fhv_trips"
+
 # The two ends of a staged trip and the columns that hold their zone ids.
 ENDS = {"pickup": "pickup_locationid", "dropoff": "dropoff_locationid"}
 ROUTE = tuple(ENDS.values())
@@ -69,8 +72,20 @@ def current_taxi_facts(source: Warehouse, details: Sequence[str] | None = None)
     return taxi_facts_from_raw(source.trips(GREEN), source.trips(YELLOW), source.zones(), details)
 
 
-def current_fhv_facts(source: Warehouse) -> DataFrame:
-    """The for-hire facts of a warehouse's source tables as they are now."""
+def published_taxi_facts(source: Warehouse, details: Sequence[str] | None = None) -> DataFrame:
+    """A warehouse's built fact table, which spares deduplicating again, or else its current facts.
+
+    The result has at least the columns that ``details`` asks for.
+    """
+    if source.has(TAXI_FACTS):
+        return source.read(TAXI_FACTS)
+    return current_taxi_facts(source, details)
+
+
+def published_fhv_facts(source: Warehouse) -> DataFrame:
+    """A warehouse's built for-hire fact table, or else the facts of its source tables."""
+    if source.has(FHV_FACTS):
+        return source.read(FHV_FACTS)
     return fhv_facts(stage_fhv_trips(source.trips(FHV)), zone_dimension(source.zones()))
 
 

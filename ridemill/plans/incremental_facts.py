@@ -1,4 +1,8 @@
-"""Keeping the trip fact table current by merging delivered files into it."""
+"""Keeping the trip fact table current by merging delivered files into it.
+
+Stored trips keep the zone names that they were merged with. After adopting another zone list, start
+a new table.
+"""
 
 from __future__ import annotations
 

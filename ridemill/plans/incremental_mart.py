@@ -19,7 +19,9 @@ from ridemill.plans.changes import IS_NEW, MONTH, beaten_rows, facts_of, leading
 from ridemill.plans.revenue import MART_DETAILS, MART_KEY
 from ridemill.schemas import BIGINT, DATE, TEXT, Service, schema_of
 from ridemill.sources.journal import MonthlyFile, months_of
+from ridemill.sources.partitions import in_partitions, partition_values
 from ridemill.sources.warehouse import Warehouse
+from ridemill.storage import temporary_table
 
 MART = "monthly_revenue_by_month"
 
@@ -74,7 +76,7 @@ def refresh_mart(
     def rows_of(chosen: Collection[MonthlyFile]) -> DataFrame:
         return taxi_rows(
             {
-                service: trips.where(F.col("file_month").isin(months_of(service, chosen)))
+                service: trips.where(in_partitions("file_month", months_of(service, chosen)))
                 for service, trips in raw.items()
             }
         )
@@ -82,10 +84,13 @@ def refresh_mart(
     ledger = warehouse.ledger(MART)
     applied = ledger.files()
     pending = set(files) - applied
-    if pending:
-        earlier = rows_of(applied) if applied else None
-        update_mart(warehouse, leading_rows(rows_of(pending)), earlier, len(applied), zones)
-        ledger.add(pending)
+    if pending and not applied:
+        update_mart(warehouse, leading_rows(rows_of(pending)), None, 0, zones)
+    elif pending:
+        with temporary_table(leading_rows(rows_of(pending)), "new-rows") as new:
+            earlier = rows_of(applied).where(in_partitions(MONTH, partition_values(new, MONTH)))
+            update_mart(warehouse, new, earlier, len(applied), zones)
+    ledger.add(pending)
     return len(applied)
 
 

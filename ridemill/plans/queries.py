@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ridemill.operators.unions import union_by_name
 from ridemill.plans import build, revenue, services
-from ridemill.plans.facts import current_taxi_facts
+from ridemill.plans.facts import published_taxi_facts
 from ridemill.plans.incremental_mart import changed_groups, refresh_mart
 from ridemill.schemas import GREEN, TAXIS, YELLOW
 from ridemill.sources.journal import files_behind
@@ -50,7 +50,7 @@ def fact_fhv_trips(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The revenue mart: charges, trips and averages per pickup zone, month and service."""
-    facts = current_taxi_facts(Warehouse(spark, data_dir), revenue.MART_DETAILS)
+    facts = published_taxi_facts(Warehouse(spark, data_dir), revenue.MART_DETAILS)
     output = Warehouse.for_output(spark, output_dir)
     return output.replace("monthly_revenue", revenue.revenue_mart(facts))
 

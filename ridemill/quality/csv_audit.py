@@ -53,7 +53,9 @@ def load_checked_lines(lines: DataFrame, service: Service, lake: Lake, load_id:
     def write(rows: DataFrame, path: str, *folders: str) -> None:
         overwrite_partitions(gathered(rows, *folders), path, *folders)
 
-    inspected = inspect_lines(lines, service).withColumn("load_id", F.lit(load_id))
+    inspected = inspect_lines(lines, service).withColumns(
+        {"loaded_from": F.lit("csv"), "load_id": F.lit(load_id)}
+    )
     good = inspected.where("reason IS NULL").drop("line_text", "fields", "reason")
     bad = inspected.where("reason IS NOT NULL").select(
         *lines.columns, "reason", _bad_columns(service).alias("bad_columns"), "load_id"

@@ -38,7 +38,8 @@ def split_trips(
     """
     verdict = F.when(F.size("reasons") == 0, "clean").otherwise("quarantined")
     judged = with_reasons(pooled, zones).withColumn("verdict", verdict)
-    judged.write.parquet(output.path("validated_trips"), "overwrite", "verdict")
+    writer = judged.write.partitionBy("verdict").option("partitionOverwriteMode", "static")
+    writer.parquet(output.path("validated_trips"), mode="overwrite")
     stored = output.read("validated_trips", judged.schema)
     clean = stored.where("verdict = 'clean'").drop("verdict", "reasons")
     quarantined = stored.where("verdict = 'quarantined'").drop("verdict")

@@ -1,7 +1,7 @@
-"""Reports straight from the source tables in ``data_dir``.
+"""Reports on the tables in ``data_dir``.
 
-Facts are derived on the fly, with only the columns that a report needs. To report on a fact table
-that is already built, pass it to the function that the query calls.
+Reports on facts read the fact tables if these have been built there. Otherwise they derive the
+facts from the source tables, with only the columns that they need.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 
 from ridemill.functions.rules import python_rule
 from ridemill.operators.unions import union_by_name
-from ridemill.plans.facts import current_fhv_facts, current_taxi_facts
+from ridemill.plans.facts import published_fhv_facts, published_taxi_facts
 from ridemill.plans.services import pooled_trips, tagged
 from ridemill.plans.zones import zone_dimension
 from ridemill.reports import demand, estimates, fares, for_hire, revenue
@@ -117,12 +117,12 @@ def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fhv_travel_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the slow travel time of for-hire trips per route and month."""
-    return for_hire.travel_times(current_fhv_facts(Warehouse(spark, data_dir)))
+    return for_hire.travel_times(published_fhv_facts(Warehouse(spark, data_dir)))
 
 
 def fhv_base_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each for-hire base's monthly trips, shared rides, days, zones and months of silence."""
-    return for_hire.base_activity(current_fhv_facts(Warehouse(spark, data_dir)))
+    return for_hire.base_activity(published_fhv_facts(Warehouse(spark, data_dir)))
 
 
 def hvfhv_license_trips(spark: SparkSession, data_dir: str, licence: str = "HV0003") -> DataFrame:
@@ -210,4 +210,4 @@ def sampled_revenue_estimate(
 
 
 def _facts(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
-    return current_taxi_facts(Warehouse(spark, data_dir), details)
+    return published_taxi_facts(Warehouse(spark, data_dir), details)

@@ -55,8 +55,8 @@ def typed_fields(schema: StructType) -> dict[str, Column]:
 
 def parse_trip_lines(lines: DataFrame, service: Service) -> DataFrame:
     """Add the fields, the typed trip columns and the folder's year and month to data lines."""
-    columns = typed_fields(service.csv_schema) | folder_month("file_path", service)
-    return with_fields(lines).withColumns(columns)
+    placed = lines.withColumns(folder_month("file_path", service))
+    return with_fields(placed).withColumns(typed_fields(service.csv_schema))
 
 
 def parse_zone_lines(lines: DataFrame) -> DataFrame:

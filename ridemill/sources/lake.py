@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from ridemill import storage
 from ridemill.schemas import INT, Service, schema_of
 from ridemill.session import shuffle_tasks, small_frame
-from ridemill.sources.parquet_files import read_fixed
+from ridemill.sources.csv_files import folder_month
 from ridemill.sources.partitions import gathered, overwrite_partitions
 
 MONTH_COLUMNS = ("lake_year", "lake_month")
@@ -57,19 +57,16 @@ class Lake:
         return reader.parquet(self.path(service))
 
     def trips(self, service: Service) -> DataFrame:
-        """All rows as in the service's source table. This also reads plain ``YYYY/MM`` folders.
+        """All rows as in the service's source table, however the lake was filled.
 
-        Rows that came from CSV exports carry no ``file_month``, and get that of their folder.
+        This also reads plain ``YYYY/MM`` folders and the subfolders of streamed loads. Rows that
+        came from CSV exports carry no ``file_month``, and get that of their folder.
         """
-        root = self.path(service)
-        if storage.exists(self.spark, root) and not storage.list_names(self.spark, root):
-            return small_frame(self.spark, [], service.table_schema)
-        rows = read_fixed(self.spark, [f"{root}/*/*"], service.table_schema)
-        folders = F.split("_metadata.file_path", "/")
-        year, month = (F.substring_index(F.element_at(folders, at), "=", -1) for at in (-3, -2))
-        return rows.withColumn(
-            "file_month", F.coalesce("file_month", F.make_date(year, month, F.lit(1)))
-        )
+        reader = self.spark.read.schema(service.table_schema)
+        rows = reader.parquet(self.path(service), recursiveFileLookup=True)
+        dated = rows.withColumns(folder_month("_metadata.file_path", service))
+        filled = dated.withColumn("file_month", F.coalesce("file_month", folder_date()))
+        return filled.drop(*MONTH_COLUMNS)
 
     def read_months(self, service: Service, months: Iterable[date]) -> DataFrame:
         """The rows of some months, without listing any other folder; absent months give none."""

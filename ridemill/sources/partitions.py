@@ -6,10 +6,12 @@ The writes here do not shuffle. Rows that are scattered over tasks go through ``
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridemill.functions import quoted
 from ridemill.storage import find
 
 # The folder name that Spark gives to a null partition value.
@@ -55,6 +57,11 @@ def partition_values(rows: DataFrame, column: str) -> list:
 
 
 def in_partitions(column: str, values: Collection) -> Column:
-    """A filter for the partitions of some numbers, dates or null. It is never null itself."""
-    listed = F.col(column).isin([value for value in values if value is not None])
+    """A filter for the partitions of some numbers, dates or null. It is never null itself.
+
+    Dates are spelled out in SQL, because ``lit`` rejects the early years that broken clocks give.
+    """
+    filled = [value for value in values if value is not None]
+    literals = (f"DATE '{value}'" if isinstance(value, date) else f"{value:d}" for value in filled)
+    listed = F.expr(f"{quoted(column)} IN ({', '.join(literals)})") if filled else F.lit(False)
     return listed | F.isnull(column) if None in values else listed & F.isnotnull(column)

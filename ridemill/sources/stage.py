@@ -17,10 +17,14 @@ from ridemill.storage import list_names
 
 @dataclass(frozen=True)
 class Stage:
-    """The files ``<root>/<service>_<YYYY-MM>.parquet``, each a single file or a folder of parts."""
+    """The files ``<root>/<service>_<YYYY-MM>.parquet``, each a single file or a folder of parts.
+
+    ``max_batch_bytes`` limits how much a stream takes at once.
+    """
 
     spark: SparkSession
     root: str
+    max_batch_bytes: int | None = None
 
     def path(self, service: Service, month: date) -> str:
         """Where a month's file is delivered."""
@@ -39,18 +43,20 @@ class Stage:
 
     def stream(self, service: Service) -> DataFrame:
         """The rows of the service's files as they arrive, read with its fixed schema."""
-        reader = arriving_files(self.spark).schema(service.schema)
+        reader = arriving_files(self.spark, self.max_batch_bytes).schema(service.schema)
         rows = reader.parquet(f"{self.root}/{service.name}_*.parquet")
         return rows.withColumn("file_month", _month_in("_metadata.file_path", service))
 
 
-def arriving_files(spark: SparkSession) -> DataStreamReader:
+def arriving_files(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
     """A file stream that never forgets a file.
 
     By default a name is remembered for a week, after which a redelivery would load again and a file
-    with an old modification time would be skipped.
+    with an old modification time would be skipped. With ``max_batch_bytes`` a backlog is taken in
+    several batches, oldest files first, so that a stop costs only one of them.
     """
-    return spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
 
 def _file_name(service: Service, month: date) -> str:

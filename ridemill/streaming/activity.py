@@ -49,13 +49,10 @@ def start_hourly_demand(
     plausible = _has_plausible_clock()
     hourly = (
         rides.where(plausible)
-        .withColumn("event_time", as_utc_instant("pickup_datetime"))
+        .withColumn("hour_start", hour_of("pickup_datetime"))
+        .withColumn("event_time", as_utc_instant("hour_start"))
         .withWatermark("event_time", _WATERMARK)
-        .groupBy(
-            F.window("event_time", "1 hour"),
-            "pulocationid",
-            hour_of("pickup_datetime").alias("hour_start"),
-        )
+        .groupBy(F.window("event_time", "1 hour"), "pulocationid", "hour_start")
         .agg(F.count("*").alias("trips"), total(to_amount("base_passenger_fare")).alias("fare_sum"))
         .select(*_DEMAND_SCHEMA.names, month_of("hour_start").alias("pickup_month"))
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ridemill.operators.unions import union_by_name
 from ridemill.quality.csv_audit import load_checked_lines, quarantined_lines
@@ -33,12 +33,17 @@ def start_table_load(
 
 
 def start_csv_ingest(
-    lake: Lake, raw_root: str, services: Sequence[Service] = TAXIS, every: str | None = None
+    lake: Lake,
+    raw_root: str,
+    services: Sequence[Service] = TAXIS,
+    every: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> list[StreamingQuery]:
     """Append arriving CSV exports to the lake, setting their bad lines aside in its quarantine."""
 
     def start_service(service: Service) -> StreamingQuery:
-        writer = _arriving_lines(lake.spark, raw_root, service).writeStream.foreachBatch(
+        reader = arriving_files(lake.spark, max_batch_bytes)
+        writer = _arriving_lines(reader, raw_root, service).writeStream.foreachBatch(
             lambda lines, batch_id: load_checked_lines(lines, service, lake, batch_id)
         )
         return start(writer, lake.root, service.name, every)
@@ -65,14 +70,14 @@ def ingest_ledger(lake: Lake, services: Sequence[Service] = TAXIS) -> DataFrame:
     )
 
 
-def _arriving_lines(spark: SparkSession, raw_root: str, service: Service) -> DataFrame:
+def _arriving_lines(reader: DataStreamReader, raw_root: str, service: Service) -> DataFrame:
     """The data lines of arriving exports, with paths written ``raw/<service>/<YYYY>/<MM>/<name>``.
 
     The text source cannot tell a file's first line from a repeated header. The CSV source can, so
     it reads each line as one unquoted field; should a line hold the stand-in separator after all,
     it comes back whole as a corrupt record.
     """
-    lines = arriving_files(spark).csv(
+    lines = reader.csv(
         f"{raw_root}/{service.name}/*/*",
         schema_of(field=TEXT, whole_line=TEXT),
         header=True,

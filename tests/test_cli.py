@@ -124,3 +124,9 @@ def test_named_queries_are_listed_and_run(spark, run, tmp_path):
     assert "monthly_revenue " in run("list-queries")
     run("query", "dim_zones", source=write_tables(tmp_path), output=tmp_path / "result")
     assert "Green Zone" in values_of(spark.read.parquet(str(tmp_path / "result")), "service_zone")
+
+
+def test_a_query_takes_its_parameters_from_the_command_line(run, tmp_path):
+    source = write_tables(tmp_path, green=[trip(GREEN, payment_type=4)])
+    assert "green" not in run("query", "dq_accepted_values", source=source)
+    assert "green" in run("query", "dq_accepted_values", source=source, set="accepted=[1, 2]")

@@ -1,6 +1,7 @@
 """The shape of physical plans: what a small test cannot show by its running time."""
 
 import re
+import shutil
 
 import pytest
 
@@ -11,7 +12,7 @@ from ridemill.plans.revenue import MART_DETAILS, revenue_mart
 from ridemill.quality import queries as quality
 from ridemill.reports import queries as reports
 from ridemill.sources.warehouse import Warehouse
-from tests.support.compare import plan_of
+from tests.support.compare import assert_same_frames, plan_of
 
 
 def count(operator, plan):
@@ -34,6 +35,15 @@ def test_a_hot_key_is_cut_to_one_row_before_the_shuffle(spark, odd_dir):
     assert "PushedFilters: [IsNotNull(vendorid)]" in plan
 
 
+def test_reports_read_built_fact_tables_instead_of_deduplicating(spark, odd_dir, tmp_path):
+    built = shutil.copytree(odd_dir, str(tmp_path / "built"))
+    plans.fact_trips(spark, built, built)
+    plans.fact_fhv_trips(spark, built, built)
+    for report in (reports.payment_mix_and_tips, reports.fhv_base_activity):
+        assert "WindowGroupLimit" not in plan_of(report(spark, built))
+        assert_same_frames(report(spark, built), report(spark, odd_dir))
+
+
 def test_a_filter_and_a_projection_reach_the_scan(spark, odd_dir):
     plan = plan_of(reports.hvfhv_license_trips(spark, odd_dir))
     assert "EqualTo(hvfhs_license_num,HV0003)" in plan

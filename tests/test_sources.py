@@ -4,6 +4,7 @@ Damaged CSV lines and credentials here are made up for the tests.
 """
 
 import math
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -126,6 +127,12 @@ def test_a_partition_filter_and_its_negation_share_out_all_rows(spark):
         assert values_of(rows.where(~partitions.in_partitions("part", values)), "part") == others
 
 
+def test_a_partition_filter_takes_the_dates_of_broken_clocks(spark):
+    months = [date(1, 1, 1), date(1582, 10, 1), date(9999, 12, 1)]
+    rows = frame(spark, "month date", [(month,) for month in [*months, JANUARY]])
+    assert values_of(rows.where(partitions.in_partitions("month", months)), "month") == months
+
+
 def test_a_replayed_batch_replaces_its_first_attempt(spark, warehouse):
     def merge(batch_id, rows):
         batch = frame(spark, "amount bigint, part int", rows)

@@ -1,10 +1,12 @@
 """The streaming jobs, restarted from their checkpoints and stopped in the middle of a batch."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from ridemill.ingest.lake_loads import compact_by_pickup_month
 from ridemill.plans.facts import taxi_facts_from_raw
 from ridemill.plans.incremental_mart import stored_mart
 from ridemill.plans.revenue import revenue_mart
@@ -44,6 +46,14 @@ def test_a_file_is_loaded_once_however_often_it_is_delivered(warehouse, stage):
     assert load() == load() == [JANUARY, FEBRUARY, FEBRUARY]
 
 
+def test_a_backlog_is_taken_in_batches_of_limited_size(warehouse, stage):
+    for month in (JANUARY, FEBRUARY, MARCH):
+        deliver(stage, GREEN, month, [trip(GREEN)])
+    (query,) = loads.start_table_load(warehouse, replace(stage, max_batch_bytes=1), GREEN)
+    await_all([query])
+    assert [batch.numInputRows for batch in query.recentProgress] == [1, 1, 1]
+
+
 def test_a_load_can_keep_running(warehouse, stage):
     Path(stage.root).mkdir()
     (query,) = loads.start_table_load(warehouse, stage, GREEN, every="200 milliseconds")
@@ -72,6 +82,15 @@ def test_every_csv_line_lands_once_in_the_lake_or_the_quarantine(lake, raw_root)
     assert values_of(lake.read(GREEN), "lake_year", "lake_month") == [(2020, 1)] * 2
 
 
+def test_a_streamed_lake_can_be_compacted(lake, raw_root, tmp_path):
+    for folder in ("2019/01", "2019/02"):
+        export(raw_root, GREEN, folder, [csv_line(GREEN, trip(GREEN))])
+    await_all(loads.start_csv_ingest(lake, raw_root, [GREEN]))
+    compacted = compact_by_pickup_month(lake, GREEN, str(tmp_path / "compact"))
+    months = values_of(compacted, "pickup_month", "file_month")
+    assert months == [(JANUARY, JANUARY), (JANUARY, FEBRUARY)]
+
+
 def test_the_first_row_of_a_for_hire_trip_stays_however_late_its_repeat(warehouse, stage):
     first = [trip(FHV, pulocationid=3), trip(FHV, None, pulocationid=3)]
     deliver(stage, FHV, JANUARY, [*first, *first, trip(FHV, dispatching_base_num=None)])
