@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from ridemill.functions.clock import month_of
 from ridemill.schemas import Service
 from ridemill.sources.csv_files import read_export_fields, with_types
-from ridemill.sources.lake import Lake, by_file_month, spread_by_month
-from ridemill.sources.partitions import in_partitions
+from ridemill.sources.lake import MONTH_COLUMNS, Lake, by_file_month, spread_by_month
+from ridemill.sources.partitions import gathered, in_partitions
 from ridemill.storage import folder_bytes
 
+# About half a million lines of a gzip export.
+EXPORT_SLICE_BYTES = 12 * 1024 * 1024
 MAX_FILE_BYTES = 256 * 1024 * 1024
 # Range boundaries come from a sample; aiming a little low avoids slivers of overflow.
 _FILL_FACTOR = 0.9
@@ -89,6 +91,16 @@ def compact_by_pickup_month(
 def _lake_rows(
     fields: DataFrame, service: Service, files_per_month: int | None = None
 ) -> DataFrame:
-    """Parsing is most of the work, so it follows the shuffle: a gzip file has only one reader."""
-    spread = spread_by_month(fields, files_per_month)
-    return with_types(spread, service.csv_schema).withColumn("loaded_from", F.lit("csv"))
+    """Spread text fields over the tasks that will write them, and only then parse them.
+
+    A gzip file has one reader, and adaptive execution cannot split what one reader sends. So a
+    large export is cut into slices by a hash of its lines.
+    """
+    if files_per_month is None:
+        slices = F.ceil(F.col("file_bytes") / EXPORT_SLICE_BYTES)
+        sliced = fields.withColumn("_slice", F.pmod(F.xxhash64(*service.csv_schema.names), slices))
+        spread = gathered(sliced, *MONTH_COLUMNS, "_slice").drop("_slice")
+    else:
+        spread = spread_by_month(fields, files_per_month)
+    rows = with_types(spread.drop("file_bytes"), service.csv_schema)
+    return rows.withColumn("loaded_from", F.lit("csv"))

@@ -26,7 +26,7 @@ QUARANTINE_SCHEMA = schema_of(
 
 
 def inspect_lines(lines: DataFrame, service: Service) -> DataFrame:
-    """Parse lines and add ``reason``. A good line has none, and gives up its text and fields."""
+    """Parse lines and add ``reason``. A good line has none, and gives up its text."""
     names = service.csv_schema.names
     parsed_values = " + ".join(f"int({name} IS NOT NULL)" for name in names)
     reason = F.expr(
@@ -38,9 +38,8 @@ def inspect_lines(lines: DataFrame, service: Service) -> DataFrame:
         END
         """
     )
-    is_bad = F.isnotnull("reason")
-    evidence = {name: F.when(is_bad, F.col(name)) for name in ("line_text", "fields")}
-    return parse_trip_lines(lines, service).withColumn("reason", reason).withColumns(evidence)
+    judged = parse_trip_lines(lines, service).withColumn("reason", reason).drop("fields")
+    return judged.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
 
 
 def load_checked_lines(lines: DataFrame, service: Service, lake: Lake, load_id: int = 0) -> None:
@@ -51,19 +50,16 @@ def load_checked_lines(lines: DataFrame, service: Service, lake: Lake, load_id:
     """
 
     def write(rows: DataFrame, path: str, *folders: str) -> None:
-        overwrite_partitions(gathered(rows, *folders), path, *folders)
+        numbered = gathered(rows, *folders).withColumn("load_id", F.lit(load_id))
+        overwrite_partitions(numbered, path, *folders, "load_id")
 
-    inspected = inspect_lines(lines, service).withColumns(
-        {"loaded_from": F.lit("csv"), "load_id": F.lit(load_id)}
-    )
-    good = inspected.where("reason IS NULL").drop("line_text", "fields", "reason")
-    bad = inspected.where("reason IS NOT NULL").select(
-        *lines.columns, "reason", _bad_columns(service).alias("bad_columns"), "load_id"
-    )
-    inspected.persist()
+    inspected = inspect_lines(lines, service).persist()
     try:
-        write(good, lake.path(service), *MONTH_COLUMNS, "load_id")
-        write(bad, lake.quarantine_path(service), "load_id")
+        good = inspected.where("reason IS NULL").drop("line_text", "reason")
+        write(good.withColumn("loaded_from", F.lit("csv")), lake.path(service), *MONTH_COLUMNS)
+        bad = with_fields(inspected.where("reason IS NOT NULL"))
+        explained = bad.select(*lines.columns, "reason", _bad_columns(service))
+        write(explained, lake.quarantine_path(service))
     finally:
         inspected.unpersist()
 
@@ -108,4 +104,5 @@ def _bad_columns(service: Service) -> Column:
         f"if({name} IS NULL AND fields[{position}] != '', '{name}', NULL)"
         for position, name in enumerate(service.csv_schema.names)
     )
-    return F.expr(f"if(reason = 'bad_value', array_compact(array({unfit})), array())")
+    listed = F.expr(f"if(reason = 'bad_value', array_compact(array({unfit})), array())")
+    return listed.alias("bad_columns")

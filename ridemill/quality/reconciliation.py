@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from ridemill.functions.amounts import to_amount, total
 from ridemill.functions.clock import month_of
 from ridemill.operators.dedup import keep_least
-from ridemill.operators.joins import broadcast_if_small, join_null_safe
+from ridemill.operators.joins import join_null_safe
 from ridemill.operators.unions import union_by_name
 from ridemill.plans.staging import distinct_trips
 from ridemill.plans.zones import known_zones, with_boroughs
 from ridemill.quality.profiles import zone_uses
 from ridemill.schemas import Service
 from ridemill.sources.csv_lines import parse_zone_lines
-from ridemill.storage import materialize
 
 ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
 
@@ -56,39 +55,34 @@ def discarded_amounts(trips: DataFrame, service: Service) -> DataFrame:
 
     Beside the row that is kept, a discarded row is ``another_ride`` if it ends at another time.
     Otherwise it is a ``repeat`` with the same total, ``reversed`` with the opposite one, or else
-    ``restated``. Only kept rows that displaced another are joined back, and those are few.
+    ``restated``. Equal rows are counted before the join, so a hot key's copies never meet.
     """
-    key, rides = service.business_key, [service.dropoff, "total_amount"]
-    keyed = trips.where(F.isnotnull(service.provider))
-    repeated = keyed.groupBy(*key).count().where("count > 1").select(*key)
-    kept = join_null_safe(distinct_trips(trips, service, rides), repeated, key, "semi")
-    kept = kept.select(*key, F.col(service.dropoff).alias("kept_dropoff"), _total("kept_total"))
-    kept = broadcast_if_small(materialize(kept, "kept-rows"))
-
-    rows = join_null_safe(keyed.select(*key, service.dropoff, _total("total")), kept, key)
+    key, keyed = service.business_key, trips.where(F.isnotnull(service.provider))
+    versions = keyed.groupBy(*key, service.dropoff, _total("total")).count()
+    kept = distinct_trips(trips, service, [service.dropoff, "total_amount"]).select(
+        *key, F.col(service.dropoff).alias("kept_dropoff"), _total("kept_total")
+    )
+    same_end = F.col(service.dropoff).eqNullSafe(F.col("kept_dropoff"))
     cause = (
-        F.when(~F.col(service.dropoff).eqNullSafe(F.col("kept_dropoff")), "another_ride")
+        F.when(~same_end, "another_ride")
         .when(F.expr("total <=> kept_total"), "repeat")
         .when(F.expr("total = -kept_total"), "reversed")
         .otherwise("restated")
     )
-    # Each kept row has just been counted as a repeat of itself.
-    themselves = kept.select(
-        service.pickup, F.lit("repeat"), F.lit(-1).alias("rows"), -F.col("kept_total")
-    )
     return (
-        rows.select(service.pickup, cause.alias("cause"), F.lit(1).alias("rows"), "total")
-        .union(themselves)
+        join_null_safe(versions, kept, key)
+        .withColumn("cause", cause)
+        .withColumn("discarded", F.expr("if(cause = 'repeat', count - 1, count)"))
+        .where("discarded > 0")
         .groupBy(
             F.lit(service.name).alias("service_type"),
             month_of(service.pickup).alias("pickup_month"),
             "cause",
         )
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.coalesce(total("total"), F.lit(0)).alias("total_amount"),
+            F.sum("discarded").alias("row_count"),
+            F.coalesce(total(F.expr("total * discarded")), F.lit(0)).alias("total_amount"),
         )
-        .where("row_count > 0")
     )
 
 

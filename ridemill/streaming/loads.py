@@ -39,14 +39,17 @@ def start_csv_ingest(
     every: str | None = None,
     max_batch_bytes: int | None = None,
 ) -> list[StreamingQuery]:
-    """Append arriving CSV exports to the lake, setting their bad lines aside in its quarantine."""
+    """Append arriving CSV exports to the lake, setting their bad lines aside in its quarantine.
+
+    A gzip file has only one reader, so its lines are spread out before they are parsed.
+    """
 
     def start_service(service: Service) -> StreamingQuery:
-        reader = arriving_files(lake.spark, max_batch_bytes)
-        writer = _arriving_lines(reader, raw_root, service).writeStream.foreachBatch(
-            lambda lines, batch_id: load_checked_lines(lines, service, lake, batch_id)
-        )
-        return start(writer, lake.root, service.name, every)
+        def load(lines: DataFrame, batch_id: int) -> None:
+            load_checked_lines(lines.hint("rebalance"), service, lake, batch_id)
+
+        arriving = _arriving_lines(arriving_files(lake.spark, max_batch_bytes), raw_root, service)
+        return start(arriving.writeStream.foreachBatch(load), lake.root, service.name, every)
 
     return [start_service(service) for service in services]
 

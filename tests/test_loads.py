@@ -15,6 +15,7 @@ from ridemill.schemas import FHV, GREEN, YELLOW
 from ridemill.sources.journal import FileLedger
 from tests.support.compare import assert_same_frames, rows_of, values_of
 from tests.support.faults import stopped_at
+from tests.support.settings import session_setting
 from tests.support.tables import (
     FEBRUARY,
     JANUARY,
@@ -51,6 +52,19 @@ def test_exports_land_in_the_month_of_their_folder_in_even_files(lake, raw_root)
     assert [pq.read_metadata(file).num_rows for file in november] == [10, 10, 10]
 
 
+def test_one_large_gzip_export_is_written_by_several_tasks(spark, lake, raw_root, monkeypatch):
+    monkeypatch.setattr(lake_loads, "EXPORT_SLICE_BYTES", 400)
+    export(raw_root, GREEN, "2020/11", lines(GREEN, *range(1000)))
+    export(raw_root, GREEN, "2020/12", lines(GREEN, *range(5)))
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        rows = lake_loads.convert_exports(lake, GREEN, raw_root)
+
+    files = data_files(lake.path(GREEN))
+    assert rows.count() == 1005
+    assert len(files["lake_year=2020/lake_month=11"]) > 1
+    assert len(files["lake_year=2020/lake_month=12"]) == 1
+
+
 def test_an_existing_lake_is_refused_unless_overwriting_is_asked_for(lake, raw_root):
     export(raw_root, GREEN, "2020/11", lines(GREEN, 1))
     lake_loads.convert_exports(lake, GREEN, raw_root)

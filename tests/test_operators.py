@@ -17,6 +17,7 @@ from ridemill.operators.running import running_totals
 from ridemill.operators.sampling import stratified_sample
 from ridemill.storage import materialize
 from tests.support.compare import assert_same_rows, plan_of, rows_of, values_of
+from tests.support.settings import session_setting
 from tests.support.tables import at, frame
 
 # Times fall on either side of a daylight-saving gap.
@@ -178,12 +179,9 @@ def test_a_stratified_sample_is_exact_even_and_repeatable(spark):
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark):
     stored = materialize(spark.range(100), "lookup")
     facts = spark.range(10**10)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         within = plan_of(facts.join(joins.broadcast_if_small(stored), "id"))
         beyond = plan_of(facts.join(joins.broadcast_if_small(stored, limit_bytes=10), "id"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in within
     assert "Broadcast" not in beyond
 

@@ -46,7 +46,7 @@ DAMAGED_LINES = [
 
 def yellow_exports(spark, raw_root):
     fields = csv_files.read_export_fields(spark, raw_root, YELLOW)
-    return csv_files.with_types(fields, YELLOW.csv_schema)
+    return csv_files.with_types(fields, YELLOW.csv_schema).drop("file_bytes")
 
 
 def test_an_unfit_field_is_null_and_the_rest_of_its_line_stays(spark, raw_root):
