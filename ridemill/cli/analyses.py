@@ -1,4 +1,4 @@
-"""Commands that answer questions: the named queries, and SQL on the lake."""
+"""Commands that answer questions: the named queries, SQL on the lake, and predictions."""
 
 from __future__ import annotations
 
@@ -18,7 +18,9 @@ import ridemill.quality.queries
 import ridemill.reports.queries
 from ridemill.cli.common import LAKE_HELP, Commands, add_command, show
 from ridemill.ingest.lake_views import query_taxi_lake
+from ridemill.learning.predictions import DURATION, FARE, TIP, predict_with_saved_model
 from ridemill.sources.lake import Lake
+from ridemill.sources.warehouse import Warehouse
 
 _QUERY_MODULES = (
     ridemill.plans.queries,
@@ -60,7 +62,15 @@ def add_commands(commands: Commands) -> None:
     written = add_command(commands, lake_sql, lake=LAKE_HELP)
     written.add_argument("statement", help="a query of the view trips_data")
 
-    for parser in (named, written):
+    scored = add_command(
+        commands,
+        predict,
+        source="Parquet files of trips, with columns as in fact_trips",
+        models="the target of the query that learned the model",
+    )
+    scored.add_argument("model", choices=(DURATION, FARE, TIP))
+
+    for parser in (named, written, scored):
         parser.add_argument("--output", metavar="PATH", help="write the result here, as Parquet")
 
 
@@ -90,6 +100,12 @@ def lake_sql(spark: SparkSession, statement: str, lake: str, output: str | None)
     _deliver(query_taxi_lake(Lake(spark, lake), statement), output)
 
 
+def predict(spark: SparkSession, model: str, source: str, models: str, output: str | None) -> None:
+    """Score trips with a saved model."""
+    trips = spark.read.parquet(source)
+    _deliver(predict_with_saved_model(trips, Warehouse(spark, models), model), output)
+
+
 def _parameter(setting: str) -> tuple[str, object]:
     name, text = setting.split("=", 1)
     for parse in (json.loads, date.fromisoformat):

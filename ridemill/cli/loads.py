@@ -51,18 +51,19 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--max-file-bytes", type=int, default=lake_loads.MAX_FILE_BYTES)
 
     parser = add_command(commands, backfill, stage=STAGE_HELP, warehouse=WAREHOUSE_HELP)
-    parser.add_argument("--services", nargs="+", default=KEYED_SERVICES, **one_of(KEYED_SERVICES))
+    parser.add_argument("--services", nargs="+", default=KEYED_SERVICES, **one_of(ALL_SERVICES))
     add_month_range(parser)
 
     add_command(commands, load_zones, source="a CSV file of zones", warehouse=WAREHOUSE_HELP)
 
-    parser = add_command(commands, load_database, source="Parquet files of trips")
-    parser.add_argument("--url", required=True, help="JDBC URL of the database")
-    parser.add_argument("--user", help=f"its password is read from ${PASSWORD_VARIABLE}")
-    parser.add_argument("--table", required=True, help="the table to create for the trips")
-    parser.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS)
-    parser.add_argument("--zones", nargs="+", default=[], metavar="PATH", help="oldest first")
-    parser.add_argument("--zone-table", default="zone_lookup")
+    trips = add_command(commands, load_database, source="Parquet files of trips")
+    trips.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS)
+    trips.add_argument("--zones", nargs="+", default=[], metavar="PATH", help="oldest first")
+    trips.add_argument("--zone-table", default="zone_lookup")
+    for parser in (trips, add_command(commands, csv_to_database, source="a CSV file")):
+        parser.add_argument("--url", required=True, help="JDBC URL of the database")
+        parser.add_argument("--user", help=f"its password is read from ${PASSWORD_VARIABLE}")
+        parser.add_argument("--table", required=True, help="the table for the source's rows")
 
 
 def csv_to_lake(
@@ -136,7 +137,18 @@ def load_database(
     zone_table: str,
 ) -> None:
     """Load trips into a new database table, then replace its zone table from CSV releases."""
-    credentials = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(spark, url, {name: value for name, value in credentials.items() if value})
+    database = _database(spark, url, user)
     database_loads.load_trips(database, table, source, chunk_rows)
     database_loads.replace_zones(database, zone_table, zones)
+
+
+def csv_to_database(
+    spark: SparkSession, source: str, url: str, user: str | None, table: str
+) -> None:
+    """Replace a database table with a CSV file whose column types are inferred."""
+    database_loads.replace_from_csv(_database(spark, url, user), table, source)
+
+
+def _database(spark: SparkSession, url: str, user: str | None) -> Database:
+    credentials = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(spark, url, {name: value for name, value in credentials.items() if value})

@@ -48,10 +48,12 @@ def backfill(warehouse: Warehouse, stage: Stage, schedule: Schedule = LOAD_SCHED
 
     def load_pending(service: Service) -> list[MonthlyFile]:
         due = [month for month in schedule[service] if (service.name, month) not in loaded]
-        pending = stage.available(service, due)
-        if len(pending) < len(due):
-            missing = ", ".join(f"{month:%Y-%m}" for month in due if month not in pending)
+        arrived = stage.files(service)
+        pending = [month for month in due if month in arrived]
+        missing = ", ".join(f"{month:%Y-%m}" for month in due if month not in arrived)
+        if missing:
             logger.info("no %s file yet for %s", service.name, missing)
+        logger.info("loading %d %s files", len(pending), service.name)
         if pending or not warehouse.has(service.table):
             copy_into(warehouse, stage, service, pending)
         return [(service.name, month) for month in pending]

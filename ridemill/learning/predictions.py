@@ -22,6 +22,9 @@ from ridemill.reports.terms import PLAUSIBLE_SECONDS, dated, trip_seconds
 from ridemill.sources.warehouse import Warehouse
 from ridemill.storage import temporary_table
 
+# The names under which the models are saved.
+DURATION, FARE, TIP = "trip_duration", "upfront_fare", "generous_tip"
+
 CUTOFF = date(2020, 1, 1)
 MAX_MILES = 100
 MAX_FARE = 500
@@ -49,7 +52,7 @@ def predict_durations(facts: DataFrame, output: Warehouse, cutoff: date = CUTOFF
     )
     features = ["log_miles", "day_part", "boroughs"]
     return _predict_amount(
-        "trip_duration", trips, features, "actual_seconds", "predicted_seconds", output, cutoff
+        DURATION, trips, features, "actual_seconds", "predicted_seconds", output, cutoff
     )
 
 
@@ -58,25 +61,34 @@ def quote_fares(facts: DataFrame, output: Warehouse, cutoff: date = CUTOFF) -> D
     trips = facts.where(_up_to("fare_amount", MAX_FARE))
     features = ["boroughs", "origin_to_borough", "borough_to_destination", "zone_pair", "same_zone"]
     return _predict_amount(
-        "upfront_fare", trips, [*features, "hour"], "fare_amount", "predicted_fare", output, cutoff
+        FARE, trips, [*features, "hour"], "fare_amount", "predicted_fare", output, cutoff
     )
 
 
 def predict_generous_tips(facts: DataFrame, output: Warehouse, cutoff: date = CUTOFF) -> DataFrame:
     """Estimate the chance that a card payer tips a fifth of the fare or more."""
-    name, features = "generous_tip", ["service", "origin", "hour", "fare_band"]
+    name, features = TIP, ["service", "origin", "hour", "fare_band"]
     trips = facts.where(f"payment_type = {CARD} AND fare_amount > 0 AND tip_amount IS NOT NULL")
     trips = trips.withColumn("generous", F.expr("5 * tip_amount >= fare_amount"))
     with _split_examples(trips, features, "generous", cutoff) as (past, later):
         labelled = past.withColumn("label", F.col("generous").cast("double"))
         model = _saved(linear.fit_classifier(labelled, features, shrinkage=2), output, name)
-        probability = vector_to_array(F.col("probability"))[1].alias("probability")
-        scored = model.transform(later).select("service_type", "tripid", "generous", probability)
+        scored = _scored(model, later, ["service_type", "tripid", "generous"], "probability")
         scores = output.replace(f"{name}_scores", scored)
     metrics.report(output, name, metrics.area_under_roc(scores, "generous", "probability"))
     return scores
 
 
+def predict_with_saved_model(trips: DataFrame, models: Warehouse, name: str) -> DataFrame:
+    """Add the ``prediction`` of an earlier job's model, without learning again.
+
+    The trips need only the fact columns that the model's features are made of.
+    """
+    model = PipelineModel.load(_model_path(models, name))
+    features = {feature: F.expr(FEATURES[feature]) for feature in model.stages[0].getInputCols()}
+    return _scored(model, trips.withColumns(features), trips.columns, "prediction")
+
+
 def _predict_amount(
     name: str,
     trips: DataFrame,
@@ -90,8 +102,7 @@ def _predict_amount(
     with _split_examples(trips, features, actual, cutoff) as (past, later):
         labelled = past.withColumn("label", F.ln(actual))
         model = _saved(linear.fit_regression(labelled, features, shrinkage=1), output, name)
-        amount = F.exp("prediction").alias(predicted)
-        scored = model.transform(later).select("service_type", "tripid", actual, amount)
+        scored = _scored(model, later, ["service_type", "tripid", actual], predicted)
         scores = output.replace(f"{name}_scores", scored)
 
         median = past.agg(F.percentile_approx(F.col(actual).cast("double"), 0.5)).scalar()
@@ -118,9 +129,20 @@ def _split_examples(
 
 
 def _saved(model: PipelineModel, output: Warehouse, name: str) -> PipelineModel:
-    path = f"{output.root}/models/{name}"
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    model.write().overwrite().save(_model_path(output, name))
+    return PipelineModel.load(_model_path(output, name))
+
+
+def _model_path(models: Warehouse, name: str) -> str:
+    return f"{models.root}/models/{name}"
+
+
+def _scored(model: PipelineModel, examples: DataFrame, keep: Sequence[str], name: str) -> DataFrame:
+    """Some columns, and a classifier's probability or the amount behind a regressed logarithm."""
+    scored = model.transform(examples)
+    is_classifier = "probability" in scored.columns
+    score = vector_to_array(F.col("probability"))[1] if is_classifier else F.exp("prediction")
+    return scored.select(*keep, score.alias(name))
 
 
 def _up_to(column: str, limit: int) -> Column:

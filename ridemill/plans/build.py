@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from ridemill.quality.checks import AcceptedValues, NotNull, Relationship, Uniqu
 from ridemill.schemas import FHV, GREEN, KEYED_SERVICES, YELLOW, ZONE_SCHEMA
 from ridemill.sources.warehouse import Warehouse, publish_view
 
+logger = logging.getLogger(__name__)
+
 SOURCES = {
     **{service.table: service.table_schema for service in KEYED_SERVICES},
     "zone_lookup": ZONE_SCHEMA,
@@ -130,6 +133,7 @@ def build_models(
             frames[name] = publish_view(name, table) if target else table
         rows = model.plan(frames, sample_rows)
         if target:
+            logger.info("publishing %s %s", model.materialized, model.name)
             publish = target.replace if model.materialized == "table" else publish_view
             rows = publish(model.name, rows)
         frames[model.name] = rows

@@ -77,14 +77,14 @@ def published_taxi_facts(source: Warehouse, details: Sequence[str] | None = None
 
     The result has at least the columns that ``details`` asks for.
     """
-    if source.has(TAXI_FACTS):
+    if source.is_built(TAXI_FACTS):
         return source.read(TAXI_FACTS)
     return current_taxi_facts(source, details)
 
 
 def published_fhv_facts(source: Warehouse) -> DataFrame:
     """A warehouse's built for-hire fact table, or else the facts of its source tables."""
-    if source.has(FHV_FACTS):
+    if source.is_built(FHV_FACTS):
         return source.read(FHV_FACTS)
     return fhv_facts(stage_fhv_trips(source.trips(FHV)), zone_dimension(source.zones()))
 

@@ -6,6 +6,8 @@ a new table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
 from ridemill.storage import temporary_table
 
+logger = logging.getLogger(__name__)
+
 FACTS = "fact_trips_by_month"
 
 
@@ -53,6 +57,7 @@ def merge_deliveries(
     merged = ledger.files()
     delivered = files_in(deliveries.where(F.col("service").isin([each.name for each in TAXIS])))
     pending = delivered - merged
+    logger.info("merging %d new files into the %d of %s", len(pending), len(merged), FACTS)
     if pending:
         raw = {service: stage.read(service, months_of(service, pending)) for service in TAXIS}
         merge_rows(warehouse, taxi_rows(raw), len(merged), zones)
@@ -71,6 +76,7 @@ def merge_rows(warehouse: Warehouse, rows: DataFrame, batch_id: int, zones: Data
     entry = journal.record(leading_rows(rows), batch_id)
     if not is_first_attempt:
         # The stopped attempt may have done any part of its work, so its months are made afresh.
+        logger.warning("batch %d was stopped; remaking %d months", batch_id, len(entry.partitions))
         rebuilt = facts_of(leading_rows(entry.history.drop("batch_id")), zones)
         replace_partitions(gathered(rebuilt, MONTH), path, MONTH, entry.partitions)
         return

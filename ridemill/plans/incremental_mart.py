@@ -7,6 +7,7 @@ are zone names, so a mart belongs to one zone list: after adopting another, star
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,8 @@ from ridemill.sources.partitions import in_partitions, partition_values
 from ridemill.sources.warehouse import Warehouse
 from ridemill.storage import temporary_table
 
+logger = logging.getLogger(__name__)
+
 MART = "monthly_revenue_by_month"
 
 # 1 on a row that a batch puts in, and -1 on one that it takes out.
@@ -84,6 +87,7 @@ def refresh_mart(
     ledger = warehouse.ledger(MART)
     applied = ledger.files()
     pending = set(files) - applied
+    logger.info("adding %d new files to the %d of %s", len(pending), len(applied), MART)
     if pending and not applied:
         update_mart(warehouse, leading_rows(rows_of(pending)), None, 0, zones)
     elif pending:

@@ -39,8 +39,11 @@ def schedule_for(
 ) -> Schedule:
     """The load schedule of some services, with either end moved if given. Both ends count."""
 
-    def months(usual: Sequence[date]) -> list[date]:
+    def months(service: Service) -> list[date]:
+        usual = LOAD_SCHEDULE.get(service)
+        if not usual and not (first and last):
+            raise ValueError(f"{service.name} has no schedule; give its first and last month")
         after_last = (last or usual[-1]).replace(day=1) + timedelta(days=31)
         return month_range(first or usual[0], after_last)
 
-    return {service: months(LOAD_SCHEDULE[service]) for service in services}
+    return {service: months(service) for service in services}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -19,6 +20,7 @@ from ridemill.storage import list_names
 class Stage:
     """The files ``<root>/<service>_<YYYY-MM>.parquet``, each a single file or a folder of parts.
 
+    A name may have further words before its month, as in ``yellow_tripdata_2019-01.parquet``.
     ``max_batch_bytes`` limits how much a stream takes at once.
     """
 
@@ -27,17 +29,25 @@ class Stage:
     max_batch_bytes: int | None = None
 
     def path(self, service: Service, month: date) -> str:
-        """Where a month's file is delivered."""
-        return f"{self.root}/{_file_name(service, month)}"
-
-    def available(self, service: Service, months: Iterable[date]) -> list[date]:
-        """Those of the months whose file has arrived."""
-        names = set(list_names(self.spark, self.root))
-        return [month for month in months if _file_name(service, month) in names]
+        """Where to deliver a month's file. An off-cycle file has its day in the name too."""
+        label = month.isoformat().removesuffix("-01")
+        return f"{self.root}/{service.name}_{label}.parquet"
+
+    def files(self, service: Service) -> dict[date, str]:
+        """The path of each of the service's files that has arrived, by month."""
+        pattern = re.compile(rf"{service.name}_(?:\w+_)?(\d{{4}}-\d\d)(-\d\d)?\.parquet")
+        paths = {}
+        for name in filter(None, map(pattern.fullmatch, list_names(self.spark, self.root))):
+            month = date.fromisoformat(name[1] + (name[2] or "-01"))
+            if month in paths:
+                raise ValueError(f"{name[0]} is for the same month as {paths[month]}")
+            paths[month] = f"{self.root}/{name[0]}"
+        return paths
 
     def read(self, service: Service, months: Iterable[date]) -> DataFrame:
         """The rows of the months' files, matched by column name to the service's table."""
-        paths = [self.path(service, month) for month in months]
+        arrived = self.files(service)
+        paths = [arrived.get(month, self.path(service, month)) for month in months]
         rows = read_by_name(self.spark, paths, service.schema)
         return rows.withColumn("file_month", _month_in("source_file", service)).drop("source_file")
 
@@ -59,12 +69,6 @@ def arriving_files(spark: SparkSession, max_batch_bytes: int | None = None) -> D
     return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
 
-def _file_name(service: Service, month: date) -> str:
-    """An off-cycle file, dated on another day than the first, carries that day in its name."""
-    label = f"{month:%Y-%m}" if month.day == 1 else month.isoformat()
-    return f"{service.name}_{label}.parquet"
-
-
 def _month_in(file_path: str, service: Service) -> Column:
-    after_service = F.substring_index(file_path, f"/{service.name}_", -1)
-    return F.substring_index(after_service, ".parquet", 1).cast("date")
+    stem = F.substring_index(F.substring_index(file_path, f"/{service.name}_", -1), ".parquet", 1)
+    return F.substring_index(stem, "_", -1).cast("date")

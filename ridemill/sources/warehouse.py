@@ -39,6 +39,10 @@ class Warehouse:
         """Whether a table exists."""
         return storage.exists(self.spark, self.path(name))
 
+    def is_built(self, name: str) -> bool:
+        """Whether a table was written to the end. A stopped write leaves just its folder."""
+        return storage.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table through a fixed schema, in that schema's column order, or through its own."""
         if schema is None:

@@ -120,6 +120,14 @@ def test_one_command_loads_trips_and_then_zones_into_a_database(spark, run, tmp_
         assert rows_of(database.read("zone_lookup")) == ZONES[:1]
 
 
+def test_a_csv_file_replaces_a_database_table_with_inferred_types(spark, run, tmp_path):
+    with connect(spark) as database:
+        for zones in (ZONES, ZONES[-1:]):
+            source = zone_file(tmp_path / "zones.csv", zones)
+            run("csv-to-database", source=source, url=database.url, table="zones")
+        assert rows_of(database.read("zones")) == ZONES[-1:]
+
+
 def test_named_queries_are_listed_and_run(spark, run, tmp_path):
     assert "monthly_revenue " in run("list-queries")
     run("query", "dim_zones", source=write_tables(tmp_path), output=tmp_path / "result")
@@ -130,3 +138,14 @@ def test_a_query_takes_its_parameters_from_the_command_line(run, tmp_path):
     source = write_tables(tmp_path, green=[trip(GREEN, payment_type=4)])
     assert "green" not in run("query", "dq_accepted_values", source=source)
     assert "green" in run("query", "dq_accepted_values", source=source, set="accepted=[1, 2]")
+
+
+def test_a_saved_model_gives_new_trips_the_quotes_of_its_own_run(spark, run, tmp_path):
+    source = write_tables(tmp_path, yellow=[trip(YELLOW), trip(YELLOW, "2020-05-01")])
+    run("query", "fact_trips", source=source, target=source)
+    run("query", "upfront_fare_model", source=source, target=source)
+    facts, quotes = tmp_path / "fact_trips.parquet", str(tmp_path / "quotes")
+    run("predict", "upfront_fare", source=facts, models=source, output=quotes)
+
+    ((tripid, fare),) = values_of(spark.table("upfront_fare_scores"), "tripid", "predicted_fare")
+    assert dict(values_of(spark.read.parquet(quotes), "tripid", "prediction"))[tripid] == fare

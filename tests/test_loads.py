@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from ridemill.ingest import lake_loads, lake_views, warehouse_loads
 from ridemill.schedule import month_range, schedule_for
-from ridemill.schemas import FHV, GREEN, YELLOW
+from ridemill.schemas import FHV, GREEN, HVFHV, YELLOW
 from ridemill.sources.journal import FileLedger
+from ridemill.sources.lake import by_file_month, spread_by_month
 from tests.support.compare import assert_same_frames, rows_of, values_of
 from tests.support.faults import stopped_at
 from tests.support.settings import session_setting
@@ -39,6 +40,8 @@ def test_month_ranges_exclude_their_stop_and_schedules_include_their_last():
     assert month_range(date(2018, 12, 31), FEBRUARY) == [date(2018, 12, 1), JANUARY]
     assert schedule_for([GREEN], last=FEBRUARY) == {GREEN: [JANUARY, FEBRUARY]}
     assert [len(months) for months in schedule_for([YELLOW, FHV]).values()] == [24, 12]
+    with pytest.raises(ValueError, match="no schedule"):
+        schedule_for([HVFHV], last=FEBRUARY)
 
 
 def test_exports_land_in_the_month_of_their_folder_in_even_files(lake, raw_root):
@@ -52,6 +55,15 @@ def test_exports_land_in_the_month_of_their_folder_in_even_files(lake, raw_root)
     assert [pq.read_metadata(file).num_rows for file in november] == [10, 10, 10]
 
 
+def test_rows_are_dealt_to_the_same_files_in_any_order(spark):
+    def tasks_by_total(totals):
+        trips = trips_frame(spark, GREEN, [trip(GREEN, total_amount=total) for total in totals])
+        dealt = spread_by_month(by_file_month(trips.coalesce(1)), files_per_month=4)
+        return rows_of(dealt.selectExpr("total_amount", "spark_partition_id()"))
+
+    assert tasks_by_total(range(10)) == tasks_by_total(reversed(range(10)))
+
+
 def test_one_large_gzip_export_is_written_by_several_tasks(spark, lake, raw_root, monkeypatch):
     monkeypatch.setattr(lake_loads, "EXPORT_SLICE_BYTES", 400)
     export(raw_root, GREEN, "2020/11", lines(GREEN, *range(1000)))
@@ -152,6 +164,16 @@ def test_files_with_other_columns_do_not_change_the_table(warehouse, stage):
     ]
 
 
+def test_a_staged_file_may_have_more_words_in_its_name_but_no_twin(warehouse, stage):
+    write_parquet(f"{stage.root}/hvfhv_trip_data_2019-02.parquet", HVFHV.schema, [trip(HVFHV)])
+    warehouse_loads.backfill(warehouse, stage, schedule_for([HVFHV], JANUARY, MARCH))
+    assert values_of(warehouse.trips(HVFHV), "file_month") == [FEBRUARY]
+
+    deliver(stage, HVFHV, FEBRUARY, [])
+    with pytest.raises(ValueError, match="same month"):
+        stage.files(HVFHV)
+
+
 def test_a_backfill_loads_each_scheduled_file_once_across_a_stop(warehouse, stage):
     schedule = schedule_for([GREEN], JANUARY, MARCH)
 

@@ -44,6 +44,12 @@ def test_reports_read_built_fact_tables_instead_of_deduplicating(spark, odd_dir,
         assert_same_frames(report(spark, built), report(spark, odd_dir))
 
 
+def test_reports_ignore_the_fact_table_of_a_stopped_build(spark, odd_dir, tmp_path):
+    stopped = shutil.copytree(odd_dir, tmp_path / "stopped")
+    (stopped / "fact_trips.parquet/_temporary").mkdir(parents=True)
+    assert not reports.quarterly_revenue_growth(spark, str(stopped)).isEmpty()
+
+
 def test_a_filter_and_a_projection_reach_the_scan(spark, odd_dir):
     plan = plan_of(reports.hvfhv_license_trips(spark, odd_dir))
     assert "EqualTo(hvfhs_license_num,HV0003)" in plan
