@@ -42,8 +42,10 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--precision", type=int, default=CENTS.precision, help="digits of amounts")
     parser.add_argument("--scale", type=int, default=CENTS.scale, help="decimals of amounts")
     parser.add_argument("--database", help="also register the tables in this catalog database")
+    parser.add_argument("--no-summary", action="store_true", help="skip counting the views' rows")
 
-    add_command(commands, check, source=SOURCE_HELP)
+    parser = add_command(commands, check, source=SOURCE_HELP)
+    parser.add_argument("--all-models", action="store_true", help="more checks than a build runs")
 
     parser = add_command(
         commands, flow, stage=STAGE_HELP, zones="a CSV file of zones", warehouse=WAREHOUSE_HELP
@@ -69,6 +71,7 @@ def build(
     precision: int,
     scale: int,
     database: str | None,
+    no_summary: bool,
 ) -> None:
     """Build the models in dependency order and run their checks."""
     models, report = build_and_check(
@@ -78,13 +81,15 @@ def build(
         sample_rows,
         DecimalType(precision, scale),
     )
-    show(build_summary(models, report))
+    if not no_summary:
+        show(build_summary(models, report))
     deliver_report(report)
 
 
-def check(spark: SparkSession, source: str) -> None:
+def check(spark: SparkSession, source: str, all_models: bool) -> None:
     """Run the declared checks on the models of the source tables, without publishing them."""
-    with temporary_table(queries.dq_report(spark, source), "check-report") as report:
+    run = queries.dq_report_all_models if all_models else queries.dq_report
+    with temporary_table(run(spark, source), "check-report") as report:
         deliver_report(report)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -16,11 +16,11 @@ from ridemill.functions.amounts import CENTS
 from ridemill.functions.codes import PAYMENT_TYPES
 from ridemill.operators.unions import union_by_position
 from ridemill.plans import layouts
-from ridemill.plans.facts import FHV_FACTS, TAXI_FACTS, fhv_facts, taxi_facts
+from ridemill.plans.facts import FHV_FACTS, ROUTE, TAXI_FACTS, fhv_facts, taxi_facts
 from ridemill.plans.revenue import revenue_mart
-from ridemill.plans.staging import stage_fhv_trips, stage_taxi_trips
+from ridemill.plans.staging import rows_of_first_trips, stage_fhv_trips, stage_taxi_trips
 from ridemill.plans.zones import zone_dimension
-from ridemill.quality.checks import AcceptedValues, NotNull, Relationship, Unique, run_checks
+from ridemill.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique, run_checks
 from ridemill.schemas import FHV, GREEN, KEYED_SERVICES, YELLOW, ZONE_SCHEMA
 from ridemill.sources.warehouse import Warehouse, publish_view
 
@@ -31,6 +31,7 @@ SOURCES = {
     "zone_lookup": ZONE_SCHEMA,
 }
 
+# Run with every build.
 CHECKS = (
     Unique("stg_green", "tripid", severity="warn"),
     NotNull("stg_green", "tripid", severity="warn"),
@@ -40,6 +41,22 @@ CHECKS = (
     NotNull("monthly_revenue", "revenue_monthly_total_amount", severity="error"),
 )
 
+# Run on demand, because they compute the larger staging views once more.
+FURTHER_CHECKS = (
+    *(
+        Relationship(model, end, "zone_lookup", "locationid", severity="warn")
+        for model in ("stg_yellow", "stg_fhv")
+        for end in ROUTE
+    ),
+    AcceptedValues("stg_yellow", "payment_type", tuple(PAYMENT_TYPES), severity="warn"),
+    Unique("dim_zones", "locationid", severity="error"),
+    Unique("dim_zones", "zone", severity="warn"),
+    NotNull("dim_zones", "zone", severity="warn"),
+    Unique(TAXI_FACTS, "tripid", severity="warn"),
+    NotNull(TAXI_FACTS, "total_amount", severity="warn"),
+    Unique(FHV_FACTS, "tripid", severity="error"),
+)
+
 
 class LayoutMismatch(TypeError):
     """A model's columns or types are not the declared ones."""
@@ -79,13 +96,12 @@ def declared_models(amount_type: DecimalType = CENTS) -> list[Model]:
             inputs=(service.table,),
             define=partial(stage_taxi_trips, service=service, amount_type=amount_type),
             layout=layouts.staged_taxi(service, amount_type),
-            sample_order=("tripid",),
         )
         for service in (GREEN, YELLOW)
     ]
     return [
         *taxi_staging,
-        Model("stg_fhv", "view", (FHV.table,), stage_fhv_trips, layouts.STAGED_FHV, ("tripid",)),
+        Model("stg_fhv", "view", (FHV.table,), stage_fhv_trips, layouts.STAGED_FHV),
         Model("dim_zones", "view", ("zone_lookup",), zone_dimension, ZONE_SCHEMA),
         Model(
             name=TAXI_FACTS,
@@ -124,12 +140,13 @@ def build_models(
 
     With a ``target``, sources and views are published and tables replaced there, and later models
     read the written tables. Nothing is appended, so a stopped build is simply run again. Without
-    one, the models stay lazy plans.
+    one, the models stay lazy plans. ``sample_rows`` cuts each staging and fact model to its trips
+    with the least ids.
     """
     frames = {}
     for model in _with_upstream(declared_models(amount_type), select):
         for name in set(model.inputs) - set(frames):
-            table = source.read(name, SOURCES[name])
+            table = _read_source(source, name, sample_rows)
             frames[name] = publish_view(name, table) if target else table
         rows = model.plan(frames, sample_rows)
         if target:
@@ -140,10 +157,12 @@ def build_models(
     return {name: rows for name, rows in frames.items() if name not in SOURCES}
 
 
-def check_models(source: Warehouse, models: Mapping[str, DataFrame]) -> DataFrame:
-    """The report of the declared checks on the given models."""
-    checks = [check for check in CHECKS if check.model in models]
-    return run_checks(source.spark, {"zone_lookup": source.zones(), **models}, checks)
+def check_models(
+    source: Warehouse, models: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS
+) -> DataFrame:
+    """The report of those checks that concern the given models."""
+    relevant = [check for check in checks if check.model in models]
+    return run_checks(source.spark, {"zone_lookup": source.zones(), **models}, relevant)
 
 
 def build_and_check(
@@ -180,6 +199,15 @@ def build_summary(models: Mapping[str, DataFrame], report: DataFrame) -> DataFra
     return sizes.join(findings, "model_name", "left").fillna(0, ["warnings", "errors"])
 
 
+def _read_source(source: Warehouse, name: str, sample_rows: int | None) -> DataFrame:
+    """A sample is drawn ahead of staging, which gives the same trips without the large shuffle."""
+    table = source.read(name, SOURCES[name])
+    services = {service.table: service for service in KEYED_SERVICES}
+    if sample_rows is None or name not in services:
+        return table
+    return rows_of_first_trips(table, services[name], sample_rows)
+
+
 def _with_upstream(models: list[Model], select: Collection[str] | None) -> list[Model]:
     if select is None:
         return models

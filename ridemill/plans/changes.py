@@ -73,11 +73,18 @@ def beaten_rows(new: DataFrame, earlier: DataFrame) -> Iterator[DataFrame]:
 
 
 def _precedence() -> list[str]:
-    """One order for both services: yellow rows tie on green's columns and go on to their own."""
+    """One sort order that compares each service's rows in its own column order.
+
+    It is green's order, with the few columns that yellow compares sooner put in for yellow alone.
+    """
 
     def compared(service: Service) -> list[str]:
         names = (name for name in service.schema.names if name not in service.business_key)
         return ["dropoff_datetime" if name == service.dropoff else name for name in names]
 
-    green = (f"if(service_type = '{GREEN.label}', {name}, NULL)" for name in compared(GREEN))
-    return [*green, *compared(YELLOW)]
+    order, yellow = [], compared(YELLOW)
+    for name in compared(GREEN):
+        while name in yellow and (sooner := yellow.pop(0)) != name:
+            order.append(f"if(service_type = '{YELLOW.label}', {sooner}, NULL)")
+        order.append(name)
+    return order + yellow

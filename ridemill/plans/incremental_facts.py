@@ -77,12 +77,12 @@ def merge_rows(warehouse: Warehouse, rows: DataFrame, batch_id: int, zones: Data
     if not is_first_attempt:
         # The stopped attempt may have done any part of its work, so its months are made afresh.
         logger.warning("batch %d was stopped; remaking %d months", batch_id, len(entry.partitions))
-        rebuilt = facts_of(leading_rows(entry.history.drop("batch_id")), zones)
-        replace_partitions(gathered(rebuilt, MONTH), path, MONTH, entry.partitions)
+        leading = gathered(leading_rows(entry.history.drop("batch_id")), MONTH)
+        replace_partitions(facts_of(leading, zones), path, MONTH, entry.partitions)
         return
 
     def insert(winners: DataFrame) -> None:
-        append_partitions(gathered(facts_of(winners, zones), MONTH), path, MONTH)
+        append_partitions(facts_of(gathered(winners, MONTH), zones), path, MONTH)
 
     new, earlier = entry.rows(), entry.earlier_rows()
     if earlier is None:

@@ -56,12 +56,18 @@ def monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome and severity of every declared check on the models."""
+    """The outcome and severity of every check that a build runs."""
     source = Warehouse(spark, data_dir)
     checked = {check.model for check in build.CHECKS}
     return build.check_models(source, build.build_models(source, select=checked))
 
 
+def dq_report_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The build's checks, and further ones on keys, zones and codes of the other five models."""
+    source, checks = Warehouse(spark, data_dir), build.CHECKS + build.FURTHER_CHECKS
+    return build.check_models(source, build.build_models(source), checks)
+
+
 def daily_model_build(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,6 +92,12 @@ def whole_unit_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.rounding_effect(source.trips(GREEN), source.trips(YELLOW), source.zones())
 
 
+def revenue_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's trips and revenue fill up with later files, to know when to close it."""
+    source = Warehouse(spark, data_dir)
+    return revenue.maturity(source.trips(GREEN), source.trips(YELLOW), source.zones())
+
+
 def monthly_revenue_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

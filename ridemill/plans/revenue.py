@@ -1,13 +1,13 @@
-"""The revenue mart."""
+"""The revenue mart, and how rounding and late files bear on it."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ridemill.functions.amounts import CENTS, WHOLE_UNITS, mean, to_amount, total
-from ridemill.functions.clock import month_of
+from ridemill.functions.amounts import CENTS, WHOLE_UNITS, mean, ratio, to_amount, total
+from ridemill.functions.clock import month_number, month_of
 from ridemill.operators.unions import union_by_name
 from ridemill.plans.layouts import REVENUE_SUMS
 from ridemill.plans.services import tagged
@@ -49,11 +49,6 @@ def rounding_effect(
 
     Both are rounded from the raw value: going through cents would turn 2.499 into 3.
     """
-    columns = [*RAW_ENDS.values(), "fare_amount", "total_amount"]
-    trips = union_by_name(
-        tagged(distinct_trips(raw, service, columns), service, service.label)
-        for service, raw in ((GREEN, green), (YELLOW, yellow))
-    )
 
     def fine_sum(charge: str) -> Column:
         return total(to_amount(charge, fine), fine.scale)
@@ -66,7 +61,7 @@ def rounding_effect(
     operand = DecimalType(37, fine.scale)
     difference = F.col("total_whole").cast(operand) - F.col("total_cents").cast(operand)
     return (
-        with_boroughs(trips, known_zones(zones), "inner")
+        _rows_behind_facts(green, yellow, zones, "fare_amount", "total_amount")
         .groupBy("service_type", month_of("pickup_datetime").alias("pickup_month"))
         .agg(
             F.count("*").alias("trips"),
@@ -77,3 +72,33 @@ def rounding_effect(
         )
         .withColumn("total_difference", difference)
     )
+
+
+def maturity(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each pickup month's fact trips and revenue by the ``lag_months`` of the file that holds them.
+
+    ``share_so_far`` is the part of the month's trips that had come in by then, which tells how long
+    to wait before closing a month. A restated trip counts where its kept row came.
+    """
+    lag = month_number("file_month") - month_number("pickup_datetime")
+    month = Window.partitionBy("service_type", "pickup_month")
+    so_far, in_all = (F.sum("trips").over(rows) for rows in (month.orderBy("lag_months"), month))
+    return (
+        _rows_behind_facts(green, yellow, zones, "total_amount", "file_month")
+        .where("pickup_datetime IS NOT NULL")
+        .withColumns({"pickup_month": month_of("pickup_datetime"), "lag_months": lag})
+        .groupBy("service_type", "pickup_month", "lag_months")
+        .agg(F.count("*").alias("trips"), total(to_amount("total_amount")).alias("revenue"))
+        .withColumn("share_so_far", ratio(so_far, in_all))
+    )
+
+
+def _rows_behind_facts(
+    green: DataFrame, yellow: DataFrame, zones: DataFrame, *columns: str
+) -> DataFrame:
+    """The raw row of each fact trip, with some of its columns before any rounding."""
+    kept = union_by_name(
+        tagged(distinct_trips(raw, service, [*RAW_ENDS.values(), *columns]), service, service.label)
+        for service, raw in ((GREEN, green), (YELLOW, yellow))
+    )
+    return with_boroughs(kept, known_zones(zones), "inner")

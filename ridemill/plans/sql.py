@@ -52,6 +52,11 @@ FROM {_least_rows(table, "vendorid", f"{prefix}_pickup_datetime")}
 """
 
 
+def _repeats(column: str, table: str) -> str:
+    repeated = f"SELECT {column} FROM {table} GROUP BY {column} HAVING count({column}) > 1"
+    return f"(SELECT count(*) FROM ({repeated}))"
+
+
 def _between_known_zones(trips: str) -> str:
     ends = "".join(
         f"""
@@ -142,6 +147,41 @@ FROM (
 ) AS checks(model_name, check_name, column_name, severity, failures)
 """
 
+ALL_CHECKS_REPORT_SQL = f"""
+WITH yellow AS ({STAGED_YELLOW_SQL}), facts AS ({TAXI_FACTS_SQL}), ends AS (
+    UNPIVOT (
+        SELECT 'stg_yellow' AS model, pickup_locationid, dropoff_locationid FROM yellow
+        UNION ALL SELECT 'stg_fhv', pickup_locationid, dropoff_locationid FROM ({STAGED_FHV_SQL})
+    ) ON pickup_locationid, dropoff_locationid INTO NAME role VALUE locationid
+), unlisted AS (FROM ends ANTI JOIN zone_lookup USING (locationid))
+FROM ({CHECK_REPORT_SQL})
+UNION ALL
+SELECT *, if(failures = 0, 'pass', severity)
+FROM (
+    SELECT model, 'relationships', role, 'warn', count(locationid)
+    FROM (
+        SELECT model, unnest(['pickup_locationid', 'dropoff_locationid']) AS role
+        FROM (VALUES ('stg_yellow'), ('stg_fhv')) AS models(model)
+    ) LEFT JOIN unlisted USING (model, role) GROUP BY model, role
+    UNION ALL
+    SELECT 'stg_yellow', 'accepted_values', 'payment_type', 'warn', count(DISTINCT payment_type)
+    FROM yellow WHERE payment_type NOT BETWEEN 1 AND 6
+    UNION ALL
+    SELECT 'dim_zones', 'unique', 'locationid', 'error', {_repeats("locationid", "zone_lookup")}
+    UNION ALL
+    SELECT 'dim_zones', 'unique', 'zone', 'warn', {_repeats("zone", "zone_lookup")}
+    UNION ALL
+    SELECT 'dim_zones', 'not_null', 'zone', 'warn', count(*) - count(zone) FROM zone_lookup
+    UNION ALL
+    SELECT 'fact_trips', 'unique', 'tripid', 'warn', {_repeats("tripid", "facts")}
+    UNION ALL
+    SELECT 'fact_trips', 'not_null', 'total_amount', 'warn', count(*) - count(total_amount)
+    FROM facts
+    UNION ALL
+    SELECT 'fact_fhv_trips', 'unique', 'tripid', 'error', {_repeats("tripid", f"({FHV_FACTS_SQL})")}
+) AS checks(model_name, check_name, column_name, severity, failures)
+"""
+
 BUILD_SUMMARY_SQL = f"""
 SELECT models.*,
     count(*) FILTER (status = 'warn') AS warnings, count(*) FILTER (status = 'error') AS errors
@@ -173,19 +213,35 @@ FROM facts JOIN sampled USING (service_type, tripid)
 QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY tripid, service_type) <= 100
 """
 
-ROUNDING_EFFECT_SQL = f"""
+_ROWS_BEHIND_FACTS = f"""
 WITH kept AS (
     SELECT 'Green' AS service_type, lpep_pickup_datetime AS pickup, *
     FROM {_least_rows("green_trips", "vendorid", "lpep_pickup_datetime")}
     UNION ALL BY NAME
     SELECT 'Yellow' AS service_type, tpep_pickup_datetime AS pickup, *
     FROM {_least_rows("yellow_trips", "vendorid", "tpep_pickup_datetime")}
-), known AS (SELECT locationid FROM ({KNOWN_ZONES_SQL})),
-rounded AS (
+), known AS (SELECT locationid FROM ({KNOWN_ZONES_SQL}))
+FROM kept WHERE pulocationid IN (FROM known) AND dolocationid IN (FROM known)
+"""
+
+MATURITY_SQL = f"""
+SELECT *, sum(trips) OVER (same_month ORDER BY lag_months) / sum(trips) OVER same_month
+    AS share_so_far
+FROM (
+    SELECT service_type, {month("pickup")} AS pickup_month,
+        date_diff('month', pickup_month, file_month)::INTEGER AS lag_months,
+        count(*) AS trips, sum({amount("total_amount")}) AS revenue
+    FROM ({_ROWS_BEHIND_FACTS}) WHERE pickup IS NOT NULL GROUP BY ALL
+)
+WINDOW same_month AS (PARTITION BY service_type, pickup_month)
+"""
+
+ROUNDING_EFFECT_SQL = f"""
+WITH rounded AS (
     SELECT service_type, {month("pickup")} AS pickup_month,
         {amount("fare_amount")} AS fare, {amount("fare_amount", "DECIMAL(38,0)")} AS whole_fare,
         {amount("total_amount")} AS total, {amount("total_amount", "DECIMAL(38,0)")} AS whole_total
-    FROM kept WHERE pulocationid IN (FROM known) AND dolocationid IN (FROM known)
+    FROM ({_ROWS_BEHIND_FACTS})
 )
 SELECT service_type, pickup_month, count(*) AS trips,
     sum(fare) AS fare_cents, sum(whole_fare) FILTER (fare IS NOT NULL) AS fare_whole,

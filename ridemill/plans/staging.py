@@ -15,6 +15,7 @@ from pyspark.sql.types import DecimalType
 from ridemill.functions.amounts import CENTS, to_amount
 from ridemill.functions.codes import payment_description, shared_ride_label, surrogate_key
 from ridemill.operators.dedup import keep_least
+from ridemill.operators.joins import broadcast_if_small, join_null_safe
 from ridemill.plans import layouts
 from ridemill.schemas import FHV, Service
 
@@ -64,16 +65,27 @@ def typed_taxi_trips(
 
 
 def stage_fhv_trips(trips: DataFrame) -> DataFrame:
-    """Stage for-hire trips, with a label for shared rides."""
+    """Stage for-hire trips."""
+    return typed_fhv_trips(distinct_trips(trips, FHV, FHV.schema.names))
+
+
+def typed_fhv_trips(trips: DataFrame) -> DataFrame:
+    """Give raw for-hire rows their staged names, an id and a label for shared rides."""
     return (
-        distinct_trips(trips, FHV, FHV.schema.names)
-        .withColumnsRenamed(_staged_names(FHV))
-        .withColumn("tripid", surrogate_key(FHV.provider, "pickup_datetime"))
+        trips.withColumn("tripid", surrogate_key(FHV.provider, FHV.pickup))
         .withColumn("sr_flag_description", shared_ride_label("sr_flag"))
+        .withColumnsRenamed(_staged_names(FHV))
         .select(layouts.STAGED_FHV.names)
     )
 
 
+def rows_of_first_trips(trips: DataFrame, service: Service, count: int) -> DataFrame:
+    """All raw rows of the ``count`` trips with the least ids. Only keys are shuffled for this."""
+    tripid = surrogate_key(service.provider, service.pickup)
+    keys = distinct_trips(trips, service, []).orderBy(tripid).limit(count)
+    return join_null_safe(trips, broadcast_if_small(keys), service.business_key, "semi")
+
+
 def _staged_names(service: Service) -> dict[str, str]:
     return {
         service.pickup: "pickup_datetime",

@@ -1,4 +1,4 @@
-"""Watching the monthly files themselves: whether they come on time, and look like the last one.
+"""Watching the monthly files themselves: whether they are on time, whole and like the last one.
 
 ``pooled`` stands for rows from ``plans.services.pooled_trips``.
 """
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.functions.amounts import is_finite, ratio
-from ridemill.functions.clock import day_of, seconds_between
+from ridemill.functions.clock import day_of, month_of, seconds_between
 from ridemill.operators.unions import union_by_name
 from ridemill.schedule import Schedule, scheduled_files
 from ridemill.session import small_frame
@@ -59,6 +59,32 @@ def timeliness(deliveries: DataFrame, pooled: DataFrame, schedule: Schedule) ->
     )
 
 
+def day_coverage(pooled: DataFrame) -> DataFrame:
+    """Each file's rows on every day of its own month, beside those on its median day.
+
+    A day ``is_thin`` if it has under half the usual rows, and lacks more than four standard
+    deviations of a random count. A file that was cut short ends in a run of such days.
+    """
+    file, first_day = ["service_type", "file_month"], month_of("file_month")
+    own_day = F.when(month_of("pickup_datetime") == first_day, F.day("pickup_datetime"))
+    per_day = ", ".join(f"sum(if(day = {day}, count, 0))" for day in range(1, 32))
+    months = (
+        pooled.groupBy(*file, own_day.alias("day"))
+        .count()
+        .groupBy(file)
+        .agg(F.expr(f"slice(array({per_day}), 1, day(last_day(file_month))) AS days"))
+        .withColumn("usual_rows", F.expr("sort_array(days)[int((size(days) - 1) / 2)]"))
+    )
+    is_thin = F.expr("row_count < least(usual_rows / 2, usual_rows - 4 * sqrt(usual_rows))")
+    return months.select("*", F.posexplode("days").alias("offset", "row_count")).select(
+        *file,
+        F.date_add(first_day, "offset").alias("pickup_date"),
+        "row_count",
+        "usual_rows",
+        is_thin.alias("is_thin"),
+    )
+
+
 def drift(pooled: DataFrame) -> DataFrame:
     """How far each file's fares, miles, durations and pickup hours are from the file before it.
 

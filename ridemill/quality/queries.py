@@ -82,6 +82,11 @@ def delivery_timeliness(
     return deliveries.timeliness(source.deliveries(), pooled, schedule)
 
 
+def file_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly file's rows per day, with thin days flagged, to catch incomplete files."""
+    return deliveries.day_coverage(pooled_trips(Warehouse(spark, data_dir)))
+
+
 def file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike the file before it each monthly file is, to catch changed units and clocks."""
     return deliveries.drift(pooled_trips(Warehouse(spark, data_dir)))
@@ -119,11 +124,9 @@ def row_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def discarded_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money in the taxi rows that deduplication discards, per pickup month and cause."""
     source = Warehouse(spark, data_dir)
-
-    def of_service(service: Service) -> DataFrame:
-        return reconciliation.discarded_amounts(source.trips(service), service)
-
-    return union_by_name(concurrently(spark, of_service, TAXIS))
+    return union_by_name(
+        reconciliation.discarded_amounts(source.trips(service), service) for service in TAXIS
+    )
 
 
 def lake_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -345,3 +345,18 @@ SELECT service_type, file_month, measure, row_count,
     if(last_month IS NULL, NULL, round(sum(abs(gap)) / 2, 9)) AS drift
 FROM gaps GROUP BY service_type, file_month, measure, row_count, last_month
 """
+
+DAY_COVERAGE_SQL = f"""
+WITH trips AS (
+    SELECT service_type, file_month, pickup_datetime::DATE AS pickup_date FROM ({RAW_TRIPS_SQL})
+), days AS (
+    SELECT *, {month("file_month")} + unnest(range(day(last_day(file_month))))::INT AS pickup_date
+    FROM (SELECT DISTINCT service_type, file_month FROM trips)
+), counted AS (
+    SELECT days.*, count(trips.pickup_date) AS row_count
+    FROM days LEFT JOIN trips USING (service_type, file_month, pickup_date) GROUP BY ALL
+)
+SELECT *, quantile_disc(row_count, 0.5) OVER (PARTITION BY service_type, file_month) AS usual_rows,
+    2 * row_count < usual_rows AND usual_rows - row_count > 4 * sqrt(usual_rows) AS is_thin
+FROM counted
+"""

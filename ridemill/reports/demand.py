@@ -116,10 +116,15 @@ def daily_peaks(pooled: DataFrame, max_trip_seconds: int = DAY) -> DataFrame:
     start, end = F.col("pickup_datetime"), F.col("dropoff_datetime")
     plausible = pooled.where((end > start) & (end - start <= duration(max_trip_seconds)))
     under_way = open_counts(plausible, ["service_type"], "pickup_datetime", "dropoff_datetime")
-    return under_way.groupBy("service_type", day_of("instant").alias("pickup_date")).agg(
-        F.sum("starts").alias("trips"),
-        F.max("open").alias("peak_trips"),
-        F.min_by("instant", F.struct(-F.col("open"), "instant")).alias("peak_at"),
+    return (
+        under_way.groupBy("service_type", day_of("instant").alias("pickup_date"), "open")
+        .agg(F.sum("starts").alias("trips"), F.min("instant").alias("first_reached"))
+        .groupBy("service_type", "pickup_date")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.max("open").alias("peak_trips"),
+            F.max_by("first_reached", "open").alias("peak_at"),
+        )
     )
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemill.functions.clock import month_of
+from ridemill.operators.unions import union_by_name
 from ridemill.plans import layouts
 from ridemill.plans.changes import MONTH, leading_rows, taxi_rows
 from ridemill.plans.incremental_mart import MART, update_mart
-from ridemill.plans.staging import stage_fhv_trips
-from ridemill.schemas import DATE, FHV, TAXIS, TEXT, schema_of
+from ridemill.plans.staging import distinct_trips, typed_fhv_trips
+from ridemill.schemas import DATE, FHV, TAXIS, schema_of
 from ridemill.sources.parquet_files import read_if_present
 from ridemill.sources.partitions import append_partitions, gathered, in_partitions, partition_values
 from ridemill.sources.stage import Stage
@@ -20,7 +22,7 @@ from ridemill.streaming.control import start
 FHV_STAGING = "stg_fhv_by_month"
 TAXI_ROWS = "taxi_rows"
 
-_STORED_IDS = schema_of(tripid=TEXT, **{MONTH: DATE})
+_STORED_KEYS = schema_of(*(FHV.schema[name] for name in FHV.business_key), **{MONTH: DATE})
 
 
 def start_fhv_staging(
@@ -29,20 +31,18 @@ def start_fhv_staging(
     """Append each for-hire trip to a staging table when it first arrives, and never revise it.
 
     A repeat may come at any distance, so no key can ever be forgotten. Rather than hold every key
-    in the state store, the table is its own memory: a batch is compared with the ids stored for its
-    pickup months. The same comparison makes a replayed batch add nothing.
+    in the state store, the table is its own memory: the stored keys of a batch's pickup months take
+    part in its deduplication, and always win. That also makes a replayed batch add nothing.
     """
-    path = warehouse.path(FHV_STAGING)
+    path, month = warehouse.path(FHV_STAGING), month_of(FHV.pickup)
 
     def append_new_trips(batch: DataFrame, _batch_id: int) -> None:
-        trips = stage_fhv_trips(batch).withColumn(MONTH, month_of("pickup_datetime")).persist()
-        try:
-            stored = read_if_present(batch.sparkSession, path, _STORED_IDS)
-            seen = stored.where(in_partitions(MONTH, partition_values(trips, MONTH)))
-            unseen = trips.join(seen, "tripid", "anti")
-            append_partitions(gathered(unseen, MONTH), path, MONTH)
-        finally:
-            trips.unpersist()
+        new = batch.select(F.lit(True).alias("is_new"), *FHV.schema.names, month.alias(MONTH))
+        stored = read_if_present(batch.sparkSession, path, _STORED_KEYS)
+        seen = stored.where(in_partitions(MONTH, partition_values(new, MONTH)))
+        both = union_by_name([new, seen.withColumn("is_new", F.lit(False))])
+        unseen = gathered(distinct_trips(both, FHV).where("is_new"), MONTH)
+        append_partitions(typed_fhv_trips(unseen).withColumn(MONTH, month), path, MONTH)
 
     writer = stage.stream(FHV).writeStream.foreachBatch(append_new_trips)
     return [start(writer, warehouse.root, FHV_STAGING, every)]

@@ -46,3 +46,14 @@ def test_drift_shows_a_file_whose_fares_came_in_cents(spark):
     ]
     drift = deliveries.drift(tagged(trips_frame(spark, YELLOW, trips), YELLOW))
     assert rows_of(drift.where("drift > 0").drop("service_type")) == [(MARCH, "fare", 2, 1.0)]
+
+
+def test_a_file_that_was_cut_short_ends_in_thin_days(spark):
+    rows_per_day = dict.fromkeys(range(1, 29), 30) | {10: 14, 29: 3}
+    trips = [
+        trip(YELLOW, f"2019-01-{day:02}") for day, rows in rows_per_day.items() for _ in range(rows)
+    ]
+    strays = [trip(YELLOW, "2018-12-31"), trip(YELLOW, None)] * 30
+    days = deliveries.day_coverage(tagged(trips_frame(spark, YELLOW, trips + strays), YELLOW))
+    thin = days.where("is_thin").selectExpr("day(pickup_date)", "row_count", "usual_rows")
+    assert rows_of(thin) == [(29, 3, 30), (30, 0, 30), (31, 0, 30)]
