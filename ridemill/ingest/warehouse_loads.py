@@ -33,6 +33,7 @@ def copy_into(
     Each file becomes one partition, so loading it again replaces its rows and cannot double them.
     The files are already split by month, and nothing is shuffled.
     """
+    warehouse.claim(service.table, "batch-load")
     overwrite_partitions(stage.read(service, months), warehouse.path(service.table), "file_month")
     return warehouse.trips(service)
 

@@ -8,11 +8,11 @@ cannot distort, and every score comes with the reading that explains it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemill.operators.joins import broadcast_if_small, join_roles
-from ridemill.operators.percentiles import exact_percentiles, histogram
+from ridemill.operators.joins import broadcast_if_small, join_null_safe, join_roles
+from ridemill.operators.percentiles import exact_percentiles
 from ridemill.plans.facts import ROUTE
 from ridemill.reports.terms import trip_seconds
 from ridemill.storage import materialize
@@ -101,16 +101,22 @@ def score_trips(readings: DataFrame, norms: DataFrame) -> DataFrame:
     )
 
 
-def with_review_rank(scores: DataFrame) -> DataFrame:
-    """Add ``review_rank``: 1 plus the trips of the service with a higher score.
+def with_review_ranks(scores: DataFrame) -> DataFrame:
+    """Add each trip's ``review_rank`` in its service, and its ``reason_rank`` for its reason there.
 
-    Ranks are read off a histogram of the scores, so the trips themselves are never sorted.
+    The second keeps overcharges from drowning among reversals and broken clocks. Ranks are read off
+    a histogram of the scores, so the trips themselves are never sorted.
     """
-    key = ["service_type", "anomaly_score"]
-    rank = F.expr("group_size - last_position + 1").alias("review_rank")
-    ranks = histogram(scores, ["service_type"], "anomaly_score").select(*key, rank)
-    ranked = scores.join(broadcast_if_small(materialize(ranks, "score-ranks")), key)
-    return ranked.select(*scores.columns, "review_rank")
+    key = ["service_type", "main_reason", "anomaly_score"]
+
+    def rank(*queue: str) -> Column:
+        as_high = Window.partitionBy(*queue).orderBy(F.desc("anomaly_score"))
+        tied = as_high.rangeBetween(Window.currentRow, Window.currentRow)
+        return F.sum("count").over(as_high) - F.sum("count").over(tied) + 1
+
+    ranks = {"review_rank": rank("service_type"), "reason_rank": rank(*key[:2])}
+    places = materialize(scores.groupBy(key).count().withColumns(ranks), "score-ranks")
+    return join_null_safe(scores, broadcast_if_small(places), key).select(*scores.columns, *ranks)
 
 
 def _signed_log(column: str) -> Column:
@@ -138,5 +144,9 @@ def _deviation(reading: str) -> Column:
 
 def _finding(reading: str) -> Column:
     deviation = F.col(f"{reading}_deviation")
-    reason = F.when(deviation > 0, f"high_{reading}").when(deviation < 0, f"low_{reading}")
+    reason = (
+        F.when(F.col(READINGS[reading][0]) < 0, f"negative_{reading}")
+        .when(deviation > 0, f"high_{reading}")
+        .when(deviation < 0, f"low_{reading}")
+    )
     return F.struct(F.abs(deviation).alias("size"), reason.alias("reason"))

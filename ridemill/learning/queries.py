@@ -78,7 +78,7 @@ def trip_anomaly_scores(
     with temporary_table(anomalies.readings_of(facts), "trip-readings") as readings:
         norms = output.replace("trip_norms", anomalies.learn_norms(readings))
         scores = output.replace("trip_anomaly_scores", anomalies.score_trips(readings, norms))
-    return anomalies.with_review_rank(scores)
+    return anomalies.with_review_ranks(scores)
 
 
 def _facts(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:

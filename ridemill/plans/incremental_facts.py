@@ -1,7 +1,7 @@
 """Keeping the trip fact table current by merging delivered files into it.
 
-Stored trips keep the zone names that they were merged with. After adopting another zone list, start
-a new table.
+Stored trips keep the zone names that they were merged with, so a table belongs to one zone list:
+after adopting another, start a new table.
 """
 
 from __future__ import annotations
@@ -53,11 +53,12 @@ def merge_deliveries(
     Files are recorded last, and the batch id counts the recorded ones, so a run that stopped is
     redone under the same id. A redelivered file is not read again.
     """
+    warehouse.claim(FACTS, "merge", zones)
     ledger = warehouse.ledger(FACTS)
     merged = ledger.files()
     delivered = files_in(deliveries.where(F.col("service").isin([each.name for each in TAXIS])))
     pending = delivered - merged
-    logger.info("merging %d new files into the %d of %s", len(pending), len(merged), FACTS)
+    logger.info("%s holds %d files; merging %d more", FACTS, len(merged), len(pending))
     if pending:
         raw = {service: stage.read(service, months_of(service, pending)) for service in TAXIS}
         merge_rows(warehouse, taxi_rows(raw), len(merged), zones)
@@ -97,7 +98,7 @@ def merge_rows(warehouse: Warehouse, rows: DataFrame, batch_id: int, zones: Data
 
 
 def _delete(warehouse: Warehouse, trips: DataFrame) -> None:
-    """Copy the months of some trips without them; a plain copy, unless the trips are many."""
+    """Rewrite the months of some trips without them. If they are few, nothing is shuffled."""
     months = partition_values(trips, MONTH)
     stored = warehouse.read(FACTS, schema_of(*layouts.taxi_facts(), **{MONTH: DATE}))
     kept = _without(stored.where(in_partitions(MONTH, months)), trips)

@@ -84,10 +84,11 @@ def refresh_mart(
             }
         )
 
+    warehouse.claim(MART, "refresh", zones)
     ledger = warehouse.ledger(MART)
     applied = ledger.files()
     pending = set(files) - applied
-    logger.info("adding %d new files to the %d of %s", len(pending), len(applied), MART)
+    logger.info("%s holds %d files; adding %d more", MART, len(applied), len(pending))
     if pending and not applied:
         update_mart(warehouse, leading_rows(rows_of(pending)), None, 0, zones)
     elif pending:

@@ -60,10 +60,11 @@ def timeliness(deliveries: DataFrame, pooled: DataFrame, schedule: Schedule) ->
 
 
 def day_coverage(pooled: DataFrame) -> DataFrame:
-    """Each file's rows on every day of its own month, beside those on its median day.
+    """Each file's rows on every day of its own month, beside the usual rows of that weekday.
 
-    A day ``is_thin`` if it has under half the usual rows, and lacks more than four standard
-    deviations of a random count. A file that was cut short ends in a run of such days.
+    Usual is the weekday's second best count, which neither one crowd nor two lost weeks can move. A
+    day ``is_thin`` if it has under half of that, and lacks more than four standard deviations of a
+    random count. A file that was cut short ends in a run of such days.
     """
     file, first_day = ["service_type", "file_month"], month_of("file_month")
     own_day = F.when(month_of("pickup_datetime") == first_day, F.day("pickup_datetime"))
@@ -73,10 +74,11 @@ def day_coverage(pooled: DataFrame) -> DataFrame:
         .count()
         .groupBy(file)
         .agg(F.expr(f"slice(array({per_day}), 1, day(last_day(file_month))) AS days"))
-        .withColumn("usual_rows", F.expr("sort_array(days)[int((size(days) - 1) / 2)]"))
     )
+    days = months.select("*", F.posexplode("days").alias("offset", "row_count"))
+    usual = F.expr("sort_array(filter(days, (rows, other) -> other % 7 = offset % 7), false)[1]")
     is_thin = F.expr("row_count < least(usual_rows / 2, usual_rows - 4 * sqrt(usual_rows))")
-    return months.select("*", F.posexplode("days").alias("offset", "row_count")).select(
+    return days.withColumn("usual_rows", usual).select(
         *file,
         F.date_add(first_day, "offset").alias("pickup_date"),
         "row_count",

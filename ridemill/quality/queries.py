@@ -154,6 +154,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     lake = Lake.for_output(spark, output_dir)
 
     def load(service: Service) -> None:
+        lake.claim(service, "archive-load")
         csv_audit.load_checked_lines(lines_of(lines, service), service, lake)
 
     concurrently(spark, load, TAXIS)

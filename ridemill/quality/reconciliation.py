@@ -90,16 +90,17 @@ def compare_by_key(lake_trips: DataFrame, warehouse_trips: DataFrame) -> DataFra
     """Count each file's business keys by whether lake and warehouse agree on their rows and total.
 
     Both sides are stacked and grouped together: one shuffle, in place of two and an outer join.
+    Rows without a key are left out only afterwards, since a filter would be pushed below the
+    parsing of CSV lines and repeat it.
     """
     key = ["service_type", "file_month", "vendorid", "pickup_datetime"]
+    one_if_keyed = F.when(F.isnotnull("vendorid") & F.isnotnull("pickup_datetime"), 1)
     stacked = union_by_name(
-        trips.dropna(subset=["vendorid", "pickup_datetime"]).select(
-            *key, F.lit(1).alias(f"{side}_rows"), _total(f"{side}_total")
-        )
+        trips.select(*key, one_if_keyed.alias(f"{side}_rows"), _total(f"{side}_total"))
         for side, trips in (("lake", lake_trips), ("warehouse", warehouse_trips))
     )
-    measures = [name for name in stacked.columns if name not in key]
-    keys = stacked.groupBy(key).agg(*(F.sum(name).alias(name) for name in measures))
+    sums = (F.sum(name).alias(name) for name in stacked.columns if name not in key)
+    keys = stacked.groupBy(key).agg(*sums).dropna("all", subset=["lake_rows", "warehouse_rows"])
     shared = F.expr("lake_rows IS NOT NULL AND warehouse_rows IS NOT NULL")
     equal = F.expr("lake_rows = warehouse_rows AND lake_total <=> warehouse_total")
     return keys.groupBy("service_type", "file_month").agg(

@@ -356,7 +356,11 @@ WITH trips AS (
     SELECT days.*, count(trips.pickup_date) AS row_count
     FROM days LEFT JOIN trips USING (service_type, file_month, pickup_date) GROUP BY ALL
 )
-SELECT *, quantile_disc(row_count, 0.5) OVER (PARTITION BY service_type, file_month) AS usual_rows,
+SELECT *,
+    nth_value(row_count, 2) OVER (
+        PARTITION BY service_type, file_month, weekday(pickup_date) ORDER BY row_count DESC
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+    ) AS usual_rows,
     2 * row_count < usual_rows AND usual_rows - row_count > 4 * sqrt(usual_rows) AS is_thin
 FROM counted
 """

@@ -39,16 +39,22 @@ class Lake:
         """The folder of the service's CSV lines that were not fit for the lake."""
         return f"{self.root}/quarantine/{service.name}"
 
+    def claim(self, service: Service, job: str) -> None:
+        """Tie a service to one way of loading, since each lays out its folders differently."""
+        storage.claim(self.spark, self.root, service.name, job)
+
     def write(self, service: Service, rows: DataFrame, overwrite: bool = False) -> None:
         """Write all months of a service, refusing an existing folder unless ``overwrite`` is set.
 
         Each task writes a file per month that it holds; see ``spread_by_month``.
         """
+        self.claim(service, "batch-load")
         writer = rows.write.partitionBy(*MONTH_COLUMNS).option("partitionOverwriteMode", "static")
         writer.parquet(self.path(service), mode="overwrite" if overwrite else "errorifexists")
 
     def replace_months(self, service: Service, rows: DataFrame) -> None:
         """Replace or create the months that ``rows`` has rows for; other files stay as they are."""
+        self.claim(service, "batch-load")
         overwrite_partitions(rows, self.path(service), *MONTH_COLUMNS)
 
     def read(self, service: Service, schema: StructType | None = None) -> DataFrame:

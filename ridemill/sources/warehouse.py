@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill import schemas, storage
@@ -13,6 +14,9 @@ from ridemill.sources.journal import FileLedger, Journal
 from ridemill.sources.parquet_files import read_fixed, read_if_present
 from ridemill.sources.partitions import gathered, replace_partitions
 
+# The columns of the zone list on which facts depend.
+_NAMING_COLUMNS = ("locationid", "borough", "zone")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -85,6 +89,13 @@ class Warehouse:
         writer.parquet(self.path(name))
         return publish_view(name, self.read(name, rows.schema))
 
+    def claim(self, name: str, job: str, zones: DataFrame | None = None) -> None:
+        """Tie a table that is filled bit by bit to one job and, if given, to one zone list."""
+        if zones is not None:
+            (digest,) = zones.agg(F.hex(F.bit_xor(F.xxhash64(*_NAMING_COLUMNS)))).first()
+            job = f"{job}-with-zones-{digest}"
+        storage.claim(self.spark, self.root, name, job)
+
     def ledger(self, name: str) -> FileLedger:
         """The record of the monthly files that are in a table."""
         return FileLedger(self.spark, self.path(f"{name}_files"))

@@ -12,6 +12,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
+class ClaimedByAnother(RuntimeError):
+    """A table is kept by a job whose bookkeeping this one would break."""
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` objects of a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -51,6 +55,15 @@ def create_marker(spark: SparkSession, path: str) -> bool:
     return file_system.createNewFile(location)
 
 
+def claim(spark: SparkSession, root: str, table: str, job: str) -> None:
+    """Note which job keeps a table under ``root``, and refuse any other from then on."""
+    folder = f"{root}/_claims/{table}"
+    for owner in list_names(spark, folder):
+        if owner != job:
+            raise ClaimedByAnother(f"{table} in {root} is kept by {owner}; give {job} a new folder")
+    create_marker(spark, f"{folder}/{job}")
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

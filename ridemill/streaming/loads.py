@@ -27,6 +27,7 @@ def start_table_load(
     The checkpoint is the history of loaded files, and the table's commit log hides the files of a
     batch that did not finish.
     """
+    warehouse.claim(service.table, "stream")
     writer = stage.stream(service).writeStream.partitionBy("file_month").format("parquet")
     writer = writer.option("path", warehouse.path(service.table))
     return [start(writer, warehouse.root, service.table, every)]
@@ -51,6 +52,8 @@ def start_csv_ingest(
         arriving = _arriving_lines(arriving_files(lake.spark, max_batch_bytes), raw_root, service)
         return start(arriving.writeStream.foreachBatch(load), lake.root, service.name, every)
 
+    for service in services:
+        lake.claim(service, "stream")
     return [start_service(service) for service in services]
 
 

@@ -64,6 +64,7 @@ def start_revenue_mart(
     zone list.
     """
     zones = warehouse.zones() if zones is None else zones
+    warehouse.claim(MART, "stream", zones)
     journal = warehouse.journal(TAXI_ROWS, MONTH)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

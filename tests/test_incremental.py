@@ -10,6 +10,7 @@ from ridemill.plans.revenue import revenue_mart
 from ridemill.schemas import GREEN, TAXIS, YELLOW
 from ridemill.sources.journal import FileLedger, files_behind
 from ridemill.sources.warehouse import Warehouse
+from ridemill.storage import ClaimedByAnother
 from tests.support.compare import assert_same_frames, rows_of, values_of
 from tests.support.faults import stopped_at
 from tests.support.tables import (
@@ -120,6 +121,14 @@ def test_a_refresh_reports_and_writes_only_what_changed(spark, source, warehouse
     assert data_files(warehouse.path(incremental_mart.MART)) == after
 
 
+def test_a_mart_refuses_another_zone_list(source, warehouse):
+    raw, zones = {service: source.trips(service) for service in TAXIS}, source.zones()
+    incremental_mart.refresh_mart(warehouse, raw, [], zones)
+    incremental_mart.refresh_mart(warehouse, raw, [], zones.orderBy("zone"))
+    with pytest.raises(ClaimedByAnother):
+        incremental_mart.refresh_mart(warehouse, raw, [], zones.replace("Hill", "Heights"))
+
+
 def test_odd_files_in_any_order_and_with_a_stop_give_the_rebuilt_mart(spark, odd_dir, warehouse):
     source = Warehouse(spark, odd_dir)
     raw = {service: source.trips(service) for service in TAXIS}

@@ -170,3 +170,15 @@ def test_planted_faults_head_the_review_list_with_their_reason(spark, tmp_path):
         (2, -1, "high_fare"),
     ]
     assert scores[2].anomaly_score < 3
+
+
+def test_ranks_from_the_histogram_equal_those_of_a_full_sort(spark, odd_dir):
+    scores = queries.trip_anomaly_scores(spark, odd_dir)
+    sorted_ranks = scores.selectExpr(
+        "* EXCEPT (review_rank, reason_rank)",
+        *(
+            f"bigint(rank() OVER (PARTITION BY {queue} ORDER BY anomaly_score DESC)) AS {name}_rank"
+            for name, queue in (("review", "service_type"), ("reason", "service_type, main_reason"))
+        ),
+    )
+    assert_same_frames(scores, sorted_ranks)

@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from ridemill.ingest.lake_loads import compact_by_pickup_month
+from ridemill.ingest.warehouse_loads import copy_into
 from ridemill.plans.facts import taxi_facts_from_raw
 from ridemill.plans.incremental_mart import stored_mart
 from ridemill.plans.revenue import revenue_mart
 from ridemill.schemas import FHV, GREEN, HVFHV, YELLOW
 from ridemill.sources.warehouse import Warehouse
+from ridemill.storage import ClaimedByAnother
 from ridemill.streaming import activity, loads, models
 from ridemill.streaming.control import LateRowsDropped, await_all
 from tests.support.compare import assert_same_frames, rows_of, values_of
@@ -46,6 +48,13 @@ def test_a_file_is_loaded_once_however_often_it_is_delivered(warehouse, stage):
     assert load() == load() == [JANUARY, FEBRUARY, FEBRUARY]
 
 
+def test_a_stream_refuses_a_table_that_batch_loads_fill(warehouse, stage):
+    deliver(stage, GREEN, JANUARY, [trip(GREEN)])
+    copy_into(warehouse, stage, GREEN, [JANUARY])
+    with pytest.raises(ClaimedByAnother, match="kept by batch-load"):
+        loads.start_table_load(warehouse, stage, GREEN)
+
+
 def test_a_backlog_is_taken_in_batches_of_limited_size(warehouse, stage):
     for month in (JANUARY, FEBRUARY, MARCH):
         deliver(stage, GREEN, month, [trip(GREEN)])
