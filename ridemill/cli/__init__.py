@@ -7,6 +7,7 @@ success and with 1 when a check of severity ``error`` fails; any other failure i
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -33,11 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(f"ridemill {job.__name__}").getOrCreate()
-    )
+    if "spark" in inspect.signature(job).parameters:
+        builder = SparkSession.builder.appName(f"ridemill {job.__name__}")
+        options["spark"] = SparkSession.getActiveSession() or builder.getOrCreate()
     try:
-        job(spark, **options)
+        job(**options)
     except ChecksFailed as failure:
         logger.error("failed checks: %s", failure)
         return 1

@@ -74,7 +74,7 @@ def add_commands(commands: Commands) -> None:
         parser.add_argument("--output", metavar="PATH", help="write the result here, as Parquet")
 
 
-def list_queries(_spark: SparkSession) -> None:
+def list_queries() -> None:
     """List the named queries."""
     for name, function in named_queries().items():
         print(f"{name:<37}{inspect.getdoc(function).splitlines()[0]}")

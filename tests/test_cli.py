@@ -1,10 +1,13 @@
 """The commands, run as a scheduler would run them."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
 from ridemill.cli import build_parser, main
+from ridemill.cli.analyses import named_queries
 from ridemill.plans.incremental_facts import stored_facts
 from ridemill.plans.incremental_mart import stored_mart
 from ridemill.schemas import DELIVERY_SCHEMA, GREEN, YELLOW
@@ -39,8 +42,8 @@ def run(spark, capsys):
 def test_every_command_takes_exactly_the_options_that_it_declares():
     (commands,) = (action.choices for action in build_parser()._actions if action.choices)
     for parser in commands.values():
-        _, *parameters = inspect.signature(parser.get_default("job")).parameters
-        assert set(parameters) == {action.dest for action in parser._actions} - {"help"}
+        parameters = inspect.signature(parser.get_default("job")).parameters.keys() - {"spark"}
+        assert parameters == {action.dest for action in parser._actions} - {"help"}
 
 
 def test_an_unknown_service_is_a_usage_error(capsys):
@@ -134,6 +137,11 @@ def test_named_queries_are_listed_and_run(spark, run, tmp_path):
     assert "Green Zone" in values_of(spark.read.parquet(str(tmp_path / "result")), "service_zone")
 
 
+def test_the_catalogue_names_exactly_the_named_queries():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == set(named_queries())
+
+
 def test_a_query_takes_its_parameters_from_the_command_line(run, tmp_path):
     source = write_tables(tmp_path, green=[trip(GREEN, payment_type=4)])
     assert "green" not in run("query", "dq_accepted_values", source=source)
