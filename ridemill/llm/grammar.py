@@ -9,14 +9,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 
 from ridemill.llm.arrays import bounds_of
 
 # A rule is stored as two symbols and a length, so it pays from its fifth use.
 MIN_USES = 5
 # Passes end once one shortens the sequence by less than this share.
-MIN_GAIN = 0.005
+MIN_GAIN = 0.03
+
+_SLOT_BITS = 18
+_MIXER = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
@@ -94,19 +96,33 @@ def _symbol_type(symbols: int) -> str:
 
 
 def _replace_frequent_pairs(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pass: the shorter sequence, and the pairs that became the symbols from ``symbols`` on."""
-    codes, pairs = pd.factorize(sequence[:-1].astype(np.int64) * symbols + sequence[1:])
-    counts = np.bincount(codes)
+    """One pass: the shorter sequence, and the pairs that became the symbols from ``symbols`` on.
+
+    Pairs are ranked by the count of their slot in a hash table that fits the processor's cache.
+    A slot then yields one rule, for just one of its pairs; the next pass hashes differently.
+    """
+    slots = sequence[:-1].view(np.uint32) * _MIXER + sequence[1:].view(np.uint32)
+    slots *= np.uint32(int(_MIXER) * (2 * symbols + 1) & 0xFFFFFFFF)
+    slots >>= 32 - _SLOT_BITS
+    counts = np.bincount(slots, minlength=1 << _SLOT_BITS)
+    ranks = (np.log1p(counts, dtype=np.float32) * 256).astype(np.uint32) << _SLOT_BITS
     # The last bit alternates, so that a run of one symbol is replaced at every other place.
-    priority = (counts * len(pairs) + np.arange(len(pairs)) << 1).take(codes)
-    priority[::2] += 1
+    priority = (ranks.take(slots) | slots) << 1
+    priority[::2] |= 1
     rises = priority[1:] > priority[:-1]
     places = np.flatnonzero(np.append(True, rises) & np.append(~rises, True))
-    winners = codes.take(places)
-    is_rule = np.bincount(winners, minlength=len(pairs)) >= MIN_USES
-    replaced = np.flatnonzero(is_rule.take(winners))
-    places, winners = places.take(replaced), winners.take(replaced)
-
-    sequence[places] = (symbols - 1 + np.cumsum(is_rule, dtype=np.int32)).take(winners)
-    added = np.column_stack(np.divmod(pairs[is_rule], symbols)).astype(np.int32)
-    return np.delete(sequence, places + 1), added
+
+    slots = slots.take(places).astype(np.intp)
+    pairs = sequence.take(places).astype(np.int64) << 32 | sequence.take(places + 1)
+    owners = np.zeros(len(counts), np.int64)
+    owners[slots] = pairs
+    is_owner = owners.take(slots) == pairs
+    is_rule = np.bincount(slots[is_owner], minlength=len(counts)) >= MIN_USES
+    replaced = np.flatnonzero(is_owner & is_rule.take(slots))
+    places, slots = places.take(replaced), slots.take(replaced)
+
+    sequence[places] = (symbols - 1 + np.cumsum(is_rule, dtype=np.int32)).take(slots)
+    stays = np.ones(len(sequence), bool)
+    stays[places + 1] = False
+    added = np.column_stack(np.divmod(owners[is_rule], 1 << 32)).astype(np.int32)
+    return sequence.take(np.flatnonzero(stays)), added

@@ -8,6 +8,7 @@ written last, so an unfinished store cannot be read.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
@@ -36,6 +37,7 @@ from ridemill.operators.joins import broadcast_if_small
 SHARD_TOKENS = 1 << 20
 
 _CHUNK_BYTES = 8 << 20
+_WORDS_PER_CALL = 64
 _GRAMMAR_PARTS = ("terminals", "rules", "lengths", "sequence")
 _SHARDS = (
     "run int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
@@ -150,12 +152,12 @@ def _word_encoder(vocabulary: Vocabulary) -> WordEncoder:
     tokenizer.no_padding()
 
     def encode_words(words: pa.Array) -> pa.ListArray:
-        ids = [
-            encoding.ids
-            for some in batched(python_strings(words), 1024)
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        ]
-        return pa.array(ids, pa.list_(pa.int32()))
+        ids, bounds = array("i"), [0]
+        for some in batched(python_strings(words), _WORDS_PER_CALL):
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                bounds.append(len(ids))
+        return list_array(np.frombuffer(ids, np.int32), np.array(bounds))
 
     return encode_words
 

@@ -22,9 +22,10 @@ from ridemill.llm.toxicity import SpanTagger, ToxicityModel, log_share
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_BYTES = 4 << 20
 
-# A marker is this many times as frequent in toxic text, with at least this log likelihood ratio.
+# A marker is this many times as frequent in toxic text, with a log likelihood ratio that chance
+# gives about one of a million features.
 MIN_LIFT = 5.0
-MIN_EVIDENCE = 9.0
+MIN_EVIDENCE = 12.0
 
 _WINDOW_TOKENS = 4
 _CLEAN_WINDOWS = 10_000
@@ -50,13 +51,16 @@ def train_toxicity_model(
     fields = [F.col("toxic").cast("boolean"), *([F.col(spans).alias("spans")] if spans else [])]
     labels = labels.select("doc_id", *fields).dropna(subset=["doc_id", "toxic"])
     labels = labels.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in labels.columns[1:]))
-    sample = _sample(documents, labels, sample_documents, sample_bytes)
-    toxic = sample["toxic"].to_numpy().astype(bool)
-    weights = _class_weights(toxic, dict(labels.groupBy("toxic").count().collect()))
+    class_sizes = dict(labels.groupBy("toxic").count().collect())
+    return _fit(_sample(documents, labels, sample_documents, sample_bytes), class_sizes)
+
 
+def _fit(sample: pa.Table, class_sizes: dict[bool, int]) -> ToxicityModel:
+    toxic = sample["toxic"].to_numpy().astype(bool)
+    weights = _class_weights(toxic, class_sizes)
     tokens = Tokens.of(sample["text"].combine_chunks())
     text_of = row_numbers(tokens.words.bounds)
-    if spans:
+    if "spans" in sample.column_names:
         tags = _inside_spans(tokens, sample["spans"].to_pylist())
     else:
         tags = _marker_words(tokens, toxic[text_of])[tokens.words.codes] & toxic[text_of]
@@ -112,7 +116,8 @@ def _marker_words(tokens: Tokens, in_toxic: np.ndarray) -> np.ndarray:
     stem is judged on the words that no longer feature has explained.
     """
     codes, size = tokens.words.codes, len(tokens.words.distinct)
-    neighbours = np.roll(codes, 1).astype(np.int64) * size + np.roll(codes, -1)
+    before, after = np.roll(codes, 1) * ~tokens.is_first, np.roll(codes * ~tokens.is_first, -1)
+    neighbours = before.astype(np.int64) * size + after
     uses = [
         np.bincount(pd.unique((neighbours * size + codes)[side]) % max(size, 1), minlength=size)
         for side in (in_toxic, ~in_toxic)
