@@ -10,7 +10,7 @@ from ridemill.operators.communities import refine_communities
 from ridemill.operators.percentiles import exact_percentiles
 from ridemill.plans.zones import known_zones, with_boroughs
 from ridemill.reports.terms import PLAUSIBLE_SECONDS, dated, pickup_month, trip_seconds
-from ridemill.storage import materialize
+from ridemill.storage import materialize, temporary_table
 
 
 def crossings(pooled: DataFrame, zones: DataFrame) -> DataFrame:
@@ -20,11 +20,11 @@ def crossings(pooled: DataFrame, zones: DataFrame) -> DataFrame:
     return located.withColumnsRenamed({"pulocationid": "src", "dolocationid": "dst"})
 
 
-def monthly_importance(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def monthly_importance(trips: DataFrame) -> DataFrame:
     """The PageRank of each zone in every service's monthly network of ``crossings``."""
     monthly = dated(trips).groupBy("service_type", pickup_month(), "src", "dst")
     edges = monthly.agg(F.count("*").alias("weight"))
-    scores = graphs.pagerank(edges, ["service_type", "pickup_month"], max_nodes=zones.count())
+    scores = graphs.pagerank(edges, ["service_type", "pickup_month"])
     return scores.withColumnRenamed("node", "locationid")
 
 
@@ -53,7 +53,8 @@ def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
     edges = trips.groupBy("src", "dst").count()
     links = graphs.both_directions(edges).groupBy("src", "dst").agg(F.sum("count").alias("weight"))
     boroughs = zones.selectExpr("locationid AS node", "borough AS community")
-    nodes = refine_communities(materialize(links, "zone-links"), boroughs)
+    with temporary_table(links, "zone-links") as stored:
+        nodes = refine_communities(stored, boroughs)
     return nodes.select(
         F.col("node").alias("locationid"),
         F.col("degree").alias("trips"),

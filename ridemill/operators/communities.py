@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.operators.joins import broadcast_if_small
-from ridemill.storage import materialize
+from ridemill.storage import LoopState, temporary_table
 
 
 def refine_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 5e-5) -> DataFrame:
@@ -22,16 +22,17 @@ def refine_communities(links: DataFrame, seeds: DataFrame, tolerance: float = 5e
     linked node's ``community`` and ``degree``, and is the same under any partitioning.
     """
     degrees = links.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = materialize(degrees.join(seeds, "node"), "communities")
+    state = LoopState(links.sparkSession, "communities")
+    nodes = state.advance(degrees.join(seeds, "node"))
     (total_degree,) = nodes.agg(F.sum("degree")).first()
     while total_degree:
-        options = materialize(_best_options(links, nodes, total_degree), "community-options")
-        moves = options.where(F.col("gain") > tolerance * total_degree / 2)
-        if moves.isEmpty():
-            break
-        moved = options.join(_safe_moves(links, moves, total_degree), "node", "left")
-        community = F.coalesce("new_community", "community").alias("community")
-        nodes = materialize(moved.select("node", "degree", community), "communities")
+        with temporary_table(_best_options(links, nodes, total_degree), "options") as options:
+            moves = options.where(F.col("gain") > tolerance * total_degree / 2)
+            if moves.isEmpty():
+                break
+            moved = options.join(_safe_moves(links, moves, total_degree), "node", "left")
+            community = F.coalesce("new_community", "community").alias("community")
+            nodes = state.advance(moved.select("node", "degree", community))
     return nodes
 
 

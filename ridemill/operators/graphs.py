@@ -1,24 +1,20 @@
 """Graph algorithms on edge lists with the bigint columns ``src`` and ``dst``.
 
 The iterative ones are joins and aggregations. Their state is written to the shared folder after
-each pass, which keeps plans short and lets a lost executor cost one pass at most.
+each pass, in place of the last, which keeps plans short and lets a lost executor cost one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.operators.joins import broadcast_if_small
-from ridemill.schemas import BIGINT, DOUBLE, schema_of
-from ridemill.storage import materialize
+from ridemill.operators.joins import broadcast_if_small, join_null_safe
+from ridemill.storage import LoopState, temporary_table
 
-# A graph of this many nodes has at most a million edges.
-MAX_NODES_PER_TASK = 1_000
+_RANK_ITERATIONS_PER_PASS = 5
 
 # A path's cost packs its length above its number of edges, so one minimum settles both.
 _HOP_BITS = 20
@@ -32,67 +28,55 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame,
-    graph_keys: Sequence[str],
-    iterations: int = 20,
-    damping: float = 0.85,
-    max_nodes: int | None = None,
+    edges: DataFrame, graph_keys: Sequence[str], iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` in many graphs at once.
 
     ``edges`` has one row with a ``weight`` per graph, ``src`` and ``dst``, and no null. A node
-    without outgoing edges passes its score to all nodes evenly.
-
-    Where ``max_nodes`` proves every graph small, each is iterated inside a task, with one shuffle
-    in all. Otherwise every iteration is a join.
+    without outgoing edges passes its score to all nodes evenly. An iteration is one join and one
+    sum, and reads the scores only once, so several iterations make one short plan.
     """
-    fits_a_task = max_nodes is not None and max_nodes <= MAX_NODES_PER_TASK
-    rank = _rank_within_tasks if fits_a_task else _rank_by_joins
-    return rank(edges, list(graph_keys), iterations, damping)
-
-
-def _rank_within_tasks(
-    edges: DataFrame, keys: list[str], iterations: int, damping: float
-) -> DataFrame:
-    def rank_graph(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["src", "dst"]].to_numpy(), return_inverse=True)
-        src, dst = ends.reshape(-1, 2).T
-        count = len(nodes)
-        outflow = np.bincount(src, graph["weight"], count)
-        share = graph["weight"].to_numpy() / outflow[src]
-        score = np.full(count, 1 / count)
-        for _ in range(iterations):
-            inflow = np.bincount(dst, score[src] * share, count) + score[outflow == 0].sum() / count
-            score = (1 - damping) / count + damping * inflow
-        labels = {key: graph[key].iloc[0] for key in keys}
-        return pd.DataFrame({**labels, "node": nodes, "score": score})
-
-    schema = schema_of(*(edges.schema[key] for key in keys), node=BIGINT, score=DOUBLE)
-    return edges.groupBy(keys).applyInPandas(rank_graph, schema)
-
-
-def _rank_by_joins(edges: DataFrame, keys: list[str], iterations: int, damping: float) -> DataFrame:
-    node, size = [*keys, "node"], F.col("size")
-    edges = materialize(edges.withColumnRenamed("src", "node"), "ranked-edges")
-    outflows = (
-        edges.selectExpr(*keys, "stack(2, node, double(weight), dst, 0d) AS (node, outflow)")
-        .groupBy(node)
+    keys, state = list(graph_keys), LoopState(edges.sparkSession, "ranks")
+    passed_on = F.expr(f"share * ({damping}d * score + if(src IS NULL, 1 - {damping}d, 0))")
+    with (
+        temporary_table(edges, "ranked-edges") as stored,
+        temporary_table(_score_flows(stored, keys), "score-flows") as flows,
+    ):
+        scores = flows.where("src IS NULL").selectExpr(*keys, "dst AS src", "share AS score")
+        for first in range(0, max(iterations, 1), _RANK_ITERATIONS_PER_PASS):
+            for _ in range(first, min(first + _RANK_ITERATIONS_PER_PASS, iterations)):
+                scores = (
+                    join_null_safe(scores, broadcast_if_small(flows), [*keys, "src"])
+                    .groupBy(*keys, F.col("dst").alias("src"))
+                    .agg(F.sum(passed_on).alias("score"))
+                )
+            scores = state.advance(scores)
+    return scores.dropna(subset="src").withColumnRenamed("src", "node")
+
+
+def _score_flows(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``share`` of each score that flows from ``src`` to ``dst``.
+
+    Null is a pool that feeds all nodes evenly. It receives whatever the nodes without outgoing
+    edges receive, so its score is always the sum of theirs.
+    """
+    nodes = (
+        edges.selectExpr(*keys, "stack(2, src, double(weight), dst, 0d) AS (src, outflow)")
+        .groupBy(*keys, "src")
         .agg(F.sum("outflow").alias("outflow"))
     )
-    sizes = outflows.groupBy(keys).agg(F.count("*").alias("size"))
-    nodes = materialize(outflows.join(sizes, keys).withColumn("score", 1 / size), "ranks")
-    for _ in range(iterations):
-        inflows = (
-            edges.join(broadcast_if_small(nodes), node)
-            .groupBy(*keys, F.col("dst").alias("node"))
-            .agg(F.expr("sum(score * weight / outflow) AS inflow"))
-        )
-        stranded = nodes.groupBy(keys).agg(F.expr("sum(if(outflow = 0, score, 0)) AS stranded"))
-        inflow = F.coalesce("inflow", F.lit(0.0)) + F.col("stranded") / size
-        scored = nodes.join(inflows, node, "left").join(stranded, keys)
-        scored = scored.withColumn("score", (1 - damping) / size + damping * inflow)
-        nodes = materialize(scored.select(nodes.columns), "ranks")
-    return nodes.select(*node, "score")
+    along_edges = edges.join(nodes, [*keys, "src"]).withColumn("share", F.expr("weight / outflow"))
+    from_pool = nodes.join(nodes.groupBy(keys).count(), keys)
+    to_nodes = along_edges.select(*keys, "src", "dst", "share").union(
+        from_pool.selectExpr(*keys, "NULL", "src", "1 / count")
+    )
+    to_pool = (
+        to_nodes.join(nodes.withColumnRenamed("src", "dst"), [*keys, "dst"])
+        .where("outflow = 0 OR src IS NULL")
+        .groupBy(*keys, "src")
+        .agg(F.lit(None), F.expr("sum(if(outflow = 0, share, 0))"))
+    )
+    return to_nodes.union(to_pool)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -104,16 +88,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     cost = F.col("length") * (1 << _HOP_BITS) + 1
     paths = edges.select("src", "dst", cost.alias("cost"))
     stays = edges.select(F.col("dst").alias("src"), "dst", F.lit(0).alias("cost")).distinct()
-    steps = materialize(paths.union(stays).toDF("via", "next", "step"), "path-steps")
-    steps = broadcast_if_small(steps)
     tasks = edges.sparkSession.sparkContext.defaultParallelism
-
-    paths = paths.withColumn("improved", F.lit(True))
-    while not paths.where("improved").isEmpty():
-        paths = paths.repartition(tasks, "src")
-        for _ in range(_HOPS_PER_PASS):
-            paths = _extend(paths, steps)
-        paths = materialize(paths, "paths")
+    state = LoopState(edges.sparkSession, "paths")
+
+    with temporary_table(paths.union(stays).toDF("via", "next", "step"), "path-steps") as steps:
+        paths = paths.withColumn("improved", F.lit(True))
+        while not paths.where("improved").isEmpty():
+            paths = paths.repartition(tasks, "src")
+            for _ in range(_HOPS_PER_PASS):
+                paths = _extend(paths, broadcast_if_small(steps))
+            paths = state.advance(paths)
     return paths.where("src != dst").select(
         "src",
         "dst",
@@ -141,9 +125,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     grows, and even a long chain collapses into a star in a logarithmic number of passes.
     """
     links = edges.where("src != dst").selectExpr("greatest(src, dst) src", "least(src, dst) dst")
-    links = materialize(links.distinct(), "links")
+    state = LoopState(edges.sparkSession, "links")
+    links = state.advance(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = state.advance(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

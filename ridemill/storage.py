@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -22,6 +23,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = locate(spark, path)
@@ -49,6 +56,24 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    (file_system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str], settings: str = "") -> str:
+    """A digest of some settings and of the name, size and time of every file under some paths.
+
+    Tasks hash the listing; no file is opened.
+    """
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    listing = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))", "count(*)")
+    return hashlib.sha256(f"{tuple(listing.first())} {settings}".encode()).hexdigest()[:32]
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Create an empty file; false if it was there already."""
     file_system, location = locate(spark, path)
@@ -94,16 +119,39 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def temporary_table(frame: DataFrame, purpose: str, *partition_by: str) -> Iterator[DataFrame]:
     """Materialize a frame for the length of a block, then remove the folder made for it."""
-    path = scratch_folder(frame.sparkSession, purpose)
+    state = LoopState(frame.sparkSession, purpose)
     try:
-        yield _write_and_read(frame, path)
+        yield state.advance(frame, *partition_by)
     finally:
-        file_system, own_folder = locate(frame.sparkSession, path)
-        file_system.delete(own_folder, True)
+        state.discard()
+
+
+class LoopState:
+    """What a loop carries from pass to pass. Only the latest state stays in the shared folder."""
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._purpose = spark, purpose
+        self._own_folders: list[str] = []
+
+    def advance(self, frame: DataFrame, *partition_by: str) -> DataFrame:
+        """Materialize the next state, which may read the last one, and then remove that one."""
+        self._own_folders.append(scratch_folder(self._spark, self._purpose))
+        stored = _write_and_read(frame, self._own_folders[-1], *partition_by)
+        self._keep_latest(1)
+        return stored
+
+    def discard(self) -> None:
+        """Remove the latest state too."""
+        self._keep_latest(0)
+
+    def _keep_latest(self, count: int) -> None:
+        while len(self._own_folders) > count:
+            file_system, own_folder = locate(self._spark, self._own_folders.pop(0))
+            file_system.delete(own_folder, True)
 
 
-def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _write_and_read(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    frame.write.parquet(path, partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from ridemill.networks import queries
 from ridemill.networks.sql import CROSSINGS_SQL
 from ridemill.operators import graphs
 from ridemill.operators.communities import refine_communities
+from ridemill.storage import scratch_folder
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import frame
 
@@ -51,19 +53,23 @@ def assert_no_move_pays(weights, community):
         assert target == own or gain <= 1e-4
 
 
-@pytest.mark.parametrize("max_nodes", [10, None], ids=["within tasks", "by joins"])
-def test_pagerank(spark, max_nodes):
+@pytest.mark.parametrize("iterations", [3, 20])
+def test_pagerank_equals_the_textbooks_and_leaves_only_its_last_state(spark, iterations):
     networks = {
         "with a sink": {(1, 2): 3, (1, 3): 1, (2, 3): 2, (3, 4): 5, (2, 1): 1},
+        "without a sink": {(1, 2): 1, (2, 3): 4, (3, 2): 1},
         "with a huge id": {(2**62 + 1, 1): 1},
     }
     rows = [(name, *edge, w) for name, weights in networks.items() for edge, w in weights.items()]
     edges = frame(spark, "graph string, src bigint, dst bigint, weight bigint", rows)
-    scores = graphs.pagerank(edges, ["graph"], iterations=3, max_nodes=max_nodes)
+    scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    before = set(scratch.glob("*"))
+    scores = graphs.pagerank(edges, ["graph"], iterations)
+    assert len(set(scratch.glob("*")) - before) == 1
     expected = [
         (name, *score)
         for name, weights in networks.items()
-        for score in textbook_pagerank(weights, 3).items()
+        for score in textbook_pagerank(weights, iterations).items()
     ]
     assert_same_rows(scores.collect(), expected)
 
