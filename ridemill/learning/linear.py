@@ -22,11 +22,17 @@ from ridemill.session import small_frame
 from ridemill.storage import temporary_table
 
 _HASH_SLOTS = 1 << 16
-_SOLVER = {"weightCol": "weight", "standardization": False, "maxIter": 15, "tol": 1e-4}
+# The solver stops on its tolerance. Reaching this many iterations is an error.
+MAX_ITERATIONS = 2_000
+_SOLVER = {"weightCol": "weight", "standardization": False, "tol": 1e-4}
 # Two all but weightless cells, which keep a fit defined without examples or with a constant label.
 _ANCHORS = [(0.0, 1e-3), (1.0, 1e-3)]
 
 
+class NotConverged(RuntimeError):
+    """A fit was still improving when its iterations ran out."""
+
+
 def fit_regression(examples: DataFrame, features: Sequence[str], shrinkage: float) -> PipelineModel:
     """Fit ``prediction`` to ``label``. A category is half believed at ``shrinkage`` examples."""
     cells = examples.groupBy(*features).agg(F.avg("label").alias("label"), _weight())
@@ -50,4 +56,8 @@ def _fit(
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_SLOTS)
     with temporary_table(union_by_name([cells, anchors]), "training-cells") as stored:
         (total_weight,) = stored.agg(F.sum("weight")).first()
-        return Pipeline(stages=[hasher, learner.setRegParam(shrinkage / total_weight)]).fit(stored)
+        learner.setRegParam(shrinkage / total_weight).setMaxIter(MAX_ITERATIONS)
+        model = Pipeline(stages=[hasher, learner]).fit(stored)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"no convergence within {MAX_ITERATIONS} iterations")
+    return model

@@ -13,8 +13,8 @@ from ridemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Probabilities are compared in steps of one part in this many.
-_PROBABILITY_STEPS = 10_000
+# Probabilities are ranked in this many ranges side by side.
+_PROBABILITY_RANGES = 1_000
 
 
 def mean_absolute_errors(
@@ -38,10 +38,11 @@ def root_mean_squared_errors(
 def area_under_roc(scores: DataFrame, outcome: str, probability: str) -> DataFrame:
     """The chance that a positive is scored above a negative, ties counting half."""
     positives, negatives = F.col("positives"), F.col("negatives")
-    steps = scores.groupBy(F.floor(F.col(probability) * _PROBABILITY_STEPS).alias("step")).agg(
+    steps = scores.groupBy(probability).agg(
         F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
     )
-    rising = running_totals(steps, [], ["step"], F.expr("step div 1000"), {"passed": negatives})
+    bucket = F.floor(F.col(probability) * _PROBABILITY_RANGES)
+    rising = running_totals(steps, [], [probability], bucket, {"passed": negatives})
     wins = F.sum(positives * (F.col("passed") - negatives / 2))
     return rising.agg(ratio(ratio(wins, F.sum(positives)), F.sum(negatives)).alias("model_auc"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.codes import CARD
 from ridemill.learning import linear, metrics
+from ridemill.operators.percentiles import exact_percentiles
 from ridemill.reports.terms import PLAUSIBLE_SECONDS, dated, trip_seconds
 from ridemill.sources.warehouse import Warehouse
 from ridemill.storage import temporary_table
@@ -105,7 +106,8 @@ def _predict_amount(
         scored = _scored(model, later, ["service_type", "tripid", actual], predicted)
         scores = output.replace(f"{name}_scores", scored)
 
-        median = past.agg(F.percentile_approx(F.col(actual).cast("double"), 0.5)).scalar()
+        middle = exact_percentiles(past, [], actual, {"median": 50}, "trips")
+        median = middle.selectExpr("double(median)").scalar()
         errors = metrics.mean_absolute_errors(scores, actual, predicted, median)
         metrics.report(output, name, errors)
     return scores

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ridemill.learning import metrics, predictions, queries
+from ridemill.learning import linear, metrics, predictions, queries
 from ridemill.learning.forecast import forecast_pickups
 from ridemill.plans.facts import current_taxi_facts
 from ridemill.plans.sql import TAXI_FACTS_SQL
@@ -128,6 +128,13 @@ def test_the_forecast_follows_the_weekdays_and_ignores_what_comes_later(spark):
     assert [row.predicted_trips for row in days] == pytest.approx([5, 0, 0, 0, 0, 0, 0, 5])
 
 
+def test_a_fit_that_runs_out_of_iterations_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    examples = spark.range(200).selectExpr("string(int(sqrt(id))) AS band", "double(id) AS label")
+    with pytest.raises(linear.NotConverged):
+        linear.fit_regression(examples, ["band"], shrinkage=1)
+
+
 def test_each_zone_is_nearest_to_its_own_cluster(spark, history, warehouse):
     rows = queries.zone_demand_clusters(spark, history, warehouse.root).collect()
     counts = """
@@ -149,7 +156,8 @@ def test_each_zone_is_nearest_to_its_own_cluster(spark, history, warehouse):
     assert len(means) == warehouse.read("zone_cluster_profiles").count() == 4
     nearest = ((profiles[:, None] - means) ** 2).sum(axis=2).min(axis=1)
     assert distances == pytest.approx(nearest, abs=1e-9)
-    assert distances.sum() < ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert len(rows) >= 100
+    assert distances.sum() <= 0.65 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
 def test_planted_faults_head_the_review_list_with_their_reason(spark, tmp_path):
