@@ -21,9 +21,10 @@ from ridemill.cli.common import (
     show,
 )
 from ridemill.ingest import database_loads, lake_loads, warehouse_loads
+from ridemill.quality.inventory import LandingFolder, schema_comparison
 from ridemill.schedule import parse_month, schedule_for
 from ridemill.schemas import ALL_SERVICES, KEYED_SERVICES, TAXIS, Service
-from ridemill.sources.database import CHUNK_ROWS, Database
+from ridemill.sources.database import CHUNK_ROWS, CONNECTIONS, Database
 from ridemill.sources.lake import Lake
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
@@ -35,12 +36,15 @@ PASSWORD_VARIABLE = "RIDEMILL_DATABASE_PASSWORD"
 
 def add_commands(commands: Commands) -> None:
     """Declare the commands of this module."""
+    add_command(commands, inventory, source="any folder of trip files", target=WAREHOUSE_HELP)
+
     from_csv = add_command(commands, csv_to_lake, source=RAW_HELP, target=LAKE_HELP)
     from_table = add_command(commands, table_to_lake, source=WAREHOUSE_HELP, target=LAKE_HELP)
     for parser, services in ((from_csv, TAXIS), (from_table, ALL_SERVICES)):
         parser.add_argument("--service", required=True, **one_of(services))
         parser.add_argument("--files-per-month", type=int, help="by default, as the size calls for")
         parser.add_argument("--overwrite", action="store_true", help="replace the service's folder")
+        parser.add_argument("--plain-folders", action="store_true", help="name them YYYY/MM")
 
     parser = add_command(commands, reload_months, source=RAW_HELP, target=LAKE_HELP)
     parser.add_argument("--service", required=True, **one_of(TAXIS))
@@ -64,6 +68,17 @@ def add_commands(commands: Commands) -> None:
         parser.add_argument("--url", required=True, help="JDBC URL of the database")
         parser.add_argument("--user", help=f"its password is read from ${PASSWORD_VARIABLE}")
         parser.add_argument("--table", required=True, help="the table for the source's rows")
+        parser.add_argument("--connections", type=int, default=CONNECTIONS, help="parallel writers")
+
+
+def inventory(spark: SparkSession, source: str, target: str) -> None:
+    """Take stock of downloaded files: their rows, columns and types, and those unfit to load."""
+    folder, tables = LandingFolder(spark, source), Warehouse(spark, target)
+    files = tables.replace("file_inventory", folder.inventory())
+    tables.replace("file_schemas", schema_comparison(files))
+    tables.replace("file_types", folder.inferred_types())
+    show(files.drop("column_names", "column_types").orderBy("file_path"))
+    show(tables.replace("file_problems", folder.problems()))
 
 
 def csv_to_lake(
@@ -73,9 +88,10 @@ def csv_to_lake(
     target: str,
     files_per_month: int | None,
     overwrite: bool,
+    plain_folders: bool,
 ) -> None:
     """Convert a service's CSV exports into the Parquet lake."""
-    lake = Lake(spark, target)
+    lake = Lake(spark, target, plain_folders)
     rows = lake_loads.convert_exports(lake, service, source, files_per_month, overwrite)
     logger.info("%s holds %d rows", lake.path(service), rows.count())
 
@@ -87,10 +103,11 @@ def table_to_lake(
     target: str,
     files_per_month: int | None,
     overwrite: bool,
+    plain_folders: bool,
 ) -> None:
     """Copy a service's source table into the lake, in folders by file month."""
-    trips = Warehouse(spark, source).trips(service)
-    lake_loads.copy_to_lake(Lake(spark, target), service, trips, files_per_month, overwrite)
+    trips, lake = Warehouse(spark, source).trips(service), Lake(spark, target, plain_folders)
+    lake_loads.copy_to_lake(lake, service, trips, files_per_month, overwrite)
 
 
 def reload_months(
@@ -132,23 +149,25 @@ def load_database(
     url: str,
     user: str | None,
     table: str,
+    connections: int,
     chunk_rows: int,
     zones: Sequence[str],
     zone_table: str,
 ) -> None:
     """Load trips into a new database table, then replace its zone table from CSV releases."""
-    database = _database(spark, url, user)
+    database = _database(spark, url, user, connections)
     database_loads.load_trips(database, table, source, chunk_rows)
     database_loads.replace_zones(database, zone_table, zones)
 
 
 def csv_to_database(
-    spark: SparkSession, source: str, url: str, user: str | None, table: str
+    spark: SparkSession, source: str, url: str, user: str | None, table: str, connections: int
 ) -> None:
     """Replace a database table with a CSV file whose column types are inferred."""
-    database_loads.replace_from_csv(_database(spark, url, user), table, source)
+    database_loads.replace_from_csv(_database(spark, url, user, connections), table, source)
 
 
-def _database(spark: SparkSession, url: str, user: str | None) -> Database:
+def _database(spark: SparkSession, url: str, user: str | None, connections: int) -> Database:
     credentials = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    return Database(spark, url, {name: value for name, value in credentials.items() if value})
+    properties = {name: value for name, value in credentials.items() if value}
+    return Database(spark, url, properties, connections)

@@ -55,8 +55,3 @@ def period_number(time: ColumnOrName, seconds: int) -> Column:
     """The number of the period of ``seconds`` that holds the time, from a Monday midnight."""
     origin = F.expr("timestamp_ntz '0001-01-01 00:00:00'")
     return F.floor(seconds_between(origin, time) / seconds)
-
-
-def as_utc_instant(time: ColumnOrName) -> Column:
-    """Read a wall-clock time, in whole seconds, as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds(seconds_between(F.expr("timestamp_ntz '1970-01-01 00:00:00'"), time))

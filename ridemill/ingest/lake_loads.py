@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.clock import month_of
 from ridemill.schemas import Service
-from ridemill.sources.csv_files import read_export_fields, with_types
+from ridemill.sources.csv_files import read_export_lines
+from ridemill.sources.csv_lines import parse_lines
 from ridemill.sources.lake import MONTH_COLUMNS, Lake, by_file_month, spread_by_month
 from ridemill.sources.partitions import gathered, in_partitions
 from ridemill.storage import folder_bytes
@@ -31,15 +32,15 @@ def convert_exports(
     overwrite: bool = False,
 ) -> DataFrame:
     """Convert all CSV exports of a service into the lake in one job; returns the lake's rows."""
-    fields = read_export_fields(lake.spark, raw_root, service)
-    lake.write(service, _lake_rows(fields, service, files_per_month), overwrite)
+    lines = read_export_lines(lake.spark, raw_root, service)
+    lake.write(service, _lake_rows(lines, service, files_per_month), overwrite)
     return lake.read(service, service.csv_schema)
 
 
 def reload_months(lake: Lake, service: Service, raw_root: str, months: Collection[date]) -> None:
     """Replace chosen months from their CSV exports. A month without such rows is left alone."""
-    fields = read_export_fields(lake.spark, raw_root, service, months)
-    lake.replace_months(service, _lake_rows(fields, service))
+    lines = read_export_lines(lake.spark, raw_root, service, months)
+    lake.replace_months(service, _lake_rows(lines, service))
 
 
 def copy_to_lake(
@@ -88,19 +89,17 @@ def compact_by_pickup_month(
     return compacted
 
 
-def _lake_rows(
-    fields: DataFrame, service: Service, files_per_month: int | None = None
-) -> DataFrame:
-    """Spread text fields over the tasks that will write them, and only then parse them.
+def _lake_rows(lines: DataFrame, service: Service, files_per_month: int | None = None) -> DataFrame:
+    """Spread text lines over the tasks that will write them, and only then parse them.
 
     A gzip file has one reader, and adaptive execution cannot split what one reader sends. So a
     large export is cut into slices by a hash of its lines.
     """
     if files_per_month is None:
         slices = F.ceil(F.col("file_bytes") / EXPORT_SLICE_BYTES)
-        sliced = fields.withColumn("_slice", F.pmod(F.xxhash64(*service.csv_schema.names), slices))
-        spread = gathered(sliced, *MONTH_COLUMNS, "_slice").drop("_slice")
+        sliced = lines.withColumn("_slice", F.pmod(F.xxhash64("line_text"), slices))
+        spread = gathered(sliced, *MONTH_COLUMNS, "_slice")
     else:
-        spread = spread_by_month(fields, files_per_month)
-    rows = with_types(spread.drop("file_bytes"), service.csv_schema)
-    return rows.withColumn("loaded_from", F.lit("csv"))
+        spread = spread_by_month(lines, files_per_month)
+    rows = parse_lines(spread, service.csv_schema)
+    return rows.select(*service.csv_schema.names, *MONTH_COLUMNS, F.lit("csv").alias("loaded_from"))

@@ -5,6 +5,7 @@ Output goes to ``output_dir``, or by default to a new folder in the shared scrat
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from ridemill.ingest.lake_loads import copy_to_lake
 from ridemill.schedule import month_range
 from ridemill.schemas import HVFHV, TAXIS, YELLOW
 from ridemill.session import concurrently
-from ridemill.sources.database import connect
+from ridemill.sources.database import CONNECTIONS, connect
 from ridemill.sources.lake import Lake
 from ridemill.sources.warehouse import Warehouse
 from ridemill.storage import list_names, materialize
@@ -55,16 +56,21 @@ def lake_month_range(
 
 
 def database_load_trips(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = YELLOW.table
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str = YELLOW.table,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Load the yellow trips into a new database table, and take control figures from there."""
-    with connect(spark, url) as database:
+    with connect(spark, url, connections) as database:
         database_loads.load_trips(database, table, Warehouse(spark, data_dir).path(YELLOW.table))
         loaded = database.read(table, split_by="file_month")
         return materialize(database_loads.load_figures(loaded, YELLOW), "load-figures")
 
 
 def _taxi_lake(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lake:
-    source, lake = Warehouse(spark, data_dir), Lake.for_output(spark, output_dir)
+    source = Warehouse(spark, data_dir)
+    lake = replace(Lake.for_output(spark, output_dir), plain_folders=True)
     concurrently(spark, lambda service: copy_to_lake(lake, service, source.trips(service)), TAXIS)
     return lake

@@ -19,6 +19,7 @@ from ridemill.sources.csv_lines import parse_trip_lines, with_fields
 from ridemill.sources.lake import MONTH_COLUMNS, Lake
 from ridemill.sources.parquet_files import read_if_present
 from ridemill.sources.partitions import gathered, overwrite_partitions
+from ridemill.storage import temporary_table
 
 QUARANTINE_SCHEMA = schema_of(
     file_path=TEXT, line_no=BIGINT, reason=TEXT, bad_columns=ArrayType(TEXT), line_text=TEXT
@@ -53,15 +54,13 @@ def load_checked_lines(lines: DataFrame, service: Service, lake: Lake, load_id:
         numbered = gathered(rows, *folders).withColumn("load_id", F.lit(load_id))
         overwrite_partitions(numbered, path, *folders, "load_id")
 
-    inspected = inspect_lines(lines, service).persist()
-    try:
-        good = inspected.where("reason IS NULL").drop("line_text", "reason")
+    judged = inspect_lines(lines, service).withColumn("is_bad", F.isnotnull("reason").cast("int"))
+    with temporary_table(judged, "inspected-lines", "is_bad") as inspected:
+        good = inspected.where("is_bad = 0").drop("line_text", "reason", "is_bad")
         write(good.withColumn("loaded_from", F.lit("csv")), lake.path(service), *MONTH_COLUMNS)
-        bad = with_fields(inspected.where("reason IS NOT NULL"))
+        bad = with_fields(inspected.where("is_bad = 1"))
         explained = bad.select(*lines.columns, "reason", _bad_columns(service))
         write(explained, lake.quarantine_path(service))
-    finally:
-        inspected.unpersist()
 
 
 def quarantined_lines(lake: Lake, services: Sequence[Service]) -> DataFrame:

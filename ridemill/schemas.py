@@ -39,7 +39,7 @@ class Service:
     """A kind of ride service and the columns of its monthly files.
 
     ``provider`` names the column that says who reported a trip. Together with the pickup time it
-    is the trip's business key.
+    is the trip's business key. ``other_names`` are what else its files may be named after.
     """
 
     name: str
@@ -47,6 +47,12 @@ class Service:
     pickup: str
     dropoff: str
     schema: StructType
+    other_names: tuple[str, ...] = ()
+
+    @property
+    def file_prefixes(self) -> tuple[str, ...]:
+        """The words with which the names of the service's monthly files may begin."""
+        return self.name, *self.other_names
 
     @property
     def table(self) -> str:
@@ -179,6 +185,7 @@ HVFHV = Service(
         wav_request_flag=TEXT,
         wav_match_flag=TEXT,
     ),
+    other_names=("fhvhv",),
 )
 
 TAXIS = (YELLOW, GREEN)

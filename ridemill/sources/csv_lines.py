@@ -1,7 +1,7 @@
-"""Reading CSV files that are archived as a table of numbered text lines.
+"""The CSV parser, on frames of numbered text lines.
 
-The rows equal those that ``csv_files`` reads from the files themselves, but each keeps its place
-and its raw text, which audits need.
+Lines come from an archive table, or from the files themselves through ``csv_files``. Each row
+keeps its place and its raw text, which audits need.
 """
 
 from __future__ import annotations
@@ -13,9 +13,25 @@ from pyspark.sql.types import StructType
 from ridemill.functions.text import field_at, parse_strict, split_csv_line
 from ridemill.operators.joins import broadcast_if_small
 from ridemill.schemas import TEXT, ZONE_SCHEMA, Service
-from ridemill.sources.csv_files import folder_month
 from ridemill.storage import materialize
 
+NOT_BLANK = "trim(line_text) != ''"
+
+
+def path_within(file_path: str, service: Service) -> Column:
+    """The part of a file's path that follows the service's folder."""
+    return F.substring_index(file_path, f"/{service.name}/", -1)
+
+
+def folder_month(file_path: str, service: Service) -> dict[str, Column]:
+    """``lake_year`` and ``lake_month`` of a file: its two folders decide, not its pickup times."""
+
+    def number(depth: int) -> Column:
+        folders = F.substring_index(path_within(file_path, service), "/", depth)
+        return F.substring_index(F.substring_index(folders, "/", -1), "=", -1).try_cast("int")
+
+    return {"lake_year": number(1), "lake_month": number(2)}
+
 
 def split_off_headers(
     lines: DataFrame, file_column: str = "file_path"
@@ -24,8 +40,8 @@ def split_off_headers(
     first_lines = lines.groupBy(file_column).agg(F.min("line_no").alias("line_no"))
     first_lines = broadcast_if_small(materialize(first_lines, "first-lines"))
     place = [file_column, "line_no"]
-    not_blank = lines.where("trim(line_text) != ''")
-    return lines.join(first_lines, place, "semi"), not_blank.join(first_lines, place, "anti")
+    others = lines.where(NOT_BLANK).join(first_lines, place, "anti")
+    return lines.join(first_lines, place, "semi"), others
 
 
 def data_lines(lines: DataFrame, file_column: str = "file_path") -> DataFrame:
@@ -43,24 +59,27 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", split_csv_line("line_text"))
 
 
-def typed_fields(schema: StructType) -> dict[str, Column]:
-    """The columns of ``schema``, filled by position from the array ``fields``."""
-    return {
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``fields``, and the columns of ``schema`` filled from them by position.
+
+    An empty, missing or unparsable field is null, and its row stays.
+    """
+    values = {
         field.name: field_at("fields", position)
         if field.dataType == TEXT
         else parse_strict(F.get("fields", position), field.dataType)
         for position, field in enumerate(schema)
     }
+    return with_fields(lines).withColumns(values)
 
 
 def parse_trip_lines(lines: DataFrame, service: Service) -> DataFrame:
     """Add the fields, the typed trip columns and the folder's year and month to data lines."""
-    placed = lines.withColumns(folder_month("file_path", service))
-    return with_fields(placed).withColumns(typed_fields(service.csv_schema))
+    return parse_lines(lines.withColumns(folder_month("file_path", service)), service.csv_schema)
 
 
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
     """The zones of the archived releases, with their ``release_no`` and ``line_no``."""
     unterminated = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
-    parsed = with_fields(data_lines(unterminated, "release_no"))
-    return parsed.withColumns(typed_fields(ZONE_SCHEMA)).drop("line_text", "fields")
+    zones = parse_lines(data_lines(unterminated, "release_no"), ZONE_SCHEMA)
+    return zones.drop("line_text", "fields")

@@ -6,25 +6,33 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill import storage
 from ridemill.schemas import INT, Service, schema_of
-from ridemill.session import shuffle_tasks, small_frame
-from ridemill.sources.csv_files import folder_month
+from ridemill.session import concurrently, shuffle_tasks, small_frame
+from ridemill.sources.csv_lines import folder_month
 from ridemill.sources.partitions import gathered, overwrite_partitions
 
 MONTH_COLUMNS = ("lake_year", "lake_month")
 
+_NAMED_FOLDER = "{}/lake_year={}/lake_month={}"
+_PLAIN_FOLDER = "{}/{:04}/{:02}"
+
 
 @dataclass(frozen=True)
 class Lake:
-    """The folders ``<root>/<service>/lake_year=<year>/lake_month=<month>``."""
+    """The folders ``<root>/<service>/lake_year=<year>/lake_month=<month>``.
+
+    With ``plain_folders``, a service is written as ``<root>/<service>/<YYYY>/<MM>`` instead. Every
+    reader takes both layouts, and replaced months follow the one that their service has.
+    """
 
     spark: SparkSession
     root: str
+    plain_folders: bool = False
 
     @classmethod
     def for_output(cls, spark: SparkSession, root: str | None = None) -> Lake:
@@ -51,38 +59,61 @@ class Lake:
         self.claim(service, "batch-load")
         writer = rows.write.partitionBy(*MONTH_COLUMNS).option("partitionOverwriteMode", "static")
         writer.parquet(self.path(service), mode="overwrite" if overwrite else "errorifexists")
+        if self.plain_folders:
+            for pattern, digits in (("*/lake_month=*", 2), ("lake_year=*", 4)):
+                for folder in storage.find(self.spark, f"{self.path(service)}/{pattern}"):
+                    parent, number = folder.rpartition("/")[0], folder.rpartition("=")[2]
+                    storage.move(self.spark, folder, f"{parent}/{number.zfill(digits)}")
 
     def replace_months(self, service: Service, rows: DataFrame) -> None:
         """Replace or create the months that ``rows`` has rows for; other files stay as they are."""
         self.claim(service, "batch-load")
-        overwrite_partitions(rows, self.path(service), *MONTH_COLUMNS)
+        if not self._is_plain(service):
+            overwrite_partitions(rows, self.path(service), *MONTH_COLUMNS)
+            return
+        with storage.temporary_table(rows, "lake-months", *MONTH_COLUMNS) as staged:
+
+            def replace_month(month: Row) -> None:
+                own = staged.where("lake_year = {} AND lake_month = {}".format(*month))
+                folder = _PLAIN_FOLDER.format(self.path(service), *month)
+                own.drop(*MONTH_COLUMNS).write.parquet(folder, mode="overwrite")
+
+            months = staged.select(*MONTH_COLUMNS).distinct().collect()
+            concurrently(self.spark, replace_month, months)
 
     def read(self, service: Service, schema: StructType | None = None) -> DataFrame:
         """All rows with their year and month, through a fixed schema or the files' own."""
         reader = self.spark.read if schema is None else self.spark.read.schema(_with_month(schema))
+        if self._is_plain(service):
+            return _read_folders(reader, service, self.path(service))
         return reader.parquet(self.path(service))
 
     def trips(self, service: Service) -> DataFrame:
         """All rows as in the service's source table, however the lake was filled.
 
-        This also reads plain ``YYYY/MM`` folders and the subfolders of streamed loads. Rows that
-        came from CSV exports carry no ``file_month``, and get that of their folder.
+        Rows that came from CSV exports carry no ``file_month``, and get that of their folder.
         """
         reader = self.spark.read.schema(service.table_schema)
-        rows = reader.parquet(self.path(service), recursiveFileLookup=True)
-        dated = rows.withColumns(folder_month("_metadata.file_path", service))
+        dated = _read_folders(reader, service, self.path(service))
         filled = dated.withColumn("file_month", F.coalesce("file_month", folder_date()))
         return filled.drop(*MONTH_COLUMNS)
 
     def read_months(self, service: Service, months: Iterable[date]) -> DataFrame:
         """The rows of some months, without listing any other folder; absent months give none."""
-        root = self.path(service)
-        wanted = (f"{root}/lake_year={month.year}/lake_month={month.month}" for month in months)
+        wanted = (
+            layout.format(self.path(service), month.year, month.month)
+            for month in months
+            for layout in (_NAMED_FOLDER, _PLAIN_FOLDER)
+        )
         folders = [folder for folder in wanted if storage.exists(self.spark, folder)]
         schema = _with_month(service.schema)
         if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+        return _read_folders(self.spark.read.schema(schema), service, *folders)
+
+    def _is_plain(self, service: Service) -> bool:
+        years = storage.list_names(self.spark, self.path(service))
+        return any(map(str.isdecimal, years)) if years else self.plain_folders
 
 
 def by_file_month(trips: DataFrame) -> DataFrame:
@@ -115,5 +146,10 @@ def spread_by_month(rows: DataFrame, files_per_month: int | None = None) -> Data
     return dealt.repartitionById(tasks, "_task").drop("_task")
 
 
+def _read_folders(reader: DataFrameReader, service: Service, *folders: str) -> DataFrame:
+    rows = reader.parquet(*folders, recursiveFileLookup=True)
+    return rows.withColumns(folder_month("_metadata.file_path", service))
+
+
 def _with_month(schema: StructType) -> StructType:
     return schema_of(*schema, **dict.fromkeys(MONTH_COLUMNS, INT))

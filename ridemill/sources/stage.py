@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ridemill.schemas import Service
 from ridemill.sources.parquet_files import read_by_name
+from ridemill.sources.partitions import in_partitions
 from ridemill.storage import list_names
 
 
@@ -35,13 +38,12 @@ class Stage:
 
     def files(self, service: Service) -> dict[date, str]:
         """The path of each of the service's files that has arrived, by month."""
-        pattern = re.compile(rf"{service.name}_(?:\w+_)?(\d{{4}}-\d\d)(-\d\d)?\.parquet")
         paths = {}
-        for name in filter(None, map(pattern.fullmatch, list_names(self.spark, self.root))):
-            month = date.fromisoformat(name[1] + (name[2] or "-01"))
-            if month in paths:
-                raise ValueError(f"{name[0]} is for the same month as {paths[month]}")
-            paths[month] = f"{self.root}/{name[0]}"
+        for name in list_names(self.spark, self.root):
+            if month := month_named(name, service):
+                if month in paths:
+                    raise ValueError(f"{name} is for the same month as {paths[month]}")
+                paths[month] = f"{self.root}/{name}"
         return paths
 
     def read(self, service: Service, months: Iterable[date]) -> DataFrame:
@@ -49,13 +51,39 @@ class Stage:
         arrived = self.files(service)
         paths = [arrived.get(month, self.path(service, month)) for month in months]
         rows = read_by_name(self.spark, paths, service.schema)
-        return rows.withColumn("file_month", _month_in("source_file", service)).drop("source_file")
+        month = _month_in(_stem_in("source_file", service))
+        return rows.withColumn("file_month", month).drop("source_file")
 
     def stream(self, service: Service) -> DataFrame:
-        """The rows of the service's files as they arrive, read with its fixed schema."""
+        """The rows of the service's files as they arrive, read with its fixed schema.
+
+        Two files of one month are refused. To be sure of that while it runs, the stream only takes
+        new months, named like the latest at its start. Any other file stops it before a row of it
+        is stored, and is taken after a restart unless it is a twin.
+        """
+        files = self.files(service)
+        stems = [PurePosixPath(path).stem for _, path in sorted(files.items())]
+        words = stems[-1].rpartition("_")[0] if stems else service.name
+        stem, month = F.col("_stem"), _month_in(F.col("_stem"))
+        usual = F.concat(F.lit(f"{words}_"), F.regexp_replace(month.cast("string"), "-01$", ""))
+        is_alone = stem.isin(stems) | (stem == usual) & ~in_partitions("file_month", files)
+        refusal = F.raise_error(F.concat(stem, F.lit(" may be for the same month as another file")))
+
         reader = arriving_files(self.spark, self.max_batch_bytes).schema(service.schema)
-        rows = reader.parquet(f"{self.root}/{service.name}_*.parquet")
-        return rows.withColumn("file_month", _month_in("_metadata.file_path", service))
+        return (
+            reader.parquet(f"{self.root}/{{{','.join(service.file_prefixes)}}}_*.parquet")
+            .withColumn("_stem", _stem_in("_metadata.file_path", service))
+            .withColumn("file_month", month)
+            .where(F.when(is_alone, True).otherwise(refusal))
+            .drop("_stem")
+        )
+
+
+def month_named(name: str, service: Service) -> date | None:
+    """The month of one of the service's Parquet files, or ``None`` for any other name."""
+    prefixes = "|".join(service.file_prefixes)
+    parts = re.fullmatch(rf"(?:{prefixes})_(?:\w+_)?(\d{{4}}-\d\d)(-\d\d)?\.parquet", name)
+    return parts and date.fromisoformat(parts[1] + (parts[2] or "-01"))
 
 
 def arriving_files(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
@@ -69,6 +97,15 @@ def arriving_files(spark: SparkSession, max_batch_bytes: int | None = None) -> D
     return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
 
-def _month_in(file_path: str, service: Service) -> Column:
-    stem = F.substring_index(F.substring_index(file_path, f"/{service.name}_", -1), ".parquet", 1)
+def _stem_in(file_path: str, service: Service) -> Column:
+    """The monthly file's name without its ending, from the last of its prefixes in a path."""
+    tails = (
+        F.concat(F.lit(f"{prefix}_"), F.substring_index(file_path, f"/{prefix}_", -1))
+        for prefix in service.file_prefixes
+    )
+    shortest = reduce(lambda a, b: F.when(F.length(a) <= F.length(b), a).otherwise(b), tails)
+    return F.substring_index(shortest, ".parquet", 1)
+
+
+def _month_in(stem: Column) -> Column:
     return F.substring_index(stem, "_", -1).cast("date")

@@ -8,12 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from ridemill.functions.amounts import to_amount, total
-from ridemill.functions.clock import MINUTE, as_utc_instant, day_of, hour_of, month_of
+from ridemill.functions.clock import MINUTE, day_of, duration, hour_of, month_of
 from ridemill.operators.intervals import merge_sessions, sessionize
-from ridemill.schemas import BIGINT, HVFHV, TEXT, TIME, schema_of
+from ridemill.operators.joins import broadcast_if_small
+from ridemill.operators.unions import union_by_name
+from ridemill.schemas import BIGINT, DATE, HVFHV, TEXT, TIME, schema_of
 from ridemill.sources.partitions import gathered
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
+from ridemill.storage import temporary_table
 from ridemill.streaming.control import start
 
 HOURLY_DEMAND = "hourly_zone_demand"
@@ -22,51 +25,49 @@ BASE_SESSIONS = "base_sessions"
 
 # A file may report pickups from this many days before its month.
 MAX_LATE_DAYS = 35
-# Parts of one file may come in different batches, so the watermark also spans its longest month.
-_WATERMARK = f"{MAX_LATE_DAYS + 31} days"
 
 SESSION_GAP_SECONDS = 30 * MINUTE
-_SESSION_SHARDS = 16
 
+_BASE = "dispatching_base_num"
 _DEMAND_SCHEMA = schema_of(
     pulocationid=BIGINT, hour_start=TIME, trips=BIGINT, fare_sum=DecimalType(38, 2)
 )
 _SESSION_SCHEMA = schema_of(
     dispatching_base_num=TEXT, session_start=TIME, session_end=TIME, trips=BIGINT
 )
+_SESSION_CHANGES = schema_of(*_SESSION_SCHEMA[:3], events=BIGINT, end_month=DATE, sign=BIGINT)
 
 
 def start_hourly_demand(
     warehouse: Warehouse, stage: Stage, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Count pickups and fares per zone and hour, for files that arrive in month order.
+    """Count pickups and fares per zone and hour, in whatever order the files arrive.
 
-    Rows with an implausible clock go to a side table before the watermark sees them: one pickup
-    dated decades ahead would otherwise close every open hour. Hours that no later file can reach
-    leave the state store.
+    Each batch is reduced to hourly subtotals, and the months that it touches are summed again from
+    those of all batches. So the stream keeps no state, and no row is ever too late. Rows with an
+    implausible clock go to a side table, which also keeps a file to three months of the table.
     """
-    rides = stage.stream(HVFHV)
-    plausible = _has_plausible_clock()
-    hourly = (
-        rides.where(plausible)
-        .withColumn("hour_start", hour_of("pickup_datetime"))
-        .withColumn("event_time", as_utc_instant("hour_start"))
-        .withWatermark("event_time", _WATERMARK)
-        .groupBy(F.window("event_time", "1 hour"), "pulocationid", "hour_start")
-        .agg(F.count("*").alias("trips"), total(to_amount("base_passenger_fare")).alias("fare_sum"))
-        .select(*_DEMAND_SCHEMA.names, month_of("hour_start").alias("pickup_month"))
-    )
+    rides, plausible = stage.stream(HVFHV), _has_plausible_clock()
 
-    def latest_figures(updates: DataFrame) -> DataFrame:
-        return updates.groupBy("pickup_month", "pulocationid", "hour_start").agg(
-            *(F.max_by(name, "batch_id").alias(name) for name in ("trips", "fare_sum"))
-        )
+    def summed(figures: DataFrame) -> DataFrame:
+        by_hour = figures.groupBy("pickup_month", "pulocationid", "hour_start")
+        return by_hour.agg(F.sum("trips").alias("trips"), total("fare_sum").alias("fare_sum"))
 
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        by_month = gathered(updates, "pickup_month")
-        warehouse.merge(HOURLY_DEMAND, by_month, batch_id, "pickup_month", latest_figures)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        subtotals = gathered(summed(batch), "pickup_month")
+        warehouse.merge(HOURLY_DEMAND, subtotals, batch_id, "pickup_month", summed)
 
-    counting = hourly.writeStream.outputMode("update").foreachBatch(upsert)
+    counting = (
+        rides.where(plausible)
+        .select(
+            month_of("pickup_datetime").alias("pickup_month"),
+            "pulocationid",
+            hour_of("pickup_datetime").alias("hour_start"),
+            F.lit(1).alias("trips"),
+            to_amount("base_passenger_fare").alias("fare_sum"),
+        )
+        .writeStream.foreachBatch(add)
+    )
     setting_aside = rides.where(~plausible).writeStream.format("parquet")
     setting_aside = setting_aside.option("path", warehouse.path(SET_ASIDE))
     return [
@@ -95,20 +96,22 @@ def start_base_sessions(
 
     A pickup counts however late it is, and may join two sessions, so ``session_window`` with its
     watermark does not fit. Each batch is reduced to its own sessions, and these are merged with
-    those of earlier batches; trips are never read twice.
+    the stored ones of the same base and days. The journal gets what that adds and removes, and only
+    the months in which such a session ends are written again.
     """
-    base = ["dispatching_base_num"]
-
-    def joined(sessions: DataFrame) -> DataFrame:
-        merged = merge_sessions(sessions, [*base, "shard"], gap_seconds)
-        return merged.withColumnRenamed("events", "trips")
+    journal = warehouse.journal(BASE_SESSIONS, "end_month")
 
     def merge(rides: DataFrame, batch_id: int) -> None:
-        sessions = sessionize(rides, base, "pickup_datetime", gap_seconds)
-        sharded = sessions.withColumn("shard", F.pmod(F.hash(*base), _SESSION_SHARDS))
-        warehouse.merge(BASE_SESSIONS, sharded, batch_id, "shard", joined)
-
-    pickups = stage.stream(HVFHV).select(*base, "pickup_datetime").dropna()
+        sessions = sessionize(rides, [_BASE], "pickup_datetime", gap_seconds)
+        with temporary_table(sessions, "new-sessions") as new:
+            earlier = journal.read(_SESSION_CHANGES, batch_id - 1)
+            with temporary_table(_sessions_near(new, earlier, gap_seconds), "sessions") as near:
+                merged = merge_sessions(union_by_name([new, near]), [_BASE], gap_seconds)
+                signed = [merged.withColumn("sign", F.lit(1)), near.withColumn("sign", F.lit(-1))]
+                changes = gathered(_net(union_by_name(signed)), "end_month")
+                warehouse.merge(BASE_SESSIONS, changes, batch_id, "end_month", _standing_sessions)
+
+    pickups = stage.stream(HVFHV).select(_BASE, "pickup_datetime").dropna()
     return [start(pickups.writeStream.foreachBatch(merge), warehouse.root, BASE_SESSIONS, every)]
 
 
@@ -117,6 +120,31 @@ def base_sessions(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_or_empty(BASE_SESSIONS, _SESSION_SCHEMA)
 
 
+def _sessions_near(new: DataFrame, changes: DataFrame, gap_seconds: int) -> DataFrame:
+    """The standing sessions on the days that a new one of their base reaches, gap included."""
+
+    def by_day(sessions: DataFrame, margin: int) -> DataFrame:
+        first = day_of(F.col("session_start") - duration(margin))
+        last = day_of(F.col("session_end") + duration(margin))
+        days = F.sequence(F.unix_date(first), F.unix_date(last))
+        return sessions.withColumn("day", F.explode(days))
+
+    busy_days = broadcast_if_small(by_day(new, gap_seconds).select(_BASE, "day").distinct())
+    near = by_day(changes, 0).join(busy_days, [_BASE, "day"], "semi")
+    return _net(near.drop("day").distinct())
+
+
+def _net(changes: DataFrame) -> DataFrame:
+    """The sessions whose additions, with ``sign`` 1, and removals, with -1, do not cancel out."""
+    dated = changes.withColumn("end_month", month_of("session_end"))
+    by_session = dated.groupBy(_BASE, "session_start", "session_end", "events", "end_month")
+    return by_session.agg(F.sum("sign").alias("sign")).where("sign != 0")
+
+
+def _standing_sessions(changes: DataFrame) -> DataFrame:
+    return _net(changes).withColumnRenamed("events", "trips").drop("sign")
+
+
 def _has_plausible_clock() -> Column:
     earliest = F.date_sub(month_of("file_month"), MAX_LATE_DAYS)
     in_range = day_of("pickup_datetime").between(earliest, F.last_day("file_month"))

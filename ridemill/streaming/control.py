@@ -9,10 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 _POLL_SECONDS = 1
 
 
-class LateRowsDropped(RuntimeError):
-    """Rows arrived behind the watermark, so a table is missing them."""
-
-
 def start(writer: DataStreamWriter, root: str, name: str, every: str | None) -> StreamingQuery:
     """Start a query whose checkpoint lies beside its output, in ``<root>/checkpoints/<name>``.
 
@@ -24,23 +20,11 @@ def start(writer: DataStreamWriter, root: str, name: str, every: str | None) ->
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for queries to end. If one fails or drops late rows, stop all of them and raise."""
+    """Wait for queries to end. If one fails, stop all of them and raise."""
     running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            for query in queries:
-                _raise_on_late_rows(query)
     finally:
         for query in queries:
             query.stop()
-
-
-def _raise_on_late_rows(query: StreamingQuery) -> None:
-    dropped = sum(
-        state.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for state in progress.stateOperators
-    )
-    if dropped:
-        raise LateRowsDropped("a file arrived after its hours were closed; rebuild the table")

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from ridemill.operators.unions import union_by_name
 from ridemill.quality.csv_audit import load_checked_lines, quarantined_lines
 from ridemill.schemas import TAXIS, TEXT, TIME, Service, schema_of
-from ridemill.sources.csv_files import path_within
+from ridemill.sources.csv_files import numbered, placed
+from ridemill.sources.csv_lines import data_lines, path_within
 from ridemill.sources.lake import Lake
 from ridemill.sources.parquet_files import read_if_present
 from ridemill.sources.stage import Stage, arriving_files
@@ -46,10 +47,12 @@ def start_csv_ingest(
     """
 
     def start_service(service: Service) -> StreamingQuery:
-        def load(lines: DataFrame, batch_id: int) -> None:
-            load_checked_lines(lines.hint("rebalance"), service, lake, batch_id)
+        def load(batch: DataFrame, batch_id: int) -> None:
+            lines = _export_lines(batch, service).hint("rebalance")
+            load_checked_lines(lines, service, lake, batch_id)
 
-        arriving = _arriving_lines(arriving_files(lake.spark, max_batch_bytes), raw_root, service)
+        reader = arriving_files(lake.spark, max_batch_bytes)
+        arriving = placed(reader.text(f"{raw_root}/{service.name}/*/*", recursiveFileLookup=True))
         return start(arriving.writeStream.foreachBatch(load), lake.root, service.name, every)
 
     for service in services:
@@ -76,26 +79,11 @@ def ingest_ledger(lake: Lake, services: Sequence[Service] = TAXIS) -> DataFrame:
     )
 
 
-def _arriving_lines(reader: DataStreamReader, raw_root: str, service: Service) -> DataFrame:
-    """The data lines of arriving exports, with paths written ``raw/<service>/<YYYY>/<MM>/<name>``.
-
-    The text source cannot tell a file's first line from a repeated header. The CSV source can, so
-    it reads each line as one unquoted field; should a line hold the stand-in separator after all,
-    it comes back whole as a corrupt record.
-    """
-    lines = reader.csv(
-        f"{raw_root}/{service.name}/*/*",
-        schema_of(field=TEXT, whole_line=TEXT),
-        header=True,
-        sep="\x01",
-        quote="",
-        columnNameOfCorruptRecord="whole_line",
-        recursiveFileLookup=True,
-    )
-    export = F.substring_index(path_within("_metadata.file_path", service), "/", 3)
+def _export_lines(batch: DataFrame, service: Service) -> DataFrame:
+    """The data lines of a batch of files, with paths as ``raw/<service>/<YYYY>/<MM>/<name>``."""
+    export = F.substring_index(path_within("file_path", service), "/", 3)
     # The path is a URI, in which a plus sign stands for itself and not for a space.
     spelled_out = F.url_decode(F.replace(export, F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        F.concat(F.lit(f"raw/{service.name}/"), spelled_out).alias("file_path"),
-        F.coalesce("whole_line", "field").alias("line_text"),
+    return data_lines(numbered(batch)).select(
+        F.concat(F.lit(f"raw/{service.name}/"), spelled_out).alias("file_path"), "line_text"
     )

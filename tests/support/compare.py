@@ -4,6 +4,7 @@ import io
 import math
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 
@@ -25,6 +26,8 @@ _SPARK_TYPE_NAMES = {
     "timestamp": "timestamp_ntz",
 }
 
+_printing = Lock()
+
 
 def run_sql(data_dir, statement):
     """The (name, Spark type) columns and the rows of a DuckDB statement over a folder's tables."""
@@ -57,7 +60,7 @@ def values_of(frame, *columns):
 
 def plan_of(frame):
     """The physical plan, as ``explain`` prints it in its formatted mode."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _printing, redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 

@@ -103,9 +103,10 @@ def zone_file(path, zones=ZONES):
     return str(path)
 
 
-def export(raw_root, service, folder, lines, name="trips.csv.gz"):
+def export(raw_root, service, folder, lines, name="trips.csv.gz", header=None):
     """Write a gzip CSV export, with its header, into the folder ``YYYY/MM``."""
     path = Path(raw_root) / service.name / folder / name
     path.parent.mkdir(parents=True, exist_ok=True)
-    text = "".join(f"{line}\n" for line in [",".join(service.csv_schema.names), *lines])
+    header = ",".join(service.csv_schema.names) if header is None else header
+    text = "".join(f"{line}\n" for line in [header, *lines])
     path.write_bytes(gzip.compress(text.encode()))

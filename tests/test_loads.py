@@ -1,5 +1,6 @@
 """Batch loads into the lake and the warehouse, with reruns and stops."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -124,6 +125,19 @@ def test_sql_reads_a_lake_of_plain_year_and_month_folders(lake):
     assert rows_of(answer) == [(name, at("2019-01-10 08:00")) for name in ("green", "yellow")]
 
 
+def test_a_lake_of_plain_folders_is_written_reloaded_and_read_by_month(spark, lake, raw_root):
+    trips = trips_frame(spark, GREEN, [trip(GREEN), trip(GREEN, file_month=FEBRUARY)])
+    lake_loads.copy_to_lake(replace(lake, plain_folders=True), GREEN, trips)
+    export(raw_root, GREEN, "2019/02", lines(GREEN, 1, 2))
+    lake_loads.reload_months(lake, GREEN, raw_root, [FEBRUARY])
+
+    assert sorted(data_files(lake.path(GREEN))) == ["2019/01", "2019/02"]
+    totals = lake_views.month_totals(lake, [GREEN], [JANUARY, FEBRUARY, MARCH])
+    assert values_of(totals, "file_month", "row_count") == [(JANUARY, 1), (FEBRUARY, 2), (MARCH, 0)]
+    origins = rows_of(lake_views.month_origins(lake, GREEN))
+    assert origins == [(JANUARY, "parquet", 1, 10), (FEBRUARY, "csv", 2, 3)]
+
+
 def test_compaction_moves_rows_to_their_pickup_month_and_loses_none(spark, lake, tmp_path):
     pickups = ["2019-01-10 08:00"] * 60 + ["2018-12-31 23:59", None]
     trips = trips_frame(spark, YELLOW, [trip(YELLOW, pickup) for pickup in pickups])

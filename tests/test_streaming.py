@@ -15,7 +15,7 @@ from ridemill.schemas import FHV, GREEN, HVFHV, YELLOW
 from ridemill.sources.warehouse import Warehouse
 from ridemill.storage import ClaimedByAnother
 from ridemill.streaming import activity, loads, models
-from ridemill.streaming.control import LateRowsDropped, await_all
+from ridemill.streaming.control import await_all
 from tests.support.compare import assert_same_frames, rows_of, values_of
 from tests.support.faults import stopped_after
 from tests.support.tables import (
@@ -25,10 +25,12 @@ from tests.support.tables import (
     UNKNOWN_ZONE,
     at,
     csv_line,
+    data_files,
     deliver,
     export,
     trip,
     trips_frame,
+    write_parquet,
     zones_frame,
 )
 
@@ -55,6 +57,26 @@ def test_a_stream_refuses_a_table_that_batch_loads_fill(warehouse, stage):
         loads.start_table_load(warehouse, stage, GREEN)
 
 
+def test_a_stream_refuses_a_second_file_for_a_month_at_its_start_and_later(warehouse, stage):
+    def publish(name):
+        write_parquet(f"{stage.root}/.part", HVFHV.schema, [trip(HVFHV)])
+        Path(stage.root, ".part").rename(f"{stage.root}/{name}.parquet")
+
+    publish("fhvhv_tripdata_2019-01")
+    (query,) = loads.start_table_load(warehouse, stage, HVFHV, every="200 milliseconds")
+    try:
+        publish("fhvhv_tripdata_2019-02")
+        query.processAllAvailable()
+        publish("hvfhv_2019-02")
+        with pytest.raises(Exception, match="same month"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    with pytest.raises(ValueError, match="same month"):
+        loads.start_table_load(warehouse, stage, HVFHV)
+    assert values_of(warehouse.trips(HVFHV), "file_month") == [JANUARY, FEBRUARY]
+
+
 def test_a_backlog_is_taken_in_batches_of_limited_size(warehouse, stage):
     for month in (JANUARY, FEBRUARY, MARCH):
         deliver(stage, GREEN, month, [trip(GREEN)])
@@ -81,7 +103,7 @@ def test_every_csv_line_lands_once_in_the_lake_or_the_quarantine(lake, raw_root)
     export(raw_root, GREEN, "2020/01", [good, good, "", header, "cut\x01short"], "a b+c.csv.gz")
     with stopped_after(loads, "load_checked_lines"):
         await_all(loads.start_csv_ingest(lake, raw_root, [GREEN]))
-    export(raw_root, GREEN, "2020/01", [good + ","], "d.csv.gz")
+    export(raw_root, GREEN, "2020/01", [good + "," * 120_000], "d.csv.gz", header="")
     await_all(loads.start_csv_ingest(lake, raw_root, [GREEN]))
 
     assert rows_of(loads.ingest_ledger(lake, [GREEN])) == [
@@ -135,28 +157,30 @@ def test_the_streamed_mart_takes_back_restated_trips(spark, warehouse, stage):
     assert_same_frames(stored_mart(warehouse), revenue_mart(taxi_facts_from_raw(*raw, zones)))
 
 
-def test_hourly_demand_sets_wrong_clocks_aside_and_forgets_closed_hours(warehouse, stage):
+def test_hourly_demand_sets_wrong_clocks_aside_and_counts_files_in_any_order(warehouse, stage):
     def count(month, *pickups):
         deliver(stage, HVFHV, month, [trip(HVFHV, pickup) for pickup in pickups])
         counting, _ = queries = activity.start_hourly_demand(warehouse, stage)
         await_all(queries)
-        return counting.lastProgress.stateOperators[0].numRowsTotal
+        assert not counting.lastProgress.stateOperators
 
     count(JANUARY, "2019-01-01 00:30", "2019-01-31 23:59:59", "2088-01-01", None)
     count(FEBRUARY, "2019-01-01 00:59:59.5", "2018-12-28", "2018-12-27 23:59:59")
-    open_hours = count(date(2019, 9, 1), "2019-09-30 10:00")
+    count(date(2019, 9, 1), "2019-09-30 10:00")
+    with stopped_after(Warehouse, "merge"):
+        count(MARCH, "2019-03-05", "2019-01-31 23:00")
+    count(date(1960, 1, 1), "1960-01-02")
 
     assert values_of(activity.hourly_demand(warehouse), "hour_start", "trips", "fare_sum") == [
+        (at("1960-01-02 00:00"), 1, 10),
         (at("2018-12-28 00:00"), 1, 10),
         (at("2019-01-01 00:00"), 2, 20),
-        (at("2019-01-31 23:00"), 1, 10),
+        (at("2019-01-31 23:00"), 2, 20),
+        (at("2019-03-05 00:00"), 1, 10),
         (at("2019-09-30 10:00"), 1, 10),
     ]
     set_aside = values_of(activity.set_aside_rides(warehouse), "pickup_datetime")
     assert set_aside == [None, at("2018-12-27 23:59:59"), at("2088-01-01")]
-    assert open_hours == 1
-    with pytest.raises(LateRowsDropped):
-        count(MARCH, "2019-03-05")
 
 
 def test_a_late_pickup_joins_two_sessions(warehouse, stage):
@@ -173,3 +197,17 @@ def test_a_late_pickup_joins_two_sessions(warehouse, stage):
         (at("2019-01-10 08:00"), at("2019-01-10 09:00"), 4),
         (at("2019-01-10 09:30:01"), at("2019-01-10 09:30:01"), 1),
     ]
+
+
+def test_sessions_join_across_a_months_end_and_other_months_stay_untouched(warehouse, stage):
+    def track(month, *pickups):
+        deliver(stage, HVFHV, month, [trip(HVFHV, pickup) for pickup in pickups])
+        await_all(activity.start_base_sessions(warehouse, stage))
+        return data_files(warehouse.path(activity.BASE_SESSIONS))["end_month=2018-11-01"]
+
+    november = track(JANUARY, "2018-11-05", "2019-01-31 23:50", "2019-02-01 00:40")
+    assert track(FEBRUARY, "2019-02-01 00:20") == track(MARCH, "2019-01-31 23:50") == november
+    assert rows_of(activity.base_sessions(warehouse).drop("dispatching_base_num")) == [
+        (at("2018-11-05"), at("2018-11-05"), 1),
+        (at("2019-01-31 23:50"), at("2019-02-01 00:40"), 4),
+    ]
