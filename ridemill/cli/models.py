@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Sequence
 from datetime import date
 
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import DecimalType
 
 from ridemill.cli.common import (
+    RAW_HELP,
     STAGE_HELP,
     WAREHOUSE_HELP,
     Commands,
@@ -18,13 +20,16 @@ from ridemill.cli.common import (
     show,
 )
 from ridemill.functions.amounts import CENTS
-from ridemill.plans import queries
-from ridemill.plans.build import build_and_check, build_summary, declared_models
+from ridemill.plans import queries, restatement
+from ridemill.plans.build import SOURCES, SUMMARY, build_and_check, declared_models
+from ridemill.plans.catalog_build import build_in_catalog, check_catalog, stale_tables
 from ridemill.plans.flow import stage_to_revenue
 from ridemill.plans.incremental_facts import merge_deliveries
 from ridemill.schedule import schedule_for
 from ridemill.schemas import TAXIS
-from ridemill.sources.csv_files import read_zone_list
+from ridemill.sources.catalog import Catalog
+from ridemill.sources.csv_files import read_export_lines, read_zone_list
+from ridemill.sources.csv_lines import parse_lines
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
 from ridemill.storage import temporary_table
@@ -44,6 +49,19 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--database", help="also register the tables in this catalog database")
     parser.add_argument("--no-summary", action="store_true", help="skip counting the views' rows")
 
+    parser = add_command(commands, build_catalog)
+    parser.add_argument("--source-database", required=True, help="holds the source tables")
+    parser.add_argument("--target-database", required=True, help="gets the views and tables")
+    parser.add_argument(
+        "--source-tables",
+        nargs="+",
+        default=[],
+        type=_table_name,
+        metavar="SOURCE=TABLE",
+        help=f"other names for {', '.join(SOURCES)}",
+    )
+    parser.add_argument("--dry-run", action="store_true", help="only name the stale tables")
+
     parser = add_command(commands, check, source=SOURCE_HELP)
     parser.add_argument("--all-models", action="store_true", help="more checks than a build runs")
 
@@ -60,6 +78,7 @@ def add_commands(commands: Commands) -> None:
         target=TARGET_HELP,
     )
     add_command(commands, refresh_mart, source=SOURCE_HELP, target=TARGET_HELP)
+    add_command(commands, restate, source=RAW_HELP, warehouse=WAREHOUSE_HELP)
 
 
 def build(
@@ -74,18 +93,32 @@ def build(
     no_summary: bool,
 ) -> None:
     """Build the models in dependency order and run their checks."""
-    models, report = build_and_check(
-        Warehouse(spark, source),
-        Warehouse(spark, target, database),
-        select,
-        sample_rows,
-        DecimalType(precision, scale),
-    )
+    tables, output = Warehouse(spark, source), Warehouse(spark, target, database)
+    amount_type = DecimalType(precision, scale)
+    report = build_and_check(tables, output, select, sample_rows, amount_type, not no_summary)
     if not no_summary:
-        show(build_summary(models, report))
+        show(output.read(SUMMARY))
     deliver_report(report)
 
 
+def build_catalog(
+    spark: SparkSession,
+    source_database: str,
+    target_database: str,
+    source_tables: Sequence[tuple[str, str]],
+    dry_run: bool,
+) -> None:
+    """Store the views in a catalog database, rebuild its stale tables and run the checks."""
+    source = Catalog(spark, source_database, dict(source_tables))
+    target = Catalog(spark, target_database)
+    if dry_run:
+        print("stale:", *stale_tables(source, target))
+        return
+    print("rebuilt:", *build_in_catalog(source, target))
+    with temporary_table(check_catalog(target), "check-report") as report:
+        deliver_report(report)
+
+
 def check(spark: SparkSession, source: str, all_models: bool) -> None:
     """Run the declared checks on the models of the source tables, without publishing them."""
     run = queries.dq_report_all_models if all_models else queries.dq_report
@@ -120,3 +153,21 @@ def merge_facts(spark: SparkSession, stage: str, source: str, target: str) -> No
 def refresh_mart(spark: SparkSession, source: str, target: str) -> None:
     """Add new monthly files to the stored revenue mart, and show what the newest changed."""
     show(queries.monthly_revenue_incremental_refresh(spark, source, target))
+
+
+def restate(spark: SparkSession, source: str, warehouse: str) -> None:
+    """Replace monthly files by their reissued CSV exports, and correct the trip facts."""
+    tables = Warehouse(spark, warehouse)
+    exports = {
+        service: parse_lines(read_export_lines(spark, source, service), service.csv_schema)
+        for service in TAXIS
+    }
+    restatement.restate(tables, restatement.as_reissues(exports), tables.zones())
+    show(restatement.reissue_log(tables).orderBy("run", "service", "file_month", ascending=False))
+
+
+def _table_name(setting: str) -> tuple[str, str]:
+    source, _, table = setting.partition("=")
+    if source not in SOURCES or not table:
+        raise argparse.ArgumentTypeError(f"write SOURCE=TABLE with one of {', '.join(SOURCES)}")
+    return source, table

@@ -16,7 +16,12 @@ _EXACT_DIGITS = 15
 
 
 def to_amount(column: str, amount_type: DecimalType = CENTS) -> Column:
-    """Round a double, as written in decimal, half away from zero; null if it cannot fit.
+    """Round a double, as written in decimal, half away from zero; null if it cannot fit."""
+    return F.expr(amount_expression(column, amount_type))
+
+
+def amount_expression(column: str, amount_type: DecimalType = CENTS) -> str:
+    """``to_amount`` as SQL text.
 
     Spark's cast prints every double and parses the text. Nearly all amounts are a whole number of
     cents already, and scaling that number gives the same decimal in well under half the time.
@@ -24,14 +29,12 @@ def to_amount(column: str, amount_type: DecimalType = CENTS) -> Column:
     value, target, scale = quoted(column), amount_type.simpleString(), amount_type.scale
     digits = min(_EXACT_DIGITS, amount_type.precision)
     units = f"rint({value} * 1e{scale})"
-    return F.expr(
-        f"""
+    return f"""
         CASE WHEN abs({units}) < 1e{digits} AND {units} / 1e{scale} = {value}
             THEN CAST(CAST(bigint({units}) AS DECIMAL({digits})) * 1e-{scale}BD AS {target})
             ELSE try_cast({value} AS {target})
         END
-        """
-    )
+    """
 
 
 def to_whole_number(value: ColumnOrName) -> Column:

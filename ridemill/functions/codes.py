@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def surrogate_key(*parts: ColumnOrName) -> Column:
     return F.md5(F.concat_ws("-", *texts))
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of some columns. Unlike Spark's own, it tells which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def decode(code: ColumnOrName, labels: Mapping[int, str], default: str) -> Column:
     """The label of a code, or ``default`` for a null or unlisted code."""
     code = as_column(code)

@@ -10,10 +10,12 @@ from ridemill.functions import ColumnOrName, as_column
 from ridemill.functions.amounts import to_whole_number
 from ridemill.schemas import BIGINT, DOUBLE, TEXT, TIME
 
+DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
+
 # How each type must be written. Spark's casts alone also take padding, "5d" or a bare year.
 _SPELLINGS = {
     BIGINT: r"\A[+-]?[0-9]++\z",
-    DOUBLE: r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z",
+    DOUBLE: DECIMAL_NUMBER,
     TIME: r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 

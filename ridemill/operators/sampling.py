@@ -7,12 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemill.functions.codes import row_hash
+from ridemill.operators.dedup import keep_least
 from ridemill.operators.joins import broadcast_if_small, join_null_safe
 from ridemill.operators.percentiles import histogram
-from ridemill.storage import materialize
+from ridemill.storage import materialize, temporary_table
 
 # The leading bits of a row's ticket that name its bin.
 _BIN_BITS = 12
+# The copies of one row are numbered in runs of this length, so that no array grows with them.
+_COPIES_AT_ONCE = 1 << 16
 
 
 def stratified_sample(
@@ -50,3 +54,25 @@ def stratified_sample(
         .where("_place <= _quota")
         .select(*frame.columns, "stratum_rows", "weight")
     )
+
+
+def sample_by_value(
+    frame: DataFrame, strata: Sequence[str], size: Callable[[Column], Column], seed: int = 0
+) -> DataFrame:
+    """A ``stratified_sample`` of rows that have no id. It depends on their values and seed alone.
+
+    A row is known by a hash of its values and by its number among its copies, so each copy is drawn
+    on its own. Only hashes are shuffled for the draw, and then the drawn rows are looked up.
+    """
+    key = [*strata, "_values"]
+    rows = frame.withColumn("_values", row_hash(frame.columns))
+    with temporary_table(rows.groupBy(key).count(), "row-copies") as counts:
+        copies = (
+            counts.withColumn("_first", F.expr(f"explode(sequence(1L, count, {_COPIES_AT_ONCE}))"))
+            .withColumn("_last", F.least("count", F.col("_first") + _COPIES_AT_ONCE - 1))
+            .select(*key, F.explode(F.sequence("_first", "_last")).alias("_copy"))
+        )
+        drawn = stratified_sample(copies, strata, ["_values", "_copy"], size, seed)
+        drawn = broadcast_if_small(materialize(drawn, "drawn-copies"))
+    originals = keep_least(join_null_safe(rows, drawn, key, "semi"), key)
+    return join_null_safe(originals, drawn, key).select(*frame.columns, "stratum_rows", "weight")

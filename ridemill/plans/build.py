@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -16,13 +17,14 @@ from ridemill.functions.amounts import CENTS
 from ridemill.functions.codes import PAYMENT_TYPES
 from ridemill.operators.unions import union_by_position
 from ridemill.plans import layouts
-from ridemill.plans.facts import FHV_FACTS, ROUTE, TAXI_FACTS, fhv_facts, taxi_facts
+from ridemill.plans.facts import FHV_FACTS, ROUTE, TAXI_FACTS, build_settings, fhv_facts, taxi_facts
 from ridemill.plans.revenue import revenue_mart
 from ridemill.plans.staging import rows_of_first_trips, stage_fhv_trips, stage_taxi_trips
 from ridemill.plans.zones import zone_dimension
 from ridemill.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique, run_checks
 from ridemill.schemas import FHV, GREEN, KEYED_SERVICES, YELLOW, ZONE_SCHEMA
 from ridemill.sources.warehouse import Warehouse, publish_view
+from ridemill.storage import materialize, temporary_table
 
 logger = logging.getLogger(__name__)
 
@@ -31,6 +33,11 @@ SOURCES = {
     "zone_lookup": ZONE_SCHEMA,
 }
 
+STAGING = frozenset(f"stg_{service.name}" for service in KEYED_SERVICES)
+SUMMARY = "build_summary"
+
+Sharer = Callable[[str, DataFrame], DataFrame]
+
 # Run with every build.
 CHECKS = (
     Unique("stg_green", "tripid", severity="warn"),
@@ -41,8 +48,10 @@ CHECKS = (
     NotNull("monthly_revenue", "revenue_monthly_total_amount", severity="error"),
 )
 
-# Run on demand, because they compute the larger staging views once more.
+# Run on demand, because they read the larger models.
 FURTHER_CHECKS = (
+    Unique("stg_yellow", "tripid", severity="error"),
+    Unique("stg_fhv", "tripid", severity="error"),
     *(
         Relationship(model, end, "zone_lookup", "locationid", severity="warn")
         for model in ("stg_yellow", "stg_fhv")
@@ -52,7 +61,7 @@ FURTHER_CHECKS = (
     Unique("dim_zones", "locationid", severity="error"),
     Unique("dim_zones", "zone", severity="warn"),
     NotNull("dim_zones", "zone", severity="warn"),
-    Unique(TAXI_FACTS, "tripid", severity="warn"),
+    Unique(TAXI_FACTS, ("service_type", "tripid"), severity="error"),
     NotNull(TAXI_FACTS, "total_amount", severity="warn"),
     Unique(FHV_FACTS, "tripid", severity="error"),
 )
@@ -76,12 +85,16 @@ class Model:
     layout: StructType
     sample_order: tuple[str, ...] = ()
 
-    def plan(self, frames: Mapping[str, DataFrame], sample_rows: int | None = None) -> DataFrame:
-        """The model's lazy rows, after comparing their columns with the declared layout."""
-        rows = self.define(*(frames[name] for name in self.inputs))
+    def conforming(self, rows: DataFrame) -> DataFrame:
+        """The rows, after comparing their columns with the declared layout."""
         built, declared = rows.schema.simpleString(), self.layout.simpleString()
         if built != declared:
             raise LayoutMismatch(f"{self.name} is declared as {declared} but built as {built}")
+        return rows
+
+    def plan(self, frames: Mapping[str, DataFrame], sample_rows: int | None = None) -> DataFrame:
+        """The model's lazy, ``conforming`` rows."""
+        rows = self.conforming(self.define(*(frames[name] for name in self.inputs)))
         if sample_rows is None or not self.sample_order:
             return rows
         return rows.orderBy(*self.sample_order).limit(sample_rows)
@@ -129,34 +142,69 @@ def declared_models(amount_type: DecimalType = CENTS) -> list[Model]:
     ]
 
 
+def sources_of(name: str) -> list[str]:
+    """The source tables that a model reads, directly or through other models."""
+    inputs = {read for model in _with_upstream(declared_models(), [name]) for read in model.inputs}
+    return sorted(inputs & SOURCES.keys())
+
+
 def build_models(
     source: Warehouse,
     target: Warehouse | None = None,
     select: Collection[str] | None = None,
     sample_rows: int | None = None,
     amount_type: DecimalType = CENTS,
+    share: Sharer | None = None,
 ) -> dict[str, DataFrame]:
     """Build the selected models, by default all, with what they depend on; returns them by name.
 
     With a ``target``, sources and views are published and tables replaced there, and later models
     read the written tables. Nothing is appended, so a stopped build is simply run again. Without
     one, the models stay lazy plans. ``sample_rows`` cuts each staging and fact model to its trips
-    with the least ids.
+    with the least ids. ``share`` comes from ``computed_once``.
     """
-    frames = {}
-    for model in _with_upstream(declared_models(amount_type), select):
+    frames, settings = {}, build_settings(sample_rows, amount_type)
+    models = _with_upstream(declared_models(amount_type), select)
+    # Taken before any source is read, so that a load during the build leaves its tables stale.
+    fingerprints = {
+        model.name: source.fingerprint(sources_of(model.name), settings)
+        for model in models
+        if target and model.materialized == "table"
+    }
+    for model in models:
         for name in set(model.inputs) - set(frames):
             table = _read_source(source, name, sample_rows)
             frames[name] = publish_view(name, table) if target else table
         rows = model.plan(frames, sample_rows)
-        if target:
-            logger.info("publishing %s %s", model.materialized, model.name)
-            publish = target.replace if model.materialized == "table" else publish_view
-            rows = publish(model.name, rows)
-        frames[model.name] = rows
+        if model.name in fingerprints:
+            logger.info("replacing table %s", model.name)
+            rows = target.replace(model.name, rows, built_from=fingerprints[model.name])
+        elif target:
+            publish_view(model.name, rows)
+        frames[model.name] = share(model.name, rows) if share else rows
     return {name: rows for name, rows in frames.items() if name not in SOURCES}
 
 
+@contextmanager
+def computed_once(names: Collection[str]) -> Iterator[Sharer]:
+    """Lets a build keep the named views' rows for the length of a block.
+
+    Facts, checks and counts then read those rows, and none of them deduplicates the source again.
+    """
+    with ExitStack() as tables:
+        yield lambda name, rows: (
+            tables.enter_context(temporary_table(rows, name)) if name in names else rows
+        )
+
+
+def check_sources(source: Warehouse, checks: Sequence[Check] = CHECKS) -> DataFrame:
+    """The report of some checks on the models of the source tables, without publishing these."""
+    checked = {check.model for check in checks}
+    with computed_once(checked & STAGING) as share:
+        models = build_models(source, select=checked, share=share)
+        return materialize(check_models(source, models, checks), "check-report")
+
+
 def check_models(
     source: Warehouse, models: Mapping[str, DataFrame], checks: Sequence[Check] = CHECKS
 ) -> DataFrame:
@@ -171,13 +219,20 @@ def build_and_check(
     select: Collection[str] | None = None,
     sample_rows: int | None = None,
     amount_type: DecimalType = CENTS,
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Publish models and keep the outcome of their checks as ``check_report``; returns both.
+    summarise: bool = False,
+) -> DataFrame:
+    """Publish models, and keep and return the outcome of their checks as ``check_report``.
 
-    Pass the report to ``quality.checks.raise_on_error`` once it has been shown or sent.
+    ``summarise`` also keeps their ``build_summary``. Pass the report to
+    ``quality.checks.raise_on_error`` once it has been shown or sent.
     """
-    models = build_models(source, target, select, sample_rows, amount_type)
-    return models, target.replace("check_report", check_models(source, models))
+    read_again = STAGING if summarise else STAGING & {check.model for check in CHECKS}
+    with computed_once(read_again) as share:
+        models = build_models(source, target, select, sample_rows, amount_type, share)
+        report = target.replace("check_report", check_models(source, models))
+        if summarise:
+            target.replace(SUMMARY, build_summary(models, report))
+    return report
 
 
 def build_summary(models: Mapping[str, DataFrame], report: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A batch is deduplicated once, on its own. Where one of its keys was seen before, two rows are left
 that claim one trip, and the greater is beaten. So the change is: all of the batch, less the beaten
-rows. To find those, earlier rows are shuffled by their key columns alone.
+rows. To find those, only the earlier rows that may share a key with the batch are shuffled, and by
+their key columns alone, so the work follows the batch and not the history.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from ridemill.functions.clock import month_of
 from ridemill.operators.dedup import row_at
 from ridemill.operators.joins import broadcast_if_small, join_null_safe
+from ridemill.operators.prefilters import possibly_matching
 from ridemill.operators.unions import union_by_name
 from ridemill.plans.facts import located_taxi_trips
 from ridemill.plans.services import tagged
@@ -61,6 +63,7 @@ def beaten_rows(new: DataFrame, earlier: DataFrame) -> Iterator[DataFrame]:
 
     A tie goes to the earlier row. The frame can be used until the block ends.
     """
+    earlier = possibly_matching(earlier, new, TRIP_KEY, "pickup_datetime")
     both = union_by_name(
         [new.withColumn(IS_NEW, F.lit(True)), earlier.withColumn(IS_NEW, F.lit(False))]
     )

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from ridemill.functions.amounts import CENTS
 from ridemill.operators.joins import join_roles
 from ridemill.operators.unions import union_by_position
 from ridemill.plans import layouts
 from ridemill.plans.staging import stage_fhv_trips, stage_taxi_trips
 from ridemill.plans.zones import known_zones, zone_dimension
-from ridemill.schemas import FHV, GREEN, YELLOW
+from ridemill.schemas import FHV, GREEN, YELLOW, Service
 from ridemill.sources.warehouse import Warehouse
 
 TAXI_FACTS = "fact_trips"
@@ -72,23 +74,35 @@ def current_taxi_facts(source: Warehouse, details: Sequence[str] | None = None)
     return taxi_facts_from_raw(source.trips(GREEN), source.trips(YELLOW), source.zones(), details)
 
 
+def build_settings(sample_rows: int | None = None, amount_type: DecimalType = CENTS) -> str:
+    """What a built table depends on besides its sources, for its fingerprint."""
+    return f"sample_rows={sample_rows} amounts={amount_type.simpleString()}"
+
+
 def published_taxi_facts(source: Warehouse, details: Sequence[str] | None = None) -> DataFrame:
-    """A warehouse's built fact table, which spares deduplicating again, or else its current facts.
+    """The current trip facts, with at least the columns that ``details`` asks for.
 
-    The result has at least the columns that ``details`` asks for.
+    A built table spares deduplicating again, but only if it is whole, in cents, and made from the
+    very source files and zone list that the warehouse has now.
     """
-    if source.is_built(TAXI_FACTS):
+    if _is_current(source, TAXI_FACTS, GREEN, YELLOW):
         return source.read(TAXI_FACTS)
     return current_taxi_facts(source, details)
 
 
 def published_fhv_facts(source: Warehouse) -> DataFrame:
-    """A warehouse's built for-hire fact table, or else the facts of its source tables."""
-    if source.is_built(FHV_FACTS):
+    """The current for-hire facts, from their built table on the same terms as the trip facts."""
+    if _is_current(source, FHV_FACTS, FHV):
         return source.read(FHV_FACTS)
     return fhv_facts(stage_fhv_trips(source.trips(FHV)), zone_dimension(source.zones()))
 
 
+def _is_current(source: Warehouse, table: str, *services: Service) -> bool:
+    sources = ["zone_lookup", *(service.table for service in services)]
+    recorded = source.built_from(table)
+    return recorded is not None and recorded == source.fingerprint(sources, build_settings())
+
+
 def _between_known_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     names = known_zones(zones).select("locationid", "borough", "zone")
     return join_roles(trips, names, "locationid", ENDS)

@@ -22,5 +22,5 @@ def stage_to_revenue(
     """
     warehouse.replace("zone_lookup", zones)
     backfill(warehouse, stage, {service: schedule[service] for service in TAXIS})
-    models, report = build_and_check(warehouse, warehouse, ["monthly_revenue"])
-    return models["monthly_revenue"], report
+    report = build_and_check(warehouse, warehouse, ["monthly_revenue"])
+    return warehouse.read("monthly_revenue"), report

@@ -7,11 +7,15 @@ after adopting another, start a new table.
 from __future__ import annotations
 
 import logging
+from calendar import monthrange
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.operators.joins import broadcast_if_small, is_small, join_null_safe
+from ridemill.functions.clock import day_of
+from ridemill.operators.joins import broadcast_if_small, join_null_safe
 from ridemill.plans import layouts
 from ridemill.plans.changes import (
     IS_NEW,
@@ -37,7 +41,9 @@ from ridemill.storage import temporary_table
 
 logger = logging.getLogger(__name__)
 
-FACTS = "fact_trips_by_month"
+FACTS = "fact_trips_by_week"
+# The table is partitioned by the Monday of the pickup, which is what one restated trip rewrites.
+WEEK = "pickup_week"
 
 
 def stored_facts(warehouse: Warehouse) -> DataFrame:
@@ -68,7 +74,7 @@ def merge_deliveries(
 def merge_rows(warehouse: Warehouse, rows: DataFrame, batch_id: int, zones: DataFrame) -> None:
     """Insert, update and delete the trips that a batch of ``taxi_rows`` calls for.
 
-    New trips are appended, and only a month that loses a stored row is rewritten. The batch is
+    New trips are appended, and only a week that loses a stored row is rewritten. The batch is
     compared with the journal and not with the facts, because a row with an unknown zone is no fact
     and yet keeps the greater rows of its key out.
     """
@@ -78,12 +84,14 @@ def merge_rows(warehouse: Warehouse, rows: DataFrame, batch_id: int, zones: Data
     if not is_first_attempt:
         # The stopped attempt may have done any part of its work, so its months are made afresh.
         logger.warning("batch %d was stopped; remaking %d months", batch_id, len(entry.partitions))
-        leading = gathered(leading_rows(entry.history.drop("batch_id")), MONTH)
-        replace_partitions(facts_of(leading, zones), path, MONTH, entry.partitions)
+        weeks = _weeks_of(entry.partitions)
+        history = _with_week(journal.read(rows.schema, batch_id).drop("batch_id"))
+        leading = leading_rows(history.where(in_partitions(WEEK, weeks)))
+        replace_partitions(facts_of(gathered(leading, WEEK), zones), path, WEEK, weeks)
         return
 
     def insert(winners: DataFrame) -> None:
-        append_partitions(facts_of(gathered(winners, MONTH), zones), path, MONTH)
+        append_partitions(facts_of(gathered(_with_week(winners), WEEK), zones), path, WEEK)
 
     new, earlier = entry.rows(), entry.earlier_rows()
     if earlier is None:
@@ -91,20 +99,34 @@ def merge_rows(warehouse: Warehouse, rows: DataFrame, batch_id: int, zones: Data
         return
     with (
         beaten_rows(new, earlier) as beaten,
-        temporary_table(beaten.select(*TRIP_KEY, MONTH, IS_NEW), "beaten-rows") as losers,
+        temporary_table(beaten.select(*TRIP_KEY, IS_NEW), "beaten-rows") as losers,
     ):
         _delete(warehouse, losers.where(~F.col(IS_NEW)))
         insert(_without(new, losers.where(IS_NEW)))
 
 
 def _delete(warehouse: Warehouse, trips: DataFrame) -> None:
-    """Rewrite the months of some trips without them. If they are few, nothing is shuffled."""
-    months = partition_values(trips, MONTH)
-    stored = warehouse.read(FACTS, schema_of(*layouts.taxi_facts(), **{MONTH: DATE}))
-    kept = _without(stored.where(in_partitions(MONTH, months)), trips)
-    replace_partitions(
-        kept if is_small(trips) else gathered(kept, MONTH), warehouse.path(FACTS), MONTH, months
-    )
+    """Rewrite the weeks of some trips without them."""
+    weeks = partition_values(_with_week(trips), WEEK)
+    stored = warehouse.read(FACTS, schema_of(*layouts.taxi_facts(), **{WEEK: DATE}))
+    kept = _without(stored.where(in_partitions(WEEK, weeks)), trips)
+    replace_partitions(gathered(kept, WEEK), warehouse.path(FACTS), WEEK, weeks)
+
+
+def _with_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(WEEK, F.trunc(day_of("pickup_datetime"), "week")).drop(MONTH)
+
+
+def _weeks_of(months: Iterable[date | None]) -> set[date | None]:
+    """The Mondays of the weeks that reach into some months. Trips without a time have neither."""
+    weeks = set()
+    for month in months:
+        if month is None:
+            weeks.add(None)
+        else:
+            weekday, length = monthrange(month.year, month.month)
+            weeks.update(month + timedelta(days) for days in range(-weekday, length, 7))
+    return weeks
 
 
 def _without(rows: DataFrame, trips: DataFrame) -> DataFrame:

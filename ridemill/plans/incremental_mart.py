@@ -20,7 +20,7 @@ from ridemill.plans.changes import IS_NEW, MONTH, beaten_rows, facts_of, leading
 from ridemill.plans.revenue import MART_DETAILS, MART_KEY
 from ridemill.schemas import BIGINT, DATE, TEXT, Service, schema_of
 from ridemill.sources.journal import MonthlyFile, months_of
-from ridemill.sources.partitions import in_partitions, partition_values
+from ridemill.sources.partitions import in_partitions
 from ridemill.sources.warehouse import Warehouse
 from ridemill.storage import temporary_table
 
@@ -93,8 +93,7 @@ def refresh_mart(
         update_mart(warehouse, leading_rows(rows_of(pending)), None, 0, zones)
     elif pending:
         with temporary_table(leading_rows(rows_of(pending)), "new-rows") as new:
-            earlier = rows_of(applied).where(in_partitions(MONTH, partition_values(new, MONTH)))
-            update_mart(warehouse, new, earlier, len(applied), zones)
+            update_mart(warehouse, new, rows_of(applied), len(applied), zones)
     ledger.add(pending)
     return len(applied)
 

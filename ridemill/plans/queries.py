@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.operators.unions import union_by_name
-from ridemill.plans import build, revenue, services
+from ridemill.plans import build, restatement, revenue, services
 from ridemill.plans.facts import published_taxi_facts
 from ridemill.plans.incremental_mart import changed_groups, refresh_mart
-from ridemill.schemas import GREEN, TAXIS, YELLOW
+from ridemill.plans.zone_history import apply_releases
+from ridemill.schemas import GREEN, TAXIS, YELLOW, Service
+from ridemill.session import concurrently
+from ridemill.sources.csv_lines import data_lines, lines_of, parse_trip_lines
 from ridemill.sources.journal import files_behind
 from ridemill.sources.warehouse import Warehouse, publish_view
 
@@ -57,15 +60,12 @@ def monthly_revenue(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome and severity of every check that a build runs."""
-    source = Warehouse(spark, data_dir)
-    checked = {check.model for check in build.CHECKS}
-    return build.check_models(source, build.build_models(source, select=checked))
+    return build.check_sources(Warehouse(spark, data_dir))
 
 
 def dq_report_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The build's checks, and further ones on keys, zones and codes of the other five models."""
-    source, checks = Warehouse(spark, data_dir), build.CHECKS + build.FURTHER_CHECKS
-    return build.check_models(source, build.build_models(source), checks)
+    return build.check_sources(Warehouse(spark, data_dir), build.CHECKS + build.FURTHER_CHECKS)
 
 
 def daily_model_build(
@@ -73,7 +73,8 @@ def daily_model_build(
 ) -> DataFrame:
     """Build and check all seven models; returns the size and findings of each."""
     source, target = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
-    return build.build_summary(*build.build_and_check(source, target))
+    build.build_and_check(source, target, summarise=True)
+    return target.read(build.SUMMARY)
 
 
 def sample_run(spark: SparkSession, data_dir: str, sample_rows: int | None = 100) -> DataFrame:
@@ -113,6 +114,34 @@ def monthly_revenue_incremental_refresh(
     return changed_groups(output, refresh_mart(output, raw, files, zones))
 
 
+def corrected_file_restatement(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take the archived CSV exports as reissues of the monthly files; returns the changed trips.
+
+    They are applied to copies of the source tables in ``output_dir``, made on the first run.
+    """
+    source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+
+    def copy_table(service: Service) -> None:
+        if not output.has(service.table):
+            output.replace(service.table, source.trips(service), ["file_month"])
+
+    concurrently(spark, copy_table, TAXIS)
+    lines = data_lines(source.trip_lines())
+    exports = {service: parse_trip_lines(lines_of(lines, service), service) for service in TAXIS}
+    restatement.restate(output, restatement.as_reissues(exports), source.zones())
+    return restatement.trip_changes(output).drop("run")
+
+
+def zone_dimension_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every version of each zone, with the releases that it was valid for."""
+    source, output = Warehouse(spark, data_dir), Warehouse.for_output(spark, output_dir)
+    return apply_releases(output, source.zones(), source.zone_lines())
+
+
 def union_all_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw green and yellow row on their common columns, tagged by service."""
     source = Warehouse(spark, data_dir)

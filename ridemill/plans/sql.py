@@ -3,6 +3,11 @@
 from ridemill.functions.codes import NULL_KEY_PART
 from ridemill.functions.sql import amount, month, payment_label, tolerant_integer
 from ridemill.plans.layouts import REVENUE_SUMS
+from ridemill.sources.sql import (
+    EXPORTED_GREEN_TRIPS_SQL,
+    EXPORTED_YELLOW_TRIPS_SQL,
+    RELEASED_ZONES_SQL,
+)
 
 KNOWN_ZONES_SQL = "SELECT * FROM zone_lookup WHERE borough <> 'Unknown'"
 
@@ -173,7 +178,12 @@ FROM (
     UNION ALL
     SELECT 'dim_zones', 'not_null', 'zone', 'warn', count(*) - count(zone) FROM zone_lookup
     UNION ALL
-    SELECT 'fact_trips', 'unique', 'tripid', 'warn', {_repeats("tripid", "facts")}
+    SELECT 'stg_yellow', 'unique', 'tripid', 'error', {_repeats("tripid", "yellow")}
+    UNION ALL
+    SELECT 'stg_fhv', 'unique', 'tripid', 'error', {_repeats("tripid", f"({STAGED_FHV_SQL})")}
+    UNION ALL
+    SELECT 'fact_trips', 'unique', 'service_type, tripid', 'error',
+        {_repeats("service_type || tripid", "facts")}
     UNION ALL
     SELECT 'fact_trips', 'not_null', 'total_amount', 'warn', count(*) - count(total_amount)
     FROM facts
@@ -299,3 +309,57 @@ SELECT service_type, provider, pickup_datetime, dropoff_datetime, pulocationid,
     {amount("airport_fee")} AS airport_fee, file_month
 FROM ({RAW_TRIPS_SQL})
 """
+
+ZONE_HISTORY_SQL = f"""
+WITH releases AS (
+    SELECT *, row_number() OVER (ORDER BY release_no) AS list_no
+    FROM (SELECT DISTINCT release_no FROM zone_csv_lines)
+), listed AS (
+    SELECT list_no, locationid, borough, zone, replace(service_zone, 'Boro', 'Green') service_zone
+    FROM (
+        SELECT 0 AS list_no, * FROM zone_lookup UNION ALL BY NAME
+        FROM ({RELEASED_ZONES_SQL}) NATURAL JOIN releases WHERE locationid IS NOT NULL
+        QUALIFY line_no = min(line_no) OVER (PARTITION BY release_no, locationid)
+    )
+), carried AS (SELECT * REPLACE (list_no + 1 AS list_no) FROM listed),
+opened AS (FROM listed EXCEPT FROM carried), closed AS (FROM carried EXCEPT FROM listed)
+SELECT locationid, row_number() OVER (PARTITION BY locationid ORDER BY list_no)::INT AS version_no,
+    borough, zone, service_zone, release_no AS valid_from_release, valid_to_release,
+    valid_to_release IS NULL AS is_current
+FROM (
+    SELECT *, (
+        SELECT min(release_no) FROM closed NATURAL JOIN releases
+        WHERE closed.locationid = opened.locationid AND closed.list_no > opened.list_no
+    ) AS valid_to_release
+    FROM opened
+) LEFT JOIN releases USING (list_no)
+"""
+
+
+def _with_reissues(table: str, exported: str) -> str:
+    return f"""(
+        WITH reissued AS (
+            SELECT * EXCLUDE (lake_year, lake_month), make_date(lake_year, lake_month, 1) file_month
+            FROM ({exported})
+        )
+        FROM {table} ANTI JOIN reissued USING (file_month) UNION ALL BY NAME FROM reissued)"""
+
+
+_RESTATED_FACTS = taxi_facts_sql(
+    _with_reissues("green_trips", EXPORTED_GREEN_TRIPS_SQL),
+    _with_reissues("yellow_trips", EXPORTED_YELLOW_TRIPS_SQL),
+)
+_COMPARED = "* REPLACE (if(service_type = 'Green', ehail_fee, NULL) AS ehail_fee)"
+
+RESTATED_TRIPS_SQL = f"""
+WITH was AS (SELECT {_COMPARED} FROM ({TAXI_FACTS_SQL})),
+now AS (SELECT {_COMPARED} FROM ({_RESTATED_FACTS}))
+SELECT service_type, tripid,
+    CASE WHEN gone.tripid IS NULL THEN 'insert' WHEN come.tripid IS NULL THEN 'delete'
+        ELSE 'update' END AS change_type,
+    gone.pickup_locationid AS old_pickup_locationid,
+    come.pickup_locationid AS new_pickup_locationid,
+    gone.total_amount AS old_total_amount, come.total_amount AS new_total_amount
+FROM (FROM was EXCEPT FROM now) AS gone
+FULL JOIN (FROM now EXCEPT FROM was) AS come USING (service_type, tripid)
+"""

@@ -15,13 +15,15 @@ from pyspark.sql.types import DecimalType
 from ridemill.functions.amounts import CENTS, to_amount
 from ridemill.functions.codes import payment_description, shared_ride_label, surrogate_key
 from ridemill.operators.dedup import keep_least
-from ridemill.operators.joins import broadcast_if_small, join_null_safe
 from ridemill.plans import layouts
 from ridemill.schemas import FHV, Service
+from ridemill.session import size_in_bytes
 
 # Yellow taxis cannot be booked, so their files have no trip type.
 STREET_HAIL = 1
 
+_AMPLE_BYTES_PER_TRIP = 1_000
+
 
 def distinct_trips(
     trips: DataFrame, service: Service, columns: Collection[str] | None = None
@@ -43,7 +45,7 @@ def stage_taxi_trips(
     layout = layouts.staged_taxi(service, amount_type).names
     wanted = [name for name in layout if columns is None or name in columns]
     needed = {*wanted, "payment_type"} if "payment_type_description" in wanted else set(wanted)
-    new_names = _staged_names(service)
+    new_names = staged_names(service)
     sources = [name for name in service.schema.names if new_names.get(name, name) in needed]
     kept = distinct_trips(trips, service, sources)
     return typed_taxi_trips(kept, service, amount_type).select(wanted)
@@ -61,7 +63,7 @@ def typed_taxi_trips(
         derived["payment_type_description"] = payment_description("payment_type")
     if "trip_type" not in service.schema.names:
         derived["trip_type"] = F.lit(STREET_HAIL).cast("bigint")
-    return trips.withColumnsRenamed(_staged_names(service)).withColumns(derived)
+    return trips.withColumnsRenamed(staged_names(service)).withColumns(derived)
 
 
 def stage_fhv_trips(trips: DataFrame) -> DataFrame:
@@ -74,19 +76,31 @@ def typed_fhv_trips(trips: DataFrame) -> DataFrame:
     return (
         trips.withColumn("tripid", surrogate_key(FHV.provider, FHV.pickup))
         .withColumn("sr_flag_description", shared_ride_label("sr_flag"))
-        .withColumnsRenamed(_staged_names(FHV))
+        .withColumnsRenamed(staged_names(FHV))
         .select(layouts.STAGED_FHV.names)
     )
 
 
 def rows_of_first_trips(trips: DataFrame, service: Service, count: int) -> DataFrame:
-    """All raw rows of the ``count`` trips with the least ids. Only keys are shuffled for this."""
-    tripid = surrogate_key(service.provider, service.pickup)
-    keys = distinct_trips(trips, service, []).orderBy(tripid).limit(count)
-    return join_null_safe(trips, broadcast_if_small(keys), service.business_key, "semi")
-
+    """All raw rows of the ``count`` trips with the least ids.
 
-def _staged_names(service: Service) -> dict[str, str]:
+    Ids are evenly spread hashes, so the least lie in a sliver at the start of their range, and only
+    the ids in it are shuffled. The table's size suggests its width; it grows if it holds too few.
+    """
+    keyed = trips.where(F.isnotnull(service.provider))
+    tripid = surrogate_key(service.provider, service.pickup)
+    share = (count + 1) * _AMPLE_BYTES_PER_TRIP / (size_in_bytes(trips) + 1)
+    while True:
+        sliver = keyed if share >= 1 else keyed.where(tripid < f"{int(share * 2**128):032x}")
+        least = sliver.select(tripid.alias("id")).distinct().orderBy("id").limit(count)
+        found, last = least.agg(F.count("*"), F.max("id")).first()
+        if found == count or share >= 1:
+            return keyed.where(tripid <= F.lit(last))
+        share *= 1024
+
+
+def staged_names(service: Service) -> dict[str, str]:
+    """The raw columns that staging renames, and their new names."""
     return {
         service.pickup: "pickup_datetime",
         service.dropoff: "dropoff_datetime",

@@ -1,14 +1,17 @@
 """Declared checks on model columns.
 
-All checks of a model share one pass over it: grouping sets count the rows of every value of every
-checked column, and each check is an aggregate over its own column's counts.
+All checks of a model share one pass over it. A row goes on to the shuffle only for the checks that
+suspect it, so a sound model sends nothing but the keys that must be unique.
 """
 
 from __future__ import annotations
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import starmap
 from typing import ClassVar, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,38 +33,58 @@ class ChecksFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Check(ABC):
-    """A rule for one column of a model. A ``warn`` only reports; an ``error`` stops a run."""
+    """A rule for a column, or several, of a model. A ``warn`` reports; an ``error`` stops a run.
+
+    Suspect rows are counted, by value if ``by_value``, and each count gives its ``failures``.
+    """
 
     name: ClassVar[str]
+    by_value: ClassVar[bool] = False
     model: str
-    column: str
+    column: str | tuple[str, ...]
     severity: Literal["warn", "error"] = field(default="error", kw_only=True)
 
-    def prepare(self, counts: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
-        """Add whatever else ``failures`` needs to the model's value counts."""
-        return counts
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The checked columns."""
+        return (self.column,) if isinstance(self.column, str) else self.column
+
+    def prepare(self, rows: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+        """Add whatever else ``suspects`` needs to the model's rows."""
+        return rows
 
     @abstractmethod
-    def failures(self, value: Column, rows: Column) -> Column:
-        """The failures owed to one value that ``rows`` rows hold; null for none."""
+    def suspects(self) -> Column:
+        """Whether a row may be part of a failure."""
+
+    def failures(self, rows: Column) -> Column:
+        """The failures that so many suspect rows stand for."""
+        return rows
+
+    def _is_filled(self) -> Column:
+        return reduce(operator.and_, map(F.isnotnull, self.columns))
 
 
 class NotNull(Check):
-    """Counts the rows in which the column is null."""
+    """Counts the rows in which a checked column is null."""
 
     name = "not_null"
 
-    def failures(self, value: Column, rows: Column) -> Column:
-        return F.when(value.isNull(), rows)
+    def suspects(self) -> Column:
+        return ~self._is_filled()
 
 
 class Unique(Check):
-    """Counts the non-null values that occur more than once."""
+    """Counts the values, or combinations of values, without a null that occur more than once."""
 
     name = "unique"
+    by_value = True
 
-    def failures(self, value: Column, rows: Column) -> Column:
-        return F.when(value.isNotNull() & (rows > 1), 1)
+    def suspects(self) -> Column:
+        return self._is_filled()
+
+    def failures(self, rows: Column) -> Column:
+        return F.when(rows > 1, 1)
 
 
 @dataclass(frozen=True)
@@ -69,10 +92,14 @@ class AcceptedValues(Check):
     """Counts the distinct values outside a list. Null passes."""
 
     name = "accepted_values"
+    by_value = True
     values: tuple
 
-    def failures(self, value: Column, rows: Column) -> Column:
-        return F.when(value.isNotNull() & ~value.isin(list(self.values)), 1)
+    def suspects(self) -> Column:
+        return self._is_filled() & ~F.col(self.column).isin(list(self.values))
+
+    def failures(self, rows: Column) -> Column:
+        return F.lit(1)
 
 
 @dataclass(frozen=True)
@@ -87,13 +114,12 @@ class Relationship(Check):
     def _match(self) -> str:
         return f"_{self.column}_in_{self.parent}"
 
-    def prepare(self, counts: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
+    def prepare(self, rows: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
         keys = models[self.parent].select(F.col(self.parent_column).alias(self._match)).distinct()
-        matches = F.col(self.column) == F.col(self._match)
-        return counts.join(broadcast_if_small(keys), matches, "left")
+        return rows.join(broadcast_if_small(keys), F.col(self.column) == F.col(self._match), "left")
 
-    def failures(self, value: Column, rows: Column) -> Column:
-        return F.when(value.isNotNull() & F.isnull(self._match), rows)
+    def suspects(self) -> Column:
+        return self._is_filled() & F.isnull(self._match)
 
 
 def run_checks(
@@ -121,26 +147,32 @@ def raise_on_error(report: DataFrame) -> None:
 
 
 def _check_model(models: Mapping[str, DataFrame], model: str, checks: Sequence[Check]) -> DataFrame:
-    columns = list(dict.fromkeys(check.column for check in checks))
-    counted = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
-    counts = (
-        models[model]
-        .groupingSets([[name] for name in columns], *columns)
-        .agg(counted.alias("_counted"), F.count("*").alias("_rows"))
-    )
+    rows, numbered = models[model], list(enumerate(checks))
     for check in checks:
-        counts = check.prepare(counts, models)
-    outcomes = F.array(*map(_outcome, checks)).alias("outcomes")
-    return counts.agg(outcomes).select(F.inline("outcomes"))
+        rows = check.prepare(rows, models)
+    suspecting = F.array(*(F.when(check.suspects(), number) for number, check in numbered))
+    values = (
+        F.when(F.col("_check") == number, F.col(column))
+        for number, check in numbered
+        if check.by_value
+        for column in check.columns
+    )
+    return (
+        rows.withColumn("_check", F.explode(suspecting))
+        .where("_check IS NOT NULL")
+        .groupBy("_check", *values)
+        .agg(F.count("*").alias("_rows"))
+        .agg(F.array(*starmap(_outcome, numbered)).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
 
 
-def _outcome(check: Check) -> Column:
-    failures = check.failures(F.col(check.column), F.col("_rows"))
-    own_failures = F.sum(F.when(F.col("_counted") == check.column, failures))
+def _outcome(number: int, check: Check) -> Column:
+    failures = F.sum(F.when(F.col("_check") == number, check.failures(F.col("_rows"))))
     return F.struct(
         F.lit(check.model).alias("model_name"),
         F.lit(check.name).alias("check_name"),
-        F.lit(check.column).alias("column_name"),
+        F.lit(", ".join(check.columns)).alias("column_name"),
         F.lit(check.severity).alias("severity"),
-        F.coalesce(own_failures, F.lit(0)).alias("failures"),
+        F.coalesce(failures, F.lit(0)).alias("failures"),
     )

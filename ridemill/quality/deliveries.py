@@ -12,6 +12,7 @@ from ridemill.functions.amounts import is_finite, ratio
 from ridemill.functions.clock import day_of, month_of, seconds_between
 from ridemill.operators.unions import union_by_name
 from ridemill.schedule import Schedule, scheduled_files
+from ridemill.schemas import ALL_SERVICES
 from ridemill.session import small_frame
 from ridemill.sources.journal import FILE_SCHEMA
 
@@ -59,13 +60,19 @@ def timeliness(deliveries: DataFrame, pooled: DataFrame, schedule: Schedule) ->
     )
 
 
-def day_coverage(pooled: DataFrame) -> DataFrame:
+def day_coverage(pooled: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each file's rows on every day of its own month, beside the usual rows of that weekday.
 
-    Usual is the weekday's second best count, which neither one crowd nor two lost weeks can move. A
-    day ``is_thin`` if it has under half of that, and lacks more than four standard deviations of a
-    random count. A file that was cut short ends in a run of such days.
+    A file's level for a weekday is its second best count, which neither one crowd nor two lost
+    weeks can move. Usual is that level or, if higher, the lower median of the levels of up to two
+    files on either side, so a file cut in its first days is judged by the others. A day ``is_thin``
+    if it has under half of that, and lacks more than four standard deviations of a random count.
+    A file that was cut short ends in a run of such days, and one that ``deliveries`` names but that
+    has no rows consists of them.
     """
+    services = [service.name for service in ALL_SERVICES]
+    delivered = deliveries.where(F.col("service").isin(services))
+    pooled = union_by_name([pooled, delivered.selectExpr("service AS service_type", "file_month")])
     file, first_day = ["service_type", "file_month"], month_of("file_month")
     own_day = F.when(month_of("pickup_datetime") == first_day, F.day("pickup_datetime"))
     per_day = ", ".join(f"sum(if(day = {day}, count, 0))" for day in range(1, 32))
@@ -75,15 +82,25 @@ def day_coverage(pooled: DataFrame) -> DataFrame:
         .groupBy(file)
         .agg(F.expr(f"slice(array({per_day}), 1, day(last_day(file_month))) AS days"))
     )
-    days = months.select("*", F.posexplode("days").alias("offset", "row_count"))
-    usual = F.expr("sort_array(filter(days, (rows, other) -> other % 7 = offset % 7), false)[1]")
+    level = F.expr("sort_array(filter(days, (rows, other) -> other % 7 = offset % 7), false)[1]")
+    weekdays = months.withColumn("offset", F.explode(F.lit(list(range(7))))).withColumns(
+        {"level": level, "weekday": F.weekday(F.date_add(first_day, "offset"))}
+    )
+    by_month = Window.partitionBy("service_type", "weekday").orderBy("file_month")
+    around = F.array(*(F.lead("level", step).over(by_month) for step in (-2, -1, 1, 2)))
+    usual = F.expr("greatest(level, get(around, int((size(around) - 1) / 2)))")
     is_thin = F.expr("row_count < least(usual_rows / 2, usual_rows - 4 * sqrt(usual_rows))")
-    return days.withColumn("usual_rows", usual).select(
-        *file,
-        F.date_add(first_day, "offset").alias("pickup_date"),
-        "row_count",
-        "usual_rows",
-        is_thin.alias("is_thin"),
+    return (
+        weekdays.withColumn("around", F.sort_array(F.array_compact(around)))
+        .withColumn("usual_rows", usual)
+        .withColumn("day", F.expr("explode(sequence(offset, size(days) - 1, 7))"))
+        .select(
+            *file,
+            F.date_add(first_day, "day").alias("pickup_date"),
+            F.expr("days[day] AS row_count"),
+            "usual_rows",
+        )
+        .withColumn("is_thin", is_thin)
     )
 
 

@@ -9,14 +9,17 @@ import operator
 from collections.abc import Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField
 
-from ridemill.functions.amounts import ratio, to_amount, total
+from ridemill.functions.amounts import is_finite, ratio, to_amount, total
 from ridemill.functions.clock import month_number
 from ridemill.operators.joins import broadcast_if_small
+from ridemill.operators.unions import union_by_name
 from ridemill.plans.zones import RAW_ENDS
-from ridemill.schemas import Service
+from ridemill.schemas import BIGINT, DOUBLE, TEXT, TIME, Service, schema_of
+from ridemill.session import small_frame
 
 # The charges that make up a taxi trip's total. Each service has only one of the last two.
 CHARGES = (
@@ -31,6 +34,9 @@ CHARGES = (
     "airport_fee",
 )
 
+# Where a profile keeps a value of each type, so that all columns fit one frame without a cast.
+_VALUE_SLOTS = {"integer": BIGINT, "real": DOUBLE, "time": TIME, "text": TEXT}
+
 
 def null_counts(trips: DataFrame, service: Service) -> DataFrame:
     """The nulls of every column in every monthly file. A share of 1 marks a lost column."""
@@ -49,6 +55,50 @@ def null_counts(trips: DataFrame, service: Service) -> DataFrame:
     )
 
 
+def column_profile(trips: DataFrame, service: Service) -> DataFrame:
+    """Each column's number of values, of distinct ones and of its commonest, and its range.
+
+    Values are counted before the shuffle and all figures taken from those counts, so one scan
+    serves every column, and a value that fills a third of a table costs one row per task.
+    """
+
+    def cell(field: StructField) -> Column:
+        slots = (
+            (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
+            for slot, kind in _VALUE_SLOTS.items()
+        )
+        return F.struct(F.lit(field.name).alias("column_name"), *slots)
+
+    counts = (
+        trips.select(F.inline(F.array(*map(cell, service.schema))))
+        .where(reduce(operator.or_, map(F.isnotnull, _VALUE_SLOTS)))
+        .groupBy("column_name", *_VALUE_SLOTS)
+        .count()
+    )
+    declared = small_frame(
+        trips.sparkSession,
+        [(field.name, field.dataType in (BIGINT, DOUBLE)) for field in service.schema],
+        schema_of(column_name=TEXT, is_numeric=BooleanType()),
+    )
+    number = F.coalesce(F.col("integer").cast("double"), F.when(is_finite("real"), F.col("real")))
+    profile = union_by_name([counts, declared]).groupBy(
+        F.lit(service.name).alias("service_type"), "column_name"
+    )
+    return profile.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("value_rows"),
+        F.count("count").alias("distinct_values"),
+        F.coalesce(F.max("count"), F.lit(0)).alias("top_value_rows"),
+        F.min(number).alias("min_number"),
+        F.max(number).alias("max_number"),
+        F.sum(F.when(number != F.rint(number), F.col("count")).when(F.col("is_numeric"), 0)).alias(
+            "fractional_rows"
+        ),
+        F.min("time").alias("min_time"),
+        F.max("time").alias("max_time"),
+        F.max(F.length("text")).alias("max_length"),
+    )
+
+
 def repeated_keys(trips: DataFrame, service: Service) -> DataFrame:
     """Business keys with several rows. One version means mere copies; more means a conflict."""
     versions = (

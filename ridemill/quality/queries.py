@@ -22,7 +22,7 @@ from ridemill.quality import (
     validation,
 )
 from ridemill.schedule import LOAD_SCHEDULE, Schedule
-from ridemill.schemas import ALL_SERVICES, KEYED_SERVICES, TAXIS, Service
+from ridemill.schemas import ALL_SERVICES, DELIVERY_SCHEMA, KEYED_SERVICES, TAXIS, Service
 from ridemill.session import concurrently
 from ridemill.sources.csv_lines import data_lines, lines_of, parse_trip_lines
 from ridemill.sources.lake import Lake, folder_date
@@ -35,6 +35,12 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_by_name(profiles.null_counts(source.trips(each), each) for each in ALL_SERVICES)
 
 
+def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw column's cardinality, skew and range, to choose types and keys."""
+    source = Warehouse(spark, data_dir)
+    return union_by_name(profiles.column_profile(source.trips(each), each) for each in ALL_SERVICES)
+
+
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated business keys, with harmless copies told from rows that staging would discard."""
     source = Warehouse(spark, data_dir)
@@ -84,7 +90,9 @@ def delivery_timeliness(
 
 def file_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly file's rows per day, with thin days flagged, to catch incomplete files."""
-    return deliveries.day_coverage(pooled_trips(Warehouse(spark, data_dir)))
+    source = Warehouse(spark, data_dir)
+    log = source.read_or_empty("staged_files", DELIVERY_SCHEMA)
+    return deliveries.day_coverage(pooled_trips(source), log)
 
 
 def file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +132,11 @@ def row_loss_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def discarded_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money in the taxi rows that deduplication discards, per pickup month and cause."""
     source = Warehouse(spark, data_dir)
-    return union_by_name(
-        reconciliation.discarded_amounts(source.trips(service), service) for service in TAXIS
-    )
+
+    def discarded(service: Service) -> DataFrame:
+        return reconciliation.discarded_amounts(source.trips(service), service)
+
+    return union_by_name(concurrently(spark, discarded, TAXIS))
 
 
 def lake_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

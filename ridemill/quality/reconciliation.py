@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from ridemill.functions.amounts import to_amount, total
 from ridemill.functions.clock import month_of
 from ridemill.operators.dedup import keep_least
-from ridemill.operators.joins import join_null_safe
+from ridemill.operators.joins import broadcast_if_small, join_null_safe
 from ridemill.operators.unions import union_by_name
 from ridemill.plans.staging import distinct_trips
 from ridemill.plans.zones import known_zones, with_boroughs
 from ridemill.quality.profiles import zone_uses
 from ridemill.schemas import Service
 from ridemill.sources.csv_lines import parse_zone_lines
+from ridemill.storage import materialize, temporary_table
 
 ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
 
@@ -55,10 +56,19 @@ def discarded_amounts(trips: DataFrame, service: Service) -> DataFrame:
 
     Beside the row that is kept, a discarded row is ``another_ride`` if it ends at another time.
     Otherwise it is a ``repeat`` with the same total, ``reversed`` with the opposite one, or else
-    ``restated``. Equal rows are counted before the join, so a hot key's copies never meet.
+    ``restated``. Repeated keys are found by the key columns alone, and only their rows compared.
     """
     key, keyed = service.business_key, trips.where(F.isnotnull(service.provider))
-    versions = keyed.groupBy(*key, service.dropoff, _total("total")).count()
+    with temporary_table(keyed.groupBy(*key).count().where("count > 1"), "repeated-keys") as keys:
+        contested = join_null_safe(keyed, broadcast_if_small(keys).select(*key), key, "semi")
+        with temporary_table(contested, "repeated-rows") as repeated:
+            return materialize(_discarded_by_cause(repeated, service), "discarded-amounts")
+
+
+def _discarded_by_cause(trips: DataFrame, service: Service) -> DataFrame:
+    """Equal rows are counted before the join, so a hot key's copies never meet."""
+    key = service.business_key
+    versions = trips.groupBy(*key, service.dropoff, _total("total")).count()
     kept = distinct_trips(trips, service, [service.dropoff, "total_amount"]).select(
         *key, F.col(service.dropoff).alias("kept_dropoff"), _total("kept_total")
     )

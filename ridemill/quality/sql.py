@@ -351,16 +351,47 @@ WITH trips AS (
     SELECT service_type, file_month, pickup_datetime::DATE AS pickup_date FROM ({RAW_TRIPS_SQL})
 ), days AS (
     SELECT *, {month("file_month")} + unnest(range(day(last_day(file_month))))::INT AS pickup_date
-    FROM (SELECT DISTINCT service_type, file_month FROM trips)
+    FROM (
+        SELECT service_type, file_month FROM trips UNION SELECT service, file_month
+        FROM staged_files WHERE service IN ('yellow', 'green', 'fhv', 'hvfhv')
+    )
 ), counted AS (
     SELECT days.*, count(trips.pickup_date) AS row_count
     FROM days LEFT JOIN trips USING (service_type, file_month, pickup_date) GROUP BY ALL
+), levels AS (
+    SELECT service_type, file_month, weekday(pickup_date) AS weekday,
+        list(row_count ORDER BY row_count DESC)[2] AS level
+    FROM counted GROUP BY ALL
+), usual AS (
+    SELECT *, greatest(level, quantile_disc(level, 0.5) OVER (
+        PARTITION BY service_type, weekday ORDER BY file_month
+        ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING EXCLUDE CURRENT ROW)) AS usual_rows
+    FROM levels
 )
-SELECT *,
-    nth_value(row_count, 2) OVER (
-        PARTITION BY service_type, file_month, weekday(pickup_date) ORDER BY row_count DESC
-        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-    ) AS usual_rows,
+SELECT * EXCLUDE (weekday, level),
     2 * row_count < usual_rows AND usual_rows - row_count > 4 * sqrt(usual_rows) AS is_thin
-FROM counted
+FROM (SELECT *, weekday(pickup_date) AS weekday FROM counted) NATURAL JOIN usual
 """
+
+
+def _column_profile(service: Service, name: str, kind: str) -> str:
+    is_numeric = kind in ("bigint", "double")
+    number = "if(isfinite(value::DOUBLE), value::DOUBLE, NULL)" if is_numeric else "NULL::DOUBLE"
+    time = "value" if kind == "timestamp_ntz" else "NULL::TIMESTAMP"
+    fractional = f"coalesce(sum(n) FILTER ({number} % 1 <> 0), 0)" if is_numeric else "NULL"
+    return f"""
+SELECT '{service.name}' AS service_type, '{name}' AS column_name,
+    coalesce(sum(n), 0)::BIGINT AS value_rows, count(*) AS distinct_values,
+    coalesce(max(n), 0) AS top_value_rows, min({number}) AS min_number, max({number}) AS max_number,
+    {fractional}::BIGINT AS fractional_rows, min({time}) AS min_time, max({time}) AS max_time,
+    {"max(length(value))" if kind == "string" else "NULL"}::INTEGER AS max_length
+FROM (SELECT {name} AS value, count(*) AS n FROM {service.table} GROUP BY ALL)
+WHERE value IS NOT NULL
+"""
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    _column_profile(service, field.name, field.dataType.simpleString())
+    for service in ALL_SERVICES
+    for field in service.schema
+)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.functions.amounts import is_finite, to_amount
-from ridemill.operators.sampling import stratified_sample
+from ridemill.operators.sampling import sample_by_value
 from ridemill.reports.terms import trip_count
 
 # 2**14 registers: 8 KB per sketch, and a standard error below 1%.
@@ -75,13 +75,13 @@ def frequent_routes(pooled: DataFrame, error: float = 0.001) -> DataFrame:
 def sample_by_file(
     pooled: DataFrame, one_in: int = 100, at_least: int = 200, seed: int = 0
 ) -> DataFrame:
-    """A weighted sample of each file's rows that have a total. ``pooled`` needs a ``row_id``."""
+    """A weighted sample of each file's rows that have a total."""
 
     def sample_size(rows: Column) -> Column:
         return F.greatest(F.ceil(rows / one_in), F.lit(at_least))
 
     priced = pooled.where(to_amount("total_amount").isNotNull())
-    return stratified_sample(priced, _FILE, ["row_id"], sample_size, seed).drop("row_id")
+    return sample_by_value(priced, _FILE, sample_size, seed)
 
 
 def revenue_from_sample(sample: DataFrame) -> DataFrame:

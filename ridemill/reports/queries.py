@@ -10,7 +10,6 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ridemill.functions.rules import python_rule
@@ -195,15 +194,9 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_revenue_estimate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Store a repeatable sample of each file's taxi trips, and estimate its revenue from that.
-
-    Rows are told apart by their place in their Parquet file, so copies are drawn independently.
-    """
+    """Store a repeatable sample of each file's taxi trips, and estimate its revenue from that."""
     source = Warehouse(spark, data_dir)
-    place = F.struct("_metadata.file_name", "_metadata.row_index")
-    trips = union_by_name(
-        tagged(source.trips(service).withColumn("row_id", place), service) for service in TAXIS
-    )
+    trips = union_by_name(tagged(source.trips(service), service) for service in TAXIS)
     sample = estimates.sample_by_file(trips, seed=seed)
     stored = Warehouse.for_output(spark, output_dir).replace("trip_sample", sample)
     return estimates.revenue_from_sample(stored)

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill import schemas, storage
+from ridemill.sources.catalog import Catalog
 from ridemill.sources.journal import FileLedger, Journal
 from ridemill.sources.parquet_files import read_fixed, read_if_present
 from ridemill.sources.partitions import gathered, replace_partitions
 
 # The columns of the zone list on which facts depend.
 _NAMING_COLUMNS = ("locationid", "borough", "zone")
+_BUILT_FROM = "_built_from_"
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,14 @@ class Warehouse:
         """Whether a table exists."""
         return storage.exists(self.spark, self.path(name))
 
-    def is_built(self, name: str) -> bool:
-        """Whether a table was written to the end. A stopped write leaves just its folder."""
-        return storage.exists(self.spark, f"{self.path(name)}/_SUCCESS")
+    def fingerprint(self, names: Sequence[str], settings: str = "") -> str:
+        """A digest that changes whenever the settings or the files of one of the tables do."""
+        return storage.fingerprint(self.spark, [self.path(name) for name in names], settings)
+
+    def built_from(self, name: str) -> str | None:
+        """The fingerprint that a table was last replaced with, if any."""
+        markers = storage.find(self.spark, f"{self.path(name)}/{_BUILT_FROM}*")
+        return markers[0].rpartition(_BUILT_FROM)[2] if markers else None
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table through a fixed schema, in that schema's column order, or through its own."""
@@ -77,17 +85,32 @@ class Warehouse:
         """The log of monthly files delivered to the staging area."""
         return self.read("staged_files", schemas.DELIVERY_SCHEMA)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table in place of any earlier one and return it as read back."""
-        writer = rows.write
-        if partition_by:
-            writer = gathered(rows, *partition_by).write.partitionBy(*partition_by)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        if self.database:
-            writer.saveAsTable(f"{self.database}.{name}", format="parquet", path=self.path(name))
-            return self.read(name, rows.schema)
-        writer.parquet(self.path(name))
-        return publish_view(name, self.read(name, rows.schema))
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        built_from: str | None = None,
+    ) -> DataFrame:
+        """Write a table beside any earlier one, swap the two, and return it as read back.
+
+        So a failed write leaves the earlier table, and ``rows`` may be read from it. It is then
+        kept in ``_versions``, to go back to. ``built_from`` is a fingerprint of the rows' sources.
+        """
+        version = f"{self.root}/_versions/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        arranged = gathered(rows, *partition_by) if partition_by else rows
+        arranged.write.parquet(f"{version}-new", partitionBy=list(partition_by))
+        if built_from:
+            storage.create_marker(self.spark, f"{version}-new/{_BUILT_FROM}{built_from}")
+        if self.has(name):
+            storage.move(self.spark, self.path(name), f"{version}-replaced")
+        storage.move(self.spark, f"{version}-new", self.path(name))
+
+        stored = self.read(name, rows.schema)
+        if not self.database:
+            return publish_view(name, stored)
+        Catalog(self.spark, self.database).point(name, self.path(name), rows.schema, partition_by)
+        return stored
 
     def claim(self, name: str, job: str, zones: DataFrame | None = None) -> None:
         """Tie a table that is filled bit by bit to one job and, if given, to one zone list."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridemill.functions.clock import month_of
+from ridemill.operators.prefilters import possibly_matching
 from ridemill.operators.unions import union_by_name
 from ridemill.plans import layouts
 from ridemill.plans.changes import MONTH, leading_rows, taxi_rows
@@ -31,7 +32,7 @@ def start_fhv_staging(
     """Append each for-hire trip to a staging table when it first arrives, and never revise it.
 
     A repeat may come at any distance, so no key can ever be forgotten. Rather than hold every key
-    in the state store, the table is its own memory: the stored keys of a batch's pickup months take
+    in the state store, the table is its own memory: the stored keys that a batch may repeat take
     part in its deduplication, and always win. That also makes a replayed batch add nothing.
     """
     path, month = warehouse.path(FHV_STAGING), month_of(FHV.pickup)
@@ -39,7 +40,8 @@ def start_fhv_staging(
     def append_new_trips(batch: DataFrame, _batch_id: int) -> None:
         new = batch.select(F.lit(True).alias("is_new"), *FHV.schema.names, month.alias(MONTH))
         stored = read_if_present(batch.sparkSession, path, _STORED_KEYS)
-        seen = stored.where(in_partitions(MONTH, partition_values(new, MONTH)))
+        stored = stored.where(in_partitions(MONTH, partition_values(new, MONTH)))
+        seen = possibly_matching(stored, new, FHV.business_key, FHV.pickup)
         both = union_by_name([new, seen.withColumn("is_new", F.lit(False))])
         unseen = gathered(distinct_trips(both, FHV).where("is_new"), MONTH)
         append_partitions(typed_fhv_trips(unseen).withColumn(MONTH, month), path, MONTH)

@@ -31,6 +31,7 @@ from tests.support.tables import (
 FIRST_FILE = [
     trip(YELLOW, "2018-09-01", passenger_count=5),
     trip(YELLOW, "2018-10-01", passenger_count=5),
+    trip(YELLOW, "2018-10-08", pulocationid=2),
     trip(YELLOW, "2018-11-01", passenger_count=5),
     trip(YELLOW, "2018-12-01", passenger_count=5, pulocationid=UNKNOWN_ZONE),
     trip(YELLOW, "2019-01-01", passenger_count=5),
@@ -43,7 +44,7 @@ SECOND_FILE = [
         trip(YELLOW, "2018-10-01", passenger_count=1, pulocationid=3),
         trip(YELLOW, "2018-11-01", passenger_count=1, pulocationid=UNKNOWN_ZONE),
         trip(YELLOW, "2018-12-01", passenger_count=9),
-        trip(YELLOW, "2019-01-20"),
+        trip(YELLOW, "2019-01-02"),
         trip(YELLOW, None, passenger_count=1, total_amount=None),
     )
 ]
@@ -69,7 +70,7 @@ def merge(spark, warehouse, stage):
     return run
 
 
-def test_a_merge_inserts_updates_and_deletes_but_rewrites_only_revised_months(
+def test_a_merge_inserts_updates_and_deletes_but_rewrites_only_revised_weeks(
     source, warehouse, merge
 ):
     before = merge(("yellow", JANUARY))
@@ -77,8 +78,9 @@ def test_a_merge_inserts_updates_and_deletes_but_rewrites_only_revised_months(
     after = merge(*log)
 
     assert_same_frames(incremental_facts.stored_facts(warehouse), current_taxi_facts(source))
-    assert after[UNCHANGED_MONTH] == before[UNCHANGED_MONTH]
-    assert after["pickup_month=2019-01-01"] > before["pickup_month=2019-01-01"]
+    for unchanged in ("2018-08-27", "2018-10-08"):
+        assert after[f"pickup_week={unchanged}"] == before[f"pickup_week={unchanged}"]
+    assert after["pickup_week=2018-12-31"] > before["pickup_week=2018-12-31"]
     assert merge(*log, ("yellow", JANUARY)) == after
 
 

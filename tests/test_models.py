@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from ridemill.functions.amounts import WHOLE_UNITS
-from ridemill.plans import build
+from ridemill.plans import build, staging
 from ridemill.plans.facts import taxi_facts_from_raw
 from ridemill.plans.flow import stage_to_revenue
 from ridemill.plans.revenue import MART_DETAILS, revenue_mart
@@ -14,6 +14,7 @@ from ridemill.plans.staging import stage_fhv_trips, stage_taxi_trips
 from ridemill.quality import checks
 from ridemill.schemas import FHV, GREEN, YELLOW
 from ridemill.sources.warehouse import Warehouse
+from ridemill.storage import list_names
 from tests.support.compare import assert_same_frames, rows_of, values_of
 from tests.support.faults import stopped_at
 from tests.support.tables import (
@@ -108,6 +109,23 @@ def test_each_kind_of_check_counts_its_own_kind_of_failure(spark):
         checks.raise_on_error(report)
 
 
+def test_a_trip_id_in_both_services_passes_and_a_repeated_fact_key_fails(spark):
+    facts = facts_of(spark, [trip(GREEN)], [trip(YELLOW)])
+    key_checks = [each for each in build.FURTHER_CHECKS if "service_type" in each.columns]
+    for rows, outcome in ((facts, (0, "pass")), (facts.union(facts.limit(1)), (1, "error"))):
+        report = checks.run_checks(spark, {"fact_trips": rows}, key_checks)
+        assert values_of(report, "failures", "status") == [outcome]
+
+
+def test_the_first_trips_are_found_however_narrow_the_first_guess(spark, monkeypatch):
+    monkeypatch.setattr(staging, "_AMPLE_BYTES_PER_TRIP", 1e-3)
+    trips = trips_frame(spark, GREEN, [trip(GREEN, vendorid=n % 40) for n in range(80)])
+    first = staging.rows_of_first_trips(trips, GREEN, 5)
+    assert first.count() == 10
+    all_ids = values_of(stage_taxi_trips(trips, GREEN), "tripid")
+    assert values_of(stage_taxi_trips(first, GREEN), "tripid") == all_ids[:5]
+
+
 @pytest.fixture
 def source(spark, tmp_path):
     green = [trip(GREEN, vendorid=vendor, total_amount=2.5) for vendor in range(5)]
@@ -118,7 +136,7 @@ def test_a_selection_builds_what_it_reads_and_a_rebuild_appends_nothing(spark, s
     for _ in range(2):
         models = build.build_models(source, warehouse, select=["fact_fhv_trips"])
     assert list(models) == ["stg_fhv", "dim_zones", "fact_fhv_trips"]
-    assert list(data_files(warehouse.root)) == ["fact_fhv_trips.parquet"]
+    assert list_names(spark, warehouse.root) == ["fact_fhv_trips.parquet"]
     joined = "SELECT pickup_zone FROM fact_fhv_trips JOIN stg_fhv USING (tripid)"
     assert rows_of(spark.sql(joined)) == [("Harbour",)]
     with pytest.raises(ValueError, match="no such model: facts"):

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
@@ -13,8 +13,9 @@ from ridemill.operators import intervals, joins, unions
 from ridemill.operators.asof import asof_join
 from ridemill.operators.dedup import keep_least
 from ridemill.operators.percentiles import exact_percentiles
+from ridemill.operators.prefilters import possibly_matching
 from ridemill.operators.running import running_totals
-from ridemill.operators.sampling import stratified_sample
+from ridemill.operators.sampling import sample_by_value, stratified_sample
 from ridemill.storage import materialize
 from tests.support.compare import assert_same_rows, plan_of, rows_of, values_of
 from tests.support.settings import session_setting
@@ -176,6 +177,31 @@ def test_a_stratified_sample_is_exact_even_and_repeatable(spark):
     assert set(sample(rows.repartition(5), 0)) == set(first) != set(sample(rows, 1))
 
 
+def test_a_sample_by_value_draws_copies_apart_and_ignores_order_and_files(spark):
+    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, NULL, id) AS fare", "'all' AS stratum")
+
+    def sample(table):
+        return rows_of(sample_by_value(table, ["stratum"], lambda _: F.lit(900)))
+
+    first = sample(rows)
+    assert len(first) == 900
+    assert 240 < sum(fare is None for fare, *_ in first) < 360
+    assert sample(materialize(rows.repartition(5), "renamed-and-split")) == first
+
+
+def test_prefilters_keep_every_match_and_few_others(spark):
+    start = "timestamp_ntz '2019-01-01 23:30:00'"
+    history = spark.range(40_000).selectExpr(f"{start} + make_dt_interval(0, int(id)) AS time")
+    extremes = frame(spark, "time timestamp_ntz", [(None,), (datetime.min,), (datetime.max,)])
+    history = materialize(history.union(extremes), "history")
+    wanted = materialize(history.where("hash(time) % 400 = 0").union(extremes), "wanted")
+    passed = possibly_matching(history, wanted, ["time"], "time")
+    assert wanted.subtract(passed).isEmpty()
+    assert passed.count() < wanted.count() + 5
+    assert "GreaterThanOrEqual(time" in plan_of(passed)
+    assert possibly_matching(history, wanted.limit(0), ["time"], "time").isEmpty()
+
+
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark):
     stored = materialize(spark.range(100), "lookup")
     facts = spark.range(10**10)

@@ -2,17 +2,26 @@
 
 import re
 import shutil
+from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ridemill.functions.amounts import WHOLE_UNITS
+from ridemill.ingest.warehouse_loads import backfill
 from ridemill.networks import queries as networks
 from ridemill.plans import queries as plans
+from ridemill.plans.build import build_models
 from ridemill.plans.facts import current_taxi_facts
+from ridemill.plans.flow import stage_to_revenue
 from ridemill.plans.revenue import MART_DETAILS, revenue_mart
 from ridemill.quality import queries as quality
 from ridemill.reports import queries as reports
+from ridemill.schemas import YELLOW
 from ridemill.sources.warehouse import Warehouse
-from tests.support.compare import assert_same_frames, plan_of
+from tests.support.compare import assert_same_frames, plan_of, values_of
+from tests.support.tables import FEBRUARY, JANUARY, deliver, trip, zones_frame
 
 
 def count(operator, plan):
@@ -50,6 +59,49 @@ def test_reports_ignore_the_fact_table_of_a_stopped_build(spark, odd_dir, tmp_pa
     assert not reports.quarterly_revenue_growth(spark, str(stopped)).isEmpty()
 
 
+@pytest.mark.parametrize("event", ["sample", "whole units", "backfill", "new zones"])
+def test_reports_ignore_a_fact_table_that_is_not_whole_and_current(spark, warehouse, stage, event):
+    trips = [trip(YELLOW, vendorid=vendor, total_amount=2.5) for vendor in range(3)]
+    deliver(stage, YELLOW, JANUARY, trips[: 2 if event == "backfill" else 3])
+    zones = zones_frame(spark)
+    first_zones = zones.replace("Harbour", "Dock") if event == "new zones" else zones
+    stage_to_revenue(warehouse, stage, first_zones)
+    if event == "backfill":
+        deliver(stage, YELLOW, FEBRUARY, trips)
+        backfill(warehouse, stage)
+    elif event == "new zones":
+        warehouse.replace("zone_lookup", zones)
+    else:
+        setting = {"sample_rows": 1} if event == "sample" else {"amount_type": WHOLE_UNITS}
+        build_models(warehouse, warehouse, ["fact_trips"], **setting)
+    mart = plans.monthly_revenue(spark, warehouse.root)
+    assert values_of(mart, "revenue_zone", "revenue_monthly_total_amount") == [("Harbour", 7.5)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.dq_report,
+        plans.dq_report_all_models,
+        plans.daily_model_build,
+        quality.discarded_revenue,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_checks_and_builds_read_the_whole_rows_of_each_source_once(spark, odd_dir, query):
+    written, write = [], DataFrameWriter.parquet
+
+    def noting_its_plan(writer, *arguments, **options):
+        written.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting_its_plan):
+        written.append(plan_of(query(spark, odd_dir)))
+    scans = re.findall(r"(\w+_trips)\.parquet\]\n(?:.*\n)??ReadSchema: (.*)", "".join(written))
+    wide_scans = Counter(table for table, columns in scans if columns.count(",") > 1)
+    assert set(wide_scans.values()) == {1}
+
+
 def test_a_filter_and_a_projection_reach_the_scan(spark, odd_dir):
     plan = plan_of(reports.hvfhv_license_trips(spark, odd_dir))
     assert "EqualTo(hvfhs_license_num,HV0003)" in plan

@@ -1,5 +1,7 @@
 """What the quality jobs write and find, beyond the results that are compared with SQL."""
 
+import pytest
+
 from ridemill.plans.services import pooled_trips, tagged
 from ridemill.quality import deliveries, queries, reconciliation
 from ridemill.schemas import TAXIS, YELLOW
@@ -7,7 +9,7 @@ from ridemill.sources.lake import Lake
 from ridemill.sources.sql import TRIP_DATA_LINES_SQL
 from ridemill.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_frames, rows_of, sql_rows, values_of
-from tests.support.tables import FEBRUARY, JANUARY, MARCH, trip, trips_frame
+from tests.support.tables import FEBRUARY, JANUARY, MARCH, frame, trip, trips_frame
 
 
 def test_clean_and_quarantined_trips_add_up_to_the_input(spark, odd_dir):
@@ -54,6 +56,21 @@ def test_a_file_that_was_cut_short_ends_in_thin_days(spark):
         trip(YELLOW, f"2019-01-{day:02}") for day, rows in rows_per_day.items() for _ in range(rows)
     ]
     strays = [trip(YELLOW, "2018-12-31"), trip(YELLOW, None)] * 30
-    days = deliveries.day_coverage(tagged(trips_frame(spark, YELLOW, trips + strays), YELLOW))
+    pooled = tagged(trips_frame(spark, YELLOW, trips + strays), YELLOW)
+    days = deliveries.day_coverage(pooled, frame(spark, "service string, file_month date", []))
     thin = days.where("is_thin").selectExpr("day(pickup_date)", "row_count", "usual_rows")
     assert rows_of(thin) == [(29, 3, 30), (30, 0, 30), (31, 0, 30)]
+
+
+@pytest.mark.parametrize("last_day", [0, 5, 10])
+def test_a_file_cut_in_its_first_days_is_judged_by_its_neighbours(spark, last_day):
+    pooled = (
+        spark.range(90 * 100)
+        .selectExpr("'yellow' service_type", "date_add('2019-01-01', int(id % 90)) pickup_datetime")
+        .selectExpr("*", "trunc(pickup_datetime, 'month') AS file_month")
+        .where(f"month(file_month) != 2 OR day(pickup_datetime) <= {last_day}")
+    )
+    delivered = frame(spark, "service string, file_month date", [("yellow", FEBRUARY)])
+    thin = deliveries.day_coverage(pooled, delivered).where("is_thin")
+    missing = [(FEBRUARY.replace(day=day), 100) for day in range(last_day + 1, 29)]
+    assert values_of(thin, "pickup_date", "usual_rows") == missing

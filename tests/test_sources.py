@@ -14,11 +14,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from ridemill import storage
+from ridemill.ingest.lake_loads import convert_exports
 from ridemill.schemas import GREEN, TRIP_LINE_SCHEMA, YELLOW
 from ridemill.session import small_frame
 from ridemill.sources import csv_files, csv_lines, parquet_files, partitions
 from ridemill.sources.database import Database, LoadMismatch, connect
 from tests.support.compare import assert_same_frames, assert_same_rows, rows_of, values_of
+from tests.support.settings import session_setting
 from tests.support.tables import (
     FEBRUARY,
     JANUARY,
@@ -40,13 +42,13 @@ DAMAGED_LINES = [
     csv_line(YELLOW, trip(YELLOW, vendorid="1.0", store_and_fwd_flag=" N ", fare_amount="$3")),
     ",".join(YELLOW.csv_schema.names),
     "7,not a time",
-    csv_line(YELLOW, trip(YELLOW, vendorid=8)) + ",surplus" * 30_000,
+    csv_line(YELLOW, trip(YELLOW, vendorid=8)) + ",surplus" * 120_000,
 ]
 
 
 def yellow_exports(spark, raw_root):
-    fields = csv_files.read_export_fields(spark, raw_root, YELLOW)
-    return csv_files.with_types(fields, YELLOW.csv_schema).drop("file_bytes")
+    lines = csv_files.read_export_lines(spark, raw_root, YELLOW)
+    return csv_lines.parse_lines(lines, YELLOW.csv_schema).drop("file_bytes", "line_text", "fields")
 
 
 def test_an_unfit_field_is_null_and_the_rest_of_its_line_stays(spark, raw_root):
@@ -80,6 +82,23 @@ def test_a_text_scan_names_columns_by_the_header_and_parses_nothing(spark, raw_r
     assert rows_of(rows) == [("1.0", " 2020 ", None, "x", *[None] * 16)]
 
 
+def test_a_blank_first_line_is_the_header_and_a_runaway_line_gives_a_row(spark, lake, raw_root):
+    export(raw_root, GREEN, "2020/01", ["1", "2" + ",x" * 120_000, "", "3"], header="")
+    export(raw_root, GREEN, "2020/02", ["4"])
+    text = csv_files.read_csv_text(spark, csv_files.export_folders(spark, raw_root, GREEN))
+    assert values_of(text, "vendorid") == ["1", "2", "3", "4"]
+    assert values_of(text, "congestion_surcharge") == [None, None, None, "x"]
+    assert values_of(convert_exports(lake, GREEN, raw_root), "vendorid") == [1, 2, 3, 4]
+
+
+def test_a_file_that_many_tasks_read_loses_its_first_line_alone(spark, tmp_path):
+    (tmp_path / "zones.csv").write_text("".join(f"{number}\r\n" for number in ["", *range(500)]))
+    (tmp_path / "named.csv").write_text("".join(f"{number}\n" for number in ["id", *range(500)]))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+        zones = csv_files.read_zone_list(spark, str(tmp_path))
+        assert values_of(zones, "locationid") == sorted([*range(500)] * 2)
+
+
 def test_zone_releases_keep_their_text_and_come_in_numeric_order(spark, tmp_path):
     zones = [(265, "N/A", 'Café "Élan", East ', None)]
     newest = zone_file(tmp_path / "zones_10.csv", zones)
@@ -146,6 +165,18 @@ def test_a_replayed_batch_replaces_its_first_attempt(spark, warehouse):
     assert rows_of(warehouse.read("sums")) == [(101, 1)]
 
 
+def test_a_failed_replace_leaves_the_table_and_a_table_can_be_made_from_itself(spark, warehouse):
+    warehouse.replace("numbers", spark.range(3))
+    failing = spark.range(5).where("raise_error('stopped by a test') IS NULL")
+    with pytest.raises(Exception, match="stopped by a test"):
+        warehouse.replace("numbers", failing)
+    assert values_of(warehouse.read("numbers"), "id") == [0, 1, 2]
+    doubled = warehouse.replace("numbers", warehouse.read("numbers").selectExpr("2 * id AS id"))
+    assert values_of(doubled, "id") == [0, 2, 4]
+    (earlier,) = Path(warehouse.root, "_versions").glob("numbers-*-replaced")
+    assert values_of(spark.read.parquet(str(earlier)), "id") == [0, 1, 2]
+
+
 def test_a_ledger_remembers_files(warehouse):
     ledger = warehouse.ledger("table")
     assert ledger.files() == set()
