@@ -20,15 +20,9 @@ from pyspark.sql import functions as F
 from ridemill.llm.documents import IDENTITY, identity, join_by_identity, whole_text
 from ridemill.llm.spans import let
 from ridemill.operators.joins import broadcast_if_small
+from ridemill.operators.prefilters import bloom_filtered
 from ridemill.storage import materialize
 
-# The filter has at most 2 ** 20 rows of 64 bits, which suits up to ten million seeds. More seeds
-# only let more rows through to the join.
-FILTER_ROW_BITS = 20
-
-_FILTER_ROW = f"shiftrightunsigned(seed, {64 - FILTER_ROW_BITS})"
-_FILTER_BITS = " | ".join(f"shiftleft(1L, int((seed >> {shift}) & 63))" for shift in (0, 6, 12))
-
 
 def _ones(mask: str) -> list[int]:
     return [place for place, bit in enumerate(mask) if bit == "1"]
@@ -50,8 +44,9 @@ class OverlapRule:
     word_pattern: str = r"[\p{L}\p{M}\p{N}]+"
 
     def __post_init__(self) -> None:
-        if not (self._finds_all(self.window, self.substitutions) and self._finds_all(self.min_words)):
-            raise ValueError(f"the masks {self.masks} would miss some overlaps")
+        for window, substitutions in ((self.window, self.substitutions), (self.min_words, 0)):
+            if not self._finds_all(window, substitutions):
+                raise ValueError(f"the masks {self.masks} would miss overlaps of {window} words")
 
     def equal_words_needed(self, window: int) -> int:
         """How many words of a window of this length must be equal."""
@@ -63,7 +58,7 @@ class OverlapRule:
         words = F.regexp_extract_all(F.lower(whole_text()), F.lit(self.word_pattern), 0)
         return F.transform(words, lambda word: F.xxhash64(word)).alias("words")
 
-    def _finds_all(self, window: int, substitutions: int = 0) -> bool:
+    def _finds_all(self, window: int, substitutions: int) -> bool:
         placements = [
             {start + place for place in _ones(mask)}
             for mask in self.masks
@@ -136,15 +131,8 @@ def _alignments(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> Da
     items = items.withColumn("item_words", F.size("words")).where(f"item_words >= {rule.min_words}")
     index = _seeds(items, rule, "item", "item_words").withColumnRenamed("place", "item_place")
     index = materialize(index, "benchmark-seeds")
-    bloom = index.groupBy(F.expr(f"{_FILTER_ROW} AS filter_row")).agg(
-        F.expr(f"bit_or({_FILTER_BITS}) AS filter_bits")
-    )
-    passes = F.expr(f"{_FILTER_ROW} = filter_row AND (({_FILTER_BITS}) & ~filter_bits) = 0")
-    hits = (
-        _seeds(documents.select(*identity(), rule.words()), rule, *IDENTITY)
-        .join(F.broadcast(bloom), passes, "left_semi")
-        .join(broadcast_if_small(index), "seed")
-    )
+    seeds = _seeds(documents.select(*identity(), rule.words()), rule, *IDENTITY)
+    hits = bloom_filtered(seeds, index, F.col("seed")).join(broadcast_if_small(index), "seed")
     alignment = F.struct("item", "item_words", F.expr("place - item_place AS shift"))
     per_document = hits.groupBy(*IDENTITY).agg(F.collect_set(alignment).alias("alignments"))
     return materialize(per_document, "alignments")

@@ -92,8 +92,9 @@ class JaccardJoin:
         """Every row's identity, ``n_shingles``, ``n_links``, and ``group`` as an opaque number."""
         documents = documents.select("doc_id", "text")
         sketches = self._sketches(documents)
-        sets = sketches.where("size > 0").groupBy("digest")
-        sets = materialize(sets.agg(F.min("row").alias("node"), F.count("*").alias("copies")), "sets")
+        first_and_count = F.min("row").alias("node"), F.count("*").alias("copies")
+        sets = sketches.where("size > 0").groupBy("digest").agg(*first_and_count)
+        sets = materialize(sets, "sets")
         reduced = self._reduced_rows(documents, self._candidates(sketches, sets))
         linked = materialize(self._link_rows(reduced), "linked-sets")
 

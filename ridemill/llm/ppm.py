@@ -119,7 +119,7 @@ class _Level:
         return _find(self._grams, self._counts, grams & self._mask)
 
     def node(self, grams: np.ndarray) -> np.ndarray:
-        """For each gram's context: its total, its different bytes, and their total in its parent."""
+        """Of each gram's context: its total, its different bytes, and their total one level up."""
         return _find(self._contexts, self._nodes, (grams & self._mask) >> 8).T
 
 

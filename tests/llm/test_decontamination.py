@@ -29,10 +29,7 @@ def test_three_substitutions_are_found_wherever_they_fall_and_four_never(spark):
     changes = [*combinations(range(13), 3), *combinations(range(13), 4)]
     rows = [(len(places), f"so {replace_words(item, places)} it goes") for places in changes]
     found = find_contamination(documents(spark, rows), benchmark(spark, [(1, item)]))
-    assert values_of(found.groupBy("doc_id", "contaminated").count(), *"doc_id contaminated count".split()) == [
-        (3, True, 286),
-        (4, False, 715),
-    ]
+    assert values_of(found, "doc_id", "contaminated") == [(3, True)] * 286 + [(4, False)] * 715
 
 
 def test_edited_and_partial_passages_equal_brute_force(spark):
@@ -73,9 +70,11 @@ def test_short_items_match_whole_and_tiny_ones_not_at_all(spark):
 
 def test_odd_rows_are_judged_each_by_its_own_text(spark):
     item = prose(0, 15)
-    frame = documents(spark, ODD_ROWS + [(None, item), (5, item), (5, item)], "overlaps", "text_hash")
+    rows = ODD_ROWS + [(None, item), (5, item), (5, item)]
+    frame = documents(spark, rows, "overlaps", "text_hash")
     items = benchmark(spark, [(None, item), (2, "")])
-    assert values_of(find_contamination(frame, items).where("contaminated"), "doc_id") == [None, 5, 5]
+    found = find_contamination(frame, items)
+    assert values_of(found.where("contaminated"), "doc_id") == [None, 5, 5]
     kept = drop_contaminated(frame, items).collect()
     assert_same_rows(kept, [(*row, "mine", "mine") for row in ODD_ROWS])
 

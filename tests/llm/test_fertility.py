@@ -57,10 +57,11 @@ def test_measures_equal_those_of_the_libraries_tokens(spark, vocabularies):
     texts = [prose(1, 80), "naïve ᚠᚢᚦ 漢字 🦜🦜 the the", "Ещё один текст"]
     model, ranks = sentencepiece.SentencePieceProcessor(), vocabularies[1].ranks()
     model.load(model_proto=vocabularies[0].content)
-    encode, tokens = library_encoder(ranks), {rank: token for token, rank in ranks.items()}
+    encode = library_encoder(ranks)
+    broken = {rank for token, rank in ranks.items() if "\ufffd" in token.decode(errors="replace")}
     libraries = {
         PIECES: (model.encode, model.is_byte),
-        BYTES: (lambda text: encode(f" {text}"), lambda n: "�" in tokens[n].decode(errors="replace")),
+        BYTES: (lambda text: encode(f" {text}"), broken.__contains__),
     }
     rows = measure_documents(in_language(spark, list(enumerate(texts)), None), vocabularies)
     rows = sorted(rows.collect())
@@ -99,7 +100,8 @@ def test_bands_reject_junk_and_differ_by_language(spark, vocabularies):
 
 def test_given_bands_apply_to_their_own_group_and_include_their_limits(spark, vocabularies):
     bands = spark.sql(
-        f"""VALUES ('en', '{PIECES}/fallback_share', 0d, 0d), ('de', '{PIECES}/token_entropy', 0d, 1d)
+        f"""VALUES ('en', '{PIECES}/fallback_share', 0d, 0d),
+            ('de', '{PIECES}/token_entropy', 0d, 1d)
         AS bands(band_group, measure, low, high)"""
     )
     frame = in_language(spark, [(1, prose(1, 60))])

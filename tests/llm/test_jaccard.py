@@ -54,7 +54,9 @@ def mixed_corpus():
     return ODD_ROWS + [(None, base), (5, base)] + list(enumerate(texts, 10))
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(3, 90, tile_rows=16), JaccardJoin(), JaccardJoin(1, 50)])
+@pytest.mark.parametrize(
+    "join", [JaccardJoin(3, 90, tile_rows=16), JaccardJoin(), JaccardJoin(1, 50)]
+)
 def test_components_and_link_counts_equal_brute_force(spark, join):
     rows = mixed_corpus()
     found = join.link(documents(spark, rows, "size", "node", "component_id"))

@@ -14,14 +14,15 @@ def digits(text):
     return [int(character) for character in text if character.isdigit()]
 
 
-def luhn(numbers):
-    return sum(sum(divmod(n << i % 2, 10)) for i, n in enumerate(reversed(numbers))) % 10 == 0
+def is_card(numbers):
+    total = sum(sum(divmod(n << i % 2, 10)) for i, n in enumerate(reversed(numbers)))
+    return 16 <= len(numbers) <= 19 and total % 10 == 0
 
 
 CORE_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda text: 16 <= len(digits(text)) <= 19 and luhn(digits(text))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda text: is_card(digits(text))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 8 <= len(digits(text)) <= 15),
 }
 
@@ -81,7 +82,8 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
         "+1 212 555 0100@b.example!": "<PHONE>!",
         "a@b.c_d@e.f": "<EMAIL><EMAIL>",
     }
-    redacted = redact_documents(documents(spark, ODD_ROWS + [(9, text) for text in changes], "spans"))
+    rows = ODD_ROWS + [(9, text) for text in changes]
+    redacted = redact_documents(documents(spark, rows, "spans"))
     expected = ODD_ROWS + [(9, text) for text in changes.values()]
     assert_same_rows(redacted.collect(), [(*row, "mine") for row in expected])
     assert redact_documents(documents(spark, [])).collect() == []

@@ -10,8 +10,9 @@ from ridemill.llm.secret_scan import scan_secrets
 from tests.llm.corpus import ODD_ROWS, documents
 from tests.support.compare import assert_same_rows
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 GENERIC_RULES = {
-    "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    "assign": (ASSIGNMENT, 2, 8),
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }
@@ -72,13 +73,18 @@ def test_ownership_tells_examples_from_live_credentials(spark):
     }
     rows = [(made_up_key(name), *holder) for name in holders for holder in holders[name]]
     rows += [("password = changeme123", "ann", "a"), (f"token={made_up_key('own')}", "ann", "b")]
-    frame = spark.createDataFrame(
-        [(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, who string, repo string"
-    )
+    columns = "doc_id bigint, text string, who string, repo string"
+    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], columns)
     found = scan_secrets(frame, "who", "repo").select(F.inline("secrets"))
     assert_same_rows(
         found.select("verdict", "n_owners", "n_repositories").distinct().collect(),
-        [("example", 3, 3), ("live", 1, 21), ("shared", 2, 2), ("example", 2, 10), ("placeholder", 1, 1)],
+        [
+            ("example", 3, 3),
+            ("live", 1, 21),
+            ("shared", 2, 2),
+            ("example", 2, 10),
+            ("placeholder", 1, 1),
+        ],
     )
 
 

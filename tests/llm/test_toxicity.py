@@ -67,7 +67,8 @@ def test_the_loss_equals_enumeration_and_its_gradient_finite_differences():
         return crf.log_loss(point[:5], is_first, point[5:].reshape(2, 2), tags, weights)
 
     point = np.append(scores, TRANSITIONS)
-    first, second = enumerate_taggings(scores[:3])[1][0b101], enumerate_taggings(scores[3:])[1][0b11]
+    first = enumerate_taggings(scores[:3])[1][0b101]
+    second = enumerate_taggings(scores[3:])[1][0b11]
     assert loss(point)[0] == pytest.approx(-2 * np.log(first) - np.log(second))
     slopes = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-6 for step in 1e-6 * np.eye(9)]
     assert np.append(*loss(point)[1:]) == pytest.approx(slopes, abs=1e-6)
