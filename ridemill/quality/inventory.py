@@ -2,7 +2,7 @@
 
 Monthly Parquet files are known by their names, as in ``fhvhv_tripdata_2021-01.parquet``, and CSV
 exports by their folders, ``<service>/<YYYY>/<MM>/``, at any depth. Either may be a folder of parts.
-All files of a format share their scans; the driver holds one entry per file, as Spark's own does.
+All files of a format share their scans, and only the list of files is collected.
 """
 
 from __future__ import annotations

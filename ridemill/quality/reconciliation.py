@@ -15,7 +15,7 @@ from ridemill.plans.zones import known_zones, with_boroughs
 from ridemill.quality.profiles import zone_uses
 from ridemill.schemas import Service
 from ridemill.sources.csv_lines import parse_zone_lines
-from ridemill.storage import materialize, temporary_table
+from ridemill.storage import materialize, materialized
 
 ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
 
@@ -51,25 +51,21 @@ def row_fates(trips: DataFrame, service: Service, zones: DataFrame) -> DataFrame
     )
 
 
+@materialized("discarded-amounts")
 def discarded_amounts(trips: DataFrame, service: Service) -> DataFrame:
     """The taxi rows that deduplication discards and their total, per pickup month and ``cause``.
 
     Beside the row that is kept, a discarded row is ``another_ride`` if it ends at another time.
     Otherwise it is a ``repeat`` with the same total, ``reversed`` with the opposite one, or else
     ``restated``. Repeated keys are found by the key columns alone, and only their rows compared.
+    Equal rows are counted before the join, so a hot key's copies never meet.
     """
     key, keyed = service.business_key, trips.where(F.isnotnull(service.provider))
-    with temporary_table(keyed.groupBy(*key).count().where("count > 1"), "repeated-keys") as keys:
-        contested = join_null_safe(keyed, broadcast_if_small(keys).select(*key), key, "semi")
-        with temporary_table(contested, "repeated-rows") as repeated:
-            return materialize(_discarded_by_cause(repeated, service), "discarded-amounts")
-
-
-def _discarded_by_cause(trips: DataFrame, service: Service) -> DataFrame:
-    """Equal rows are counted before the join, so a hot key's copies never meet."""
-    key = service.business_key
-    versions = trips.groupBy(*key, service.dropoff, _total("total")).count()
-    kept = distinct_trips(trips, service, [service.dropoff, "total_amount"]).select(
+    keys = materialize(keyed.groupBy(*key).count().where("count > 1").select(*key), "repeated-keys")
+    repeated = join_null_safe(keyed, broadcast_if_small(keys), key, "semi")
+    repeated = materialize(repeated, "repeated-rows")
+    versions = repeated.groupBy(*key, service.dropoff, _total("total")).count()
+    kept = distinct_trips(repeated, service, [service.dropoff, "total_amount"]).select(
         *key, F.col(service.dropoff).alias("kept_dropoff"), _total("kept_total")
     )
     same_end = F.col(service.dropoff).eqNullSafe(F.col("kept_dropoff"))

@@ -13,7 +13,7 @@ from ridemill.operators.joins import broadcast_if_small
 from ridemill.operators.percentiles import exact_percentiles
 from ridemill.plans.facts import ROUTE
 from ridemill.reports.terms import dated, pickup_month
-from ridemill.storage import materialize, temporary_table
+from ridemill.storage import materialize, materialized
 
 
 def monthly_percentiles(facts: DataFrame) -> DataFrame:
@@ -24,6 +24,7 @@ def monthly_percentiles(facts: DataFrame) -> DataFrame:
     return exact_percentiles(fares, keys, "fare_amount", percents, "trips")
 
 
+@materialized("overcharges")
 def overcharges(facts: DataFrame, min_route_trips: int = 10, fence: int = 3) -> DataFrame:
     """Fares more than ``fence`` interquartile ranges above the upper quartile of their route.
 
@@ -31,18 +32,16 @@ def overcharges(facts: DataFrame, min_route_trips: int = 10, fence: int = 3) ->
     again. The quartiles are written too: with their size known, busy routes need not be shuffled.
     """
     columns = ["service_type", "tripid", *ROUTE, "fare_amount"]
+    fares = materialize(facts.where("fare_amount > 0").select(columns), "fares")
     percents = {"lower_quartile": 25, "upper_quartile": 75}
+    routes = exact_percentiles(fares, ROUTE, "fare_amount", percents, "route_trips")
+    routes = materialize(routes.where(F.col("route_trips") >= min_route_trips), "route-quartiles")
     lower, upper = map(F.col, percents)
-    with temporary_table(facts.where("fare_amount > 0").select(columns), "fares") as fares:
-        routes = exact_percentiles(fares, ROUTE, "fare_amount", percents, "route_trips")
-        busy_enough = routes.where(F.col("route_trips") >= min_route_trips)
-        with temporary_table(busy_enough, "route-quartiles") as quartiles:
-            outliers = (
-                fares.join(broadcast_if_small(quartiles), list(ROUTE))
-                .where(F.col("fare_amount") > upper + fence * (upper - lower))
-                .select(*columns, "route_trips", *percents)
-            )
-            return materialize(outliers, "overcharges")
+    return (
+        fares.join(broadcast_if_small(routes), list(ROUTE))
+        .where(F.col("fare_amount") > upper + fence * (upper - lower))
+        .select(*columns, "route_trips", *percents)
+    )
 
 
 def against_app_fares(facts: DataFrame, app_rides: DataFrame, max_age_days: int = 7) -> DataFrame:

@@ -6,12 +6,19 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+Job = Callable[..., DataFrame]
+
+# The scratch folders that the innermost ``materialized`` job of this thread has made so far.
+_stored_by_job: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("stored_by_job")
+
 
 class ClaimedByAnother(RuntimeError):
     """A table is kept by a job whose bookkeeping this one would break."""
@@ -118,6 +125,29 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(frame, scratch_folder(frame.sparkSession, purpose))
 
 
+def materialized(purpose: str) -> Callable[[Job], Job]:
+    """Decorate a job so that its result is materialized, and what it stored on the way removed."""
+
+    def decorate(job: Job) -> Job:
+        @wraps(job)
+        def run(*arguments: object, **options: object) -> DataFrame:
+            on_the_way: list[tuple[SparkSession, str]] = []
+            outer = _stored_by_job.set(on_the_way)
+            try:
+                result = materialize(job(*arguments, **options), purpose)
+                kept = on_the_way.pop()
+            finally:
+                _stored_by_job.reset(outer)
+                for spark, own_folder in on_the_way:
+                    _remove(spark, own_folder)
+            _stored_by_job.get([]).append(kept)
+            return result
+
+        return run
+
+    return decorate
+
+
 @contextmanager
 def temporary_table(frame: DataFrame, purpose: str, *partition_by: str) -> Iterator[DataFrame]:
     """Materialize a frame for the length of a block, then remove the folder made for it."""
@@ -148,10 +178,15 @@ class LoopState:
 
     def _keep_latest(self, count: int) -> None:
         while len(self._own_folders) > count:
-            file_system, own_folder = locate(self._spark, self._own_folders.pop(0))
-            file_system.delete(own_folder, True)
+            _remove(self._spark, self._own_folders.pop(0))
 
 
 def _write_and_read(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    _stored_by_job.get([]).append((frame.sparkSession, path))
     frame.write.parquet(path, partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)

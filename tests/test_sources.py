@@ -195,6 +195,19 @@ def test_a_temporary_table_is_removed_even_after_an_error(spark):
     assert folder.parent.exists()
 
 
+def test_a_materialized_job_leaves_its_result_alone_and_spares_its_input(spark):
+    @storage.materialized("inner")
+    def doubled(rows):
+        return storage.materialize(rows, "step").selectExpr("2 * id AS id")
+
+    given = storage.materialize(spark.range(3), "input")
+    scratch = Path(given.inputFiles()[0].removeprefix("file:")).parents[1]
+    before = set(scratch.iterdir())
+    result = storage.materialized("outer")(lambda: doubled(doubled(given)))()
+    assert [path.name.split("-")[0] for path in set(scratch.iterdir()) ^ before] == ["outer"]
+    assert values_of(result, "id") == [0, 4, 8]
+
+
 def test_scratch_space_is_in_the_folder_that_the_cluster_names():
     settings = {"sparkContext.master": "yarn", "conf.get.return_value": "hdfs:///shared/"}
     cluster = mock.Mock(**settings)
