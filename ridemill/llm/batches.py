@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from pathlib import Path
 from weakref import WeakSet
 
@@ -16,54 +17,46 @@ import ridemill
 from ridemill.functions import ColumnOrName
 from ridemill.llm.arrays import raw_bytes
 from ridemill.llm.documents import whole_text
-from ridemill.storage import locate, scratch_folder
+from ridemill.storage import locate, qualified, scratch_folder
 
+BATCH_BYTES = 8 << 20
 CHUNK_BYTES = 4 << 20
 CHUNK_ROWS = 1 << 13
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_library: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, by way of the shared folder."""
-    if spark.sparkContext in _contexts_with_library:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the session's Python workers, and bound what they are sent.
+
+    A batch is held by the JVM and by Python at once, and Spark's default size is generous for
+    texts. A session that sets the size itself keeps it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     package = Path(ridemill.__file__).parent
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        file_system, location = locate(spark, f"{scratch_folder(spark, 'library')}.zip")
-        stream = file_system.create(location)
-        try:
-            stream.write(content.getvalue())
-        finally:
-            stream.close()
-        spark.sparkContext.addPyFile(file_system.makeQualified(location).toString())
-    _contexts_with_library.add(spark.sparkContext)
-
-
-def slices(bounds: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut ragged rows into runs of at most ``limit`` elements; a longer row is a run of its own."""
-    start = 0
-    while start < len(bounds) - 1:
-        fitting = int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1
-        stop = min(max(fitting, start + 1), start + CHUNK_ROWS)
+    if package.is_dir() and spark.sparkContext not in _contexts_with_library:
+        spark.sparkContext.addPyFile(_zipped_in_shared_folder(spark, package))
+        _contexts_with_library.add(spark.sparkContext)
+
+
+def slices(bounds: np.ndarray, size: int) -> Iterator[slice]:
+    """Cut ragged rows into runs, each of which ends with the row that fills ``size`` elements."""
+    start, rows = 0, len(bounds) - 1
+    while start < rows:
+        stop = min(int(np.searchsorted(bounds, bounds[start] + size)), start + CHUNK_ROWS, rows)
         yield slice(start, stop)
         start = stop
 
 
-def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole texts that hold at most ``chunk_bytes``, or one text."""
-    return (texts[rows] for rows in slices(raw_bytes(texts)[1], chunk_bytes))
+def text_chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts that exceed ``CHUNK_BYTES`` by one text at most."""
+    return (texts[rows] for rows in slices(raw_bytes(texts)[1], CHUNK_BYTES))
 
 
 def map_texts(
-    text: ColumnOrName,
-    compute: Callable[[pa.Array], pa.Array],
-    result_type: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    text: ColumnOrName, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """The column that ``compute`` makes from chunks of whole texts, in which null is empty.
 
@@ -73,7 +66,19 @@ def map_texts(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(compute, text_chunks(texts, chunk_bytes))
+            yield from map(compute, text_chunks(texts))
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text(text))
+
+
+def _zipped_in_shared_folder(spark: SparkSession, package: Path) -> str:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    path = qualified(spark, f"{scratch_folder(spark, 'library')}.zip")
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content.getvalue())
+    return path

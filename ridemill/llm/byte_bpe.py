@@ -24,7 +24,7 @@ from ridemill.llm.arrays import (
     raw_bytes,
     string_array,
 )
-from ridemill.llm.batches import map_texts, ship_library, slices
+from ridemill.llm.batches import map_texts, prepare_workers, slices
 from ridemill.llm.vocabularies import SPLIT_PATTERN, Vocabulary
 from ridemill.llm.words import Sequences, WordEncoder, positions_in, worker_memo
 
@@ -58,7 +58,7 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
         parts = slices(flat_values(lists)[1], _CELLS_AT_ONCE)
         return pa.concat_arrays([_ranks_of(vocabulary).decode(lists[rows]) for rows in parts])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(decode_lists, "binary")(ids)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.llm.arrays import list_array, row_sums, struct_array
-from ridemill.llm.batches import map_texts, ship_library, text_chunks
+from ridemill.llm.batches import map_texts, prepare_workers, text_chunks
 from ridemill.llm.documents import whole_text
 from ridemill.llm.words import Sequences, positions_in
 from ridemill.operators.joins import broadcast_if_small
@@ -63,7 +63,7 @@ def count_keys(documents: DataFrame, split: Splitter, key_type: str) -> DataFram
         if held:
             yield summed(held)
 
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     partial = documents.select(whole_text().alias("text")).mapInArrow(
         count_partition, f"key {key_type}, count bigint"
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.llm.arrays import raw_bytes
-from ridemill.llm.batches import ship_library
+from ridemill.llm.batches import prepare_workers
 from ridemill.llm.count_models import Splitter, count_keys
 from ridemill.llm.words import Sequences
 
@@ -73,7 +73,7 @@ class PpmModel:
             log10 = _log10_probabilities(asked, levels)
             return pa.table({"key": asked, "count": levels[-1].count(asked), "log10": log10})
 
-        ship_library(keys.sparkSession)
+        prepare_workers(keys.sparkSession)
         subtree = F.shiftright("key", 8).bitwiseAND(_low_bytes(depth))
         return (
             self.counts.select("key", "count")

@@ -27,7 +27,7 @@ from ridemill.llm.arrays import (
     raw_bytes,
     string_array,
 )
-from ridemill.llm.batches import ship_library, slices
+from ridemill.llm.batches import BATCH_BYTES, prepare_workers, slices
 from ridemill.llm.documents import whole_text
 from ridemill.llm.grammar import Grammar
 from ridemill.llm.vocabularies import Vocabulary
@@ -36,7 +36,6 @@ from ridemill.operators.joins import broadcast_if_small
 
 SHARD_TOKENS = 1 << 20
 
-_CHUNK_BYTES = 8 << 20
 _WORDS_PER_CALL = 64
 _GRAMMAR_PARTS = ("terminals", "rules", "lengths", "sequence")
 _SHARDS = (
@@ -69,11 +68,11 @@ class TokenStore:
         """Encode every text with a ``tokenizers`` file, append ``end_id`` and store the ids.
 
         The folder must not hold a store yet. A null or empty text is stored as ``end_id`` alone,
-        and a text of more than ``shard_tokens`` ids gets a shard of its own. Every row is stored,
+        and no text is split: a shard ends with the one that fills it. Every row is stored,
         repeated ones too; null ids come first, and rows with one id in the order of their texts.
         Other columns are ignored, and an empty table gives an empty store.
         """
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         by_word = _ignores_white_space(vocabulary)
 
         def write_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +114,7 @@ class TokenStore:
 
         ``ids`` is binary: little-endian unsigned 32-bit integers, as training loaders map them.
         """
-        ship_library(self.spark)
+        prepare_workers(self.spark)
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
         return self.shards().mapInArrow(_expand_documents, schema)
 
@@ -124,7 +123,7 @@ class TokenStore:
 
         Only the files of the runs in that range are read, and only the rules in it are expanded.
         """
-        ship_library(self.spark)
+        prepare_workers(self.spark)
 
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, grammar in _grammars(batches):
@@ -178,7 +177,7 @@ def _encode_batches(
     """Chunks of documents as their ``doc_id`` values and a ragged array of ids."""
     memo = worker_memo(_word_encoder, vocabulary)
     for batch in batches:
-        for rows in slices(raw_bytes(batch["text"])[1], _CHUNK_BYTES):
+        for rows in slices(raw_bytes(batch["text"])[1], BATCH_BYTES):
             texts = batch["text"][rows].cast(pa.string())
             each = np.arange(len(texts) + 1)
             ids, bounds = memo.encode(split_words(texts) if by_word else Sequences.of(texts, each))
