@@ -8,35 +8,25 @@ written last, so an unfinished store cannot be read.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from ridemill.llm.arrays import (
-    bounds_of,
-    list_array,
-    python_strings,
-    raw_bytes,
-    string_array,
-)
+
+from ridemill.llm.arrays import bounds_of, list_array, raw_bytes, string_array
 from ridemill.llm.batches import BATCH_BYTES, prepare_workers, slices
+from ridemill.llm.caching_encoder import CachingEncoder
 from ridemill.llm.documents import whole_text
 from ridemill.llm.grammar import Grammar
 from ridemill.llm.vocabularies import Vocabulary
-from ridemill.llm.words import Sequences, WordEncoder, split_words, worker_memo
 from ridemill.operators.joins import broadcast_if_small
 
 SHARD_TOKENS = 1 << 20
 
-_WORDS_PER_CALL = 64
 _GRAMMAR_PARTS = ("terminals", "rules", "lengths", "sequence")
 _SHARDS = (
     "run int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
@@ -73,11 +63,11 @@ class TokenStore:
         Other columns are ignored, and an empty table gives an empty store.
         """
         prepare_workers(self.spark)
-        by_word = _ignores_white_space(vocabulary)
+        encoder = CachingEncoder.of(vocabulary)
 
         def write_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offset = 0
-            for doc_ids, ids, bounds in _encode_batches(batches, vocabulary, by_word, end_id):
+            for doc_ids, ids, bounds in _encode_batches(batches, encoder, end_id):
                 for rows in slices(bounds, shard_tokens):
                     own = bounds[rows.start : rows.stop + 1]
                     yield _shard(offset, doc_ids[rows], np.diff(own), ids[own[0] : own[-1]])
@@ -145,43 +135,15 @@ class TokenStore:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
 
 
-def _word_encoder(vocabulary: Vocabulary) -> WordEncoder:
-    tokenizer = Tokenizer.from_buffer(vocabulary.content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        ids, bounds = array("i"), [0]
-        for some in batched(python_strings(words), _WORDS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                bounds.append(len(ids))
-        return list_array(np.frombuffer(ids, np.int32), np.array(bounds))
-
-    return encode_words
-
-
-def _ignores_white_space(vocabulary: Vocabulary) -> bool:
-    """Whether white space only parts words, so that each distinct word can be encoded once."""
-    tokenizer = Tokenizer.from_buffer(vocabulary.content)
-    probe = " in to\tthe\n\nmid day,\r\n 1\x0b2\x0c's ! ! "
-    whole, *words = (
-        tokenizer.encode(text, add_special_tokens=False).ids for text in (probe, *probe.split())
-    )
-    return whole == sum(words, [])
-
-
 def _encode_batches(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, by_word: bool, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: CachingEncoder, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Chunks of documents as their ``doc_id`` values and a ragged array of ids."""
-    memo = worker_memo(_word_encoder, vocabulary)
     for batch in batches:
         for rows in slices(raw_bytes(batch["text"])[1], BATCH_BYTES):
-            texts = batch["text"][rows].cast(pa.string())
-            each = np.arange(len(texts) + 1)
-            ids, bounds = memo.encode(split_words(texts) if by_word else Sequences.of(texts, each))
-            yield batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), bounds + each
+            ids, bounds = encoder.encode(batch["text"][rows])
+            with_ends = np.insert(ids, bounds[1:], end_id)
+            yield batch["doc_id"][rows], with_ends, bounds + np.arange(len(bounds))
 
 
 def _shard(offset: int, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:

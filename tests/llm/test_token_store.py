@@ -3,12 +3,15 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from ridemill.llm.arrays import list_array
+from ridemill.llm.caching_encoder import CachingEncoder
 from ridemill.llm.grammar import Grammar
 from ridemill.llm.token_store import TokenStore
 from ridemill.llm.vocabularies import Vocabulary
@@ -19,6 +22,7 @@ END_ID = 2
 ROWS = ODD_ROWS + [
     (6, "IT'S it's 'Tis ΟΔΟΣ İ x<|endoftext|>y <|ENDOFTEXT|> ́a 0 007 a b  \u0085"),
     (7, prose(7, 30_000)),
+    (8, "Word. ÉTÉ!! Straße, МИР?! end|> a.b a.' J\u030c. x×y. ſ. 'Quoted' it's, _x_ A1. ... İ!"),
     *((doc_id, prose(doc_id % 9, 60)) for doc_id in range(200, 10, -1)),
 ]
 
@@ -50,6 +54,16 @@ def test_more_symbols_than_two_bytes_hold():
     assert (Grammar.from_bytes(**Grammar.compress(ids).to_bytes()).expand() == ids).all()
 
 
+def test_cutting_words_apart_changes_no_id_whatever_the_character():
+    vocabulary = Vocabulary.load("word_bpe_49k.json")
+    characters = [chr(point) for point in (*range(0x600), *range(0x2000, 0x2130))]
+    texts = [f"A{each}! {each}b.) A{each} B.{each} C{each}'s" for each in characters]
+    tokenizer = Tokenizer.from_buffer(vocabulary.content)
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
+    found = list_array(*CachingEncoder.of(vocabulary).encode(pa.array(texts)))
+    assert found.to_pylist() == [encoding.ids for encoding in expected]
+
+
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_store_gives_back_the_librarys_ids_in_document_order(spark, tmp_path, file):
     vocabulary, store = Vocabulary.load(file), TokenStore(spark, str(tmp_path))
