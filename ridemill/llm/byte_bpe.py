@@ -5,6 +5,7 @@ pair of least rank and closes the gap, and finished rows leave. Neither directio
 """
 
 import heapq
+from array import array
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -69,15 +70,15 @@ class MergeRanks:
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        merges = [
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+        self._merges = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        self._pairs = pd.Index([pair for pair, _ in merges], np.int64)
+        }
+        self._pairs = pd.Index(list(self._merges), np.int64)
         # A pair that is not in the table is found at -1.
-        self._merged = np.array([rank for _, rank in merges] + [_NO_MERGE], np.int32)
+        self._merged = np.array([*self._merges.values(), _NO_MERGE], np.int32)
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-empty binary pieces, as a ragged array."""
@@ -137,25 +138,27 @@ class MergeRanks:
             ranks[each, at] = self._rank(best, matrix[each, at + 1])
         return merged
 
-    def _merge_long_piece(self, byte_ids: np.ndarray) -> list[int]:
+    def _merge_long_piece(self, byte_ids: np.ndarray) -> array:
         """The same merges taken from a heap, since a row costs the square of its width."""
-        ids = [_PAD, *byte_ids.tolist(), _PAD]
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        ranks = [_NO_MERGE, *self._rank(byte_ids[:-1], byte_ids[1:]).tolist(), _NO_MERGE]
-        heap = [(rank, at) for at, rank in enumerate(ranks) if rank != _NO_MERGE]
-        heapq.heapify(heap)
+        ids = array("i", np.pad(byte_ids, 1, constant_values=_PAD).tobytes())
+        before, after = array("i", range(-1, len(ids))), array("i", range(1, len(ids) + 1))
+        ranks, heap = array("i", [_NO_MERGE]) * len(ids), []
+
+        def offer(at: int) -> None:
+            ranks[at] = self._merges.get(ids[at] << 32 | ids[after[at]], _NO_MERGE)
+            if ranks[at] != _NO_MERGE:
+                heapq.heappush(heap, ranks[at] << 32 | at)
+
+        for at in range(1, len(ids) - 1):
+            offer(at)
         while heap:
-            rank, at = heapq.heappop(heap)
-            if ranks[at] != rank:
-                continue
-            gone = after[at]
-            ids[at], ids[gone], ranks[gone] = rank, _PAD, _NO_MERGE
-            after[at], before[after[gone]] = after[gone], at
-            for left in (before[at], at):
-                ranks[left] = _NO_MERGE
-                if (pair := ids[left] << 32 | ids[after[left]]) in self._pairs:
-                    ranks[left] = int(self._merged[self._pairs.get_loc(pair)])
-                    heapq.heappush(heap, (ranks[left], left))
+            rank, at = divmod(heapq.heappop(heap), 1 << 32)
+            if ranks[at] == rank:
+                gone = after[at]
+                ids[at], ids[gone], ranks[gone] = rank, _PAD, _NO_MERGE
+                after[at], before[after[gone]] = after[gone], at
+                offer(before[at])
+                offer(at)
         return ids[1:-1]
 
 

@@ -21,7 +21,7 @@ from ridemill.llm.batches import map_texts, prepare_workers, text_chunks
 from ridemill.llm.documents import whole_text
 from ridemill.llm.words import Sequences, positions_in
 from ridemill.operators.joins import broadcast_if_small
-from ridemill.storage import materialize
+from ridemill.storage import materialize, materialized
 
 # At most this many keys, none of them longer than this, are sent to the tasks.
 FREQUENT_KEYS = 500_000
@@ -70,6 +70,7 @@ def count_keys(documents: DataFrame, split: Splitter, key_type: str) -> DataFram
     return materialize(partial.groupBy("key").agg(F.sum("count").alias("count")), "key-counts")
 
 
+@materialized("document-scores")
 def score_documents(
     documents: DataFrame, models: Mapping[str, CountModel], frequent_keys: int = FREQUENT_KEYS
 ) -> DataFrame:

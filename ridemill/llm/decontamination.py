@@ -21,7 +21,7 @@ from ridemill.llm.documents import IDENTITY, identity, join_by_identity, whole_t
 from ridemill.llm.spans import let
 from ridemill.operators.joins import broadcast_if_small
 from ridemill.operators.prefilters import bloom_filtered
-from ridemill.storage import materialize
+from ridemill.storage import materialize, materialized
 
 
 def _ones(mask: str) -> list[int]:
@@ -99,6 +99,7 @@ def drop_contaminated(
     return join_by_identity(documents, found.select(*IDENTITY), "left_anti")
 
 
+@materialized("overlaps")
 def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """The identity and ``overlaps`` of the documents that have any."""
     documents = documents.select("doc_id", "text")
@@ -122,8 +123,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rule: OverlapRule) ->
     verified = aligned.join(broadcast_if_small(items), "item").select(
         *IDENTITY, F.explode(_verified(rule)).alias("overlap")
     )
-    overlaps = F.sort_array(F.collect_set("overlap")).alias("overlaps")
-    return materialize(verified.groupBy(*IDENTITY).agg(overlaps), "overlaps")
+    return verified.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("overlap")).alias("overlaps"))
 
 
 def _alignments(documents: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFrame:

@@ -12,7 +12,9 @@ blocks of the product are computed at all:
 5. Blocks are cut into tiles of bounded size. A task multiplies a tile, discards the pairs below
    the bound, and returns for each row its number of links and the least row that it reaches.
 
-No pair leaves a task, and no block or row is capped. Shingles are compared by 64-bit hash.
+No pair leaves a task, and no block or row is capped. Shingles are compared by 64-bit hash. Only the
+tiles of one block grow faster than the input: with the square of its rows that are still different
+after step 3, which is the price of exact link counts.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from ridemill.llm.documents import IDENTITY, identity, join_by_identity
 from ridemill.llm.shingles import overlap_counts, shingle_sets
 from ridemill.operators.graphs import connected_components
 from ridemill.operators.joins import broadcast_if_small
-from ridemill.storage import materialize
+from ridemill.storage import materialize, materialized
 
 # Step 2 counts the columns in a share of the hash range this much above the share that a row may
 # miss, by 48 bits of their hash. Both can only let more rows through, never discard a wrong one.
@@ -75,19 +77,25 @@ class JaccardJoin:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """One row of each component, that of the least id, with all its columns."""
+        affected = self._rows_to_drop_or_thin(documents)
+        repeated = materialize(affected.where("stays"), "repeated-rows")
+        once = join_by_identity(documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+        return join_by_identity(documents, affected, "left_anti").union(once)
+
+    @materialized("duplicates")
+    def _rows_to_drop_or_thin(self, documents: DataFrame) -> DataFrame:
+        """The identity of each row that goes, and of each that ``stays`` but is there twice."""
         rows = self._grouped_rows(documents).where("n_links > 0")
         rank = F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)
         firsts = _stored(rows.groupBy("group").agg(F.min(rank).alias("first")), "first-rows")
-        fates = (
+        return (
             rows.join(firsts, "group")
             .groupBy(*IDENTITY)
             .agg(F.every(rank == F.col("first")).alias("stays"), F.count("*").alias("repeats"))
+            .where("NOT stays OR repeats > 1")
         )
-        affected = materialize(fates.where("NOT stays OR repeats > 1"), "duplicates")
-        repeated = materialize(affected.where("stays"), "repeated-rows")
-        once = join_by_identity(documents, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-        return join_by_identity(documents, affected, "left_anti").union(once)
 
+    @materialized("grouped-rows")
     def _grouped_rows(self, documents: DataFrame) -> DataFrame:
         """Every row's identity, ``n_shingles``, ``n_links``, and ``group`` as an opaque number."""
         documents = documents.select("doc_id", "text")
@@ -101,13 +109,12 @@ class JaccardJoin:
         of_sets = sets.join(broadcast_if_small(linked), "node", "left").where(
             "copies > 1 OR n_links IS NOT NULL"
         )
-        rows = sketches.join(_stored(of_sets, "set-groups"), "digest", "left").select(
+        return sketches.join(_stored(of_sets, "set-groups"), "digest", "left").select(
             *IDENTITY,
             F.col("size").alias("n_shingles"),
             F.expr("coalesce(n_links, copies - 1, 0) AS n_links"),
             F.coalesce("group", "node", "row").alias("group"),
         )
-        return materialize(rows, "grouped-rows")
 
     def _may_miss(self) -> Column:
         """How many of its ``size`` shingles a row can lack in a partner and still link."""

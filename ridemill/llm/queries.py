@@ -157,6 +157,20 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(documents, read_table(spark, data_dir, "benchmark"))
 
 
+QUERIES = (
+    tokeniser_fertility,
+    secret_ownership,
+    toxic_spans,
+    grammar_token_store,
+    personal_data,
+    byte_bpe_round_trip,
+    ppm_scores,
+    jaccard_components,
+    chat_perspectives,
+    benchmark_overlaps,
+)
+
+
 def _count_of(spans: str, field: str, value: str) -> Column:
     matching = F.filter(spans, lambda span: span[field] == value)
     return F.size(matching).cast("bigint").alias(f"n_{value}")

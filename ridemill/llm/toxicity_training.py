@@ -117,7 +117,7 @@ def _marker_words(tokens: Tokens, in_toxic: np.ndarray) -> np.ndarray:
     """
     codes, size = tokens.words.codes, len(tokens.words.distinct)
     before, after = np.roll(codes, 1) * ~tokens.is_first, np.roll(codes * ~tokens.is_first, -1)
-    neighbours = before.astype(np.int64) * size + after
+    neighbours, _ = pd.factorize(before.astype(np.int64) * size + after)
     uses = [
         np.bincount(pd.unique((neighbours * size + codes)[side]) % max(size, 1), minlength=size)
         for side in (in_toxic, ~in_toxic)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ridemill.llm import queries
+from ridemill.llm.cli import main
 from ridemill.llm.vocabularies import Vocabulary
 from ridemill.storage import materialize
 from tests.llm.corpus import ODD_ROWS, prose, replace_words
@@ -184,3 +185,9 @@ def test_each_stage_of_the_pipeline_takes_effect_and_spares_odd_rows(spark, tmp_
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_writes_a_querys_result(spark, tmp_path):
+    source = write_corpus(tmp_path, documents=[(1, "from 10.0.0.1", "en", "web", 13)])
+    main(queries.QUERIES, ["personal_data", f"--source={source}", f"--output={tmp_path}/found"])
+    assert values_of(spark.read.parquet(f"{tmp_path}/found"), "spans") == ["ip:5:13"]
