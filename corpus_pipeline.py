@@ -9,17 +9,22 @@ columns pass through whatever their names, and an empty table gives an empty tab
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.llm import byte_bpe
+from ridemill.llm.cli import main
 from ridemill.llm.decontamination import drop_contaminated
 from ridemill.llm.jaccard import JaccardJoin
 from ridemill.llm.pii import redact_documents
 from ridemill.llm.queries import BYTE_VOCABULARY, fit_toxicity, read_table
 from ridemill.llm.toxicity import drop_toxic
 from ridemill.llm.vocabularies import Vocabulary
-from ridemill.storage import materialize
+from ridemill.storage import LoopState
+
+logger = logging.getLogger("ridemill.corpus_pipeline")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +73,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean, deduplicate, decontaminate, redact and tokenise the folder's documents."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, kept = read_table(spark, sf_dir, "documents"), LoopState(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
+        logger.info("starting the stage %s", name)
+        docs = kept.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main([run])
