@@ -145,9 +145,13 @@ def flow(
 
 
 def merge_facts(spark: SparkSession, stage: str, source: str, target: str) -> None:
-    """Merge newly delivered taxi files into the stored fact table."""
-    tables, output = Warehouse(spark, source), Warehouse(spark, target)
-    merge_deliveries(output, Stage(spark, stage), tables.deliveries(), tables.zones())
+    """Merge newly delivered taxi files into the stored fact table.
+
+    Without a delivery log in the source folder, every file on the stage counts as delivered.
+    """
+    tables, files = Warehouse(spark, source), Stage(spark, stage)
+    delivered = tables.deliveries() if tables.has("staged_files") else files.deliveries(TAXIS)
+    merge_deliveries(Warehouse(spark, target), files, delivered, tables.zones())
 
 
 def refresh_mart(spark: SparkSession, source: str, target: str) -> None:

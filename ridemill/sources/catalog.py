@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,12 +38,16 @@ class Catalog:
         return self.spark.table(self.identifier(name))
 
     def fingerprint(self, names: Sequence[str], settings: str = "") -> str:
-        """A digest that changes whenever the settings or the files of one of the tables do."""
-        files = []
+        """A digest that changes whenever the settings or the files of one of the tables do.
+
+        A source without a folder, such as a view, gives no sign of change and so always counts as
+        changed.
+        """
+        folders = []
         for name in names:
             self.spark.catalog.refreshTable(self.identifier(name))
-            files.append(self._describe(name)["Location"])
-        return storage.fingerprint(self.spark, files, settings)
+            folders.append(self._describe(name).get("Location"))
+        return storage.fingerprint(self.spark, folders, settings) if all(folders) else uuid4().hex
 
     def built_from(self, name: str) -> str | None:
         """The fingerprint that a table was last replaced with, if any."""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ridemill.schemas import Service
+from ridemill.session import small_frame
+from ridemill.sources.journal import FILE_SCHEMA
 from ridemill.sources.parquet_files import read_by_name
 from ridemill.sources.partitions import in_partitions
 from ridemill.storage import list_names
@@ -46,6 +48,11 @@ class Stage:
                 paths[month] = f"{self.root}/{name}"
         return paths
 
+    def deliveries(self, services: Iterable[Service]) -> DataFrame:
+        """The ``service`` and ``file_month`` of the files that have arrived, in place of a log."""
+        files = [(service.name, month) for service in services for month in self.files(service)]
+        return small_frame(self.spark, files, FILE_SCHEMA)
+
     def read(self, service: Service, months: Iterable[date]) -> DataFrame:
         """The rows of the months' files, matched by column name to the service's table."""
         arrived = self.files(service)

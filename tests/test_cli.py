@@ -96,6 +96,8 @@ def test_one_command_goes_from_staged_files_to_the_mart(run, warehouse, stage, t
     zones = zone_file(tmp_path / "zones.csv")
     run("flow", stage=stage.root, zones=zones, warehouse=warehouse.root)
     assert values_of(warehouse.read("monthly_revenue"), "revenue_zone") == ["Harbour"]
+    run("merge-facts", stage=stage.root, source=warehouse.root, target=warehouse.root)
+    assert values_of(stored_facts(warehouse), "pickup_zone") == ["Harbour"]
 
 
 def test_streamed_source_tables_feed_the_incremental_jobs(run, warehouse, stage, tmp_path):
