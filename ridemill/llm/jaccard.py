@@ -140,19 +140,21 @@ class JaccardJoin:
         return materialize(numbered, "sketches")
 
     def _candidates(self, sketches: DataFrame, sets: DataFrame) -> DataFrame:
-        """One document of each set that is not proven to have too many shingles of its own."""
-        unshared = (
+        """One document of each set that is not proven to have too many shingles of its own.
+
+        A shingle is a set's own if no more rows hold it than the set has copies.
+        """
+        by_holders = (
             sketches.select("row", F.explode("probes").alias("probe"))
             .groupBy("probe")
-            .agg(F.min("row").alias("node"), F.count("*").alias("holders"))
-            .where("holders = 1")
-            .groupBy("node")
+            .agg(F.min("row").alias("node"), F.count("*").alias("copies"))
+            .groupBy("node", "copies")
             .agg(F.count("*").alias("unshared"))
         )
         candidates = (
             sketches.select(F.col("row").alias("node"), *IDENTITY, "size")
             .join(sets, "node")
-            .join(unshared, "node", "left")
+            .join(by_holders, ["node", "copies"], "left")
             .where(F.coalesce("unshared", F.lit(0)) <= self._may_miss())
         )
         return materialize(candidates.select(*IDENTITY, "node", "size", "copies"), "candidates")
