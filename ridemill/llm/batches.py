@@ -67,6 +67,8 @@ def map_texts(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(compute, text_chunks(texts))
+        # The worker outlives the task, and the next stage may need the memory.
+        pa.default_memory_pool().release_unused()
 
     prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text(text))

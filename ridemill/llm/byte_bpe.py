@@ -12,6 +12,7 @@ from itertools import chain, pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from ridemill.llm.arrays import (
     python_strings,
     raw_bytes,
     string_array,
+    struct_array,
 )
 from ridemill.llm.batches import map_texts, prepare_workers, slices
 from ridemill.llm.vocabularies import SPLIT_PATTERN, Vocabulary
@@ -45,11 +47,21 @@ def encode(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     Each match of the split pattern is encoded on its own, and special tokens are ordinary text.
     Being a column, it gives repeated rows the same ids and leaves all other columns alone.
     """
+    return map_texts(text, lambda texts: _encode_texts(texts, vocabulary), "array<int>")
 
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return list_array(*worker_memo(_word_encoder, vocabulary).encode(_spaced_words(texts)))
 
-    return map_texts(text, encode_texts, "array<int>")
+def encode_and_verify(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``ids`` that ``encode`` gives, and whether decoding them ``round_trips``.
+
+    Both directions run in one Python worker, where ``encode`` and ``decode`` would take two.
+    """
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = _encode_texts(texts, vocabulary)
+        decoded = _ranks_of(vocabulary).decode(ids)
+        return struct_array(ids=ids, round_trips=pc.equal(decoded, texts.cast(pa.binary())))
+
+    return map_texts(text, round_trip, "ids array<int>, round_trips boolean")
 
 
 def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
@@ -167,6 +179,10 @@ def _ranks_of(vocabulary: Vocabulary) -> MergeRanks:
     return MergeRanks(vocabulary.ranks())
 
 
+def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    return list_array(*worker_memo(_word_encoder, vocabulary).encode(_spaced_words(texts)))
+
+
 def _word_encoder(vocabulary: Vocabulary) -> WordEncoder:
     ranks, split = _ranks_of(vocabulary), regex.compile(SPLIT_PATTERN).findall
 

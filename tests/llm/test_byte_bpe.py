@@ -44,6 +44,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary):
         assert (row.decoded.decode(), row.ids) == (row.text or "", "mine")
 
 
+def test_verifying_gives_the_same_ids_from_one_python_worker(spark, vocabulary):
+    checked = byte_bpe.encode_and_verify("text", vocabulary).alias("checked")
+    result = documents(spark, ODD_ROWS).select("text", checked).select("text", "checked.*")
+    assert plan_of(result).count(") ArrowEvalPython") == 1
+    encode = library_encoder(vocabulary.ranks())
+    assert all(row.round_trips and row.ids == encode(row.text or "") for row in result.collect())
+
+
 @settings(deadline=None, max_examples=60)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=12),
