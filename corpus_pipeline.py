@@ -52,14 +52,13 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trips`` says that the ids decode to the text. Columns of these names are replaced.
     """
-    vocabulary = Vocabulary.load(BYTE_VOCABULARY)
-    written = F.coalesce("text", F.lit("")).cast("binary")
-    return (
-        docs.withColumn("token_ids", byte_bpe.encode("text", vocabulary))
-        .withColumn("n_tokens", F.size("token_ids").cast("bigint"))
-        .withColumn("round_trips", byte_bpe.decode("token_ids", vocabulary) == written)
-        .drop("text")
-    )
+    encoded = byte_bpe.encode_and_verify("text", Vocabulary.load(BYTE_VOCABULARY))
+    columns = {
+        "token_ids": F.col("text.ids"),
+        "n_tokens": F.size("text.ids").cast("bigint"),
+        "round_trips": F.col("text.round_trips"),
+    }
+    return docs.withColumn("text", encoded).withColumns(columns).drop("text")
 
 
 STAGES = [
