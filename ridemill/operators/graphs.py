@@ -133,8 +133,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    """A join, not a window, so that adaptive execution can split a hub's neighbours."""
-    return links.join(links.groupBy("src").agg(F.min("dst").alias("least")), "src")
+    """A join, not a window, so that adaptive execution can split a hub's neighbours.
+
+    It does so only between two plain shuffles. Taking the key as an aggregate makes the least
+    neighbours go through one of their own.
+    """
+    least = links.groupBy("src").agg(F.min("src").alias("node"), F.min("dst").alias("least"))
+    return links.join(least.selectExpr("node AS src", "least"), "src")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from ridemill.sources.parquet_files import read_if_present
 from ridemill.sources.partitions import append_partitions, gathered, in_partitions, partition_values
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
+from ridemill.storage import temporary_table
 from ridemill.streaming.control import start
 
 FHV_STAGING = "stg_fhv_by_month"
@@ -40,11 +41,12 @@ def start_fhv_staging(
     def append_new_trips(batch: DataFrame, _batch_id: int) -> None:
         new = batch.select(F.lit(True).alias("is_new"), *FHV.schema.names, month.alias(MONTH))
         stored = read_if_present(batch.sparkSession, path, _STORED_KEYS)
-        stored = stored.where(in_partitions(MONTH, partition_values(new, MONTH)))
-        seen = possibly_matching(stored, new, FHV.business_key, FHV.pickup)
-        both = union_by_name([new, seen.withColumn("is_new", F.lit(False))])
-        unseen = gathered(distinct_trips(both, FHV).where("is_new"), MONTH)
-        append_partitions(typed_fhv_trips(unseen).withColumn(MONTH, month), path, MONTH)
+        with temporary_table(new.select(_STORED_KEYS.names), "new-keys") as keys:
+            stored = stored.where(in_partitions(MONTH, partition_values(keys, MONTH)))
+            seen = possibly_matching(stored, keys, FHV.business_key, FHV.pickup)
+            both = union_by_name([new, seen.withColumn("is_new", F.lit(False))])
+            unseen = gathered(distinct_trips(both, FHV).where("is_new"), MONTH)
+            append_partitions(typed_fhv_trips(unseen).withColumn(MONTH, month), path, MONTH)
 
     writer = stage.stream(FHV).writeStream.foreachBatch(append_new_trips)
     return [start(writer, warehouse.root, FHV_STAGING, every)]

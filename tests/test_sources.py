@@ -234,6 +234,12 @@ def test_rows_come_back_from_a_database_unchanged(spark, database):
     assert_same_frames(database.read("trips", split_by="id"), table)
 
 
+def test_the_number_of_connections_is_the_callers(spark):
+    with connect(spark, connections=3) as database:
+        database.create_table("numbers", spark.range(30))
+        assert database.read("numbers", split_by="id").rdd.getNumPartitions() == 3
+
+
 def test_creating_a_table_twice_fails_and_replacing_it_does_not(spark, database):
     database.create_table("numbers", spark.range(3))
     with pytest.raises(AnalysisException, match="already exists"):
