@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +27,8 @@ from ridemill.llm.arrays import (
     struct_array,
 )
 from ridemill.llm.batches import map_texts, prepare_workers, slices
-from ridemill.llm.vocabularies import SPLIT_PATTERN, Vocabulary
+from ridemill.llm.pieces import split_pieces
+from ridemill.llm.vocabularies import Vocabulary
 from ridemill.llm.words import Sequences, WordEncoder, positions_in, worker_memo
 
 BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256)
@@ -184,10 +184,10 @@ def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
 
 
 def _word_encoder(vocabulary: Vocabulary) -> WordEncoder:
-    ranks, split = _ranks_of(vocabulary), regex.compile(SPLIT_PATTERN).findall
+    ranks = _ranks_of(vocabulary)
 
     def encode_words(words: pa.Array) -> pa.ListArray:
-        pieces = [split(word) for word in python_strings(words)]
+        pieces = [split_pieces(word) for word in python_strings(words)]
         ids, bounds = ranks.encode(pa.array(list(chain.from_iterable(pieces)), pa.binary()))
         return list_array(ids, bounds[bounds_of(np.fromiter(map(len, pieces), np.int64))])
 

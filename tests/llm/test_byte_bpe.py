@@ -1,5 +1,9 @@
 """Byte-level BPE against the tiktoken library."""
 
+import sys
+from itertools import batched
+
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -8,6 +12,7 @@ from hypothesis import strategies as st
 
 from ridemill.llm import byte_bpe
 from ridemill.llm.arrays import list_array
+from ridemill.llm.pieces import split_pieces
 from ridemill.llm.vocabularies import SPLIT_PATTERN, Vocabulary
 from ridemill.llm.words import WordMemo, split_words
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -52,6 +57,25 @@ def test_verifying_gives_the_same_ids_from_one_python_worker(spark, vocabulary):
     assert all(row.round_trips and row.ids == encode(row.text or "") for row in result.collect())
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # A cut before the last byte, or none, decides whether it merges with the character before it.
+    pairs = [bytes([byte, last]) for byte in range(256) for last in b"a1!"]
+    tokens = [bytes([byte]) for byte in range(256)] + pairs
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    mine, encode = byte_bpe.MergeRanks(ranks), library_encoder(ranks)
+    points = (point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    for some in batched(map(chr, points), 1 << 16):
+        text = "".join(f"{character}a{character}1{character}!\n" for character in some)
+        ids, _ = mine.encode(pa.array(split_pieces(text), pa.binary()))
+        assert np.array_equal(ids, encode(text)), f"from U+{ord(some[0]):X}"
+
+
+def test_a_recent_letter_gets_the_librarys_ids(spark, vocabulary):
+    text = "x\U000323b0's \u088f'll \U00011de0't"
+    ids = documents(spark, [(1, text)]).select(byte_bpe.encode("text", vocabulary)).first()[0]
+    assert ids == library_encoder(vocabulary.ranks())(text)
+
+
 @settings(deadline=None, max_examples=60)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=12),
