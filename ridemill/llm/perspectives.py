@@ -1,7 +1,8 @@
 """Chat examples from multi-party conversations, once from each participant's point of view.
 
 In a participant's view their own turns are the assistant's and are trained on. Everyone else is a
-named user. It is all built-in Spark functions, and the texts are shuffled once.
+named user. It is all built-in Spark functions. Texts are shuffled once, and once more where turn
+numbers repeat so often that they would crowd a task.
 """
 
 from __future__ import annotations
@@ -13,12 +14,17 @@ from pyspark.sql import functions as F
 
 from ridemill.llm.documents import whole_text
 from ridemill.llm.spans import let, running
+from ridemill.operators.joins import broadcast_if_small, join_null_safe
+from ridemill.storage import materialize
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
 BLOCK_TURNS = 1024
+LOT_ROWS = 4096
 PART_CHARS = 1 << 18
 
+_BLOCK = ["conversation", "block"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -40,6 +46,7 @@ def rotate_perspectives(
     template: ChatTemplate = ChatTemplate(),
     block_turns: int = BLOCK_TURNS,
     part_chars: int = PART_CHARS,
+    lot_rows: int = LOT_ROWS,
 ) -> DataFrame:
     """Render each conversation of ``conv_id``, ``turn``, speaker and ``text`` for each participant.
 
@@ -47,13 +54,15 @@ def rotate_perspectives(
     the ranges of code points that hold the participant's own words and their closing marker.
 
     No conversation has to fit one task. It is cut into a ``block`` per ``block_turns`` turn
-    numbers, and a block into a ``part`` per ``part_chars`` characters, always between turns. A
-    participant's texts in the order of block and part are the whole dialogue.
+    numbers, a block into a ``lot`` per ``lot_rows`` rows, and a lot into a ``part`` per
+    ``part_chars`` characters, always between turns. A participant's texts in the order of block,
+    lot and part are the whole dialogue.
 
     The speaker ``system`` takes no part: it stays the system in every view, and a conversation of
     it alone is rendered once, with a null perspective. A null or blank speaker is ``unknown`` and a
-    null text is empty. Null turn numbers come first, and ties go by speaker and text. A repeated
-    row is rendered once. Null ids are one conversation. Other columns are ignored.
+    null text is empty. Null turn numbers come first, and ties go by lot, speaker and text. A
+    repeated row is rendered once. Null ids are one conversation. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     name = F.trim(F.regexp_replace(whole_text(speaker), r"\s+", " "))
     rows = turns.select(
@@ -64,7 +73,8 @@ def rotate_perspectives(
         template.defused(F.when(name != "", name).otherwise(UNKNOWN_SPEAKER)).alias("speaker"),
         template.defused(whole_text()).alias("content"),
     )
-    views = _parts(rows, part_chars).join(_participants(rows), ["conversation", "block"], "left")
+    rows = _in_lots(rows, lot_rows)
+    views = _parts(rows, part_chars).join(_participants(rows), _BLOCK, "left")
     pieces = F.transform("turns", lambda turn: _piece(turn, F.col("perspective"), template))
     own = F.filter("messages", lambda message: message["role"] == "assistant")
     return (
@@ -74,6 +84,7 @@ def rotate_perspectives(
             "conversation.conv_id",
             "perspective",
             F.col("block.number").alias("block"),
+            "block.lot",
             "part",
             F.array_join("pieces.rendered", "").alias("text"),
             "messages",
@@ -82,25 +93,53 @@ def rotate_perspectives(
     )
 
 
+def _in_lots(rows: DataFrame, lot_rows: int) -> DataFrame:
+    """Add the ``lot`` to each ``block``. Only null or repeated turn numbers fill a second one."""
+    sizes = rows.groupBy(_BLOCK).count()
+    crowded = materialize(sizes.where(F.col("count") > lot_rows).select(_BLOCK), "crowded-blocks")
+    if crowded.isEmpty():
+        return _with_lot(rows, F.lit(0))
+    crowded = broadcast_if_small(crowded)
+    crowd = materialize(rows.join(crowded, _BLOCK, "semi").distinct(), "crowded-turns")
+    others = _with_lot(rows.join(crowded, _BLOCK, "anti"), F.lit(0))
+    return others.unionByName(_dealt(crowd, lot_rows))
+
+
+def _dealt(rows: DataFrame, lot_rows: int) -> DataFrame:
+    """Lots are filled in turn order, and a turn number that spans several is spread by a hash."""
+    so_far = F.sum("count").over(Window.partitionBy(_BLOCK).orderBy("turn"))
+    first, last = F.floor((so_far - F.col("count")) / lot_rows), F.floor((so_far - 1) / lot_rows)
+    spans = rows.groupBy(*_BLOCK, "turn").count()
+    spans = spans.select(*_BLOCK, "turn", first.alias("first"), (last - first + 1).alias("lots"))
+    spans = broadcast_if_small(materialize(spans, "turn-lots"))
+    lot = F.col("first") + F.pmod(F.xxhash64("speaker", "content"), "lots")
+    return _with_lot(join_null_safe(rows, spans, [*_BLOCK, "turn"]), lot).select(rows.columns)
+
+
+def _with_lot(rows: DataFrame, lot: Column) -> DataFrame:
+    # As a key of its own, a constant lot would be folded away and the partitioning lost with it.
+    return rows.withColumn("block", F.col("block").withField("lot", lot.cast("bigint")))
+
+
 def _parts(rows: DataFrame, part_chars: int) -> DataFrame:
-    """The ordered ``turns`` of each part. One shuffle by block serves all three steps."""
-    block, order = ["conversation", "block"], ["turn", "speaker", "content"]
-    earlier = Window.partitionBy(block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    """The ordered ``turns`` of each part. One shuffle by lot serves all three steps."""
+    order = ["turn", "speaker", "content"]
+    earlier = Window.partitionBy(_BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     chars_before = F.sum(F.length("content") + F.length("speaker")).over(earlier)
     return (
-        rows.repartition(*block)
+        rows.repartition(*_BLOCK)
         .distinct()
         .withColumn("part", F.floor(F.coalesce(chars_before, F.lit(0)) / part_chars))
-        .groupBy(*block, "part")
+        .groupBy(*_BLOCK, "part")
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
     )
 
 
 def _participants(rows: DataFrame) -> DataFrame:
-    """Each block with every ``perspective`` of its conversation; this reads no text."""
+    """Each lot with every ``perspective`` of its conversation; this reads no text."""
     speakers = rows.where(F.col("speaker") != SYSTEM).select("conversation", "speaker").distinct()
-    blocks = rows.select("conversation", "block").distinct()
-    return blocks.join(speakers.withColumnRenamed("speaker", "perspective"), "conversation")
+    lots = rows.select(_BLOCK).distinct()
+    return lots.join(speakers.withColumnRenamed("speaker", "perspective"), "conversation")
 
 
 def _piece(turn: Column, perspective: Column, template: ChatTemplate) -> Column:

@@ -48,6 +48,26 @@ def test_a_long_conversation_is_cut_into_parts_that_add_up_to_the_whole(spark):
         assert [text for part in own for text in trained_on(part)] == trained_on(view)
 
 
+def test_rows_that_share_turn_numbers_are_dealt_into_lots_and_none_is_lost(spark):
+    crowd = [(None, (None, 0, 0, 1)[n % 4], "ab"[n % 3 % 2], f"text {n}") for n in range(600)]
+    calm = [(1, 0, "a", "hello"), (1, 1, "b", "hi")]
+    views = rotate(spark, crowd + calm, lot_rows=50).orderBy("block", "lot", "part").collect()
+    assert max(len(view.messages) for view in views) < 100
+    assert [view.lot for view in views if view.conv_id == 1] == [0, 0]
+    for name in "ab":
+        own = [view for view in views if (view.conv_id, view.perspective) == (None, name)]
+        numbers = [message.turn for view in own for message in view.messages]
+        assert numbers == [None] * 150 + [0] * 300 + [1] * 150
+        spoken = sorted(f"{text}<|im_end|>" for _, _, speaker, text in crowd if speaker == name)
+        assert sorted(text for view in own for text in trained_on(view)) == spoken
+
+
+def test_any_number_of_copies_changes_nothing(spark):
+    rows = [(1, 0, "a", "hello"), (1, 1, "b", "hi")]
+    once, often = (rotate(spark, rows * n, lot_rows=50).orderBy("perspective") for n in (1, 500))
+    assert often.collect() == once.collect()
+
+
 def test_nulls_ties_and_repeats(spark):
     rows = [(None, 0, "b", "2"), (None, 0, "b", "2"), (None, 0, "b", "1"), (None, 0, "a", None)]
     rows += [(None, None, None, "first"), (7, 0, "system", "alone")]
