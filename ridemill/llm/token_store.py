@@ -27,6 +27,7 @@ from ridemill.operators.joins import broadcast_if_small
 
 SHARD_TOKENS = 1 << 20
 
+_SORTED_CHARS = 32
 _GRAMMAR_PARTS = ("terminals", "rules", "lengths", "sequence")
 _SHARDS = (
     "run int, offset bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths array<bigint>, "
@@ -59,8 +60,8 @@ class TokenStore:
 
         The folder must not hold a store yet. A null or empty text is stored as ``end_id`` alone,
         and no text is split: a shard ends with the one that fills it. Every row is stored,
-        repeated ones too; null ids come first, and rows with one id in the order of their texts.
-        Other columns are ignored, and an empty table gives an empty store.
+        repeated ones too; null ids come first, and rows with one id go by the start of their texts
+        and then by a hash. Other columns are ignored, and an empty table gives an empty store.
         """
         prepare_workers(self.spark)
         encoder = CachingEncoder.of(vocabulary)
@@ -73,10 +74,12 @@ class TokenStore:
                     yield _shard(offset, doc_ids[rows], np.diff(own), ids[own[0] : own[-1]])
                     offset += own[-1] - own[0]
 
+        # Short keys that can cut between rows of one id, and between copies, whose order is moot.
+        order = ("doc_id", F.substring("text", 1, _SORTED_CHARS), F.xxhash64("text"))
         (
             documents.select(F.col("doc_id").cast("bigint"), "text")
-            .repartitionByRange("doc_id")
-            .sortWithinPartitions("doc_id", "text")
+            .repartitionByRange(*order, F.spark_partition_id())
+            .sortWithinPartitions(*order)
             .withColumn("text", whole_text())
             .mapInArrow(write_run, _SHARDS)
             .write.options(**_WRITE_OPTIONS)

@@ -84,6 +84,19 @@ def test_the_store_gives_back_the_librarys_ids_in_document_order(spark, tmp_path
         assert unpacked(b"".join(piece.ids for piece in pieces)) == corpus[start:stop]
 
 
+@pytest.mark.parametrize("text", ["'a copy'", "concat(repeat('one header ', 9), id)"])
+def test_rows_that_share_an_id_are_spread_over_tasks_in_a_fixed_order(spark, tmp_path, text):
+    rows = spark.range(0, 400, 1, 4).selectExpr("bigint(NULL) AS doc_id", f"{text} AS text")
+    spread, single = (TokenStore(spark, str(tmp_path / name)) for name in ("spread", "single"))
+    vocabulary = Vocabulary.load("word_bpe_49k.json")
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        spread.write(rows, vocabulary, END_ID)
+    single.write(rows.coalesce(1), vocabulary, END_ID)
+    assert max(len(shard.doc_ids) for shard in spread.shards().collect()) <= 100
+    stored = spread.documents().orderBy("start").collect()
+    assert len(stored) == 400 and stored == single.documents().orderBy("start").collect()
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_path):
     vocabulary, store = Vocabulary.load("word_bpe_49k.json"), TokenStore(spark, str(tmp_path))
     store.write(documents(spark, []), vocabulary, END_ID)
