@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from ridemill.cli import analyses, loads, models, streams
+from ridemill.cli import analyses, loads, models, streams, upkeep
 from ridemill.quality.checks import ChecksFailed
 
 logger = logging.getLogger("ridemill")
@@ -23,7 +23,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="ridemill", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for group in (loads, models, streams, analyses):
+    for group in (loads, models, streams, upkeep, analyses):
         group.add_commands(commands)
     return parser
 

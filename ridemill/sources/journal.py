@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -14,13 +15,16 @@ from ridemill import storage
 from ridemill.operators.unions import union_by_position
 from ridemill.schemas import BIGINT, DATE, TEXT, Service, schema_of
 from ridemill.session import small_frame
-from ridemill.sources.parquet_files import read_fixed, read_if_present
-from ridemill.sources.partitions import in_partitions, partition_values
+from ridemill.sources.parquet_files import read_fixed
+from ridemill.sources.partitions import append_partitions, gathered, in_partitions, partition_values
 
 # A monthly file is known by the name of its service and by its month.
 MonthlyFile = tuple[str, date]
 FILE_SCHEMA = schema_of(service=TEXT, file_month=DATE)
 
+# Marks a finished snapshot, and is followed by the id of the last batch in it.
+_THROUGH = "_through_"
+
 
 def files_in(log: DataFrame) -> set[MonthlyFile]:
     """The files that rows name by ``service`` and ``file_month``: a few per calendar month."""
@@ -68,6 +72,7 @@ class Journal:
     Any partition of the table can be made again from here, which is what makes it safe to stop a
     job at any point and replay its last batch. A batch is not split into folders: a few stray rows
     would cost a file each, and Parquet's statistics already skip what a read does not ask for.
+    Once the batches are many, ``compact`` spares reads from opening them all.
     """
 
     spark: SparkSession
@@ -80,7 +85,9 @@ class Journal:
 
     def record(self, batch: DataFrame, batch_id: int) -> Entry:
         """File a batch in place of any earlier attempt at it."""
-        folder = f"{self.path}/batch_id={batch_id}"
+        if any(batch_id <= last for last, _ in self._snapshots()):
+            raise ValueError(f"batch {batch_id} of {self.path} is settled and cannot be replayed")
+        folder = self._folder(batch_id)
 
         def partitions() -> list:
             filed = read_fixed(self.spark, [folder], batch.schema)
@@ -94,9 +101,46 @@ class Journal:
 
     def read(self, schema: StructType, through: int) -> DataFrame:
         """The rows of all batches up to the id ``through``, with their ``batch_id``."""
-        rows = read_if_present(self.spark, self.path, schema_of(*schema, batch_id=BIGINT))
+        schema = schema_of(*schema, batch_id=BIGINT)
+        settled, snapshot = max(self._snapshots(), default=(-1, None))
+        parts = [read_fixed(self.spark, [snapshot], schema)] if snapshot else []
+        if loose := [self._folder(each) for each in self._batch_ids() if settled < each <= through]:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            parts.append(reader.parquet(*loose).select(schema.names))
+        rows = union_by_position(parts or [small_frame(self.spark, [], schema)])
         return rows.where(F.col("batch_id") <= through)
 
+    def compact(self, *sort_by: str) -> list[str]:
+        """Copy all batches but the latest, which may yet be replayed, into one snapshot.
+
+        It has a folder per partition, so a read opens only the files of the partitions that it asks
+        for. A snapshot counts once it is marked as finished, so this can be stopped at any point.
+        Nothing is removed; returns the folders that no later read needs.
+        """
+        settled, _ = max(self._snapshots(), default=(-1, None))
+        if loose := [each for each in self._batch_ids()[:-1] if each > settled]:
+            settled, snapshot = loose[-1], f"{self.path}/_snapshots/{uuid.uuid4().hex}"
+            rows = self.read(self.spark.read.parquet(self._folder(settled)).schema, settled)
+            rows = gathered(rows, self.partition_by)
+            in_order = rows.sortWithinPartitions(self.partition_by, *sort_by)
+            append_partitions(in_order, snapshot, self.partition_by)
+            storage.create_marker(self.spark, f"{snapshot}/{_THROUGH}{settled}")
+        batches = [self._folder(each) for each in self._batch_ids() if each <= settled]
+        return batches + [folder for _, folder in self._snapshots()[:-1]]
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def _batch_ids(self) -> list[int]:
+        names = storage.list_names(self.spark, self.path)
+        return sorted(int(name.removeprefix("batch_id=")) for name in names)
+
+    def _snapshots(self) -> list[tuple[int, str]]:
+        """The last batch and the folder of each finished snapshot, the newest last."""
+        markers = storage.find(self.spark, f"{self.path}/_snapshots/*/{_THROUGH}*")
+        found = (marker.rpartition(f"/{_THROUGH}") for marker in markers)
+        return sorted((int(last), folder) for folder, _, last in found)
+
 
 @dataclass(frozen=True)
 class Entry:
