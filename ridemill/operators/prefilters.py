@@ -25,7 +25,8 @@ def possibly_matching(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], time: str
 ) -> DataFrame:
     """The rows that may share their keys, among them ``time``, with a wanted one; nulls match."""
-    on_same_days = rows.where(_on_days_of(wanted, time))
+    days = wanted.select(F.unix_date(day_of(time)).alias("day"))
+    on_same_days = rows.where(F.isnull(time) | reaching_into(days, time, time))
     return bloom_filtered(on_same_days, wanted, F.xxhash64(*keys), month_number(time))
 
 
@@ -50,12 +51,13 @@ def bloom_filtered(
     return rows.join(F.broadcast(bloom), passes, "semi")
 
 
-def _on_days_of(wanted: DataFrame, time: str) -> Column:
-    """A few ranges of ``time`` that cover the wanted days, in a form that Parquet can skip by.
+def reaching_into(days: DataFrame, start: str, end: str) -> Column:
+    """Whether a span of time may reach a ``day``, counted from 1970, in a form Parquet can skip by.
 
-    They are cut at the widest gaps. The calendar bounds the days that one task sorts for this.
+    A few ranges cover the days, cut at the widest gaps. The calendar bounds the days that one task
+    sorts for this.
     """
-    days = wanted.select(F.unix_date(day_of(time)).alias("day")).dropna().distinct()
+    days = days.select("day").dropna().distinct()
     gaps = (
         days.union(days.agg(F.lit(None).cast("int")))
         .withColumn("before", F.lag("day").over(Window.orderBy(F.asc_nulls_last("day"))))
@@ -70,7 +72,7 @@ def _on_days_of(wanted: DataFrame, time: str) -> Column:
         return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
 
     ranges = (
-        (F.col(time) >= midnight(first)) & (F.col(time) < midnight(last + 1))
+        (F.col(end) >= midnight(first)) & (F.col(start) < midnight(last + 1))
         for first, last in zip(firsts, lasts)
     )
-    return reduce(operator.or_, ranges, F.isnull(time))
+    return reduce(operator.or_, ranges, F.lit(False))

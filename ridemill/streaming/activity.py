@@ -11,6 +11,7 @@ from ridemill.functions.amounts import to_amount, total
 from ridemill.functions.clock import MINUTE, day_of, duration, hour_of, month_of
 from ridemill.operators.intervals import merge_sessions, sessionize
 from ridemill.operators.joins import broadcast_if_small
+from ridemill.operators.prefilters import reaching_into
 from ridemill.operators.unions import union_by_name
 from ridemill.schemas import BIGINT, DATE, HVFHV, TEXT, TIME, schema_of
 from ridemill.sources.partitions import gathered
@@ -129,8 +130,9 @@ def _sessions_near(new: DataFrame, changes: DataFrame, gap_seconds: int) -> Data
         days = F.sequence(F.unix_date(first), F.unix_date(last))
         return sessions.withColumn("day", F.explode(days))
 
-    busy_days = broadcast_if_small(by_day(new, gap_seconds).select(_BASE, "day").distinct())
-    near = by_day(changes, 0).join(busy_days, [_BASE, "day"], "semi")
+    busy_days = by_day(new, gap_seconds).select(_BASE, "day").distinct()
+    changes = changes.where(reaching_into(busy_days, "session_start", "session_end"))
+    near = by_day(changes, 0).join(broadcast_if_small(busy_days), [_BASE, "day"], "semi")
     return _net(near.drop("day").distinct())
 
 

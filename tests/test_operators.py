@@ -13,7 +13,7 @@ from ridemill.operators import intervals, joins, unions
 from ridemill.operators.asof import asof_join
 from ridemill.operators.dedup import keep_least
 from ridemill.operators.percentiles import exact_percentiles
-from ridemill.operators.prefilters import possibly_matching
+from ridemill.operators.prefilters import possibly_matching, reaching_into
 from ridemill.operators.running import running_totals
 from ridemill.operators.sampling import sample_by_value, stratified_sample
 from ridemill.storage import materialize
@@ -202,6 +202,24 @@ def test_prefilters_keep_every_match_and_few_others(spark):
     assert possibly_matching(history, wanted.limit(0), ["time"], "time").isEmpty()
 
 
+def test_spans_that_reach_into_a_day_are_chosen_in_the_scan(spark):
+    spans = [
+        ("ends before", "1970-01-01", "1970-01-10 23:59:59"),
+        ("ends on it", "1970-01-01", "1970-01-11"),
+        ("covers it", "1970-01-01", "1970-01-15"),
+        ("starts on it", "1970-01-11 23:59:59", "1970-01-15"),
+        ("lies between", "1970-01-12", "1970-01-20"),
+    ]
+    rows = [(name, at(first), at(last)) for name, first, last in spans]
+    columns = "name string, a timestamp_ntz, b timestamp_ntz"
+    stored = materialize(frame(spark, columns, rows), "spans")
+    days = frame(spark, "day int", [(10,), (10,), (20,), (None,)])
+    chosen = stored.where(reaching_into(days, "a", "b"))
+    assert values_of(chosen, "name") == ["covers it", "ends on it", "starts on it"]
+    assert "GreaterThanOrEqual(b" in plan_of(chosen)
+    assert stored.where(reaching_into(days.limit(0), "a", "b")).isEmpty()
+
+
 def test_a_lookup_is_broadcast_only_within_its_size_limit(spark):
     stored = materialize(spark.range(100), "lookup")
     facts = spark.range(10**10)
