@@ -17,7 +17,7 @@ from ridemill.operators.unions import union_by_name
 from ridemill.plans.facts import published_fhv_facts, published_taxi_facts
 from ridemill.plans.services import pooled_trips, tagged
 from ridemill.plans.zones import zone_dimension
-from ridemill.reports import demand, estimates, fares, for_hire, revenue
+from ridemill.reports import demand, estimates, fares, for_hire, publication, revenue
 from ridemill.schemas import FHV, HVFHV, KEYED_SERVICES, TAXIS, TEXT
 from ridemill.sources.warehouse import Warehouse
 
@@ -27,6 +27,11 @@ def quarterly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.quarterly_growth(_facts(spark, data_dir, "total_amount"))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into the effects of volume, price and route mix."""
+    return revenue.monthly_bridge(_facts(spark, data_dir, "total_amount"))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue totals and subtotals from everything down to service, month, borough and zone."""
     return revenue.drill_down(_facts(spark, data_dir, "total_amount", "tip_amount"))
@@ -65,6 +70,13 @@ def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_routes(facts)
 
 
+def publishable_route_counts(
+    spark: SparkSession, data_dir: str, min_trips: int = publication.MIN_TRIPS
+) -> DataFrame:
+    """Daily taxi trips per route for release, with rare routes merged into coarser cells."""
+    return publication.coarsened_routes(_facts(spark, data_dir), min_trips)
+
+
 def monthly_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact fare percentiles of paid trips per service and month."""
     facts = _facts(spark, data_dir, "fare_amount", "trip_distance", "payment_type")

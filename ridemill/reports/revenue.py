@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.functions.amounts import mean, ratio, total
-from ridemill.functions.clock import HOUR, exact_seconds_between
+from ridemill.functions.clock import HOUR, exact_seconds_between, month_number
 from ridemill.operators.joins import join_roles
 from ridemill.plans.facts import ENDS, ROUTE
 from ridemill.reports.terms import dated, pickup_date, pickup_hour, pickup_month, trip_count
@@ -34,6 +34,42 @@ def quarterly_growth(facts: DataFrame) -> DataFrame:
     )
 
 
+def monthly_bridge(facts: DataFrame) -> DataFrame:
+    """Why each service's revenue differs from that of the calendar month before.
+
+    ``volume_effect`` values the change in trips at the earlier month's mean. ``price_effect`` is
+    what the trips paid beyond the earlier mean of their own route. ``mix_effect`` is the rest:
+    trips moving to dearer or cheaper routes, new ones included. The three add up to ``change``, and
+    all are null after a month without trips. Trips without a time or a total are left out.
+    """
+
+    def a_month_earlier(figure: str, *series: str) -> Column:
+        months = Window.partitionBy("service_type", *series).orderBy(month_number("pickup_month"))
+        return F.max(figure).over(months.rangeBetween(-1, -1)).alias(f"prior_{figure}")
+
+    figures = ("trips", "revenue")
+    # A decimal, because beside one absurd total a double would lose the cents of all others.
+    at_prior_mean = F.expr("trips * prior_revenue / prior_trips")
+    return (
+        facts.dropna(subset=["pickup_datetime", "total_amount"])
+        .groupBy("service_type", pickup_month(), *ROUTE)
+        .agg(trip_count(), _revenue())
+        .select("*", *(a_month_earlier(figure, *ROUTE) for figure in figures))
+        .groupBy("service_type", "pickup_month")
+        .agg(
+            F.sum("trips").alias("trips"),
+            total("revenue").alias("revenue"),
+            total(F.coalesce(F.col("revenue") - at_prior_mean, F.lit(0))).alias("repriced"),
+        )
+        .select("*", *map(a_month_earlier, figures))
+        .withColumn("change", F.col("revenue") - F.col("prior_revenue"))
+        .withColumn("volume_effect", (at_prior_mean - F.col("prior_revenue")).cast("decimal(38,2)"))
+        .withColumn("price_effect", F.when(F.isnotnull("change"), F.col("repriced")))
+        .withColumn("mix_effect", F.expr("change - volume_effect - price_effect"))
+        .drop("repriced")
+    )
+
+
 def drill_down(facts: DataFrame) -> DataFrame:
     """Totals at every ``depth`` of service, month, borough and zone; depth 0 is the grand total.
 
