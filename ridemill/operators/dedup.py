@@ -5,9 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridemill.functions import quoted
 
+# A key is hot from about this many rows on, which shows as a few hits in a thin sample.
+HOT_KEY_ROWS = 10_000
+_HOT_KEY_HITS = 10
+_MAX_HOT_KEYS = 1_000
+
 
 def keep_least(
     frame: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
@@ -41,3 +47,20 @@ def row_at(
     order = ", ".join(f"{term} NULLS LAST" for term in order_by)
     ranked = frame.selectExpr("*", f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) _rank")
     return ranked.where(f"_rank = {place}").drop("_rank")
+
+
+def first_rows_in_key_order(
+    frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], apart: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of ``row_at``, dealt to tasks by ranges of the keys in the very same shuffle.
+
+    A key keeps one row for each value of the columns ``apart``, all in one task. Hot keys, which
+    no range can split, are cut down beforehand; which keys count as hot never changes the result.
+    """
+    group, key_hash = [*keys, *apart], F.xxhash64(*map(quoted, keys))
+    hits = frame.select(key_hash.alias("key")).sample(_HOT_KEY_HITS / HOT_KEY_ROWS, seed=0)
+    counts = hits.groupBy("key").count().where(F.col("count") >= _HOT_KEY_HITS)
+    if hottest := counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS):
+        is_hot = key_hash.isin([row.key for row in hottest])
+        frame = frame.where(~is_hot).unionByName(row_at(frame.where(is_hot), group, order_by))
+    return row_at(frame.repartitionByRange(*map(quoted, keys)), group, order_by)

@@ -33,7 +33,14 @@ def possibly_matching(
 def bloom_filtered(
     rows: DataFrame, wanted: DataFrame, key_hash: Column, segment: Column | None = None
 ) -> DataFrame:
-    """The rows whose 64-bit ``key_hash`` passes a Bloom filter of the wanted rows' hashes.
+    """The rows whose 64-bit ``key_hash`` passes a Bloom filter of the wanted rows' hashes."""
+    return bloom_split(rows, wanted, key_hash, segment)[0]
+
+
+def bloom_split(
+    rows: DataFrame, wanted: DataFrame, key_hash: Column, segment: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share their 64-bit ``key_hash`` with a wanted one, and all the others.
 
     Neighbouring numbers of ``segment`` get parts of the filter of their own, so that a crowded one,
     such as the month that a batch is about, does not blur the others.
@@ -48,7 +55,8 @@ def bloom_filtered(
 
     bloom = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
     passes = (slot == F.col("_slot")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(bloom), passes, "semi")
+    bloom = F.broadcast(bloom)
+    return rows.join(bloom, passes, "semi"), rows.join(bloom, passes, "anti")
 
 
 def reaching_into(days: DataFrame, start: str, end: str) -> Column:

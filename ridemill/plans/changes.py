@@ -14,15 +14,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.functions.clock import month_of
-from ridemill.operators.dedup import row_at
-from ridemill.operators.joins import broadcast_if_small, join_null_safe
-from ridemill.operators.prefilters import possibly_matching
+from ridemill.functions.clock import month_number, month_of
+from ridemill.operators.dedup import first_rows_in_key_order, row_at
+from ridemill.operators.joins import broadcast_if_small, is_small, join_null_safe
+from ridemill.operators.prefilters import bloom_split, possibly_matching
 from ridemill.operators.unions import union_by_name
 from ridemill.plans.facts import located_taxi_trips
 from ridemill.plans.services import tagged
 from ridemill.plans.staging import STREET_HAIL, typed_taxi_trips
 from ridemill.schemas import GREEN, YELLOW, Service
+from ridemill.sources.partitions import gathered, is_scattered
 from ridemill.storage import temporary_table
 
 # Identifies a trip, in raw rows and in facts alike.
@@ -45,6 +46,14 @@ def leading_rows(rows: DataFrame) -> DataFrame:
     return row_at(rows, TRIP_KEY, _precedence())
 
 
+def leading_rows_by_month(rows: DataFrame, *apart: str) -> DataFrame:
+    """The ``leading_rows`` in time order, so that they are written by month as they lie.
+
+    Rows of one trip that differ in the columns ``apart`` do not compete.
+    """
+    return first_rows_in_key_order(rows, [MONTH, *TRIP_KEY], _precedence(), apart)
+
+
 def facts_of(leading: DataFrame, zones: DataFrame) -> DataFrame:
     """The trip facts of ``leading_rows``, without a shuffle. Added columns are carried along."""
     is_green = F.col("service_type") == GREEN.label
@@ -57,6 +66,26 @@ def facts_of(leading: DataFrame, zones: DataFrame) -> DataFrame:
     return located_taxi_trips(typed_taxi_trips(as_green, GREEN), zones)
 
 
+def remaining_facts(stored: DataFrame, trips: DataFrame, partition_by: str) -> DataFrame:
+    """The facts read from some partitions, less some trips, arranged to be written back.
+
+    Facts are wide, so they stay in the tasks that read them. If the trips are too many to
+    broadcast, only the facts that may be among them are shuffled. Partitions that have crumbled
+    into many small files are gathered anew.
+    """
+
+    def remaining(facts: DataFrame) -> DataFrame:
+        return join_null_safe(facts, broadcast_if_small(trips).select(*TRIP_KEY), TRIP_KEY, "anti")
+
+    if is_scattered(stored, partition_by):
+        return gathered(remaining(stored), partition_by)
+    if is_small(trips):
+        return remaining(stored)
+    month = month_number("pickup_datetime")
+    doubtful, safe = bloom_split(stored, trips, F.xxhash64(*TRIP_KEY), month)
+    return safe.unionByName(gathered(remaining(doubtful), partition_by))
+
+
 @contextmanager
 def beaten_rows(new: DataFrame, earlier: DataFrame) -> Iterator[DataFrame]:
     """For each trip that both ``taxi_rows`` have, the leading row of the side that loses.

@@ -18,6 +18,7 @@ from ridemill.schemas import GREEN, TAXIS, YELLOW, Service
 from ridemill.session import concurrently
 from ridemill.sources.csv_lines import data_lines, lines_of, parse_trip_lines
 from ridemill.sources.journal import files_behind
+from ridemill.sources.partitions import gathered_if_scattered, unsorted_writes
 from ridemill.sources.warehouse import Warehouse, publish_view
 
 
@@ -125,9 +126,11 @@ def corrected_file_restatement(
 
     def copy_table(service: Service) -> None:
         if not output.has(service.table):
-            output.replace(service.table, source.trips(service), ["file_month"])
+            rows = gathered_if_scattered(source.trips(service), "file_month")
+            output.replace(service.table, rows, ["file_month"], gather=False)
 
-    concurrently(spark, copy_table, TAXIS)
+    with unsorted_writes(spark):
+        concurrently(spark, copy_table, TAXIS)
     lines = data_lines(source.trip_lines())
     exports = {service: parse_trip_lines(lines_of(lines, service), service) for service in TAXIS}
     restatement.restate(output, restatement.as_reissues(exports), source.zones())

@@ -2,7 +2,8 @@
 
 A reissue replaces its whole file, so trips can vanish, and a row that a withdrawn one had displaced
 can come back, even from another file. Only the keys of the old and the new rows are worked out
-again, and only the months in which a fact then differs are rewritten.
+again, and only the months in which a fact then differs are rewritten. Rows are shuffled while they
+are raw, at less than half the size of a fact, and in time order, so that months need no gathering.
 
 Each run first writes all that it is going to do into a folder of its own, and changes tables only
 from there. A run that stopped is therefore finished by the next one, whatever that one is given.
@@ -19,20 +20,28 @@ from pyspark.sql import functions as F
 
 from ridemill import storage
 from ridemill.functions.codes import row_hash
-from ridemill.operators.joins import broadcast_if_small, join_null_safe
 from ridemill.operators.prefilters import possibly_matching
 from ridemill.operators.unions import union_by_name
 from ridemill.plans import layouts
-from ridemill.plans.changes import MONTH, TRIP_KEY, facts_of, leading_rows, taxi_rows
+from ridemill.plans.changes import (
+    IS_NEW,
+    MONTH,
+    TRIP_KEY,
+    facts_of,
+    leading_rows_by_month,
+    remaining_facts,
+    taxi_rows,
+)
 from ridemill.schemas import DATE, TAXIS, YELLOW, Service, schema_of
 from ridemill.session import concurrently
 from ridemill.sources.journal import files_in, months_of
 from ridemill.sources.partitions import (
-    gathered,
+    gathered_if_scattered,
     in_partitions,
     overwrite_partitions,
     partition_values,
     replace_partitions,
+    unsorted_writes,
 )
 from ridemill.sources.warehouse import Warehouse
 
@@ -59,8 +68,9 @@ def restate(warehouse: Warehouse, reissues: Mapping[Service, DataFrame], zones:
         run.apply(zones)
         run = _Run.next_in(warehouse)
     if not run.facts_are_current():
-        facts = facts_of(leading_rows(_source_rows(warehouse)), zones)
-        warehouse.replace(FACTS, facts, [MONTH], built_from=_sources_fingerprint(warehouse))
+        sources = _sources_fingerprint(warehouse)
+        facts = facts_of(leading_rows_by_month(_source_rows(warehouse)), zones)
+        warehouse.replace(FACTS, facts, [MONTH], built_from=sources, gather=False)
     run.plan(reissues, zones)
     run.apply(zones)
 
@@ -156,11 +166,12 @@ class _Run:
         added = taxi_rows({s: self.tables.trips(s).where(is_changed[s]) for s in TAXIS})
         withdrawn = taxi_rows({s: warehouse.trips(s).where(is_changed[s]) for s in TAXIS})
         untouched = taxi_rows({s: warehouse.trips(s).where(~is_changed[s]) for s in TAXIS})
-        affected = added.select(*TRIP_KEY).union(withdrawn.select(*TRIP_KEY)).distinct()
-        with storage.temporary_table(affected, "restated-keys") as keys:
-            old = _with_keys(warehouse.read(FACTS, _FACT_SCHEMA), keys)
-            new = facts_of(leading_rows(added.unionByName(_with_keys(untouched, keys))), zones)
-            self._store("changes", _differences(old, new))
+        affected = added.select(*TRIP_KEY).union(withdrawn.select(*TRIP_KEY))
+        # A trip that passes this filter by chance is the same on both sides, and so is no change.
+        likely = possibly_matching(untouched, affected, TRIP_KEY, "pickup_datetime")
+        with storage.temporary_table(likely, "rival-rows") as rivals:
+            old, new = withdrawn.unionByName(rivals), added.unionByName(rivals)
+            self._store("changes", _differences(old, new, zones))
         self.reach("planned")
 
     def apply(self, zones: DataFrame) -> None:
@@ -168,22 +179,25 @@ class _Run:
         is_changed = self._in_changed_files()
 
         def replace_files(service: Service) -> None:
-            rows = gathered(self.tables.trips(service).where(is_changed[service]), "file_month")
-            overwrite_partitions(rows, warehouse.path(service.table), "file_month")
+            rows = self.tables.trips(service).where(is_changed[service])
+            arranged = gathered_if_scattered(rows, "file_month")
+            overwrite_partitions(arranged, warehouse.path(service.table), "file_month")
 
-        concurrently(warehouse.spark, replace_files, TAXIS)
+        with unsorted_writes(warehouse.spark):
+            concurrently(warehouse.spark, replace_files, TAXIS)
         changes = self.tables.read("changes")
         months = partition_values(changes, MONTH)
         in_months = in_partitions(MONTH, months)
         if is_first_attempt:
             stored = warehouse.read(FACTS, _FACT_SCHEMA).where(in_months)
-            keys = broadcast_if_small(changes.select(*TRIP_KEY))
-            kept = join_null_safe(stored, keys, TRIP_KEY, "anti")
+            outdated = changes.where(F.isnotnull("old.service_type")).select(*TRIP_KEY)
+            kept = remaining_facts(stored, outdated, MONTH)
             facts = kept.unionByName(changes.dropna(subset="new").select("new.*", MONTH))
         else:
             # The stopped attempt may have left any of these months half written.
-            facts = facts_of(leading_rows(_source_rows(warehouse).where(in_months)), zones)
-        replace_partitions(gathered(facts, MONTH), warehouse.path(FACTS), MONTH, months)
+            facts = facts_of(leading_rows_by_month(_source_rows(warehouse).where(in_months)), zones)
+        with unsorted_writes(warehouse.spark):
+            replace_partitions(facts, warehouse.path(FACTS), MONTH, months)
         self.reach(f"left_{_sources_fingerprint(warehouse)}")
         self.reach("applied")
 
@@ -219,20 +233,19 @@ def _judge(reissued: DataFrame, stored: DataFrame, service: Service) -> DataFram
     )
 
 
-def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    likely = possibly_matching(rows, keys, TRIP_KEY, "pickup_datetime")
-    return join_null_safe(likely, broadcast_if_small(keys), TRIP_KEY, "semi")
-
+def _differences(old: DataFrame, new: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each trip to which two sets of ``taxi_rows`` give different facts.
 
-def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each trip whose fact differs, with the whole ``old`` and ``new`` one; null where absent."""
-    fact = F.struct(*layouts.taxi_facts().names)
-    sides = (rows.withColumn(side, fact) for side, rows in (("old", old), ("new", new)))
+    It comes with the whole ``old`` and ``new`` fact; null where absent.
+    """
+    both = old.withColumn(IS_NEW, F.lit(False)).unionByName(new.withColumn(IS_NEW, F.lit(True)))
+    fact, is_new = F.struct(*layouts.taxi_facts().names), F.col(IS_NEW)
     return (
-        union_by_name(sides)
-        .groupBy(*TRIP_KEY, MONTH)
-        .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        facts_of(leading_rows_by_month(both, IS_NEW), zones)
+        .groupBy(MONTH, *TRIP_KEY)
+        .agg(F.max(F.when(~is_new, fact)).alias("old"), F.max(F.when(is_new, fact)).alias("new"))
         .where("NOT old <=> new")
+        .select(*TRIP_KEY, MONTH, "old", "new")
     )
 
 

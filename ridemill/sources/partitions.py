@@ -5,10 +5,11 @@ The writes here do not shuffle. Rows that are scattered over tasks go through ``
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.functions import quoted
@@ -16,6 +17,12 @@ from ridemill.storage import find
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Files are too many beyond this number for each task and partition, unless they are well filled.
+_FEW_FILES = 4
+_WELL_FILLED_ROWS = 50_000
+
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
 
 
 def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -23,6 +30,35 @@ def gathered(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def is_scattered(rows: DataFrame, column: str) -> bool:
+    """Whether writing scanned rows by ``column`` as they lie would give many small files."""
+    files = rows.groupBy(F.spark_partition_id().alias("_task"), column).count()
+    fewest = F.count_distinct("_task") + F.count_distinct(F.struct(column))
+    are_many, are_small = F.count("*") > _FEW_FILES * fewest, F.avg("count") < _WELL_FILLED_ROWS
+    return files.agg(are_many & are_small).first()[0]
+
+
+def gathered_if_scattered(rows: DataFrame, column: str) -> DataFrame:
+    """Scanned rows arranged for writing. A look at one column may spare shuffling them all."""
+    return gathered(rows, column) if is_scattered(rows, column) else rows
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task with few partitions keeps a file open for each and does not sort.
+
+    A whole Parquet split is too large to sort in memory. A session's own setting is kept.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def append_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Add rows to their partitions as new files."""
     rows.write.parquet(path, mode="append", partitionBy=list(partition_by))

@@ -91,14 +91,16 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         built_from: str | None = None,
+        gather: bool = True,
     ) -> DataFrame:
         """Write a table beside any earlier one, swap the two, and return it as read back.
 
         So a failed write leaves the earlier table, and ``rows`` may be read from it. It is then
         kept in ``_versions``, to go back to. ``built_from`` is a fingerprint of the rows' sources.
+        Rows that already lie together by partition need no ``gather``.
         """
         version = f"{self.root}/_versions/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        arranged = gathered(rows, *partition_by) if partition_by else rows
+        arranged = gathered(rows, *partition_by) if partition_by and gather else rows
         arranged.write.parquet(f"{version}-new", partitionBy=list(partition_by))
         if built_from:
             storage.create_marker(self.spark, f"{version}-new/{_BUILT_FROM}{built_from}")

@@ -17,8 +17,10 @@ from tests.support.tables import (
     deliver,
     export,
     trip,
+    trips_frame,
     zones_frame,
 )
+from tests.support.writes import shuffles_of_writes
 
 
 def test_a_reissue_restates_trips_across_files_and_a_stop(spark, warehouse, stage, raw_root):
@@ -61,6 +63,23 @@ def test_a_reissue_restates_trips_across_files_and_a_stop(spark, warehouse, stag
     assert restate() == files
 
 
+def test_a_restatement_shuffles_raw_rows_twice_and_facts_never(spark, warehouse, stage):
+    rides = [trip(YELLOW, vendorid=vendor) for vendor in (1, 2)] + [trip(YELLOW, None)]
+    deliver(stage, YELLOW, JANUARY, rides)
+    zones = warehouse.replace("zone_lookup", zones_frame(spark))
+    backfill(warehouse, stage)
+    reissued = [rides[0], trip(YELLOW, None, total_amount=7.0)]
+    reissues = {YELLOW: trips_frame(spark, YELLOW, reissued), GREEN: trips_frame(spark, GREEN, [])}
+
+    with shuffles_of_writes() as shuffles:
+        restatement.restate(warehouse, reissues, zones)
+
+    of_trips = [columns for columns in shuffles if "vendorid" in columns]
+    assert ["pulocationid" in columns for columns in of_trips] == [True, True]
+    assert values_of(restatement.trip_changes(warehouse), "change_type") == ["delete", "update"]
+    assert_same_frames(restatement.restated_facts(warehouse), current_taxi_facts(warehouse))
+
+
 def test_a_release_closes_and_opens_zone_versions_and_changes_nothing_twice(spark, warehouse):
     def apply(**releases):
         lines = [
