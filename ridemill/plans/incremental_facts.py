@@ -24,6 +24,7 @@ from ridemill.plans.changes import (
     beaten_rows,
     facts_of,
     leading_rows,
+    remaining_facts,
     taxi_rows,
 )
 from ridemill.schemas import DATE, TAXIS, schema_of
@@ -34,6 +35,7 @@ from ridemill.sources.partitions import (
     in_partitions,
     partition_values,
     replace_partitions,
+    unsorted_writes,
 )
 from ridemill.sources.stage import Stage
 from ridemill.sources.warehouse import Warehouse
@@ -108,9 +110,12 @@ def merge_rows(warehouse: Warehouse, rows: DataFrame, batch_id: int, zones: Data
 def _delete(warehouse: Warehouse, trips: DataFrame) -> None:
     """Rewrite the weeks of some trips without them."""
     weeks = partition_values(_with_week(trips), WEEK)
+    if not weeks:
+        return
     stored = warehouse.read(FACTS, schema_of(*layouts.taxi_facts(), **{WEEK: DATE}))
-    kept = _without(stored.where(in_partitions(WEEK, weeks)), trips)
-    replace_partitions(gathered(kept, WEEK), warehouse.path(FACTS), WEEK, weeks)
+    kept = remaining_facts(stored.where(in_partitions(WEEK, weeks)), trips, WEEK)
+    with unsorted_writes(warehouse.spark):
+        replace_partitions(kept, warehouse.path(FACTS), WEEK, weeks)
 
 
 def _with_week(rows: DataFrame) -> DataFrame:

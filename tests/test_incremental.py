@@ -26,6 +26,7 @@ from tests.support.tables import (
     write_tables,
     zones_frame,
 )
+from tests.support.writes import shuffles_of_writes
 
 # A passenger count decides which row of a key is the least.
 FIRST_FILE = [
@@ -84,6 +85,14 @@ def test_a_merge_inserts_updates_and_deletes_but_rewrites_only_revised_weeks(
     assert merge(*log, ("yellow", JANUARY)) == after
 
 
+def test_a_merge_rewrites_weeks_without_shuffling_their_facts(source, warehouse, merge):
+    merge(("yellow", JANUARY))
+    with shuffles_of_writes() as shuffles:
+        merge(("yellow", FEBRUARY))
+    assert shuffles and not any("tripid" in columns for columns in shuffles)
+    assert_same_frames(incremental_facts.stored_facts(warehouse), current_taxi_facts(source))
+
+
 def test_a_merge_that_stopped_before_recording_its_files_is_redone(source, warehouse, merge):
     merge(("yellow", FEBRUARY))
     with stopped_at(FileLedger, "add"):
