@@ -12,6 +12,7 @@ import string
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -23,11 +24,13 @@ from ridemill.llm.arrays import flat_values, list_array, python_strings, raw_byt
 from ridemill.llm.vocabularies import Vocabulary
 from ridemill.llm.words import Sequences, WordEncoder, WordMemo, split_words, worker_memo
 
-_WORDS_PER_CALL = 64
+_TEXTS_PER_CALL = 64
+_WORDS_PER_LINE = 64
 # Left out are the marks that begin a contraction or a special token.
 _CLOSING_MARKS = re.sub("['<[]", "", string.punctuation)
 # Latin and Cyrillic letters, but for İ, whose lower case ends in a combining mark.
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-ſА-я]+[{re.escape(_CLOSING_MARKS)}]*$"
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-įı-ſА-я]+"
+_PLAIN_WORD = f"^{_LETTERS}[{re.escape(_CLOSING_MARKS)}]*$"
 _PROBE = " In to\tTHE\n\nmid day,\r\n 1\x0b2\x0c's ! ! " + " ".join(
     f"Café{mark} мир{mark}{mark}" for mark in _CLOSING_MARKS
 )
@@ -85,13 +88,37 @@ def _word_encoder(vocabulary: Vocabulary) -> WordEncoder:
     tokenizer = Tokenizer.from_buffer(vocabulary.content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_words(words: pa.Array) -> pa.ListArray:
-        ids, bounds = array("i"), [0]
-        for some in batched(python_strings(words), _WORDS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                bounds.append(len(ids))
-        return list_array(np.frombuffer(ids, np.int32), np.array(bounds))
-
-    return encode_words
+    one_by_one = partial(_encode_each, tokenizer)
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    if not suffix:
+        return one_by_one
+    last_ids = [number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]
+    in_lines = partial(_encode_in_lines, tokenizer, np.array(last_ids))
+    probe = pa.array(_PROBE.split())
+    return in_lines if in_lines(probe).equals(one_by_one(probe)) else one_by_one
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    ids, bounds = array("i"), [0]
+    for some in batched(python_strings(texts), _TEXTS_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(encoding.ids)
+            bounds.append(len(ids))
+    return list_array(np.frombuffer(ids, np.int32), np.array(bounds))
+
+
+def _encode_in_lines(tokenizer: Tokenizer, last_ids: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Encode words of letters alone many to a text, and part their ids after the ``last_ids``.
+
+    Nearly half of the library's time for a single word goes into setting up its text.
+    """
+    is_bare = pc.match_substring_regex(words, f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
+    bare, others = np.flatnonzero(is_bare), np.flatnonzero(~is_bare)
+    line_bounds = np.append(np.arange(0, len(bare), _WORDS_PER_LINE), len(bare))
+    lines = pc.binary_join(list_array(words.take(bare), line_bounds), " ")
+    ids, _ = flat_values(_encode_each(tokenizer, lines))
+    ends = np.flatnonzero(np.isin(ids, last_ids)) + 1
+    if len(ends) != len(bare):
+        return _encode_each(tokenizer, words)
+    encoded = [list_array(ids, np.append(0, ends)), _encode_each(tokenizer, words.take(others))]
+    return pa.concat_arrays(encoded).take(np.argsort(np.append(bare, others), kind="stable"))

@@ -1,6 +1,8 @@
 """Grammar compression and the token store, by exact round trips."""
 
+from itertools import product
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +12,13 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
+from ridemill.llm import caching_encoder
 from ridemill.llm.arrays import list_array
 from ridemill.llm.caching_encoder import CachingEncoder
 from ridemill.llm.grammar import Grammar
 from ridemill.llm.token_store import TokenStore
 from ridemill.llm.vocabularies import Vocabulary
+from ridemill.llm.words import worker_memo
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.settings import session_setting
 
@@ -64,6 +68,19 @@ def test_cutting_words_apart_changes_no_id_whatever_the_character():
     assert found.to_pylist() == [encoding.ids for encoding in expected]
 
 
+def test_new_words_reach_the_library_many_to_a_text():
+    vocabulary = Vocabulary.load("word_bpe_49k.json")
+    encoder, tokenizer = CachingEncoder.of(vocabulary), Tokenizer.from_buffer(vocabulary.content)
+    text = "it's 42 " + " ".join(map("".join, product("aéqxя", repeat=5))) + " a.b"
+    watched = mock.Mock(wraps=tokenizer, model=tokenizer.model)
+    worker_memo.cache_clear()
+    with mock.patch.object(caching_encoder, "Tokenizer", mock.Mock(from_buffer=lambda _: watched)):
+        ids, _ = encoder.encode(pa.array([text]))
+    worker_memo.cache_clear()
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert 0 < sum(len(call.args[0]) for call in watched.encode_batch_fast.call_args_list) < 300
+
+
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_store_gives_back_the_librarys_ids_in_document_order(spark, tmp_path, file):
     vocabulary, store = Vocabulary.load(file), TokenStore(spark, str(tmp_path))
