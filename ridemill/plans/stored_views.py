@@ -45,6 +45,7 @@ def view_statements(source: Catalog) -> dict[str, str]:
 
 
 def _staging(source: Catalog, service: Service, layout: StructType) -> str:
+    """The least row is an aggregate and not a rank, so counting a view shuffles only its keys."""
     key = service.provider, service.pickup
     key_parts = (f"coalesce(string({name}), '{NULL_KEY_PART}')" for name in key)
     amounts = (field.name for field in layout if field.dataType == CENTS)
@@ -56,17 +57,20 @@ def _staging(source: Catalog, service: Service, layout: StructType) -> str:
         **_DERIVED_COLUMNS,
     }
     columns = ", ".join(f"{expressions.get(name, name)} AS {name}" for name in layout.names)
-    others = (name for name in service.schema.names if name not in service.business_key)
+    keys = ", ".join(service.business_key)
+    others = [name for name in service.schema.names if name not in service.business_key]
+    nulls_last = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in others)
     return f"""
         SELECT {columns}
         FROM (
-            SELECT *, row_number() OVER (
-                PARTITION BY {", ".join(service.business_key)}
-                ORDER BY {", ".join(f"{name} NULLS LAST" for name in others)}) AS place
-            FROM {_typed(source, service.table, service.schema)}
-            WHERE {service.provider} IS NOT NULL
+            SELECT {keys}, {", ".join(f"kept.{name} AS {name}" for name in others)}
+            FROM (
+                SELECT {keys}, min(struct({nulls_last})) AS kept
+                FROM {_typed(source, service.table, service.schema)}
+                WHERE {service.provider} IS NOT NULL
+                GROUP BY {keys}
+            )
         )
-        WHERE place = 1
     """
 
 

@@ -7,12 +7,13 @@ from ridemill.cli import main
 from ridemill.plans.build import SOURCES, build_models
 from ridemill.plans.catalog_build import build_in_catalog, stale_tables
 from ridemill.plans.stored_views import view_statements
-from ridemill.schemas import FHV, GREEN
+from ridemill.schemas import FHV, GREEN, KEYED_SERVICES
 from ridemill.sources.catalog import Catalog
 from ridemill.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_frames
 from tests.support.faults import stopped_at
 from tests.support.tables import trip, trips_frame, write_tables
+from tests.support.writes import shuffles_of
 
 
 def new_database(spark, folder, tables=None, **table_names):
@@ -31,6 +32,13 @@ def test_stored_views_give_the_rows_of_their_models(spark, odd_dir, tmp_path):
         assert_same_frames(spark.sql(statement), models[name])
 
 
+def test_counting_a_stored_view_shuffles_only_its_keys(spark, odd_dir, tmp_path):
+    statements = view_statements(new_database(spark, tmp_path, Warehouse(spark, odd_dir)))
+    for service in KEYED_SERVICES:
+        counted = spark.sql(statements[f"stg_{service.name}"]).groupBy().count()
+        assert shuffles_of(counted) == [set(service.business_key), {"count"}]
+
+
 def test_a_load_shows_in_views_at_once_and_makes_only_its_own_tables_stale(spark, tmp_path, capsys):
     tables = Warehouse(spark, write_tables(tmp_path, green=[trip(GREEN)], fhv=[trip(FHV)]))
     source = new_database(spark, tmp_path, tables, green_trips="boro_rides")
