@@ -97,7 +97,8 @@ class MergeRanks:
         data, bounds = raw_bytes(pieces)
         starts, lengths = bounds[:-1], np.diff(bounds)
         ids = np.full(len(data), _PAD, np.int32)
-        ids[starts] = positions_in(self._tokens, pieces)
+        coded = pieces.dictionary_encode()
+        ids[starts] = positions_in(self._tokens, coded.dictionary)[coded.indices.to_numpy()]
         lengths[ids[starts] != _PAD] = 0
 
         for narrower, width in pairwise((0, *BUCKET_WIDTHS)):

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from ridemill.llm import byte_bpe
@@ -81,6 +81,7 @@ def test_a_recent_letter_gets_the_librarys_ids(spark, vocabulary):
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=12),
     st.lists(st.text("abc", min_size=1, max_size=40), min_size=1, max_size=6),
 )
+@example(tokens=["aaa"], pieces=["aaa", "aaa"])
 def test_any_ranks_merge_leftmost_first_in_rows_and_in_long_pieces(tokens, pieces):
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {token.encode(): rank for rank, token in enumerate(tokens, 256)}
